@@ -1,0 +1,49 @@
+"""A standard schema from columns of text."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gleanmill.functions import forms
+from gleanmill.functions.columns import ColumnOrName, named, names_where, once
+from gleanmill.functions.text import filled
+
+NULL_TOKENS = ("N/A", "NULL")
+
+
+@dataclass(frozen=True)
+class Field:
+    """Where a column comes from, the form of its text, and what stands in if it is missing."""
+
+    source: str
+    form: forms.Form = forms.text
+    default: Any = None
+
+
+def conform(
+    df: DataFrame,
+    mapping: Mapping[str, Field],
+    keep: Sequence[ColumnOrName] = (),
+    null_tokens: Sequence[str] = NULL_TOKENS,
+) -> DataFrame:
+    """Rename, trim and cast text columns; ``keep`` lists columns to pass through.
+
+    A value that is null, blank or a null token is missing and takes the field's default. One that
+    is present but not in its form becomes null, and its column is listed in ``cast_errors``.
+    """
+    texts = {name: filled(field.source, null_tokens) for name, field in mapping.items()}
+    text, value = F.col("_texts"), F.col("_values")
+    values = {name: field.form(text[name]) for name, field in mapping.items()}
+    columns = {
+        name: F.when(text[name].isNull(), F.lit(field.default)).otherwise(value[name])
+        for name, field in mapping.items()
+    }
+    failed = names_where({name: text[name].isNotNull() & value[name].isNull() for name in mapping})
+    return (
+        df.withColumn("_texts", once(F.struct(*named(texts))))
+        .withColumn("_values", once(F.struct(*named(values))))
+        .select(*keep, *named(columns), failed.alias("cast_errors"))
+    )
