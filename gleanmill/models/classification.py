@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +31,13 @@ def fit_probability(
     if not useful or n_true in (0, n_all):
         return F.lit((n_true + 1) / (n_all + 2))
 
-    regression = GeneralizedLinearRegression(
-        family="binomial",
+    regression = LogisticRegression(
         featuresCol="_features",
         labelCol=label,
         weightCol="_weight",
         regParam=1 / (prior_variance * n_all),
-        tol=1e-3,
+        standardization=False,
+        tol=1e-4,
     )
     vectors = VectorAssembler(inputCols=useful, outputCol="_features").transform(patterns)
     model = regression.fit(vectors.withColumn(label, F.col(label).cast("double")))

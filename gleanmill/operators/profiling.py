@@ -14,7 +14,7 @@ from gleanmill.operators.sketches import approx_quantiles, distinct_sketch
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 QUARTILE_RANK_ERROR = 0.005
 
-_MOMENTS = {"min_value": F.min, "max_value": F.max, "mean_value": F.avg, "stddev_value": F.stddev_samp}
+_MOMENTS = ("min_value", "max_value", "mean_value", "stddev_value")
 
 
 def _row_per_column(df: DataFrame, statistics: dict[str, dict[str, Column]]) -> DataFrame:
@@ -39,12 +39,16 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = F
         if isinstance(data_type, T.NumericType):
             numbers[name] = values[name].cast("double")
     nothing = F.lit(None).cast("double")
+    # Measuring from a value of the column keeps the deviation of large, close numbers precise.
+    origins = dict(zip(numbers, df.select(*numbers.values()).first() or ()))
 
     def describe(name: str) -> dict[str, Column]:
         statistics = {"n_rows": F.count("*"), "n_nulls": F.count("*") - F.count(values[name])}
-        for label, moment in _MOMENTS.items():
-            statistics[label] = moment(numbers[name]) if name in numbers else nothing
-        return statistics
+        if name not in numbers:
+            return statistics | dict.fromkeys(_MOMENTS, nothing)
+        number = numbers[name]
+        deviation = F.stddev_samp(number - (origins.get(name) or 0.0))
+        return statistics | dict(zip(_MOMENTS, [F.min(number), F.max(number), F.avg(number), deviation]))
 
     def estimate(name: str) -> dict[str, Column]:
         statistics = {"n_distinct": F.hll_sketch_estimate(distinct_sketch(values[name]))}

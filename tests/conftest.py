@@ -1,17 +1,14 @@
 import pytest
 
 from gleanmill.operators.ordered import MIN_SLICE_ROWS_SETTING
-from gleanmill.scratch import SHARED_FOLDER_SETTING
 from gleanmill.session import build_session, temporary_settings
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
     session = build_session("gleanmill-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get(SHARED_FOLDER_SETTING, None):
-        session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path_factory.mktemp("shared")))
     return session
 
 
