@@ -37,6 +37,12 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*names).cast("array<string>"))
 
 
+def listing_of(conditions: Mapping[str, Column], separator: str) -> Column:
+    """The names whose condition is true, joined into one text; null if there are none."""
+    names = [F.when(condition, name) for name, condition in conditions.items()]
+    return F.when(F.coalesce(*names).isNotNull(), F.concat_ws(separator, *names))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often ``body`` mentions it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -77,7 +77,9 @@ def member(value: Column, name: str) -> Column:
 
 def string_member(text: ColumnOrName, name: str) -> Column:
     """A top-level string member of the JSON object in ``text``, else null."""
-    return let(object_members(text, [name])[name], as_string)
+    text = as_column(text)
+    may_have_member = text.contains(f'"{name}"') | text.contains("\\")
+    return F.when(may_have_member, let(object_members(text, [name])[name], as_string))
 
 
 def quote_numbers(text: ColumnOrName) -> Column:

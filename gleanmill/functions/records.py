@@ -25,14 +25,14 @@ def csv_fields(raw: Column, names: Sequence[str]) -> Column:
     """
 
     def unquote(field: Column) -> Column:
-        inner = F.substring(field, F.lit(2), F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(
-            field
-        )
-
-    is_whole = raw.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(names) - 1}}}\z")
-    fields = F.regexp_extract_all(F.concat(F.lit(","), raw), F.lit(f",({_CSV_FIELD})"), 1)
-    return F.when(is_whole, F.transform(fields, unquote))
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    is_whole = raw.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), raw), F.lit(f",({_CSV_FIELD})"), 1)
+    plain = F.when(~raw.contains('"'), F.split(raw, ","))
+    fields = plain.when(is_whole, F.transform(quoted, unquote))
+    return let(fields, lambda found: F.when(F.size(found) == len(names), found))
 
 
 def json_fields(raw: Column, names: Sequence[str]) -> Column:

@@ -15,7 +15,8 @@ def filled(text: ColumnOrName, placeholders: Sequence[str] = ()) -> Column:
     trimmed = F.trim(text)
     is_missing = trimmed == ""
     if placeholders:
-        is_missing |= F.upper(trimmed).isin([word.upper() for word in placeholders])
+        is_short = F.length(trimmed) <= max(map(len, placeholders))
+        is_missing |= is_short & F.upper(trimmed).isin([word.upper() for word in placeholders])
     return F.when(~is_missing, trimmed)
 
 

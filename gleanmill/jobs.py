@@ -1,11 +1,11 @@
 """All jobs that can be run by name."""
 
-from gleanmill.plans.accounts import changes, groups, master
+from gleanmill.plans.accounts import changes, groups, inspection, master
 from gleanmill.plans.activity import daily, estimates, events, journeys, trends
 from gleanmill.plans.contacts import learning, linking
 from gleanmill.plans.orders import demand, documents, outlook, point_in_time
 from gleanmill.plans.pages import content, offers
-from gleanmill.plans.payments import loading, monitoring
+from gleanmill.plans.payments import loading, monitoring, settlement
 from gleanmill.plans.readings import meters
 from gleanmill.plans.sales import quality, rankings, reports
 from gleanmill.streaming import accounts, activity, payments
@@ -13,11 +13,14 @@ from gleanmill.streaming import accounts, activity, payments
 BATCH_JOBS = (
     reports.revenue_by_region_year,
     reports.order_value_rollup,
+    reports.monthly_revenue_bridge,
     rankings.top_customers_by_nation,
     rankings.rfm_scores,
     rankings.abc_product_classes,
     quality.validate_line_items,
     quality.profile_orders,
+    inspection.profile_extract_patterns,
+    inspection.account_id_overlap,
     master.conform_account_extracts,
     master.consolidate_accounts,
     master.union_account_sources,
@@ -32,7 +35,8 @@ BATCH_JOBS = (
     learning.learn_record_matcher,
     loading.parse_raw_records,
     loading.load_payment_feeds,
-    loading.reconcile_payments_with_orders,
+    settlement.reconcile_payments_with_orders,
+    settlement.age_receivables,
     monitoring.feed_quality_by_day,
     monitoring.feed_outages,
     monitoring.sample_records_for_audit,
@@ -53,6 +57,7 @@ BATCH_JOBS = (
     trends.hourly_event_trend,
     trends.monthly_value_drift,
     journeys.sessionize_activity,
+    journeys.event_transitions,
     journeys.conversion_funnel,
     journeys.cohort_retention,
     journeys.rolling_active_accounts,
@@ -64,6 +69,7 @@ BATCH_JOBS = (
     content.extract_page_text,
     content.extract_page_links,
     content.deduplicate_fetched_pages,
+    content.page_change_rates,
     content.rank_pages_by_links,
     offers.collect_page_offers,
     offers.offer_price_history,

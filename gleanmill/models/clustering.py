@@ -1,8 +1,10 @@
 """Groups of similar rows, by k-means."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.clustering import KMeans
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +12,8 @@ from pyspark.sql import functions as F
 from gleanmill.functions.columns import sum_of
 from gleanmill.scratch import materialize
 
-# Starts to try in turn until one leaves no cluster empty, which the first nearly always does.
-_STARTS = ("k-means||", "random", "random", "random", "random")
+# K-means finds only a local optimum, so it is run from several starts side by side.
+_STARTS = ("k-means||", "k-means||", "random")
 
 
 def fit_clusters(df: DataFrame, coordinates: Sequence[Column], k: int) -> Column:
@@ -38,9 +40,13 @@ def fit_clusters(df: DataFrame, coordinates: Sequence[Column], k: int) -> Column
 
 def _centres(points: DataFrame, k: int) -> list[list[float]]:
     vectors = points.select(array_to_vector(F.col("point")).alias("features"), "weight")
-    for seed, start in enumerate(_STARTS):
-        kmeans = KMeans(k=k, weightCol="weight", initMode=start, seed=seed, maxIter=200, tol=1e-3)
-        model = kmeans.fit(vectors)
-        if all(model.summary.clusterSizes):
-            break
-    return [centre.tolist() for centre in model.clusterCenters()]
+
+    def fit(seed: int) -> KMeansModel:
+        settings = {"initMode": _STARTS[seed], "seed": seed, "maxIter": 200, "tol": 1e-3}
+        return KMeans(k=k, weightCol="weight", **settings).fit(vectors)
+
+    in_thread = inheritable_thread_target(points.sparkSession)
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(in_thread(fit), seed) for seed in range(len(_STARTS))]
+    best = min((run.result() for run in runs), key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]

@@ -9,53 +9,61 @@ from gleanmill.operators.joins import join_groups
 from gleanmill.scratch import materialize
 
 
+def _rename(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their leaders, where they have one."""
+    joined = join_groups(df, leaders.toDF(column, "_leader"), [column])
+    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+
+
+def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node picks the least hash among itself and its neighbours, and follows that one's pick."""
+    a, b = F.col("a"), F.col("b")
+    hash_a, hash_b = F.xxhash64(F.lit(seed), a), F.xxhash64(F.lit(seed), b)
+    picks = (
+        edges.withColumn("node", F.explode(F.array(a, b)))
+        .groupBy("node")
+        .agg(F.min_by(F.when(hash_a < hash_b, a).otherwise(b), F.least(hash_a, hash_b)))
+        .toDF("node", "leader")
+    )
+    return _rename(picks, "leader", picks)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``component`` label for every ``node`` of the undirected edges ``a``, ``b`` (bigint).
+    """For every ``node`` of the undirected edges ``a``, ``b``, one node of its ``component``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Each node is renamed to
-    the least hash among itself and its neighbours, which merges a fixed share of the nodes per
-    pass whatever the shape of the graph. Finished components drop out, so every pass is cheaper
-    than the one before. ``xxhash64`` of one bigint is a bijection, so names never collide.
+    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Merging each node into
+    a randomly chosen leader nearby removes a fixed share of the nodes per pass, whatever the shape
+    of the graph. Finished components drop out, so every pass is cheaper than the one before.
     """
-    a, b = F.col("a"), F.col("b")
-    edges = materialize(edges.select(a.cast("long"), b.cast("long")).dropna().distinct())
-    renamings = []
-    while not renamings or not edges.isEmpty():
-        least_hash = F.least(F.xxhash64(a), F.xxhash64(b))
-        renaming = (
-            edges.select(F.explode(F.array(a, b)).alias("node"), least_hash.alias("name"))
-            .groupBy("node")
-            .agg(F.min("name").alias("name"))
+    edges = materialize(edges.select("a", "b").dropna().distinct())
+    passes = []
+    while not passes or not edges.isEmpty():
+        leaders = _choose_leaders(edges, seed=len(passes))
+        passes.append(leaders)
+        edges = materialize(
+            _rename(_rename(edges, "a", leaders), "b", leaders)
+            .where(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .distinct()
         )
-        renamings.append(renaming)
-        for end in ("a", "b"):
-            renamed = join_groups(edges, renaming.withColumnRenamed("node", end), [end])
-            edges = renamed.withColumn(end, F.col("name")).drop("name")
-        contracted = edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-        edges = materialize(contracted.distinct())
 
-    # A component is labelled by its last name and the pass in which it got that name.
-    labels = None
-    for number, renaming in reversed(list(enumerate(renamings))):
-        label = F.struct(F.lit(number).alias("number"), "name")
-        if labels is not None:
-            renaming = join_groups(renaming, labels.withColumnRenamed("node", "name"), ["name"])
-            label = F.coalesce("component", label)
-        labels = renaming.select("node", label.alias("component"))
-    return labels
+    final = passes.pop()
+    for leaders in reversed(passes):
+        final = _rename(leaders, "leader", final)
+    return final.toDF("node", "component")
 
 
 def link_records(df: DataFrame, id_col: str, keys: Sequence[Column]) -> DataFrame:
     """Group records that share any key, directly or through others; null keys link nothing.
 
     Each record gets the lowest id in its group as ``entity_id``, and the ``entity_size``. A key
-    is represented by its lowest record, so a very common key adds no pairs.
+    is represented by its lowest record, its anchor, so a very common key adds no pairs. Only
+    records whose keys have different anchors add an edge to the graph.
     """
     held = df.select(id_col, F.posexplode(F.array(*keys)).alias("kind", "key"))
-    held = held.withColumn("owner", F.when(F.col("key").isNull(), F.col(id_col)))
-    anchors = held.dropna(subset=["key"]).groupBy("kind", "key", "owner")
+    anchors = held.dropna().groupBy("kind", "key").agg(F.min(id_col).alias("anchor"))
     anchored = materialize(
-        join_groups(held, anchors.agg(F.min(id_col).alias("anchor")), ["kind", "key", "owner"])
+        join_groups(held, anchors, ["kind", "key"])
         .groupBy(id_col)
         .agg(F.collect_set("anchor").alias("anchors"))
         .withColumn("node", F.coalesce(F.array_min("anchors"), id_col))
@@ -63,10 +71,8 @@ def link_records(df: DataFrame, id_col: str, keys: Sequence[Column]) -> DataFram
     bridges = anchored.select(F.col("node").alias("a"), F.explode("anchors").alias("b"))
     components = connected_components(bridges.where(F.col("a") != F.col("b")))
 
-    nodes = join_groups(anchored.groupBy("node").count(), components, ["node"])
-    nodes = materialize(nodes.withColumn("lone", F.when(F.col("component").isNull(), F.col("node"))))
-    entities = nodes.groupBy("component", "lone").agg(
-        F.min("node").alias("entity_id"), F.sum("count").alias("entity_size")
+    members = materialize(_rename(anchored.drop("anchors"), "node", components))
+    entities = members.groupBy("node").agg(
+        F.min(id_col).alias("entity_id"), F.count("*").alias("entity_size")
     )
-    resolved = join_groups(nodes, entities, ["component", "lone"])
-    return join_groups(anchored, resolved, ["node"]).select(id_col, "entity_id", "entity_size")
+    return join_groups(members, entities, ["node"]).drop("node")

@@ -14,12 +14,22 @@ from gleanmill.functions.columns import named, sum_of
 from gleanmill.functions.numbers import finite, ratio
 from gleanmill.operators.joins import join_groups
 from gleanmill.operators.ordered import OrderedGroups, group_sum, running_sum
+from gleanmill.operators.sketches import approx_quantiles
+from gleanmill.scratch import materialize
 
+# How far, as a share of all values, a band reaches to either side of its quantile.
+_BAND = 0.002
 
-def distribution(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """One row per group and non-null value, with ``n_below`` it and the group's ``n_values``."""
+
+def distribution(
+    df: DataFrame, by: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
+    """One row per group and non-null value, with ``n_below`` it and the group's ``n_values``.
+
+    ``weight`` names a column that says how many rows each row stands for.
+    """
     values = df.where(F.col(value).isNotNull())
-    counts = values.groupBy(*by, value).agg(F.count("*").alias("_n"))
+    counts = values.groupBy(*by, value).agg(F.sum(weight or F.lit(1)).alias("_n"))
     ranked = OrderedGroups(values, by, [value]).scan(
         counts, _so_far=running_sum("_n"), n_values=group_sum("_n")
     )
@@ -32,7 +42,11 @@ def _value_at(value: str, position: Column) -> Column:
 
 
 def exact_quantiles(
-    df: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    weight: str | None = None,
 ) -> DataFrame:
     """The named quantiles per group, each interpolated at position ``p * (n - 1)``."""
 
@@ -43,7 +57,39 @@ def exact_quantiles(
         return lower + (upper - lower) * F.max(position % 1)
 
     columns = {name: quantile(p) for name, p in quantiles.items()}
-    return distribution(df, by, value).groupBy(*by).agg(*named(columns))
+    return distribution(df, by, value, weight).groupBy(*by).agg(*named(columns))
+
+
+def column_quantiles(
+    df: DataFrame, columns: Mapping[str, Column], quantiles: Mapping[str, float]
+) -> DataFrame:
+    """``exact_quantiles`` of whole columns of finite doubles, one row per ``column_name``.
+
+    A first scan estimates a narrow band around each quantile. Every value outside the bands is
+    then lowered to the top of the band below it. That changes no rank within a band, and leaves
+    about 1% of the distinct values to shuffle.
+    """
+    edges = [
+        min(max(p + side * _BAND, 0.0), 1.0) for p in sorted(quantiles.values()) for side in (-1, 1)
+    ]
+    sketches = [
+        F.struct(F.count(value), approx_quantiles(value, edges, _BAND / 2))
+        for value in columns.values()
+    ]
+
+    def narrow(value: Column, n_values: int, bounds: list[float]) -> Column:
+        if n_values * _BAND / 2 < 2:  # A band might not hold both neighbours of its quantile.
+            return value
+        bands = list(zip(bounds[::2], bounds[1::2]))
+        lowered = [F.when(value >= low, F.least(value, F.lit(high))) for low, high in bands]
+        return F.coalesce(*reversed(lowered), F.when(value.isNotNull(), float("-inf")))
+
+    cells = [
+        F.struct(F.lit(name).alias("column_name"), narrow(value, *sketch).alias("value"))
+        for (name, value), sketch in zip(columns.items(), df.agg(*sketches).first())
+    ]
+    counts = df.select(F.inline(F.array(*cells))).dropna().groupBy("column_name", "value").count()
+    return exact_quantiles(materialize(counts), ["column_name"], "value", quantiles, weight="count")
 
 
 def find_outliers(

@@ -1,14 +1,17 @@
 """How actors, such as accounts, behave over time. Rows without an actor or a time are left out."""
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanmill.functions.columns import named
-from gleanmill.functions.times import week_start
-from gleanmill.operators.ordered import OrderedGroups, group_min
+from gleanmill.functions.numbers import ratio
+from gleanmill.functions.times import month_start, seconds_between, week_start
+from gleanmill.operators.ordered import OrderedGroups, following, group_min
 from gleanmill.operators.timeseries import explode_range
+from gleanmill.operators.union import stack
 from gleanmill.scratch import materialize
 
 
@@ -44,6 +47,27 @@ def funnel(
     )
 
 
+def transitions(
+    df: DataFrame, actor: str, time: str, tie_break: str, kind: str, gap: timedelta
+) -> DataFrame:
+    """How often each ``kind`` of row is followed by each ``next_kind`` within ``gap``.
+
+    Where nothing follows that soon, ``is_exit`` is true. Besides the count ``n``, a transition
+    has its ``share`` of all those from its kind, and the ``mean_seconds`` that it takes.
+    """
+    events = df.dropna(subset=[actor, time])
+    steps = OrderedGroups(events, [actor], [time, tie_break]).scan(
+        events, _next=following(F.struct(time, kind))
+    )
+    successor = F.when(F.col("_next")[time] - F.col(time) <= F.lit(gap), F.col("_next"))
+    seconds = seconds_between(time, successor[time])
+    return (
+        steps.groupBy(kind, successor[kind].alias("next_kind"), successor.isNull().alias("is_exit"))
+        .agg(F.count("*").alias("n"), ratio(F.sum(seconds), F.count("*")).alias("mean_seconds"))
+        .withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(kind)))
+    )
+
+
 def weekly_retention(df: DataFrame, actor: str, time: str) -> DataFrame:
     """For each ``cohort_week`` and later ``week_no``: ``cohort_size``, ``n_active``, ``retention``.
 
@@ -102,3 +126,37 @@ def rolling_distinct(df: DataFrame, actor: str, time: str, spans: Mapping[str, i
         .select(F.date_from_unix_date(day).alias("date"), *spans)
         .fillna(0)
     )
+
+
+def monthly_bridge(df: DataFrame, actor: str, time: str, value: Column) -> DataFrame:
+    """Split each ``month``'s change in the ``total`` of a value by what its actors did.
+
+    An actor adds to ``new`` in its first month and to ``won_back`` after a month or more away.
+    One that stays adds its difference to ``grown`` or ``shrunk``, and one that is absent takes its
+    last total off as ``lost``. The five parts add up to the change.
+    """
+    month, total, before = F.col("month"), F.col("total"), F.col("before")
+    totals = materialize(
+        df.dropna(subset=[actor, time])
+        .groupBy(actor, month_start(time).alias("month"))
+        .agg(F.zeroifnull(F.sum(value)).alias("total"))
+    )
+    carried = totals.select(actor, F.add_months(month, 1).alias("month"), total.alias("before"))
+    is_first = month == F.min(month).over(Window.partitionBy(actor))
+    pairs = (
+        stack([totals, carried.where(month <= totals.agg(F.max(month)).scalar())])
+        .repartition(actor)
+        .groupBy(actor, month)
+        .agg(F.max(total).alias("total"), F.max(before).alias("before"))
+        .withColumn("is_first", is_first)
+    )
+    parts = {
+        "new": F.when(F.col("is_first"), total),
+        "won_back": F.when(~F.col("is_first") & before.isNull(), total),
+        "grown": F.when(total > before, total - before),
+        "shrunk": F.when(total < before, total - before),
+        "lost": F.when(total.isNull(), -before),
+        "total": total,
+    }
+    sums = {name: F.zeroifnull(F.sum(part)) for name, part in parts.items()}
+    return pairs.groupBy(month).agg(*named(sums))

@@ -91,7 +91,9 @@ def _candidates(
         known, sought = _cut(known, edits, F.lit(0)), _cut(sought, edits, F.explode(shifts))
         crowded = materialize(_crowded_buckets(known, edits, bucket_size))
         sparse = known.join(crowded, "_bucket", "anti").drop("_rest")
-        yield sought.drop("_rest").join(sparse, ["_bucket", *block_on])
+        # Spark's size estimates ignore that cutting multiplies rows, so neither side may be
+        # broadcast on the strength of them.
+        yield sought.drop("_rest").join(sparse.hint("merge"), ["_bucket", *block_on])
         if crowded.isEmpty():
             return
         known = materialize(known.join(crowded, "_bucket"))

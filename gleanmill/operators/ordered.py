@@ -7,9 +7,11 @@ just before it or the total so far, comes from a summary with one row per slice.
 decides where to cut, so results are exact. Without an oversized group, this is a plain window.
 """
 
+import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ MAX_SLICES = 20_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
 _SLICE = "_slice"
+_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -117,40 +120,61 @@ class OrderedGroups:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = list(order)
-        self._slice = _slice_numbers(rows, self.keys, self.order)
+        self._group = F.xxhash64(*keys) if keys else F.lit(0)
+        self._point = F.struct(self._group.alias("_group"), *order)
+        points = rows.select(self._point.alias("point"))
+        self._point_type = points.schema["point"].dataType
+        self._cuts = _choose_cuts(points)
 
     @property
     def is_sliced(self) -> bool:
-        return self._slice is not None
+        return bool(self._cuts)
 
     def scan(self, df: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
         if not self.is_sliced:
             rows = Window.partitionBy(*self.keys).orderBy(*self.order)
+            nothing = F.lit(None)
             return df.withColumns(
-                {name: each.merge(each.within(rows), F.lit(None)) for name, each in measures.items()}
+                {name: each.merge(each.within(rows), nothing) for name, each in measures.items()}
             )
 
-        sliced = df.withColumn(_SLICE, self._slice)
         rows = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
-        scanned = sliced.withColumns({name: each.within(rows) for name, each in measures.items()})
-        same_slice = (F.col(_SLICE) == F.col("_owner")[_SLICE]) & all_of(
-            F.col(key).eqNullSafe(F.col("_owner")[key]) for key in self.keys
-        )
-        merged = {
-            name: each.merge(F.col(name), F.col("_carried")[name]) for name, each in measures.items()
-        }
+        owner, carried = F.col("_owner"), F.col("_carried")
+        same_group = all_of(F.col(key).eqNullSafe(owner[key]) for key in self.keys)
+        carries = F.broadcast(self._carries(df, measures))
         return (
-            scanned.join(F.broadcast(self._carries(sliced, measures)), same_slice, "left")
-            .withColumns(merged)
+            self._with_slice(df)
+            .withColumns({name: each.within(rows) for name, each in measures.items()})
+            .join(carries, same_group & (F.col(_SLICE) == owner[_SLICE]), "left")
+            .withColumns(
+                {name: each.merge(F.col(name), carried[name]) for name, each in measures.items()}
+            )
             .drop(_SLICE, "_owner", "_carried")
         )
 
-    def _carries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    def _is_large(self) -> Column:
+        return self._group.isin(sorted({cut.group for cut in self._cuts}))
+
+    def _with_slice(self, df: DataFrame) -> DataFrame:
+        """Number each row of a large group by the cuts at or before it; other rows get null.
+
+        This is a binary search. One projection per step keeps it inside generated code.
+        """
+        listing = F.lit(f"[{','.join(cut.point for cut in self._cuts)}]")
+        cuts = F.sort_array(F.from_json(listing, T.ArrayType(self._point_type)))
+        found = F.col(_SLICE)
+        df = df.withColumns({"_point": self._point, _SLICE: F.when(self._is_large(), 0)})
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            is_passed = F.get(cuts, found + (2**bit - 1)) <= F.col("_point")
+            df = df.withColumn(_SLICE, found + F.when(is_passed, 2**bit).otherwise(0))
+        return df.drop("_point")
+
+    def _carries(self, df: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """One row per slice of a large group, so fewer than twice ``MAX_SLICES`` in all."""
         order = F.struct(*self.order)
         summaries = (
-            sliced.where(F.col(_SLICE).isNotNull())
+            self._with_slice(df.where(self._is_large()))
             .groupBy(*self.keys, _SLICE)
             .agg(*[each.summary(order).alias(name) for name, each in measures.items()])
         )
@@ -161,44 +185,32 @@ class OrderedGroups:
         )
 
 
-def _slice_numbers(rows: DataFrame, keys: list[str], order: list[str]) -> Column | None:
-    """Each row's slice: rising with the order in a large group, and null in the other groups."""
-    conf = rows.sparkSession.conf
-    n_rows = rows.count()
+class _Cut(NamedTuple):
+    """Where a slice starts: the hash of its group's keys, and its first point as JSON."""
+
+    group: int
+    point: str
+
+
+def _choose_cuts(points: DataFrame) -> list[_Cut]:
+    """Evenly spaced points of a sorted sample, as far as they lie in oversized groups."""
+    conf = points.sparkSession.conf
+    n_rows = points.count()
     n_slices = min(
         n_rows // int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
         int(conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION,
         MAX_SLICES,
     )
     if n_slices <= 2:
-        return None
+        return []
 
-    group = F.xxhash64(*keys) if keys else F.lit(0)
-    point = F.struct(group.alias("_group"), *order)
-    fraction = min(1.0, n_slices * _SAMPLES_PER_SLICE / n_rows)
-    stride = round(fraction * n_rows / n_slices)
-    sample = rows.select(point.alias("point")).sample(fraction, seed=1)
+    n_samples = min(n_rows, n_slices * _SAMPLES_PER_SLICE)
+    stride = math.ceil(n_samples / n_slices)
     picked = F.filter(F.sort_array(F.collect_list("point")), lambda _, index: index % stride == 0)
-    cuts = sample.agg(F.transform(picked, lambda p: F.struct(p["_group"], _as_json(p)))).first()[0]
+    described = F.transform(picked, lambda each: F.struct(each["_group"], F.to_json(each, _JSON)))
+    sample = points.sample(n_samples / n_rows, seed=1)
+    cuts = [_Cut(*cut) for cut in sample.agg(described).first()[0]]
 
     # A group with two cuts fills at least one slice; all others stay in one piece.
-    large = {key for key, n_cuts in Counter(key for key, _ in cuts).items() if n_cuts > 1}
-    if not large:
-        return None
-    kept = [text for key, text in cuts if key in large]
-    bounds = F.from_json(F.lit(f"[{','.join(kept)}]"), T.ArrayType(sample.schema["point"].dataType))
-    return F.when(group.isin(sorted(large)), _count_at_most(F.sort_array(bounds), len(kept), point))
-
-
-def _as_json(value: Column) -> Column:
-    return F.to_json(value, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-
-
-def _count_at_most(bounds: Column, n_bounds: int, point: Column) -> Column:
-    """How many of the sorted ``bounds`` are at most ``point``, by binary search."""
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, found + step - 1) <= point, found + step).otherwise(found)
-
-    steps = [1 << bit for bit in reversed(range(n_bounds.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    cuts_in_group = Counter(cut.group for cut in cuts)
+    return [cut for cut in cuts if cuts_in_group[cut.group] > 1]

@@ -6,6 +6,8 @@ residuals ``1 + M x - x`` of an estimate lie between ``low`` and ``high``, then
 estimate is between ``1 - high`` and ``1 - low`` times its true value.
 """
 
+from itertools import pairwise
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,37 +33,40 @@ def page_rank(
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     shares = edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
-    links = materialize(join_groups(edges, shares, ["source"]).withColumnRenamed("source", "node"))
-
-    state = nodes.select("node", F.lit(0.0).alias("x"), F.lit(1.0).alias("residual"))
+    # A link from each node to itself, without a share, carries its earlier columns along.
+    stays = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
+    links = materialize(stack([join_groups(edges, shares, ["source"]), stays]))
+    # With equal filters on every use, Spark shuffles the links once per cycle and not per step.
+    links = links.where(F.col("source").isNotNull() & F.col("target").isNotNull())
+
+    state = nodes.select("node", F.lit(0.0).alias("x"), F.lit(1.0).alias(_RESIDUALS[0]))
+    if links.isEmpty():
+        return state.select("node", F.col("x").alias("score"))
     while True:
         steps = materialize(_take_steps(state, links))
         # Mixing the steps usually gains several cycles; the last step alone always converges.
         last_step = np.eye(len(_RESIDUALS))[-1]
         options = [_mix(weights) for weights in (last_step, _best_weights(steps))]
         checks = steps.agg(*[_check(*option) for option in options]).first()
-        if checks[0].total is None:
-            return state.select("node", F.col("x").alias("score"))
-
         (x, residual), check = min(zip(options, checks), key=lambda pair: pair[1].error)
-        state = steps.select("node", x.alias("x"), residual.alias("residual"))
         if check.high - check.low < tolerance * (1 - check.high):
-            return state.select("node", (F.col("x") / check.total).alias("score"))
+            return steps.select("node", (x / check.total).alias("score"))
+        state = steps.select("node", x.alias("x"), residual.alias(_RESIDUALS[0]))
 
 
 def _take_steps(state: DataFrame, links: DataFrame) -> DataFrame:
-    """The estimate with its residual before and after each further step of ``x = 1 + M x``."""
-    moved = state.select("node", "residual")
-    columns = [state.withColumnRenamed("residual", _RESIDUALS[0])]
-    for name in _RESIDUALS[1:]:
-        moved = (
-            moved.join(links.dropna(subset=["target"]), "node")
+    """Add the residual after each further step of ``x = 1 + M x``, which is ``M`` times the last."""
+    for last, new in pairwise(_RESIDUALS):
+        earlier = [name for name in state.columns if name != "node"]
+        state = (
+            state.join(links, F.col("node") == F.col("source"))
             .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("residual") * F.col("share")).alias("residual"))
+            .agg(
+                *[F.expr(f"sum({name}) FILTER (WHERE share IS NULL) AS {name}") for name in earlier],
+                F.zeroifnull(F.sum(F.col(last) * F.col("share"))).alias(new),
+            )
         )
-        columns.append(moved.withColumnRenamed("residual", name))
-    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("x", *_RESIDUALS)]
-    return stack(columns).groupBy("node").agg(*totals)
+    return state
 
 
 def _best_weights(steps: DataFrame) -> np.ndarray:
@@ -70,8 +75,8 @@ def _best_weights(steps: DataFrame) -> np.ndarray:
     rows, columns = np.triu_indices(size)
     products = [F.expr(f"sum({_RESIDUALS[i]} * {_RESIDUALS[j]})") for i, j in zip(rows, columns)]
     gram = np.zeros((size, size))
-    gram[rows, columns] = gram[columns, rows] = [each or 0.0 for each in steps.agg(*products).first()]
-    ridge = np.eye(size) * (gram.trace() or 1.0) * 1e-14
+    gram[rows, columns] = gram[columns, rows] = steps.agg(*products).first()
+    ridge = np.eye(size) * gram.trace() * 1e-14
     weights = np.linalg.solve(gram + ridge, np.ones(size))
     return weights / weights.sum()
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanmill.functions.columns import named, names_where, once
+from gleanmill.functions.columns import listing_of, named, once
 from gleanmill.functions.forms import Form
 from gleanmill.functions.records import csv_fields, json_fields, xml_fields
 
@@ -33,14 +33,12 @@ def parse_records(
     )
     texts = {name: F.nullif(F.col("_texts")[i], F.lit("")) for i, name in enumerate(names)}
     values = F.struct(*named({name: form(texts[name]) for name, form in schema.items()}))
-    invalid = names_where(
-        {name: texts[name].isNotNull() & F.col("_values")[name].isNull() for name in names}
-    )
+    invalid = {name: texts[name].isNotNull() & F.col("_values")[name].isNull() for name in names}
     fault = (
         F.when(raw.isNull() | (raw == ""), "empty record")
         .when(fmt.isNull() | ~fmt.isin("csv", "json", "xml"), "unknown format")
         .when(F.col("_texts").isNull(), F.concat(F.lit("broken "), fmt))
-        .otherwise(F.concat(F.lit("invalid "), F.nullif(F.array_join(invalid, ", "), F.lit(""))))
+        .otherwise(F.concat(F.lit("invalid "), listing_of(invalid, ", ")))
     )
     is_malformed = F.col("fault").isNotNull()
     return (

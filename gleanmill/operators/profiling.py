@@ -1,15 +1,16 @@
-"""Column statistics for getting to know a table."""
+"""Getting to know a source: its columns, the forms of its text, and the reach of its keys."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gleanmill.functions.columns import named, quoted
+from gleanmill.functions.columns import named, names_where, quoted
 from gleanmill.functions.numbers import finite
-from gleanmill.operators.distributions import exact_quantiles
+from gleanmill.operators.distributions import column_quantiles
 from gleanmill.operators.sketches import approx_quantiles, distinct_sketch
+from gleanmill.operators.union import stack, union_sources
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 QUARTILE_RANK_ERROR = 0.005
@@ -58,14 +59,45 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = F
         return statistics | {label: found[i] for i, label in enumerate(QUARTILES)}
 
     if exact:
-        distinct = {name: {"n_distinct": F.count_distinct(each)} for name, each in values.items()}
-        stacked = {name: {"value": numbers.get(name, nothing)} for name in numbers or values}
-        quartiles = exact_quantiles(_row_per_column(df, stacked), ["column_name"], "value", QUARTILES)
+        # One narrow aggregation per column is cheaper than expanding every row for all of them.
+        distinct = stack(
+            df.agg(F.lit(name).alias("column_name"), F.count_distinct(value).alias("n_distinct"))
+            for name, value in values.items()
+        )
+        quartiles = column_quantiles(df, numbers or dict.fromkeys(values, nothing), QUARTILES)
         report = (
             _row_per_column(df, {name: describe(name) for name in values})
-            .join(_row_per_column(df, distinct), "column_name")
+            .join(distinct, "column_name")
             .join(quartiles, "column_name", "left")
         )
     else:
         report = _row_per_column(df, {name: describe(name) | estimate(name) for name in values})
     return report.select("column_name", "n_rows", "n_nulls", "n_distinct", *_MOMENTS, *QUARTILES)
+
+
+def text_patterns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per ``column_name`` and ``pattern`` of its text, with ``n_rows`` and an ``example``.
+
+    In a pattern, ``9`` stands for a run of digits, ``a`` for a run of letters and a space for a
+    run of white space. Other characters stand for themselves. The example is the lowest value.
+    """
+    pattern = F.col("value")
+    for run, symbol in {r"[\p{L}\p{M}]+": "a", "[0-9]+": "9", r"[\s\p{Z}]+": " "}.items():
+        pattern = F.regexp_replace(pattern, run, symbol)
+    return (
+        df.unpivot([], list(columns), "column_name", "value")
+        .groupBy("column_name", pattern.alias("pattern"))
+        .agg(F.count("*").alias("n_rows"), F.min("value").alias("example"))
+    )
+
+
+def key_overlap(sources: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """For each set of ``sources``, the ``n_keys`` found in exactly those, and their ``n_rows``."""
+    mentions = union_sources({name: df.select(key).dropna() for name, df in sources.items()}, "_in")
+    found_in = names_where({name: F.bool_or(F.col("_in") == name) for name in sources})
+    return (
+        mentions.groupBy(key)
+        .agg(found_in.alias("sources"), F.count("*").alias("_rows"))
+        .groupBy("sources")
+        .agg(F.count("*").alias("n_keys"), F.sum("_rows").alias("n_rows"))
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanmill.errors import DataQualityError
-from gleanmill.functions.columns import all_of, names_where
+from gleanmill.functions.columns import all_of, listing_of
 from gleanmill.operators.union import stack
 
 
@@ -28,8 +28,8 @@ class Unique:
 
     columns: Sequence[str]
 
-    def tally(self, df: DataFrame) -> DataFrame:
-        groups = df.groupBy(*self.columns).agg(F.count("*").alias("_rows"))
+    def tally(self, df: DataFrame, weight: Column) -> DataFrame:
+        groups = df.groupBy(*self.columns).agg(F.sum(weight).alias("_rows"))
         return groups.select("_rows", (F.col("_rows") - 1).alias("_violations"))
 
 
@@ -41,17 +41,14 @@ class ForeignKey:
     table: DataFrame
     key: str
 
-    def tally(self, df: DataFrame) -> DataFrame:
+    def tally(self, df: DataFrame, weight: Column) -> DataFrame:
         # Grouping both sides together shuffles each key once per task, however hot it is.
-        own = df.select(F.col(self.column).alias("key"), F.lit(True).alias("is_own"))
-        known = self.table.select(F.col(self.key).alias("key"), F.lit(False).alias("is_own"))
-        keys = (
-            own.union(known)
-            .groupBy("key")
-            .agg(F.count_if("is_own").alias("_rows"), F.every("is_own").alias("is_unknown"))
-        )
-        is_orphan = F.col("is_unknown") & F.col("key").isNotNull()
-        return keys.select("_rows", F.when(is_orphan, F.col("_rows")).alias("_violations"))
+        used = df.select(F.col(self.column).alias("key"), weight.alias("rows"))
+        known = self.table.select(F.col(self.key).alias("key"), F.lit(True).alias("is_known"))
+        is_orphan = (F.count("is_known") == 0) & F.col("key").isNotNull()
+        rows = F.sum("rows")
+        keys = stack([used, known]).groupBy("key")
+        return keys.agg(rows.alias("_rows"), F.when(is_orphan, rows).alias("_violations"))
 
 
 Rule = Predicate | Unique | ForeignKey
@@ -65,15 +62,20 @@ def _result(rule: str, n_checked: Column, n_violations: Column) -> Column:
     )
 
 
-def validate(df: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    """One row per ``rule`` with ``n_checked`` and ``n_violations``. Predicates share one scan."""
+def validate(df: DataFrame, rules: Mapping[str, Rule], weight: str | None = None) -> DataFrame:
+    """One row per ``rule`` with ``n_checked`` and ``n_violations``. Predicates share one scan.
+
+    ``weight`` names a column that says how many rows each row stands for.
+    """
+    rows = F.col(weight) if weight else F.lit(1)
     reports, predicates = [], []
     for name, rule in rules.items():
         if isinstance(rule, Predicate):
-            predicates.append(_result(name, F.count("*"), F.count("*") - F.count_if(rule.condition)))
+            violations = F.when(rule.condition, 0).otherwise(rows)
+            predicates.append(_result(name, F.sum(rows), F.sum(violations)))
         else:
             result = _result(name, F.sum("_rows"), F.sum("_violations"))
-            reports.append(rule.tally(df).agg(F.array(result).alias("results")))
+            reports.append(rule.tally(df, rows).agg(F.array(result).alias("results")))
     if predicates:
         reports.append(df.agg(F.array(*predicates).alias("results")))
     return stack(reports).select(F.inline("results"))
@@ -106,7 +108,7 @@ def require_key(df: DataFrame, key: Sequence[str], label: str) -> None:
 
 def reasons(faults: Mapping[str, Column]) -> Column:
     """The descriptions of the faults that a row has, as one text; null for a sound row."""
-    return F.nullif(F.array_join(names_where(faults), "; "), F.lit(""))
+    return listing_of(faults, "; ")
 
 
 def set_aside(df: DataFrame, faults: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:

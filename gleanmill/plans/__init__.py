@@ -7,28 +7,24 @@ Where plain SQL can state a job's result, it lies beside the job as ``<job name>
 DuckDB dialect. The tests hold every job to its statement.
 """
 
+import re
 from collections.abc import Callable
 from importlib import resources
-from string import Template
 
 
 def sql_statement(job: Callable) -> str:
     """The SQL that states what ``job`` returns, over views named like the source tables.
 
-    ``${subject.name}`` in a statement stands for the shared query ``subject/name.sql``.
+    In a statement, ``${name}`` stands for the query in ``name.sql`` of the same folder, and
+    ``${subject.name}`` for that of another subject.
     """
     return _load(job.__module__.rpartition(".")[0], job.__name__)
 
 
-class _Statement(Template):
-    idpattern = r"(?!)"
-    braceidpattern = r"\w+\.\w+"
-
-
 def _load(package: str, name: str) -> str:
-    statement = _Statement(resources.files(package).joinpath(f"{name}.sql").read_text("utf-8"))
-    shared = {}
-    for label in statement.get_identifiers():
-        subject, query = label.split(".")
-        shared[label] = _load(f"{__name__}.{subject}", query)
-    return statement.safe_substitute(shared)
+    def include(placeholder: re.Match) -> str:
+        subject, _, query = placeholder[1].rpartition(".")
+        return _load(f"{__name__}.{subject}" if subject else package, query)
+
+    text = resources.files(package).joinpath(f"{name}.sql").read_text("utf-8")
+    return re.sub(r"\$\{([\w.]+)\}", include, text)

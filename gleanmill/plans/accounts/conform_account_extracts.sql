@@ -1,2 +1,2 @@
 SELECT * REPLACE (coalesce(segment, 'unknown') AS segment)
-FROM (${accounts.typed_extracts})
+FROM (${typed_extracts})

@@ -3,7 +3,7 @@ WITH stacked AS (
     FROM accounts
     UNION ALL
     SELECT account_id, name, segment, balance, updated_on, 'extract', row_id
-    FROM (${accounts.typed_extracts})
+    FROM (${typed_extracts})
     WHERE account_id IS NOT NULL AND len(cast_errors) = 0
 )
 SELECT * EXCLUDE row_id, count(*) OVER (PARTITION BY account_id) AS n_rows

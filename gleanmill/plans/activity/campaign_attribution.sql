@@ -1,4 +1,4 @@
-WITH logged AS (${activity.event_objects})
+WITH logged AS (${event_objects})
 SELECT purchase.event_id, purchase.account_id, purchase.value,
        touch.event_id AS touch_id, touch.members ->> '$.campaign' AS campaign
 FROM (SELECT * FROM logged WHERE event_type = 'purchase') AS purchase

@@ -79,7 +79,14 @@ def load_new_events(events: DataFrame, output_dir: str) -> None:
             F.sum("value").cast("double").alias("total_value"),
             F.lit(run).alias("load_run"),
         )
-        write_table(summary, f"{output_dir}/summary", partition_by=["event_date"], mode="overwrite")
+        # The rows are few but their folders many, so all cores share in writing them.
+        write_table(
+            summary.repartition(spark.sparkContext.defaultParallelism, "event_date"),
+            f"{output_dir}/summary",
+            partition_by=["event_date"],
+            mode="overwrite",
+            regroup=False,
+        )
     Location(spark, f"{output_dir}/progress/{run:08d}").create_text(last_arrival)
 
 

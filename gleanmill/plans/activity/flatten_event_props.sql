@@ -1,6 +1,6 @@
 WITH tagged AS (
     SELECT *, unnest(if(len(tags) > 0, range(len(tags)), [NULL]))::INTEGER AS tag_no
-    FROM (SELECT *, json_extract(members, '$.tags[*]') AS tags FROM (${activity.event_objects}))
+    FROM (SELECT *, json_extract(members, '$.tags[*]') AS tags FROM (${event_objects}))
 )
 SELECT event_id, tag_no,
        if(json_type(tags[tag_no + 1]) = 'VARCHAR', tags[tag_no + 1] ->> '$', NULL) AS tag,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanmill.functions.json_values import string_member
-from gleanmill.operators.engagement import funnel, rolling_distinct, weekly_retention
+from gleanmill.operators.engagement import funnel, rolling_distinct, transitions, weekly_retention
 from gleanmill.operators.joins import asof_join
 from gleanmill.operators.timeseries import sessionize
 from gleanmill.plans.activity.events import distinct_events
@@ -25,6 +25,13 @@ def sessionize_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessionize(events.where(F.col("account_id").isNotNull()), ["account_id"], "ts", SESSION_GAP)
 
 
+def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what accounts do next after each type of event, how soon, and where sessions end."""
+    events = materialize(distinct_events(spark, data_dir, "account_id", "ts", "event_type"))
+    steps = transitions(events, "account_id", "ts", "event_id", "event_type", SESSION_GAP)
+    return steps.withColumnsRenamed({"next_kind": "next_type", "n": "n_events"})
+
+
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day the accounts that view, then click, then purchase within that day."""
     events = read_table(spark, data_dir, "activity_log").withColumn("event_date", F.to_date("ts"))

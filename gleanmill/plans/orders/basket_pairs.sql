@@ -1,6 +1,6 @@
 WITH items AS (
     SELECT order_id, sku, count(*) OVER (PARTITION BY sku) AS n
-    FROM (${orders.distinct_lines})
+    FROM (${distinct_lines})
     WHERE sku IS NOT NULL AND quantity > 0
     GROUP BY order_id, sku
 )

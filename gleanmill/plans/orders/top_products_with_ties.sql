@@ -1,6 +1,6 @@
 WITH sold AS (
     SELECT date_trunc('month', placed_at)::DATE AS order_month, sku, sum(quantity)::BIGINT AS units
-    FROM (${orders.distinct_lines})
+    FROM (${distinct_lines})
     WHERE placed_at IS NOT NULL AND sku IS NOT NULL AND quantity IS NOT NULL
     GROUP BY 1, 2
 )

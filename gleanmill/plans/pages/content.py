@@ -1,10 +1,13 @@
 """The text of the stored pages and the links between them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanmill.functions.numbers import ratio
+from gleanmill.functions.times import seconds_between
 from gleanmill.functions.urls import host
 from gleanmill.operators.dedup import deduplicate
+from gleanmill.operators.ordered import OrderedGroups, previous
 from gleanmill.operators.pagerank import page_rank
 from gleanmill.operators.pages import extract_pages, link_targets
 from gleanmill.scratch import materialize
@@ -13,9 +16,17 @@ from gleanmill.sources import read_table, spread
 HTTP_OK = 200
 
 
+def _is_successful() -> Column:
+    return (F.col("status") == HTTP_OK) & F.col("html").isNotNull()
+
+
+def _content_digest() -> Column:
+    return F.unhex(F.sha2("html", 256))
+
+
 def successful_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    fetches = read_table(spark, data_dir, "page_fetches")
-    return fetches.where((F.col("status") == HTTP_OK) & F.col("html").isNotNull())
+    """The fetches that returned a page."""
+    return read_table(spark, data_dir, "page_fetches").where(_is_successful())
 
 
 def latest_fetches(fetches: DataFrame) -> DataFrame:
@@ -51,11 +62,39 @@ def deduplicate_fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     Pages are grouped by the SHA-256 digest of their whole text, so the text is never shuffled.
     """
     fetches = read_table(spark, data_dir, "page_fetches")
-    digests = fetches.withColumn("digest", F.unhex(F.sha2("html", 256))).drop("html")
+    digests = fetches.withColumn("digest", _content_digest()).drop("html")
     firsts = deduplicate(digests, ["digest"], ["fetched_at", "fetch_id"], count_col="n_copies")
     return firsts.drop("digest")
 
 
+def page_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often each page fails and changes, to decide how often it is worth fetching.
+
+    A change is a successful fetch whose content differs from the successful fetch before it.
+    """
+    digest, is_good = F.col("digest"), F.col("is_good")
+    fetches = materialize(
+        read_table(spark, data_dir, "page_fetches")
+        .where(F.col("fetched_at").isNotNull())
+        .withColumn("digest", F.when(_is_successful(), _content_digest()))
+        .select("url", "fetched_at", "fetch_id", digest, digest.isNotNull().alias("is_good"))
+    )
+    series = OrderedGroups(fetches, ["url", "is_good"], ["fetched_at", "fetch_id"])
+    n_changes = F.count_if(digest != F.col("digest_before"))
+    seen_at = F.when(is_good, F.col("fetched_at"))
+    days_watched = ratio(seconds_between(F.min(seen_at), F.max(seen_at)), F.lit(86400))
+    return (
+        series.scan(fetches, digest_before=previous(digest))
+        .groupBy("url")
+        .agg(
+            F.count("*").alias("n_fetches"),
+            F.count_if(~is_good).alias("n_failed"),
+            n_changes.alias("n_changes"),
+            ratio(days_watched, n_changes).alias("days_per_change"),
+        )
+    )
+
+
 def rank_pages_by_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the current version of every page by PageRank, to show which sources matter most.
 

@@ -1,7 +1,7 @@
 WITH observations AS (
     SELECT url, sku, fetched_at, min(price) AS lowest,
            lag(lowest) OVER (PARTITION BY url, sku ORDER BY fetched_at) AS earlier
-    FROM (${pages.page_offers})
+    FROM (${page_offers})
     WHERE fetched_at IS NOT NULL AND sku IS NOT NULL AND price IS NOT NULL
     GROUP BY url, sku, fetched_at
 ), numbered AS (

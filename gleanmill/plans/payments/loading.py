@@ -1,10 +1,9 @@
-"""From raw messages to payments, and from payments to settled orders."""
+"""From raw messages to payments."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanmill.functions.times import month_label
-from gleanmill.plans.orders.documents import order_total
 from gleanmill.plans.payments.records import (
     ACCEPTED,
     PAYMENT_FIELDS,
@@ -51,53 +50,3 @@ def load_payment_feeds(
     return publish(
         payments, f"{output_dir}/payments", key=["payment_id"], partition_by=["paid_month"]
     ).drop("paid_month")
-
-
-def reconcile_payments_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare what is due on each order with what was paid, to find unpaid and mispaid orders.
-
-    Nothing is due on a cancelled order. Amounts are not converted: a payment in another currency
-    than its order's is an outcome of its own, as is a payment for an unknown order.
-    """
-    records = read_payment_records(spark, data_dir).select(
-        "payment_id", "order_id", "amount", "currency", "received_at", "record_id", "route"
-    )
-    # Inside a struct, a null currency is compared like any other value.
-    currency = F.struct("currency")
-    paid = (
-        latest_payments(records)
-        .where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("n_payments"),
-            F.sum("amount").alias("paid"),
-            F.min(currency).alias("first_currency"),
-            F.max(currency).alias("last_currency"),
-        )
-    )
-    due = F.zeroifnull(F.when(~F.col("status").eqNullSafe("cancelled"), order_total()))
-    orders = read_table(spark, data_dir, "order_docs").select(
-        "order_id", due.alias("due"), "currency"
-    )
-
-    in_other_currency = (F.col("first_currency") != currency) | (F.col("last_currency") != currency)
-    outcome = (
-        F.when(F.col("due").isNull(), "no_order")
-        .when(in_other_currency, "wrong_currency")
-        .when(F.col("paid") == F.col("due"), "settled")
-        .when(F.col("n_payments") == 0, "unpaid")
-        .when(F.col("paid") < F.col("due"), "underpaid")
-        .otherwise("overpaid")
-    )
-    return (
-        orders.distinct()
-        .join(paid, "order_id", "full")
-        .withColumns({name: F.zeroifnull(name) for name in ("paid", "n_payments")})
-        .select(
-            "order_id",
-            F.col("due").cast("double"),
-            F.col("paid").cast("double"),
-            "n_payments",
-            outcome.alias("outcome"),
-        )
-    )

@@ -1 +1 @@
-SELECT * EXCLUDE (feed, received_at, route) FROM (${payments.payment_records})
+SELECT * EXCLUDE (feed, received_at, route) FROM (${payment_records})

@@ -25,7 +25,7 @@ WITH layouts AS (
                 .replace('&apos;', '''').replace('&amp;', '&'))
         END AS fields
     FROM layouts
-), judged AS (
+), checked AS (
     SELECT *, (regexp_full_match(fields[1], '[0-9]{0,18}')
                AND regexp_full_match(fields[2], '[0-9]{0,18}')
                AND (fields[3] = ''
@@ -43,4 +43,4 @@ SELECT record_id, feed, fmt, received_at, raw, is_malformed,
        CASE WHEN is_malformed THEN 'malformed'
             WHEN payment_id IS NULL OR paid_at IS NULL OR amount IS NULL THEN 'incomplete'
             ELSE 'accepted' END AS route
-FROM judged
+FROM checked

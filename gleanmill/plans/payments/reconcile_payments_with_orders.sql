@@ -1,13 +1,9 @@
 WITH owed AS (
-    SELECT DISTINCT order_id, currency,
-           if(status = 'cancelled', 0, coalesce(list_sum(
-               list_transform(order_lines, lambda line: line.quantity * line.unit_price::DECIMAL(25, 2))
-           ), 0)) AS due
-    FROM order_docs
+    ${amounts_due}
 ), compared AS (
     SELECT order_id, due, coalesce(sum(amount), 0) AS paid, count(payment_id) AS n_payments,
            count(payment_id) FILTER (payment.currency IS DISTINCT FROM owed.currency) AS n_foreign
-    FROM owed FULL JOIN (${payments.load_payment_feeds}) AS payment USING (order_id)
+    FROM owed FULL JOIN (${load_payment_feeds}) AS payment USING (order_id)
     WHERE order_id IS NOT NULL
     GROUP BY order_id, due
 )

@@ -20,15 +20,17 @@ def validate_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_key_unique": Unique(["l_orderkey", "l_linenumber"]),
         "part_exists": ForeignKey("l_partkey", read_table(spark, data_dir, "part"), "p_partkey"),
     }
+    # Counting lines per order and day first keeps a giant order out of the join.
+    shipments = lines.groupBy("l_orderkey", "l_shipdate").count()
     order = Lookup(orders, "o_orderkey", ["o_orderdate"], on="l_orderkey", found_col="has_order")
-    rules_with_order = {
+    shipment_rules = {
         "order_exists": Predicate(F.col("has_order")),
         "shipped_after_order": Predicate(F.col("l_shipdate") >= F.col("o_orderdate")),
     }
     return stack(
         [
             validate(lines, own_rules),
-            validate(enrich(lines, [order], check=False), rules_with_order),
+            validate(enrich(shipments, [order], check=False), shipment_rules, weight="count"),
             validate(orders, {"order_has_lines": ForeignKey("o_orderkey", lines, "l_orderkey")}),
         ]
     )

@@ -1,9 +1,10 @@
-"""Revenue and order value by geography."""
+"""Where revenue comes from, and why it changes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanmill.functions.numbers import ratio, to_money
+from gleanmill.operators.engagement import monthly_bridge
 from gleanmill.operators.joins import Lookup, enrich
 from gleanmill.operators.summaries import summarize
 from gleanmill.sources import read_table
@@ -65,3 +66,11 @@ def order_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     located = enrich(per_customer, _customer_geography(spark, data_dir))
     return summarize(located, ["region", "nation", "segment"], measures, totals="rollup")
+
+
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each month's change in order value by new, returning, changing and lost customers."""
+    orders = read_table(spark, data_dir, "orders")
+    bridge = monthly_bridge(orders, "o_custkey", "o_orderdate", to_money("o_totalprice"))
+    amounts = [F.col(name).cast("double").alias(f"{name}_value") for name in bridge.columns[1:]]
+    return bridge.select(F.col("month").alias("order_month"), *amounts)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gleanmill.functions.columns import quoted
 from gleanmill.operators.union import union_sources
 
 Schema = T.StructType | str
@@ -41,6 +42,8 @@ _READ_OPTIONS = {
 }
 FORMATS = tuple(_READ_OPTIONS)
 
+_NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
+
 
 def _check_format(fmt: str) -> None:
     if fmt not in FORMATS:
@@ -76,21 +79,28 @@ def write_table(
     fmt: str = "parquet",
     partition_by: Sequence[str] = (),
     mode: str = "error",
+    regroup: bool = True,
     **options: str,
 ) -> None:
     """Write a table of files, with one folder per value of ``partition_by``.
 
     ``mode`` is ``error`` to refuse an existing table, ``append``, or ``overwrite`` to replace
     just the partitions that ``df`` holds. A table is never wiped as a whole: ``publish``
-    replaces one safely. Rows are regrouped so that a small partition becomes one file and a
-    large one is written by many tasks.
+    replaces one safely. With ``regroup``, rows are shuffled so that a small partition becomes
+    one file and a large one is written by many tasks.
+
+    All values read back exactly, except that control characters become U+FFFD in XML, which
+    cannot hold them.
     """
     _check_format(fmt)
     if mode not in ("error", "append", "overwrite"):
         raise ValueError(f"unknown mode {mode!r}; expected error, append or overwrite")
     if mode == "overwrite" and not partition_by:
         raise ValueError("only partitions can be overwritten; use publish() for a whole table")
-    if partition_by:
+    if fmt == "xml":
+        texts = [name for name, data_type in df.dtypes if data_type == "string"]
+        df = df.withColumns({n: F.regexp_replace(quoted(n), _NOT_IN_XML, "\ufffd") for n in texts})
+    if partition_by and regroup:
         df = df.hint("rebalance", *partition_by)
     settings = _WRITE_OPTIONS[fmt] | options | {"partitionOverwriteMode": "dynamic"}
     df.write.save(path, fmt, mode, list(partition_by), **settings)

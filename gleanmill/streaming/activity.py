@@ -27,6 +27,7 @@ from gleanmill.streaming.arrivals import (
 
 ALLOWED_DELAY = timedelta(minutes=10)
 PURCHASE_SPAN = timedelta(minutes=30)
+SALES_SLIDE = timedelta(minutes=15)
 
 _SCHEMA = SCHEMAS["activity_log"]
 
@@ -45,9 +46,11 @@ def _counted(events: DataFrame, *columns: ColumnOrName, exact_time: bool = False
     return drop_replays(on_time, ["event_id"], "ts", ALLOWED_DELAY, exact_time)
 
 
-def _hour_totals(events: DataFrame, key: str, count: str, slide: timedelta | None) -> DataFrame:
-    measures = {count: F.count("*"), "total_value": F.sum("value").cast("double")}
-    windows = window_metrics(events, [key], EVENT_TIME, timedelta(hours=1), measures, slide)
+def _hour_totals(
+    rows: DataFrame, key: str, count: dict[str, Column], slide: timedelta | None = None
+) -> DataFrame:
+    measures = count | {"total_value": F.sum("value").cast("double")}
+    windows = window_metrics(rows, [key], EVENT_TIME, timedelta(hours=1), measures, slide)
     bounds = [to_ntz(name).alias(name) for name in ("window_start", "window_end")]
     return windows.select(*bounds, key, *measures)
 
@@ -74,7 +77,8 @@ def track_hourly_activity(
     Events that are not on time go to ``set_aside`` as they came.
     """
     events = read_arrivals(spark, landing_dir, _SCHEMA, files_per_batch)
-    hourly = _hour_totals(_counted(events, "event_type", "value"), "event_type", "n_events", None)
+    counted = _counted(events, "event_type", "value")
+    hourly = _hour_totals(counted, "event_type", {"n_events": F.count("*")})
     tables = append_to_tables(output_dir, hourly=hourly, set_aside=events.where(~_is_on_time()))
     return tables["hourly"]
 
@@ -88,14 +92,19 @@ def track_territory_sales(
 ) -> DataFrame:
     """Append purchases per territory to ``territory_sales``, for hours starting every 15 minutes.
 
-    Territories come from the account table in ``data_dir``.
+    Territories come from the account table in ``data_dir``. Spark does not split hot join keys in
+    a stateful stream, so purchases are first totalled per account and quarter of an hour.
     """
     events = read_arrivals(spark, landing_dir, _SCHEMA, files_per_batch)
-    purchases = _counted(events.where(F.col("event_type") == "purchase"), "account_id", "value")
-    territory = Lookup(read_table(spark, data_dir, "accounts"), "account_id", ["territory"])
-    sales = _hour_totals(
-        enrich(purchases, [territory]), "territory", "n_purchases", timedelta(minutes=15)
+    quarters = (
+        _counted(events.where(F.col("event_type") == "purchase"), "account_id", "value")
+        .groupBy("account_id", F.window(EVENT_TIME, duration_text(SALES_SLIDE)))
+        .agg(F.count("*").alias("n"), F.sum("value").alias("value"))
+        .select("account_id", F.window_time("window").alias(EVENT_TIME), "n", "value")
     )
+    territory = Lookup(read_table(spark, data_dir, "accounts"), "account_id", ["territory"])
+    located = enrich(quarters, [territory])
+    sales = _hour_totals(located, "territory", {"n_purchases": F.sum("n")}, SALES_SLIDE)
     return append_to_tables(output_dir, territory_sales=sales)["territory_sales"]
 
 

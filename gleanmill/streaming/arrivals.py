@@ -13,6 +13,8 @@ from gleanmill.sources.files import Schema
 
 EVENT_TIME = "event_time"
 
+_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+
 # Applied to the queries started here unless the session sets them itself.
 STREAM_DEFAULTS = {
     # Keeps state off the heap and uploads only its changes.
@@ -28,11 +30,16 @@ STREAM_DEFAULTS = {
 def read_arrivals(
     spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files in a folder, each read once, the oldest first."""
-    reader = spark.readStream.schema(schema)
+    """A stream of the Parquet files in a folder, each read once, by time of modification.
+
+    Unless ``files_per_batch`` is given, a batch takes about one file split per core. Either way
+    a long backlog is worked off in steps, so state is dropped as it goes.
+    """
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        limit = {"maxFilesPerTrigger": files_per_batch}
+    else:
+        limit = {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
 def drop_replays(

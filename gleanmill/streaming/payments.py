@@ -34,7 +34,8 @@ def route_payments(
         records.persist()
         try:
             for name, rows in _outputs(records, batch).items():
-                write_table(rows, f"{output_dir}/{name}", partition_by=["batch"], mode="overwrite")
+                path = f"{output_dir}/{name}"
+                write_table(rows, path, partition_by=["batch"], mode="overwrite", regroup=False)
         finally:
             records.unpersist()
 

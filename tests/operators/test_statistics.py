@@ -79,6 +79,23 @@ def test_exact_quantiles_equal_numpy(spark):
     )
 
 
+def test_column_quantiles_stay_exact_although_bands_are_estimated(spark):
+    row = F.col("id")
+    columns = {
+        "spread": F.hash(row).cast("double"),
+        "two_values": (row % 2).cast("double"),
+        "mostly_equal": F.when(row % 3 == 0, row * 1.0).otherwise(7.0),
+        "sparse": F.when(row % 1000 == 0, row * 1.0),
+    }
+    shares = {"high": 0.75, "least": 0.0, "middle": 0.5, "near": 0.501, "most": 1.0}
+    df = spark.range(30_000)
+    table = df.select(*columns.values()).toPandas().to_numpy(float)
+    assert_same_rows(
+        distributions.column_quantiles(df, columns, shares),
+        list(zip(columns, *np.nanquantile(table, list(shares.values()), axis=0))),
+    )
+
+
 @pytest.mark.parametrize("values", [[3], [1, 1, 1, 2], list(range(10)), [1, 2, 2, 2, 2, 3, 4]])
 def test_scores_follow_the_share_of_lower_values(spark, values):
     df = spark.createDataFrame([(value,) for value in values], "value int")

@@ -1,4 +1,4 @@
-"""Models are judged on rows that they did not learn from, and must not peek at those."""
+"""Models are scored on rows that they did not learn from, and must not peek at those."""
 
 from pathlib import Path
 

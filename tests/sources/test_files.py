@@ -32,6 +32,14 @@ def test_what_is_written_is_read_back_exactly(spark, tmp_path, fmt):
     assert sorted(map(repr, read_back)) == sorted(map(repr, rows))
 
 
+@pytest.mark.parametrize("fmt", ["csv", "json", "xml"])
+def test_only_xml_loses_control_characters(spark, tmp_path, fmt):
+    text = "\x00a\x01\ufffe"
+    write_table(spark.createDataFrame([(text,)], "text string"), f"{tmp_path}/table", fmt)
+    read_back = read_files(spark, f"{tmp_path}/table", fmt, "text string").first().text
+    assert read_back == ("\ufffda\ufffd\ufffd" if fmt == "xml" else text)
+
+
 def test_rows_name_their_file(spark, tmp_path):
     df = spark.range(6).withColumn("part", F.col("id") % 2)
     write_table(df, f"{tmp_path}/table", "json", partition_by=["part"], compression="gzip")
