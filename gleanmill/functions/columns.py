@@ -27,6 +27,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def present(*columns: ColumnOrName) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the file scan."""
+    return all_of(as_column(column).isNotNull() for column in columns)
+
+
 def sum_of(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 

@@ -97,7 +97,8 @@ def table_rows(html: ColumnOrName, table_class: str) -> Column:
     """
     skeleton = F.regexp_replace(html, f"{_FLAGS}({_TABLE_PART}{_TAG_REST})|{_MARKUP}", "$1")
     name = f"(?-i:{re.escape(table_class)})"
-    start = rf"""{_before_value("table", "class")}(?:"{name}"|'{name}'|{name}(?=[\s>])){_TAG_REST}"""
+    value = rf"""(?:"{name}"|'{name}'|{name}(?=[\s>]))"""
+    start = _before_value("table", "class") + value + _TAG_REST
     content = rf"(?:[^<]++|{_CELL}|(?!{_any_tag('table')})<)*+"
     tables = F.regexp_extract_all(skeleton, F.lit(f"{_FLAGS}{start}(?=({content}))"), 1)
     rows = F.regexp_extract_all(F.array_join(tables, "</table>"), F.lit(_FLAGS + _ROW), 0)

@@ -1,5 +1,7 @@
 """Numbers that are safe to add up."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,9 +16,17 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def to_money(value: ColumnOrName) -> Column:
-    """A double as exact cents, halves away from zero; null if it is not finite or too large."""
-    return as_column(value).try_cast(MONEY)
+def to_money(value: ColumnOrName, digits: int = 12) -> Column:
+    """A double as a decimal with two places, halves away from zero.
+
+    It is null if the double is not finite or needs more than ``digits`` digits in all. Spark's
+    cast goes through text, so amounts that are whole cents already take a shorter way.
+    """
+    value, data_type = as_column(value), f"decimal({digits},2)"
+    cents = F.rint(value * 100)
+    is_whole = (cents / 100 == value) & (F.abs(cents) < 10.0 ** min(digits, 14))
+    exact = cents.cast("long").cast("decimal(14,0)") * F.lit(Decimal("0.01"))
+    return F.when(is_whole, exact.cast(data_type)).otherwise(value.try_cast(data_type))
 
 
 def ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:

@@ -5,14 +5,21 @@ zone, which shifts those inside a daylight-saving gap. Nothing here depends on t
 """
 
 from datetime import timedelta
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gleanmill.functions.columns import ColumnOrName, as_column
 
+# A fixed length, counted from a Monday's midnight, or a stretch of the calendar.
+Period = timedelta | Literal["month", "quarter", "year"]
+
 MICROS_PER_SECOND = 1_000_000
+
 _EPOCH = "1970-01-01"
+_FIRST_MONDAY = "1970-01-05"
+_MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 
 
 def instant(text: str) -> Column:
@@ -43,19 +50,25 @@ def to_ntz(time: ColumnOrName) -> Column:
     return instant(_EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(time)
 
 
-def period_number(time: ColumnOrName, length: timedelta) -> Column:
-    """The period that holds ``time``, counting periods of whole seconds from 1970."""
-    if length <= timedelta(0) or length.microseconds:
-        raise ValueError("a period must last a positive whole number of seconds")
+def period_number(time: ColumnOrName, length: Period) -> Column:
+    """The period that holds ``time``; neighbouring periods have neighbouring numbers."""
     time = as_column(time)
     day = time.cast("date")
+    if length in _MONTHS_IN:
+        return F.floor(((F.year(day) - 1970) * 12 + F.month(day) - 1) / _MONTHS_IN[length])
+    if not isinstance(length, timedelta) or length <= timedelta(0) or length.microseconds:
+        raise ValueError(f"a period is whole seconds or one of {', '.join(_MONTHS_IN)}")
     second_of_day = (time - day.cast("timestamp_ntz")).cast("long")
-    return F.floor((F.unix_date(day).cast("long") * 86400 + second_of_day) / length.total_seconds())
+    seconds = F.datediff(day, F.lit(_FIRST_MONDAY)).cast("long") * 86400 + second_of_day
+    return F.floor(seconds / length.total_seconds())
 
 
-def period_start(number: ColumnOrName, length: timedelta) -> Column:
+def period_start(number: ColumnOrName, length: Period) -> Column:
     """The first instant of a period numbered by ``period_number``."""
-    return instant(_EPOCH) + F.lit(length) * as_column(number)
+    number = as_column(number)
+    if length in _MONTHS_IN:
+        return instant(_EPOCH) + F.make_ym_interval(months=F.lit(_MONTHS_IN[length])) * number
+    return instant(_FIRST_MONDAY) + F.lit(length) * number
 
 
 def week_start(time: ColumnOrName) -> Column:

@@ -25,7 +25,8 @@ def estimate_by_group(
     group's mean, and for a group without training rows it is the median of all training rows.
     """
     training = df.where(is_training & F.col(y).isNotNull()).select(*by, x, y)
-    quartiles = training.groupBy(*by).agg(approx_quantiles(y, [0.25, 0.75], _RANK_ERROR).alias("_q"))
+    middle_half = approx_quantiles(y, [0.25, 0.75], _RANK_ERROR)
+    quartiles = training.groupBy(*by).agg(middle_half.alias("_q"))
     q1, q3 = F.col("_q")[0], F.col("_q")[1]
     slack = (q3 - q1) * SPIKE_REACH
     lines = (

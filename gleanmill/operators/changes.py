@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanmill.functions.columns import ColumnOrName, all_of, names_where
+from gleanmill.functions.columns import ColumnOrName, all_of, names_where, present
 from gleanmill.operators.dedup import deduplicate
 from gleanmill.operators.joins import join_groups
 from gleanmill.operators.ordered import OrderedGroups, following, group_sum, previous, running_sum
@@ -28,7 +28,9 @@ def reconcile(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
         "full",
     )
     in_both = before.isNotNull() & after.isNotNull()
-    changed = names_where({name: in_both & ~before[name].eqNullSafe(after[name]) for name in values})
+    changed = names_where(
+        {name: in_both & ~before[name].eqNullSafe(after[name]) for name in values}
+    )
     outcome = (
         F.when(before.isNull(), "added")
         .when(after.isNull(), "removed")
@@ -88,7 +90,7 @@ def build_history(
     ``version_no`` from 1, ``valid_from``, the exclusive ``valid_to`` (null while current),
     ``n_observations``, and the values it replaced as ``previous_<column>``.
     """
-    df = df.where(F.col(time).isNotNull())
+    df = df.where(present(time))
     groups = OrderedGroups(df, keys, [time])
     state = F.col("_state")
     observations = deduplicate(

@@ -16,7 +16,7 @@ def _rename(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node picks the least hash among itself and its neighbours, and follows that one's pick."""
+    """Each node picks itself or a neighbour by the least hash, then follows that one's pick."""
     a, b = F.col("a"), F.col("b")
     hash_a, hash_b = F.xxhash64(F.lit(seed), a), F.xxhash64(F.lit(seed), b)
     picks = (

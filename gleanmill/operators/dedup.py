@@ -30,7 +30,8 @@ def deduplicate(
         raise ValueError(f"keep must be 'first' or 'last', not {keep!r}")
 
     values = F.struct(*[name for name in df.columns if name not in keys])
-    kept = df.groupBy(*keys).agg(pick(values, F.struct(*rank)).alias("_row"), F.count("*").alias("_n"))
+    winner = pick(values, F.struct(*rank))
+    kept = df.groupBy(*keys).agg(winner.alias("_row"), F.count("*").alias("_n"))
     columns = [name if name in keys else F.col("_row")[name].alias(name) for name in df.columns]
     return kept.select(*columns, *([F.col("_n").alias(count_col)] if count_col else []))
 

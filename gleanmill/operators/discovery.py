@@ -5,6 +5,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanmill.functions.columns import present
 from gleanmill.functions.json_values import outline
 
 
@@ -50,7 +51,7 @@ def discover_fields(df: DataFrame, col: str, seen_at: str) -> DataFrame:
     each kind of document once rather than every row.
     """
     outlines = (
-        df.where(F.col(col).isNotNull())
+        df.where(present(col))
         .groupBy(outline(col).alias("outline"))
         .agg(F.count("*").alias("n"), F.min(seen_at).alias("first"), F.max(seen_at).alias("last"))
     )

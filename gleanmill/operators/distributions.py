@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanmill.functions.columns import named, sum_of
+from gleanmill.functions.columns import named, present, sum_of
 from gleanmill.functions.numbers import finite, ratio
 from gleanmill.operators.joins import join_groups
 from gleanmill.operators.ordered import OrderedGroups, group_sum, running_sum
@@ -28,7 +28,7 @@ def distribution(
 
     ``weight`` names a column that says how many rows each row stands for.
     """
-    values = df.where(F.col(value).isNotNull())
+    values = df.where(present(value))
     counts = values.groupBy(*by, value).agg(F.sum(weight or F.lit(1)).alias("_n"))
     ranked = OrderedGroups(values, by, [value]).scan(
         counts, _so_far=running_sum("_n"), n_values=group_sum("_n")
@@ -106,7 +106,7 @@ def find_outliers(
     side = F.when(F.col(value) < F.col("q1") - slack - margin, "low").when(
         F.col(value) > F.col("q3") + slack + margin, "high"
     )
-    return join_groups(rows, quartiles, by).withColumn("side", side).dropna(subset=["side"])
+    return join_groups(rows, quartiles, by).withColumn("side", side).where(present("side"))
 
 
 def score_by_rank(df: DataFrame, measures: Mapping[str, Column], levels: int) -> DataFrame:
@@ -115,7 +115,9 @@ def score_by_rank(df: DataFrame, measures: Mapping[str, Column], levels: int) ->
     The score is ``1 + floor(levels * lower / all)``, so equal values score alike. Only the values
     at which a score steps up are fetched, and the rows are scored without a join or a sort.
     """
-    pairs = [F.struct(F.lit(name).alias("name"), each.alias("value")) for name, each in measures.items()]
+    pairs = [
+        F.struct(F.lit(name).alias("name"), each.alias("value")) for name, each in measures.items()
+    ]
     values = df.select(F.inline(F.array(*pairs)))
     last_values = [
         F.max(F.when(F.col("n_below") * levels < F.col("n_values") * level, F.col("value")))
@@ -135,7 +137,7 @@ def score_by_rank(df: DataFrame, measures: Mapping[str, Column], levels: int) ->
 def classify_by_share(
     df: DataFrame, value: str, tie_break: str, limits: Mapping[str, Fraction], rest: str
 ) -> DataFrame:
-    """Rank all rows by falling ``value``, adding ``place``, ``cumulative_share`` and ``share_class``.
+    """Rank rows by falling ``value``: ``place``, ``cumulative_share`` and ``share_class``.
 
     A row takes the first class whose limit exceeds the exact share of the rows before it, and
     ``rest`` if there is none.

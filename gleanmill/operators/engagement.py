@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanmill.functions.columns import named
+from gleanmill.functions.columns import named, present
 from gleanmill.functions.numbers import ratio
 from gleanmill.functions.times import month_start, seconds_between, week_start
 from gleanmill.operators.ordered import OrderedGroups, following, group_min
@@ -25,21 +25,23 @@ def funnel(
     """
     if len(steps) < 2:
         raise ValueError("a funnel needs at least two steps")
-    events = df.select(*by, actor, time, kind).dropna(subset=[actor, time])
+    events = df.select(*by, actor, time, kind).where(present(actor, time))
     events = events.where(F.col(kind).isin(list(steps.values())))
     journeys = OrderedGroups(events, [*by, actor], [time])
-    if journeys.is_sliced:
+    if journeys.has_heavy_ties:
         events = events.distinct()
 
+    def chance(step: str, is_in_time: Column) -> Column:
+        return F.when((F.col(kind) == steps[step]) & is_in_time, F.col(time))
+
     *earlier, final = steps
-    may_advance = F.lit(True)
-    for name in earlier:
-        chance = F.when((F.col(kind) == steps[name]) & may_advance, F.col(time))
-        events = journeys.scan(events, **{name: group_min(chance)})
-        may_advance = F.col(time) > F.col(name)
-    events = events.withColumn(final, F.when((F.col(kind) == steps[final]) & may_advance, F.col(time)))
+    is_in_time = F.lit(True)
+    for step in earlier:
+        events = journeys.scan(events, **{step: group_min(chance(step, is_in_time))})
+        is_in_time = F.col(time) > F.col(step)
     return (
-        events.groupBy(*by, actor)
+        events.withColumn(final, chance(final, is_in_time))
+        .groupBy(*by, actor)
         .agg(*[F.min(name).alias(name) for name in steps])
         .groupBy(*by)
         .agg(*[F.count(name).alias(name) for name in steps])
@@ -55,7 +57,7 @@ def transitions(
     Where nothing follows that soon, ``is_exit`` is true. Besides the count ``n``, a transition
     has its ``share`` of all those from its kind, and the ``mean_seconds`` that it takes.
     """
-    events = df.dropna(subset=[actor, time])
+    events = df.where(present(actor, time))
     steps = OrderedGroups(events, [actor], [time, tie_break]).scan(
         events, _next=following(F.struct(time, kind))
     )
@@ -74,9 +76,11 @@ def weekly_retention(df: DataFrame, actor: str, time: str) -> DataFrame:
     An actor's cohort is the week, from Monday, of its first row. Every cohort is followed up to
     the last week in the data, idle weeks included.
     """
-    visits = df.dropna(subset=[actor, time]).select(actor, week_start(time).alias("week")).distinct()
     active = materialize(
-        visits.withColumn("cohort_week", F.min("week").over(Window.partitionBy(actor)))
+        df.where(present(actor, time))
+        .select(actor, week_start(time).alias("week"))
+        .distinct()
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy(actor)))
         .groupBy("cohort_week", "week")
         .agg(F.count("*").alias("n_active"))
     )
@@ -87,7 +91,7 @@ def weekly_retention(df: DataFrame, actor: str, time: str) -> DataFrame:
     cohorts = active.where(F.col("week") == F.col("cohort_week")).select(
         "cohort_week", F.col("n_active").alias("cohort_size")
     )
-    last_week = active.agg(F.max("week")).scalar()
+    last_week = F.lit(active.agg(F.max("week")).first()[0])
     counts = active.select("cohort_week", weeks_until(F.col("week")).alias("week_no"), "n_active")
     return (
         explode_range(cohorts, "week_no", F.lit(0), weeks_until(last_week))
@@ -105,10 +109,11 @@ def rolling_distinct(df: DataFrame, actor: str, time: str, spans: Mapping[str, i
     they stay the latest, and only that small tally is spread over the following days.
     """
     longest, day = max(spans.values()), F.col("day")
-    visits = df.dropna(subset=[actor, time]).select(actor, F.unix_date(F.to_date(time)).alias("day"))
     until_next = F.lead(day).over(Window.partitionBy(actor).orderBy(day)) - day
     tally = materialize(
-        visits.distinct()
+        df.where(present(actor, time))
+        .select(actor, F.unix_date(F.to_date(time)).alias("day"))
+        .distinct()
         .withColumn("days_latest", F.least(until_next, F.lit(longest)))
         .groupBy(day, "days_latest")
         .agg(F.count("*").alias("n"))
@@ -137,7 +142,7 @@ def monthly_bridge(df: DataFrame, actor: str, time: str, value: Column) -> DataF
     """
     month, total, before = F.col("month"), F.col("total"), F.col("before")
     totals = materialize(
-        df.dropna(subset=[actor, time])
+        df.where(present(actor, time))
         .groupBy(actor, month_start(time).alias("month"))
         .agg(F.zeroifnull(F.sum(value)).alias("total"))
     )

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanmill.functions.columns import all_of
+from gleanmill.functions.columns import all_of, present
 from gleanmill.operators.ordered import OrderedGroups, latest
 from gleanmill.operators.union import stack
 from gleanmill.operators.validation import key_faults, refuse
@@ -85,7 +85,7 @@ def asof_join(
     questions = left.withColumns(
         {"_time": F.col(left_time), "_is_left": F.lit(True), "_spread": F.xxhash64(*left.columns)}
     )
-    answers = right.dropna(subset=[*keys, right_time]).select(
+    answers = right.where(present(*keys, right_time)).select(
         *keys,
         F.col(right_time).alias("_time"),
         F.lit(False).alias("_is_left"),
@@ -94,6 +94,8 @@ def asof_join(
     )
     timeline = stack([questions, answers])
     groups = OrderedGroups(timeline, keys, ["_time", "_is_left", "_rank", "_spread"])
+    if groups.has_heavy_ties:
+        timeline = stack([questions, answers.distinct()])
 
     match = F.col("_match")
     if tolerance is not None:

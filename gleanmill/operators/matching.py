@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanmill.functions.columns import present
 from gleanmill.functions.text import filled
 from gleanmill.operators.joins import join_groups
 from gleanmill.operators.union import stack
@@ -40,17 +41,14 @@ def match_records(
     records = left.select(left_id, *block_on, spelling)
     known = materialize(
         right.select(right_id, *block_on, spelling)
-        .dropna(subset=names)
+        .where(present(*names))
         .groupBy(*names)
         .agg(F.min(right_id).alias(right_id))
     )
     misspelt = records.select(*names).dropna().distinct().join(known, names, "anti")
 
-    candidates = stack(
-        _candidates(
-            misspelt, known.withColumnRenamed("_name", "_known"), block_on, max_distance, bucket_size
-        )
-    )
+    spellings = known.withColumnRenamed("_name", "_known")
+    candidates = stack(_candidates(misspelt, spellings, block_on, max_distance, bucket_size))
     nearest = (
         candidates.withColumn("distance", F.levenshtein("_name", "_known", max_distance))
         .where(F.col("distance") >= 0)
@@ -132,7 +130,7 @@ def _crowded_buckets(known: DataFrame, edits: int, bucket_size: int) -> DataFram
     rest = F.col("_rest")
     sizes = known.groupBy("_bucket").count()
     return (
-        known.join(sizes.where(F.col("count") > bucket_size), "_bucket", "semi")
+        join_groups(known, sizes.where(F.col("count") > bucket_size), ["_bucket"], "semi")
         .groupBy("_bucket")
         .agg(
             shared_start(rest).alias("_offset"),

@@ -124,12 +124,18 @@ class OrderedGroups:
         self._point = F.struct(self._group.alias("_group"), *order)
         points = rows.select(self._point.alias("point"))
         self._point_type = points.schema["point"].dataType
-        self._cuts = _choose_cuts(points)
+        # Without keys there is only one group, so it is always worth cutting.
+        self._cuts = _choose_cuts(points, min_slices=0 if keys else _SLICES_PER_PARTITION)
 
     @property
     def is_sliced(self) -> bool:
         return bool(self._cuts)
 
+    @property
+    def has_heavy_ties(self) -> bool:
+        """Whether rows that tie in the order overfill a slice, and had better be merged first."""
+        return len(set(self._cuts)) < len(self._cuts)
+
     def scan(self, df: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
         if not self.is_sliced:
@@ -192,16 +198,17 @@ class _Cut(NamedTuple):
     point: str
 
 
-def _choose_cuts(points: DataFrame) -> list[_Cut]:
+def _choose_cuts(points: DataFrame, min_slices: int) -> list[_Cut]:
     """Evenly spaced points of a sorted sample, as far as they lie in oversized groups."""
     conf = points.sparkSession.conf
     n_rows = points.count()
+    min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     n_slices = min(
-        n_rows // int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
+        max(n_rows // min_rows, min_slices),
         int(conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION,
         MAX_SLICES,
     )
-    if n_slices <= 2:
+    if min(n_slices, n_rows) <= 2:
         return []
 
     n_samples = min(n_rows, n_slices * _SAMPLES_PER_SLICE)

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanmill.functions.columns import sum_of
+from gleanmill.functions.columns import present, sum_of
 from gleanmill.operators.joins import join_groups
 from gleanmill.operators.union import stack
 from gleanmill.scratch import materialize
@@ -37,7 +37,7 @@ def page_rank(
     stays = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
     links = materialize(stack([join_groups(edges, shares, ["source"]), stays]))
     # With equal filters on every use, Spark shuffles the links once per cycle and not per step.
-    links = links.where(F.col("source").isNotNull() & F.col("target").isNotNull())
+    links = links.where(present("source", "target"))
 
     state = nodes.select("node", F.lit(0.0).alias("x"), F.lit(1.0).alias(_RESIDUALS[0]))
     if links.isEmpty():
@@ -55,16 +55,15 @@ def page_rank(
 
 
 def _take_steps(state: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the residual after each further step of ``x = 1 + M x``, which is ``M`` times the last."""
+    """Add the residual after each further step of ``x = 1 + M x``: ``M`` times the one before."""
     for last, new in pairwise(_RESIDUALS):
         earlier = [name for name in state.columns if name != "node"]
+        kept = [F.sum(F.when(F.isnull("share"), F.col(name))).alias(name) for name in earlier]
+        received = F.zeroifnull(F.sum(F.col(last) * F.col("share")))
         state = (
             state.join(links, F.col("node") == F.col("source"))
             .groupBy(F.col("target").alias("node"))
-            .agg(
-                *[F.expr(f"sum({name}) FILTER (WHERE share IS NULL) AS {name}") for name in earlier],
-                F.zeroifnull(F.sum(F.col(last) * F.col("share"))).alias(new),
-            )
+            .agg(*kept, received.alias(new))
         )
     return state
 

@@ -49,7 +49,8 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = F
             return statistics | dict.fromkeys(_MOMENTS, nothing)
         number = numbers[name]
         deviation = F.stddev_samp(number - (origins.get(name) or 0.0))
-        return statistics | dict(zip(_MOMENTS, [F.min(number), F.max(number), F.avg(number), deviation]))
+        moments = [F.min(number), F.max(number), F.avg(number), deviation]
+        return statistics | dict(zip(_MOMENTS, moments))
 
     def estimate(name: str) -> dict[str, Column]:
         statistics = {"n_distinct": F.hll_sketch_estimate(distinct_sketch(values[name]))}

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanmill.functions.columns import ColumnOrName, as_column
+from gleanmill.functions.columns import ColumnOrName, as_column, present
 
 # 2**14 registers: at most 16 kB per sketch, with a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -35,7 +35,7 @@ def frequent_values(df: DataFrame, by: Sequence[str], value: str, min_share: flo
     reported, tracked = math.ceil(2 / min_share), math.ceil(40 / min_share)
     leaders = F.call_function("approx_top_k", F.col(value), F.lit(reported), F.lit(tracked))
     return (
-        df.where(F.col(value).isNotNull())
+        df.where(present(value))
         .groupBy(*by)
         .agg(leaders.alias("_leaders"), F.count("*").alias("_n"))
         .select(*by, "_n", F.inline("_leaders").alias(value, "n_estimated"))

@@ -66,7 +66,9 @@ def correlate(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
     variance in floating point need not come out as exactly zero.
     """
     is_pair = finite(x).isNotNull() & finite(y).isNotNull()
-    pairs = df.select(*by, F.when(is_pair, F.col(x)).alias("_x"), F.when(is_pair, F.col(y)).alias("_y"))
+    pairs = df.select(
+        *by, F.when(is_pair, F.col(x)).alias("_x"), F.when(is_pair, F.col(y)).alias("_y")
+    )
     x_varies, y_varies = F.min("_x") < F.max("_x"), F.min("_y") < F.max("_y")
     covariance = F.covar_pop("_x", "_y")
     correlation = finite(F.try_divide(covariance, F.stddev_pop("_x") * F.stddev_pop("_y")))

@@ -10,9 +10,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanmill.functions.columns import named
+from gleanmill.functions.columns import named, present
 from gleanmill.functions.numbers import clamp, finite, ratio
-from gleanmill.functions.times import duration_text, period_number, period_start, seconds_between
+from gleanmill.functions.times import (
+    Period,
+    duration_text,
+    period_number,
+    period_start,
+    seconds_between,
+)
 from gleanmill.operators.dedup import deduplicate
 from gleanmill.operators.ordered import OrderedGroups, following
 
@@ -36,7 +42,7 @@ def explode_range(df: DataFrame, name: str, first: Column, last: Column) -> Data
 
 
 def trend(
-    df: DataFrame, keys: Sequence[str], time: str, unit: timedelta, value: str, periods: int
+    df: DataFrame, keys: Sequence[str], time: str, unit: Period, value: str, periods: int
 ) -> DataFrame:
     """The ``total_value`` per key and ``period_start``, with 0 for gaps inside the key's span.
 
@@ -46,7 +52,7 @@ def trend(
     series = Window.partitionBy(*keys).orderBy("_period")
     period, total = F.col("_period"), F.col("total_value")
     occupied = (
-        df.where(F.col(time).isNotNull())
+        df.where(present(time))
         .groupBy(*keys, period_number(time, unit).alias("_period"))
         .agg(F.sum(value).alias("total_value"))
         .withColumn("_empty_after", F.zeroifnull(F.lead(period).over(series) - period - 1))
@@ -94,7 +100,7 @@ def sessionize(df: DataFrame, keys: Sequence[str], time: str, gap: timedelta) ->
     of that length, so each period's events are collapsed first and only periods are chained.
     """
     bursts = (
-        df.where(F.col(time).isNotNull())
+        df.where(present(time))
         .groupBy(*keys, period_number(time, gap).alias("_period"))
         .agg(F.min(time).alias("_first"), F.max(time).alias("_last"), F.count("*").alias("_n"))
     )
@@ -116,7 +122,7 @@ def sessionize(df: DataFrame, keys: Sequence[str], time: str, gap: timedelta) ->
 def find_gaps(df: DataFrame, keys: Sequence[str], time: str, longer_than: timedelta) -> DataFrame:
     """Each key's long pauses: ``gap_start``, ``gap_end`` and the ``n_at_end`` rows that end one."""
     bursts = (
-        df.where(F.col(time).isNotNull())
+        df.where(present(time))
         .groupBy(*keys, time)
         .agg(F.count("*").alias("_n"))
         .groupBy(*keys, period_number(time, longer_than).alias("_period"))

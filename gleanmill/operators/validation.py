@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanmill.errors import DataQualityError
-from gleanmill.functions.columns import all_of, listing_of
+from gleanmill.functions.columns import all_of, listing_of, present
 from gleanmill.operators.union import stack
 
 
@@ -83,13 +83,12 @@ def validate(df: DataFrame, rules: Mapping[str, Rule], weight: str | None = None
 
 def key_faults(df: DataFrame, key: Sequence[str], label: str) -> DataFrame:
     """One ``fault`` message for each value of ``key`` that is repeated or has a null."""
-    is_filled = all_of(F.col(column).isNotNull() for column in key)
     value = F.to_json(F.struct(*key), {"ignoreNullFields": "false"})
     message = F.format_string("%s: key %s is in %d row(s)", F.lit(label), value, "_rows")
     return (
         df.groupBy(*key)
         .agg(F.count("*").alias("_rows"))
-        .where((F.col("_rows") > 1) | ~is_filled)
+        .where((F.col("_rows") > 1) | ~present(*key))
         .select(message.alias("fault"))
     )
 

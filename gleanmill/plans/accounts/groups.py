@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanmill.functions.columns import present
 from gleanmill.models.clustering import fit_clusters
 from gleanmill.operators.hierarchy import find_roots
 from gleanmill.operators.joins import join_groups
 from gleanmill.operators.union import stack
+from gleanmill.plans.activity.events import distinct_events
+from gleanmill.plans.orders.documents import distinct_orders
 from gleanmill.scratch import materialize
 from gleanmill.sources import read_table
 
@@ -21,7 +24,7 @@ def account_group_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = read_table(spark, data_dir, "accounts")
     placed = find_roots(accounts, "account_id", "parent_id")
     groups = (
-        placed.where(F.col("root_id").isNotNull())
+        placed.where(present("root_id"))
         .join(accounts, "account_id")
         .groupBy("root_id")
         .agg(F.count("*").alias("group_size"), F.sum("balance").alias("group_balance"))
@@ -44,10 +47,9 @@ def cluster_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     is_purchase = (F.col("event_type") == "purchase").alias("is_purchase")
     accounts = read_table(spark, data_dir, "accounts").select("account_id")
-    events = read_table(spark, data_dir, "activity_log").select("account_id", "event_id", is_purchase)
-    orders = read_table(spark, data_dir, "order_docs").select("account_id", "order_id")
+    events = distinct_events(spark, data_dir, "account_id", is_purchase)
     activity = (
-        stack([events.distinct(), orders.distinct()])
+        stack([events, distinct_orders(spark, data_dir, "account_id")])
         .groupBy("account_id")
         .agg(
             F.count("event_id").alias("n_events"),

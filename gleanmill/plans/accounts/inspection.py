@@ -19,7 +19,7 @@ def profile_extract_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_id_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the account ids known to each combination of systems, to show what a join would lose."""
+    """Count the account ids known to each combination of systems, to show what joins would lose."""
     sources = {name: read_table(spark, data_dir, name) for name in TABLES_WITH_ACCOUNT_ID}
     sources["account_extracts"] = conform_account_extracts(spark, data_dir)
     overlap = key_overlap(dict(sorted(sources.items())), "account_id")

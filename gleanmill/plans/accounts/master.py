@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanmill.functions import forms
+from gleanmill.functions.columns import present
 from gleanmill.operators.conform import Field, conform
 from gleanmill.operators.dedup import deduplicate
+from gleanmill.operators.summaries import summarize
 from gleanmill.operators.union import stack, union_sources
 from gleanmill.operators.validation import set_aside
+from gleanmill.plans.activity.events import distinct_events
+from gleanmill.plans.orders.documents import distinct_orders
 from gleanmill.scratch import scratch_folder
 from gleanmill.sources import publish, read_table
 
@@ -49,9 +53,9 @@ def consolidate_accounts(
         "extract": usable.select(*EXTRACT_FIELDS, "text.row_id"),
     }
     precedence = ["updated_on", F.col("source") == "accounts", "row_id"]
-    master = deduplicate(
-        union_sources(sources, "source"), ["account_id"], precedence, keep="last", count_col="n_rows"
-    ).select(*EXTRACT_FIELDS, "source", "n_rows")
+    stacked = union_sources(sources, "source")
+    winners = deduplicate(stacked, ["account_id"], precedence, keep="last", count_col="n_rows")
+    master = winners.select(*EXTRACT_FIELDS, "source", "n_rows")
 
     publish(rejected.select("text.*", "reason"), f"{output_dir}/quarantine")
     return publish(master, f"{output_dir}/master", key=["account_id"])
@@ -69,31 +73,24 @@ def union_account_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up orders, events and changes in one row per account id, known to the master or not.
 
-    The sources are stacked and grouped once instead of joined, so none can multiply another.
+    The three logs are stacked and grouped once instead of joined, so none can multiply another.
     """
-
-    def facts(table: str, *columns) -> DataFrame:
-        rows = read_table(spark, data_dir, table).where(F.col("account_id").isNotNull())
-        return rows.select("account_id", *columns)
-
     spent = F.when(F.col("event_type") == "purchase", F.col("value")).alias("spent")
-    sources = [
-        facts("accounts", "segment", F.lit(True).alias("is_known")),
-        facts("order_docs", "order_id", "placed_at").distinct(),
-        facts("activity_log", "event_id", "ts", spent).distinct(),
-        facts("account_changes", "seq").distinct(),
+    logs = [
+        distinct_orders(spark, data_dir, "account_id", "placed_at"),
+        distinct_events(spark, data_dir, "account_id", "ts", spent),
+        read_table(spark, data_dir, "account_changes").select("account_id", "seq").distinct(),
     ]
-    return (
-        stack(sources)
-        .groupBy("account_id")
-        .agg(
-            (F.count("is_known") > 0).alias("in_accounts"),
-            F.get(F.collect_list("segment"), 0).alias("segment"),
-            F.count("order_id").alias("n_orders"),
-            F.max("placed_at").alias("last_order_at"),
-            F.count("event_id").alias("n_events"),
-            F.max("ts").alias("last_event_at"),
-            F.zeroifnull(F.sum("spent")).cast("double").alias("purchase_value"),
-            F.count("seq").alias("n_changes"),
-        )
+    measures = {
+        "n_orders": F.count("order_id"),
+        "last_order_at": F.max("placed_at"),
+        "n_events": F.count("event_id"),
+        "last_event_at": F.max("ts"),
+        "purchase_value": F.sum("spent").cast("double"),
+        "n_changes": F.count("seq"),
+    }
+    activity = summarize(stack(logs).where(present("account_id")), ["account_id"], measures)
+    accounts = read_table(spark, data_dir, "accounts").select(
+        "account_id", F.lit(True).alias("in_accounts"), "segment"
     )
+    return accounts.join(activity, "account_id", "full").fillna(0).fillna(False)

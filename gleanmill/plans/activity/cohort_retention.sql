@@ -5,8 +5,8 @@ WITH visits AS (
     WHERE account_id IS NOT NULL AND ts IS NOT NULL
 ), cohorts AS (
     SELECT cohort_week, count(DISTINCT account_id) AS cohort_size,
-           unnest(generate_series(0, ((SELECT max(monday) FROM visits) - cohort_week) // 7))::INTEGER
-               AS week_no
+           unnest(generate_series(
+               0, ((SELECT max(monday) FROM visits) - cohort_week) // 7))::INTEGER AS week_no
     FROM visits
     GROUP BY cohort_week
 )

@@ -11,17 +11,23 @@ A run replaces only its own tallies and the days that it touches, and writes its
 that stops midway is simply done again under the same number.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanmill.filesystem import Location
+from gleanmill.functions.columns import present
 from gleanmill.functions.times import instant, month_start
 from gleanmill.scratch import scratch_folder
-from gleanmill.sources import read_files, read_table, write_table
+from gleanmill.sources import read_table, read_written, write_table
 
 SUMMARY_SCHEMA = """
     event_date date, event_type string, n_events bigint, n_accounts bigint, total_value double,
     load_run int"""
+_TALLY_SCHEMA = """
+    event_date date, event_type string, account_id bigint, n_events bigint, value decimal(22,2),
+    month date, run int"""
 
 
 def update_daily_activity(
@@ -45,58 +51,57 @@ def update_daily_activity(
 
 def read_daily_activity(spark: SparkSession, output_dir: str) -> DataFrame:
     """The stored summary; ``load_run`` is the run that last wrote a day."""
-    empty = spark.createDataFrame([], SUMMARY_SCHEMA)
-    if not Location(spark, f"{output_dir}/summary").exists():
-        return empty
-    return read_files(spark, f"{output_dir}/summary", "parquet", SUMMARY_SCHEMA).select(empty.columns)
+    return read_written(spark, f"{output_dir}/summary", SUMMARY_SCHEMA)
 
 
 def load_new_events(events: DataFrame, output_dir: str) -> None:
     """Run once over those of ``events`` that arrived after everything loaded so far."""
-    spark = events.sparkSession
-    notes = [name for name in Location(spark, f"{output_dir}/progress").children() if name.isdigit()]
-    run = len(notes) + 1
-    if notes:
-        loaded_until = Location(spark, f"{output_dir}/progress/{notes[-1]}").read_text()
+    spark, progress = events.sparkSession, f"{output_dir}/progress"
+    finished = [name for name in Location(spark, progress).children() if name.isdigit()]
+    run = 1
+    if finished:
+        run += int(finished[-1])
+        loaded_until = Location(spark, f"{progress}/{finished[-1]}").read_text()
         events = events.where(F.col("received_at") > instant(loaded_until))
-    last_arrival, days = events.agg(
-        F.max("received_at").cast("string"), F.collect_set(F.to_date("ts"))
-    ).first()
+
+    events = events.withColumn("event_date", F.to_date("ts"))
+    extent = events.agg(F.max("received_at").cast("string"), F.collect_set("event_date"))
+    last_arrival, days = extent.first()
     if last_arrival is None:
         return
-
     if days:
-        tallies = _tally(events.where(F.col("received_at") <= instant(last_arrival)), run)
-        path = f"{output_dir}/tallies"
-        write_table(tallies, path, partition_by=["event_month", "run"], mode="overwrite")
-        touched = read_files(spark, path, "parquet", tallies.schema).where(
-            F.col("event_month").isin({day.replace(day=1) for day in days})
-            & F.col("event_date").isin(days)
-        )
-        summary = touched.groupBy("event_date", "event_type").agg(
-            F.sum("n_events").alias("n_events"),
-            F.count_distinct("account_id").alias("n_accounts"),
-            F.sum("value").cast("double").alias("total_value"),
-            F.lit(run).alias("load_run"),
-        )
-        # The rows are few but their folders many, so all cores share in writing them.
-        write_table(
-            summary.repartition(spark.sparkContext.defaultParallelism, "event_date"),
-            f"{output_dir}/summary",
-            partition_by=["event_date"],
-            mode="overwrite",
-            regroup=False,
-        )
-    Location(spark, f"{output_dir}/progress/{run:08d}").create_text(last_arrival)
+        _store_tallies(events.where(F.col("received_at") <= instant(last_arrival)), output_dir, run)
+        _restate(spark, days, output_dir, run)
+    Location(spark, f"{progress}/{run:08d}").create_text(last_arrival)
 
 
-def _tally(events: DataFrame, run: int) -> DataFrame:
+def _store_tallies(events: DataFrame, output_dir: str, run: int) -> None:
     # A replay has its original's time of arrival, so both always fall into the same run.
-    return (
-        events.where(F.col("ts").isNotNull())
-        .select("event_id", F.to_date("ts").alias("event_date"), "event_type", "account_id", "value")
+    tallies = (
+        events.where(present("ts"))
+        .select("event_id", "event_date", "event_type", "account_id", "value")
         .distinct()
         .groupBy("event_date", "event_type", "account_id")
         .agg(F.count("*").alias("n_events"), F.sum("value").alias("value"))
-        .withColumns({"event_month": month_start("event_date"), "run": F.lit(run)})
+        .withColumns({"month": month_start("event_date"), "run": F.lit(run)})
+    )
+    write_table(tallies, f"{output_dir}/tallies", partition_by=["month", "run"], mode="overwrite")
+
+
+def _restate(spark: SparkSession, days: list[date], output_dir: str, run: int) -> None:
+    months = {day.replace(day=1) for day in days}
+    summary = (
+        read_written(spark, f"{output_dir}/tallies", _TALLY_SCHEMA)
+        .where(F.col("month").isin(months) & F.col("event_date").isin(days))
+        .groupBy("event_date", "event_type")
+        .agg(
+            F.sum("n_events").alias("n_events"),
+            F.count_distinct("account_id").alias("n_accounts"),
+            F.sum("value").cast("double").alias("total_value"),
+            F.lit(run).alias("load_run"),
+        )
+        # The rows are few but their folders many, so all cores share in writing them.
+        .repartition(spark.sparkContext.defaultParallelism, "event_date")
     )
+    path = f"{output_dir}/summary"
+    write_table(summary, path, partition_by=["event_date"], mode="overwrite", regroup=False)

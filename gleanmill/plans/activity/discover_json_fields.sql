@@ -1,5 +1,6 @@
 WITH RECURSIVE nodes AS (
-    SELECT DISTINCT event_id, received_at, '$' AS path, if(json_valid(props), props, NULL)::JSON AS node
+    SELECT DISTINCT event_id, received_at, '$' AS path,
+           if(json_valid(props), props, NULL)::JSON AS node
     FROM activity_log
     WHERE props IS NOT NULL
     UNION ALL

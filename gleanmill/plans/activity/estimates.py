@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanmill.functions.columns import present
 from gleanmill.functions.json_values import string_member
 from gleanmill.functions.times import month_start, seconds_between, week_start
 from gleanmill.operators.profiling import profile
@@ -31,7 +32,7 @@ def approx_unique_accounts(
     output_dir = output_dir or scratch_folder(spark, "activity")
     sketches = (
         read_table(spark, data_dir, "activity_log")
-        .where(F.col("ts").isNotNull() & F.col("account_id").isNotNull())
+        .where(present("ts", "account_id"))
         .groupBy(F.to_date("ts").alias("day"))
         .agg(F.count("*").alias("n_rows"), distinct_sketch("account_id").alias("accounts"))
     )
@@ -58,7 +59,7 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     quantiles = approx_quantiles("delay", DELAY_QUANTILES.values(), DELAY_RANK_ERROR)
     return (
         read_table(spark, data_dir, "activity_log")
-        .where(F.col("ts").isNotNull())
+        .where(present("ts"))
         .select(F.to_date("received_at").alias("received_on"), delay.alias("delay"))
         .groupBy("received_on")
         .agg(

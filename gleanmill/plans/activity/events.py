@@ -52,7 +52,7 @@ def flatten_event_props(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the attributes of its account and product to every event, losing and repeating none."""
+    """Attach account and product attributes to every event, losing and repeating none."""
     sku = json_values.string_member("props", "sku").alias("sku")
     events = distinct_events(spark, data_dir, "account_id", "event_type", sku)
     accounts = read_table(spark, data_dir, "accounts")

@@ -15,6 +15,7 @@ WITH totals AS (
 SELECT event_type, hour_start, total::DOUBLE AS total_value,
        (sum(total) OVER series)::DOUBLE AS running_total,
        avg(total) OVER (series ROWS 23 PRECEDING) AS moving_mean,
-       (total - lag(total) OVER series)::DOUBLE / nullif(lag(total) OVER series, 0)::DOUBLE AS growth
+       (total - lag(total) OVER series)::DOUBLE / nullif(lag(total) OVER series, 0)::DOUBLE
+           AS growth
 FROM dense
 WINDOW series AS (PARTITION BY event_type ORDER BY hour_start)

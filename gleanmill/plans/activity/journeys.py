@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanmill.functions.columns import present
 from gleanmill.functions.json_values import string_member
 from gleanmill.operators.engagement import funnel, rolling_distinct, transitions, weekly_retention
 from gleanmill.operators.joins import asof_join
@@ -21,8 +22,8 @@ ACTIVITY_SPANS = {"active_1d": 1, "active_7d": 7, "active_30d": 30}
 
 def sessionize_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each account's events into sessions at every pause of more than 30 minutes."""
-    events = distinct_events(spark, data_dir, "account_id", "ts")
-    return sessionize(events.where(F.col("account_id").isNotNull()), ["account_id"], "ts", SESSION_GAP)
+    events = distinct_events(spark, data_dir, "account_id", "ts").where(present("account_id"))
+    return sessionize(events, ["account_id"], "ts", SESSION_GAP)
 
 
 def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     events = materialize(events.where(is_click | is_purchase))
 
     purchases = events.where(is_purchase).select("event_id", "account_id", "value", "ts")
-    touches = events.where(F.col("campaign").isNotNull()).select(
+    touches = events.where(present("campaign")).select(
         "account_id", F.col("event_id").alias("touch_id"), "campaign", F.col("ts").alias("touch_ts")
     )
     credited = asof_join(

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanmill.functions.columns import present
 from gleanmill.functions.times import month_start
 from gleanmill.operators.distributions import distribution_shift
 from gleanmill.operators.joins import Lookup, enrich
@@ -56,11 +57,12 @@ def monthly_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     ``drift`` is the largest gap between the two months' cumulative distributions: 0 if they are
     alike, 1 if they do not overlap, and null without a month to compare with.
     """
-    events = distinct_events(spark, data_dir, "event_type", month_start("ts").alias("month"), "value")
+    month = month_start("ts").alias("month")
+    events = distinct_events(spark, data_dir, "event_type", month, "value")
     # Every value counts in its own month, and again as the past of the next one.
     is_past = F.col("months_later") == 1
     counts = summarize(
-        events.where(F.col("month").isNotNull() & F.col("value").isNotNull())
+        events.where(present("month", "value"))
         .withColumn("months_later", F.explode(F.lit([0, 1])))
         .withColumn("event_month", F.add_months("month", "months_later")),
         ["event_type", "event_month", "value"],

@@ -58,10 +58,10 @@ def learn_record_matcher(
         fields = F.struct("name", "postcode", "email", "phone")
         return Lookup(read_table(spark, data_dir, table).withColumn(alias, fields), key, [alias])
 
-    pairs = enrich(
-        read_table(spark, data_dir, "match_reviews"),
-        [fields_of("contact_cards", "record_id", "card"), fields_of("accounts", "account_id", "account")],
-    ).withColumns({side: _comparable(F.col(side)) for side in ("card", "account")})
+    cards = fields_of("contact_cards", "record_id", "card")
+    accounts = fields_of("accounts", "account_id", "account")
+    queue = enrich(read_table(spark, data_dir, "match_reviews"), [cards, accounts])
+    pairs = queue.withColumns({side: _comparable(F.col(side)) for side in ("card", "account")})
 
     ids = ["review_id", "record_id", "account_id"]
     features = _evidence(F.col("card"), F.col("account"))

@@ -21,7 +21,8 @@ def pivot_units_by_month(
 ) -> DataFrame:
     """Tabulate net units ordered per product, with a column for each of a year's first months."""
     headings = {date(year, month, 1): f"m{year}_{month:02d}" for month in range(1, months + 1)}
-    lines = distinct_lines(spark, data_dir, "sku", "quantity", month_start("placed_at").alias("month"))
+    placed_in = month_start("placed_at").alias("month")
+    lines = distinct_lines(spark, data_dir, "sku", "quantity", placed_in)
     return pivot_table(lines, ["sku"], "month", headings, F.sum("quantity"))
 
 
@@ -30,10 +31,8 @@ def top_products_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     month = month_start("placed_at").alias("order_month")
     lines = distinct_lines(spark, data_dir, month, "sku", "quantity").dropna()
     units = summarize(lines, ["order_month", "sku"], {"units": F.sum("quantity")})
-    category = Lookup(read_table(spark, data_dir, "products"), "sku", ["category"])
-    best = top_n(
-        enrich(units, [category]), ["order_month", "category"], [F.desc("units")], TOP_PRODUCTS, ties=True
-    )
+    sold = enrich(units, [Lookup(read_table(spark, data_dir, "products"), "sku", ["category"])])
+    best = top_n(sold, ["order_month", "category"], [F.desc("units")], TOP_PRODUCTS, ties=True)
     return best.select("order_month", "sku", "category", "units", "place")
 
 

@@ -77,6 +77,6 @@ def load_order_lines(
         month_label("placed_at").alias("order_month"),
     )
     publish(rejected, f"{output_dir}/quarantine")
-    return publish(
-        facts, f"{output_dir}/order_lines", key=["order_id", "line_no"], partition_by=["order_month"]
-    ).drop("order_month")
+    key = ["order_id", "line_no"]
+    stored = publish(facts, f"{output_dir}/order_lines", key, partition_by=["order_month"])
+    return stored.drop("order_month")

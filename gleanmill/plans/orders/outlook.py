@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanmill.functions.columns import named
+from gleanmill.functions.columns import named, present
 from gleanmill.models.classification import fit_probability
 from gleanmill.models.forecasting import forecast_daily
 from gleanmill.operators.joins import Lookup, enrich
@@ -41,9 +41,9 @@ def predict_repeat_orders(
     are rates and ages rather than totals, which would grow merely because history gets longer.
     """
     cutoff = F.lit(date.fromisoformat(as_of))
-    orders = distinct_orders(spark, data_dir, "account_id", "placed_at").dropna()
+    orders = distinct_orders(spark, data_dir, "account_id", "placed_at")
     views = {"past": _habits_before(F.add_months(cutoff, -1)), "present": _habits_before(cutoff)}
-    accounts = materialize(summarize(orders, ["account_id"], views))
+    accounts = materialize(summarize(orders.where(present("account_id")), ["account_id"], views))
     features = {
         "rate": F.log(F.col("n_orders") / (F.col("days_known") + RECENT_DAYS)),
         "recent": F.log1p("n_recent"),
@@ -67,7 +67,7 @@ def forecast_category_demand(
     """Forecast the units ordered per category and day from ``start``, using only earlier orders."""
     first_day = date.fromisoformat(start)
     last_day = first_day + timedelta(days=days - 1)
-    products = read_table(spark, data_dir, "products").where(F.col("category").isNotNull())
+    products = read_table(spark, data_dir, "products").where(present("category"))
     lines = distinct_lines(spark, data_dir, F.to_date("placed_at").alias("day"), "sku", "quantity")
     per_product = summarize(
         lines.where(F.col("quantity") > 0), ["sku", "day"], {"units": F.sum("quantity")}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanmill.functions.columns import present
 from gleanmill.operators.joins import Lookup, asof_join, enrich, join_groups
 from gleanmill.plans.accounts.changes import account_states
 from gleanmill.plans.orders.documents import distinct_orders, order_total
@@ -18,7 +19,7 @@ def convert_order_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     day = F.to_date("placed_at").alias("day")
     days = read_table(spark, data_dir, "order_docs").select("currency", day).distinct()
-    quotes = read_table(spark, data_dir, "fx_rates").where(F.col("rate").isNotNull())
+    quotes = read_table(spark, data_dir, "fx_rates").where(present("rate"))
     rates = asof_join(materialize(days), quotes, ["currency"], ("day", "rate_date"), "rate_id")
 
     orders = distinct_orders(spark, data_dir, "currency", day, order_total().alias("amount"))

@@ -1,7 +1,8 @@
 WITH observations (sku, source, price, observed_at) AS (
     SELECT sku, 'page', price, fetched_at FROM (${page_offers})
     UNION ALL
-    SELECT sku, 'order', unit_price, placed_at FROM (${orders.distinct_lines}) WHERE currency = 'QOR'
+    SELECT sku, 'order', unit_price, placed_at
+    FROM (${orders.distinct_lines}) WHERE currency = 'QOR'
     UNION ALL
     SELECT sku, 'catalog', list_price, NULL FROM products
 )

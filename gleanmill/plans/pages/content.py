@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanmill.functions.columns import present
 from gleanmill.functions.numbers import ratio
 from gleanmill.functions.times import seconds_between
 from gleanmill.functions.urls import host
@@ -30,10 +31,8 @@ def successful_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_fetches(fetches: DataFrame) -> DataFrame:
-    """The last fetch of each url. Only ids and times are regrouped to find it, not the pages."""
-    visits = fetches.select("url", "fetched_at", "fetch_id")
-    latest = deduplicate(visits, ["url"], ["fetched_at", "fetch_id"], keep="last")
-    return fetches.join(latest.select("fetch_id"), "fetch_id", "semi")
+    """The last fetch of each url. Choosing it before parsing saves parsing all the others."""
+    return deduplicate(fetches, ["url"], ["fetched_at", "fetch_id"], keep="last")
 
 
 def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +74,7 @@ def page_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     digest, is_good = F.col("digest"), F.col("is_good")
     fetches = materialize(
         read_table(spark, data_dir, "page_fetches")
-        .where(F.col("fetched_at").isNotNull())
+        .where(present("fetched_at"))
         .withColumn("digest", F.when(_is_successful(), _content_digest()))
         .select("url", "fetched_at", "fetch_id", digest, digest.isNotNull().alias("is_good"))
     )

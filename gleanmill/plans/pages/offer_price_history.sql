@@ -5,7 +5,8 @@ WITH observations AS (
     WHERE fetched_at IS NOT NULL AND sku IS NOT NULL AND price IS NOT NULL
     GROUP BY url, sku, fetched_at
 ), numbered AS (
-    SELECT *, count(*) FILTER (lowest <> earlier) OVER (PARTITION BY url, sku ORDER BY fetched_at) AS run
+    SELECT *, count(*) FILTER (lowest <> earlier)
+                  OVER (PARTITION BY url, sku ORDER BY fetched_at) AS run
     FROM observations
 )
 SELECT url, sku, min(fetched_at) AS valid_from, lead(valid_from) OVER runs AS valid_to,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanmill.functions.columns import present
 from gleanmill.functions.forms import price_label
 from gleanmill.functions.numbers import ratio
 from gleanmill.operators.changes import build_history
@@ -34,7 +35,7 @@ def offers_in(fetches: DataFrame) -> DataFrame:
 
 
 def _dated_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return successful_fetches(spark, data_dir).where(F.col("fetched_at").isNotNull())
+    return successful_fetches(spark, data_dir).where(present("fetched_at"))
 
 
 def _catalog_entry(spark: SparkSession, data_dir: str) -> Lookup:
@@ -65,7 +66,7 @@ def offer_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_offers_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each product's list price against the lowest and the median price now offered elsewhere."""
+    """Set each list price against the lowest and the median price now offered elsewhere."""
     current = offers_in(latest_fetches(_dated_fetches(spark, data_dir)))
     offers = materialize(current.select("sku", "price", "url").dropna())
     cheapest = deduplicate(offers, ["sku"], ["price", "url"], count_col="n_offers")

@@ -1,5 +1,6 @@
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY route, payment_id ORDER BY received_at, record_id) AS nth
+    SELECT *, row_number() OVER (
+        PARTITION BY route, payment_id ORDER BY received_at, record_id) AS nth
     FROM (${payment_records})
 )
 SELECT feed, received_at::DATE AS received_on, count(*) AS n_records,

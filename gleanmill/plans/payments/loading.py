@@ -44,9 +44,11 @@ def load_payment_feeds(
         records.where(is_rejected).select(*delivery, "reason", "fmt", "raw"),
         f"{output_dir}/quarantine",
     )
-    payments = latest_payments(records.select(*PAYMENT_FIELDS, *delivery)).select(
-        *PAYMENT_FIELDS, "record_id", "feed", "n_versions", month_label("paid_at").alias("paid_month")
+    payments = (
+        latest_payments(records.select(*PAYMENT_FIELDS, *delivery))
+        .drop("received_at")
+        .withColumn("paid_month", month_label("paid_at"))
     )
-    return publish(
-        payments, f"{output_dir}/payments", key=["payment_id"], partition_by=["paid_month"]
-    ).drop("paid_month")
+    key = ["payment_id"]
+    stored = publish(payments, f"{output_dir}/payments", key, partition_by=["paid_month"])
+    return stored.drop("paid_month")

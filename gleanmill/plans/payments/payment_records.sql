@@ -8,8 +8,9 @@ WITH layouts AS (
 ), split AS (
     SELECT *, CASE
         WHEN fmt = 'csv' AND regexp_full_match(raw, csv_field || repeat(',' || csv_field, 5))
-        THEN list_transform(regexp_extract_all(',' || raw, ',' || csv_field, 1),
-                            lambda field: if(field[1] = '"', replace(field[2:-2], '""', '"'), field))
+        THEN list_transform(
+            regexp_extract_all(',' || raw, ',' || csv_field, 1),
+            lambda field: if(field[1] = '"', replace(field[2:-2], '""', '"'), field))
         WHEN json_type(document) = 'OBJECT'
              AND NOT list_has_any(list_transform(names, lambda name: json_type(document, name)),
                                   ['OBJECT', 'ARRAY', 'BOOLEAN'])
@@ -18,7 +19,8 @@ WITH layouts AS (
             regexp_extract(document, '"' || name || '"\s*:\s*([-+.0-9eE]+)', 1),
             coalesce(json_extract_string(document, name), '')))
         WHEN fmt = 'xml'
-             AND regexp_full_match(raw, '<payment>(\s*(<\w+/>|<\w+>([^<&]|&\w+;)*</\w+>))*\s*</payment>')
+             AND regexp_full_match(
+                 raw, '<payment>(\s*(<\w+/>|<\w+>([^<&]|&\w+;)*</\w+>))*\s*</payment>')
         THEN list_transform(names, lambda name:
             regexp_extract(raw, '<' || name || '>([^<]*)', 1)
                 .replace('&lt;', '<').replace('&gt;', '>').replace('&quot;', '"')

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanmill.functions.columns import ColumnOrName
+from gleanmill.functions.columns import ColumnOrName, present
 from gleanmill.operators.joins import join_groups
 from gleanmill.operators.summaries import summarize
 from gleanmill.plans.orders.documents import distinct_orders, order_total
@@ -21,7 +21,7 @@ def _order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ["payment_id", "order_id", "paid_at", "amount", "currency"]
     records = read_payment_records(spark, data_dir)
     payments = latest_payments(records.select(*fields, "received_at", "record_id", "route"))
-    return payments.where(F.col("order_id").isNotNull())
+    return payments.where(present("order_id"))
 
 
 def _amounts_due(spark: SparkSession, data_dir: str, *columns: ColumnOrName) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanmill.functions.columns import present
 from gleanmill.functions.numbers import finite
 from gleanmill.models.regression import estimate_by_group
 from gleanmill.operators.distributions import find_outliers
@@ -47,7 +48,7 @@ def reading_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolate every meter's power on the full hour, so that meters can be compared."""
-    readings = read_table(spark, data_dir, "readings").where(F.col("series").isNotNull())
+    readings = read_table(spark, data_dir, "readings").where(present("series"))
     return resample(readings, ["series"], "ts", "y", timedelta(hours=1), tie_break="reading_id")
 
 
@@ -58,7 +59,9 @@ def impute_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     the filled values are.
     """
     power = F.col("y")
-    readings = read_table(spark, data_dir, "readings").withColumns({"x": finite("x"), "y": finite("y")})
+    readings = read_table(spark, data_dir, "readings").withColumns(
+        {"x": finite("x"), "y": finite("y")}
+    )
     is_training = power.isNotNull() & ~F.weekday("ts").eqNullSafe(_SUNDAY)
     return estimate_by_group(readings, ["series"], "x", "y", is_training).select(
         "reading_id",

@@ -11,7 +11,8 @@ WITH points AS (
 )
 SELECT grid.series, grid_ts,
        if(a.ts = grid_ts, a.y,
-          a.y + (b.y - a.y) * (epoch_us(grid_ts) - epoch_us(a.ts)) / (epoch_us(b.ts) - epoch_us(a.ts))
+          a.y + (b.y - a.y) * (epoch_us(grid_ts) - epoch_us(a.ts))
+                            / (epoch_us(b.ts) - epoch_us(a.ts))
        ) AS y,
        a.ts = grid_ts AS is_observed
 FROM grid

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanmill.sources import Generation, read_files, read_generations, write_table
+from gleanmill.sources import Generation, read_generations, read_written, write_table
 
 ARCHIVE_SCHEMA = """
     o_orderkey bigint, order_year int, o_orderdate timestamp_ntz, o_orderstatus string,
@@ -49,6 +49,4 @@ def archive_orders(orders: DataFrame, path: str, revision: int, overwrite: bool
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archived orders of all years."""
-    return read_files(spark, path, "parquet", ARCHIVE_SCHEMA).select(
-        "o_orderkey", "order_year", "o_orderdate", "o_orderstatus", "o_totalprice", "revision"
-    )
+    return read_written(spark, path, ARCHIVE_SCHEMA)

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanmill.functions.columns import present
 from gleanmill.functions.numbers import to_money
 from gleanmill.operators.distributions import classify_by_share, score_by_rank
 from gleanmill.operators.summaries import summarize, top_n
@@ -29,7 +30,7 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     A score is the fifth of all customers that one falls into. Recency is counted in days before
     the latest order of anyone.
     """
-    orders = read_table(spark, data_dir, "orders").dropna(subset=["o_custkey", "o_orderdate"])
+    orders = read_table(spark, data_dir, "orders").where(present("o_custkey", "o_orderdate"))
     measures = {
         "last_day": F.unix_date(F.to_date(F.max("o_orderdate"))),
         "n_orders": F.count("*"),
@@ -49,7 +50,7 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def abc_product_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank parts by gross revenue: class A makes the first 80%, B the next 15% and C the rest."""
-    lines = read_table(spark, data_dir, "lineitem").where(F.col("l_partkey").isNotNull())
+    lines = read_table(spark, data_dir, "lineitem").where(present("l_partkey"))
     parts = summarize(lines, ["l_partkey"], {"gross_value": F.sum(to_money("l_extendedprice"))})
     sold = materialize(parts.where(F.col("gross_value") > 0))
     return classify_by_share(sold, "gross_value", "l_partkey", ABC_LIMITS, rest="C").select(

@@ -28,7 +28,7 @@ def revenue_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
     Money is summed in decimals, so the result does not depend on row order. A line whose order
     or customer is unknown is reported under null instead of being lost.
     """
-    net_price = to_money("l_extendedprice") * (1 - F.col("l_discount").try_cast("decimal(4,2)"))
+    net_price = to_money("l_extendedprice") * (1 - to_money("l_discount", digits=4))
     per_order = summarize(
         read_table(spark, data_dir, "lineitem"),
         ["l_orderkey"],

@@ -2,7 +2,13 @@
 
 from gleanmill.sources.catalog import SCHEMAS, read_table, spread
 from gleanmill.sources.database import KeyRanges, copy_table, read_database
-from gleanmill.sources.files import Generation, read_files, read_generations, write_table
+from gleanmill.sources.files import (
+    Generation,
+    read_files,
+    read_generations,
+    read_written,
+    write_table,
+)
 from gleanmill.sources.published import is_published, publish, read_published
 
 __all__ = [
@@ -17,6 +23,7 @@ __all__ = [
     "read_generations",
     "read_published",
     "read_table",
+    "read_written",
     "spread",
     "write_table",
 ]

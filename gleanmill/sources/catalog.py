@@ -72,7 +72,7 @@ def spread(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
+    files = df._jdf.inputFiles()  # Left in the JVM, as a large table has millions.
     if len(files) >= cores:
         return df
     size = sum(Location(spark, unquote(path)).size() for path in files)

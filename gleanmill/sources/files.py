@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gleanmill.filesystem import Location
 from gleanmill.functions.columns import quoted
 from gleanmill.operators.union import union_sources
 
@@ -106,6 +107,14 @@ def write_table(
     df.write.save(path, fmt, mode, list(partition_by), **settings)
 
 
+def read_written(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """A Parquet table with partition columns in their declared place; empty if never written."""
+    empty = spark.createDataFrame([], schema).limit(0)
+    if not Location(spark, path).exists():
+        return empty
+    return spark.read.schema(schema).parquet(path).select(*map(quoted, empty.columns))
+
+
 @dataclass(frozen=True)
 class Generation:
     """Export files from one era of a source, and today's names for its renamed columns."""
@@ -115,6 +124,10 @@ class Generation:
     schema: Schema
     renamed: Mapping[str, str] = field(default_factory=dict)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        rows = read_files(spark, self.path, self.fmt, self.schema)
+        return rows.withColumnsRenamed(dict(self.renamed))
+
 
 def read_generations(
     spark: SparkSession, generations: Mapping[int | str, Generation], label_col: str
@@ -123,8 +136,5 @@ def read_generations(
 
     Columns that a generation lacks are null, and conflicting types are refused.
     """
-    tables = {
-        label: read_files(spark, era.path, era.fmt, era.schema).withColumnsRenamed(dict(era.renamed))
-        for label, era in generations.items()
-    }
+    tables = {label: generation.read(spark) for label, generation in generations.items()}
     return union_sources(tables, label_col)

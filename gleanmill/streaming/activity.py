@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanmill.functions.columns import ColumnOrName, once
+from gleanmill.functions.columns import ColumnOrName, once, present
 from gleanmill.functions.json_values import string_member
 from gleanmill.functions.times import duration_text, period_number, to_ntz
 from gleanmill.operators.joins import Lookup, enrich
@@ -114,7 +114,7 @@ def track_sessions(
     """Append each account's sessions to ``sessions`` once no further event can extend them."""
     events = read_arrivals(spark, landing_dir, _SCHEMA, files_per_batch)
     sessions = (
-        _counted(events.where(F.col("account_id").isNotNull()), "account_id", exact_time=True)
+        _counted(events.where(present("account_id")), "account_id", exact_time=True)
         .groupBy("account_id", F.session_window(EVENT_TIME, duration_text(SESSION_GAP)))
         .agg(
             F.min("ts").alias("session_start"),
@@ -141,16 +141,19 @@ def pair_clicks_with_purchases(
         events = (
             arrivals.where((F.col("event_type") == kind) & F.col("account_id").isNotNull())
             .withColumn("sku", once(string_member("props", "sku")))
-            .where(F.col("sku").isNotNull())
+            .where(present("sku"))
         )
         names = {"event_id": f"{kind}_id", "ts": f"{kind}_ts", EVENT_TIME: f"{kind}_time"}
         counted = _counted(events, "account_id", "sku", "value", exact_time=True)
-        return counted.withColumn("period", period_number("ts", PURCHASE_SPAN)).withColumnsRenamed(names)
+        half_hour = period_number("ts", PURCHASE_SPAN)
+        return counted.withColumn("period", half_hour).withColumnsRenamed(names)
 
     period, clicked = F.col("period"), F.col("click_time")
-    clicks = side("click").withColumn("period", F.explode(F.array(period, period + 1))).drop("value")
     pairs = (
-        clicks.join(side("purchase"), ["account_id", "sku", "period"])
+        side("click")
+        .drop("value")
+        .withColumn("period", F.explode(F.array(period, period + 1)))
+        .join(side("purchase"), ["account_id", "sku", "period"])
         .where(F.col("purchase_time").between(clicked, clicked + F.lit(PURCHASE_SPAN)))
         .select("click_id", "purchase_id", "account_id", "sku", "click_ts", "purchase_ts", "value")
     )

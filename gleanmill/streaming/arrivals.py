@@ -35,11 +35,11 @@ def read_arrivals(
     Unless ``files_per_batch`` is given, a batch takes about one file split per core. Either way
     a long backlog is worked off in steps, so state is dropped as it goes.
     """
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
-        limit = {"maxFilesPerTrigger": files_per_batch}
-    else:
-        limit = {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
-    return spark.readStream.schema(schema).options(**limit).parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE).parquet(path)
 
 
 def drop_replays(
@@ -103,7 +103,9 @@ def append_to_tables(output_dir: str, **streams: DataFrame) -> dict[str, DataFra
     """Append each stream to the table of its name exactly once, and return the tables."""
     spark = next(iter(streams.values())).sparkSession
     writers = [
-        checkpointed(stream, output_dir, name).format("parquet").option("path", f"{output_dir}/{name}")
+        checkpointed(stream, output_dir, name)
+        .format("parquet")
+        .option("path", f"{output_dir}/{name}")
         for name, stream in streams.items()
     ]
     catch_up(spark, *writers)

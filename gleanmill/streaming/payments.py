@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanmill.filesystem import Location
 from gleanmill.operators.union import stack
 from gleanmill.plans.payments.records import ACCEPTED, PAYMENT_FIELDS, parse_payments
-from gleanmill.sources import SCHEMAS, read_files, write_table
+from gleanmill.sources import SCHEMAS, read_written, write_table
 from gleanmill.streaming.arrivals import catch_up, checkpointed, read_arrivals
 
 _PAYMENT_COLUMNS = ["record_id", "feed", "received_at", "route", *PAYMENT_FIELDS, "batch"]
@@ -43,10 +42,8 @@ def route_payments(
     records = parse_payments(arrivals)
     catch_up(spark, checkpointed(records, output_dir, "payments").foreachBatch(write_batch))
 
-    def read_back(name: str, layout: DataFrame) -> DataFrame:
-        if not Location(spark, f"{output_dir}/{name}").exists():
-            return spark.createDataFrame([], layout.schema)
-        return read_files(spark, f"{output_dir}/{name}", "parquet", layout.schema)
-
-    routed = stack(read_back(name, layout) for name, layout in _outputs(records, 0).items())
+    routed = stack(
+        read_written(spark, f"{output_dir}/{name}", layout.schema)
+        for name, layout in _outputs(records, 0).items()
+    )
     return routed.select("record_id", "feed", "route", *PAYMENT_FIELDS).drop("memo")

@@ -28,7 +28,8 @@ def damaged_documents(count):
         text = rng.choice(seeds)
         for _ in range(rng.randint(1, 2)):
             i = rng.randrange(len(text) + 1)
-            text = text[:i] + rng.choice(["", *"{}[]\",:\\'0-.e \n"]) + text[i + rng.randint(0, 2) :]
+            inserted = rng.choice(["", *"{}[]\",:\\'0-.e \n"])
+            text = text[:i] + inserted + text[i + rng.randint(0, 2) :]
         documents.append(text)
     return documents
 
@@ -50,7 +51,9 @@ def test_only_one_complete_object_has_members(check):
         '{"sku": 1}',
         '{"x": {"sku": "a"}}',
     ]
-    usable = {' {"sku": " a\\n"}\n': " a\n", '{"sku": ""}': "", '{"x":{"y":1,"y":2},"sku":"a"}': "a"}
+    usable = {
+        ' {"sku": " a\\n"}\n': " a\n", '{"sku": ""}': "", '{"x":{"y":1,"y":2},"sku":"a"}': "a"
+    }
     check(lambda v: json_values.string_member(v, "sku"), usable | dict.fromkeys(unusable))
 
 

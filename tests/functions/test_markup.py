@@ -43,7 +43,9 @@ def test_pages_read_as_a_full_parser_reads_them(evaluate):
     pages = ["".join(rng.choices(FRAGMENTS, k=rng.randint(0, 9))) for _ in range(2000)]
 
     def content(value):
-        return F.struct(markup.page_title(value), markup.page_text(value), markup.link_addresses(value))
+        return F.struct(
+            markup.page_title(value), markup.page_text(value), markup.link_addresses(value)
+        )
 
     for source, found in zip(pages, evaluate(content, pages)):
         page = Page(source)
@@ -85,9 +87,13 @@ def test_table_rows(check):
         "<TABLE id='x' CLASS='offers'><tbody><TR><TD title='<td>'>a</TD> stray <td>1 < 2": [
             ["a", "1 < 2"]
         ],
-        '<table class="offers"><td>a<!-- <td>no --><script>"<tr>"</script>b</table><td>no': [["ab"]],
+        '<table class="offers"><td>a<!-- <td>no --><script>"<tr>"</script>b</table><td>no': [
+            ["ab"]
+        ],
         '<table><tr><td><table class="offers"><tr><td>a</table><td>no</table>': [["a"]],
-        '<table class="offers"><tr><td>a<table><tr><td>b<td>c</table>d<td>e</table>': [["abcd", "e"]],
+        '<table class="offers"><tr><td>a<table><tr><td>b<td>c</table>d<td>e</table>': [
+            ["abcd", "e"]
+        ],
         '<table class="offers"><tr><td>a</td></tr><table class="hours"><tr><td>no': [["a"]],
         "<table class=offers><td>a</table><table class=offers><td>b</table>": [["a"], ["b"]],
         '<table class="offers-old"><td>no</table><table data-class="offers"><td>no': [],
@@ -97,7 +103,8 @@ def test_table_rows(check):
 
 
 def test_long_pages_are_read_to_the_end(evaluate):
-    page = "<table class=offers>" + "<tr><td><a href=/x>a&amp;</a><td>b" * 20_000 + "<title>t</title>"
+    rows = "<tr><td><a href=/x>a&amp;</a><td>b" * 20_000
+    page = f"<table class=offers>{rows}<title>t</title>"
 
     def sizes(value):
         return F.struct(
@@ -138,7 +145,9 @@ def test_resolution_follows_the_examples_of_rfc_3986(check):
 
 
 def test_resolution_normalizes_nothing_else(check):
-    cases = {"x//y": "https://h/x//y", "HTTP://H:80/%7e/../A?": "HTTP://H:80/A?", "": "https://h?a/b"}
+    cases = {
+        "x//y": "https://h/x//y", "HTTP://H:80/%7e/../A?": "HTTP://H:80/A?", "": "https://h?a/b"
+    }
     check(lambda v: urls.resolve(F.lit("https://h?a/b#f"), v), cases)
 
 

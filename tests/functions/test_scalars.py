@@ -54,6 +54,14 @@ def test_money_from_doubles(evaluate):
     assert evaluate(numbers.finite, values, "double") == [1.005, -2.675, 1e10, None, None, None]
 
 
+def test_money_from_doubles_equals_a_plain_cast(spark):
+    whole = F.xxhash64("id") % F.pow(10, F.col("id") % 15).cast("long")
+    value = whole / F.pow(10, F.col("id") % 4)
+    for digits in (4, 12):
+        agrees = numbers.to_money(value, digits).eqNullSafe(value.try_cast(f"decimal({digits},2)"))
+        assert spark.range(300_000).where(~agrees).isEmpty()
+
+
 def test_text_cleaning(check):
     check(lambda v: text.filled(v, ["N/A"]), {" a b ": "a b", " n/a": None, " ": None, "\t": "\t"})
     check(text.strip_space, {"\xa0\n a  b  ": "a  b", " \t": "", "a ": "a"})

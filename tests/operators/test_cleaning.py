@@ -12,7 +12,10 @@ VERSIONS = [("a", None, 1), ("a", 5, 2), ("a", 5, 3), ("a", 7, 4), (None, None,
 
 @pytest.mark.parametrize(
     ("keep", "expected"),
-    [("first", [("a", 5, 2, 4), (None, None, 5, 2)]), ("last", [("a", 7, 4, 4), (None, None, 6, 2)])],
+    [
+        ("first", [("a", 5, 2, 4), (None, None, 5, 2)]),
+        ("last", [("a", 7, 4, 4), (None, None, 6, 2)]),
+    ],
 )
 def test_deduplicate_prefers_filled_values(spark, keep, expected):
     df = spark.createDataFrame(VERSIONS, "key string, time int, id int")
@@ -22,7 +25,9 @@ def test_deduplicate_prefers_filled_values(spark, keep, expected):
 
 
 def test_merge_fields_chooses_each_field_on_its_own(spark):
-    rows = [(1, None, "undated", "undated"), (1, 1, "old", None), (1, 2, None, None), (2, 1, None, None)]
+    rows = [
+        (1, None, "undated", "undated"), (1, 1, "old", None), (1, 2, None, None), (2, 1, None, None)
+    ]
     df = spark.createDataFrame(rows, "key int, time int, a string, b string")
     merged = merge_fields(df, ["key"], ["a", "b"], ["time"], n=F.count("*"))
     assert_same_rows(merged, [(1, "old", "undated", 3), (2, None, None, 1)])
@@ -49,6 +54,8 @@ def test_require_key_refuses_repeats_and_nulls(spark, rows):
 
 def test_set_aside_loses_no_row(spark):
     df = spark.createDataFrame([(1, 1), (1, None), (None, -1)], "a int, b int")
-    sound, faulty = validation.set_aside(df, validation.missing("a") | {"negative b": F.col("b") < 0})
+    sound, faulty = validation.set_aside(
+        df, validation.missing("a") | {"negative b": F.col("b") < 0}
+    )
     assert_same_rows(sound, [(1, 1), (1, None)])
     assert_same_rows(faulty, [(None, -1, "missing a; negative b")])

@@ -78,7 +78,9 @@ def test_parse_records_reads_long_fields_whole(spark):
 def test_conform_tells_missing_from_invalid(spark):
     rows = [(1, " 07 ", " N/A "), (2, "x", "1,5"), (3, "null", "much"), (4, None, None)]
     mapping = {"id": Field("a", forms.identifier), "sum": Field("b", forms.local_money, default=0)}
-    conformed = conform(spark.createDataFrame(rows, "n int, a string, b string"), mapping, keep=["n"])
+    conformed = conform(
+        spark.createDataFrame(rows, "n int, a string, b string"), mapping, keep=["n"]
+    )
     assert sorted(rows_of(conformed)) == [
         (1, 7, 0, []),
         (2, None, Decimal("1.5"), ["id"]),
@@ -112,7 +114,13 @@ def test_flatten_keeps_every_parent(spark):
     assert flat.columns == ["the.id", "boxes_no", "boxes_items_no", "boxes_items"]
     assert_same_rows(
         flat,
-        [(1, 0, 0, "x"), (1, 0, 1, "y"), (1, 1, None, None), (2, None, None, None), (3, None, None, None)],
+        [
+            (1, 0, 0, "x"),
+            (1, 0, 1, "y"),
+            (1, 1, None, None),
+            (2, None, None, None),
+            (3, None, None, None),
+        ],
     )
 
 
@@ -131,7 +139,9 @@ def test_flatten_refuses_clashing_names(spark, schema, explode):
 
 def test_extract_pages_and_their_tables(spark):
     html = "<title>T</title><a href=b>x</a><a href=tel:1><table class=t><td>0<tr><td>1<td>2</table>"
-    df = spark.createDataFrame([("http://h/a", html), ("http://h/", None)], "url string, html string")
+    df = spark.createDataFrame(
+        [("http://h/a", html), ("http://h/", None)], "url string, html string"
+    )
     assert_same_rows(
         extract_pages(df, "html", "url"),
         [("http://h/a", "T", "x 0 1 2", ["http://h/b"]), ("http://h/", None, None, None)],

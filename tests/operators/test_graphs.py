@@ -32,7 +32,15 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 
 
 def test_records_link_only_through_keys_of_one_kind(spark):
-    rows = [(5, "a", "1"), (4, "b", "1"), (3, "b", None), (6, "a", "2"), (7, "2", None), (8, None, None), (9, None, None)]
+    rows = [
+        (5, "a", "1"),
+        (4, "b", "1"),
+        (3, "b", None),
+        (6, "a", "2"),
+        (7, "2", None),
+        (8, None, None),
+        (9, None, None),
+    ]
     df = spark.createDataFrame(rows, "id long, email string, phone string")
     assert_same_rows(
         link_records(df, "id", [F.col("email"), F.col("phone")]),
@@ -56,7 +64,9 @@ def test_page_rank_with_a_hub_closed_loops_and_dead_ends(spark):
     edges |= {(rng.randrange(2, 200), rng.randrange(220)) for _ in range(300)}
     edges |= {(i, i + 1) for i in range(230, 270)} | {(270, 264)}
     scores = page_rank(
-        spark.range(280).toDF("node"), spark.createDataFrame(list(edges), "source long, target long")
+        spark.range(280).toDF("node"), spark.createDataFrame(
+            list(edges), "source long, target long"
+        )
     )
     found = [score for _, score in sorted(rows_of(scores))]
     assert found == pytest.approx(solve_page_rank(280, edges), rel=1e-4)
@@ -64,5 +74,7 @@ def test_page_rank_with_a_hub_closed_loops_and_dead_ends(spark):
 
 
 def test_page_rank_without_links(spark):
-    scores = page_rank(spark.range(4).toDF("node"), spark.createDataFrame([], "source long, target long"))
+    scores = page_rank(
+        spark.range(4).toDF("node"), spark.createDataFrame([], "source long, target long")
+    )
     assert_same_rows(scores, [(node, 0.25) for node in range(4)])

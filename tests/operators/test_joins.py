@@ -20,9 +20,14 @@ SMALL_SKEW_THRESHOLDS = {
 
 def test_enrich_chains_lookups_and_keeps_every_row(spark):
     facts = spark.createDataFrame([(1,), (1,), (2,), (9,), (None,)], "shop int")
-    shops = spark.createDataFrame([(1, "a"), (2, None), (None, "a"), (None, "b")], "shop int, town string")
+    shops = spark.createDataFrame(
+        [(1, "a"), (2, None), (None, "a"), (None, "b")], "shop int, town string"
+    )
     towns = spark.createDataFrame([("a", "north")], "name string, area string")
-    lookups = [Lookup(shops, "shop", ["town"], found_col="found"), Lookup(towns, "name", ["area"], on="town")]
+    lookups = [
+        Lookup(shops, "shop", ["town"], found_col="found"),
+        Lookup(towns, "name", ["area"], on="town"),
+    ]
     assert_same_rows(
         enrich(facts, lookups),
         [
@@ -43,16 +48,22 @@ def test_enrich_refuses_a_repeated_key(spark):
 
 def test_join_groups_treats_null_as_a_key(spark):
     df = spark.createDataFrame([(None,), (None,), ("",)], "key string")
-    assert_same_rows(join_groups(df, df.groupBy("key").count(), ["key"]), [(None, 2), (None, 2), ("", 1)])
+    assert_same_rows(
+        join_groups(df, df.groupBy("key").count(), ["key"]), [(None, 2), (None, 2), ("", 1)]
+    )
 
 
 def test_hot_keys_are_split_when_nothing_can_be_broadcast(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)
-    facts = spark.range(0, 200_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("load"))
+    facts = spark.range(0, 200_000, numPartitions=8).select(
+        key.alias("key"), F.xxhash64("id").alias("load")
+    )
     table = spark.range(5000).select(F.col("id").alias("key"), F.hash("id").alias("value"))
     with temporary_settings(spark, SMALL_SKEW_THRESHOLDS):
         assert "skew=true" in executed_plan(enrich(facts, [Lookup(table, "key", ["value"])]))
-        assert "skew=true" in executed_plan(join_groups(facts, facts.groupBy("key").count(), ["key"]))
+        assert "skew=true" in executed_plan(
+            join_groups(facts, facts.groupBy("key").count(), ["key"])
+        )
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -62,7 +73,10 @@ def test_asof_join_equals_a_search_of_all_pairs(spark, tolerance):
 
     def rows(count):
         times = [None, *[at("01:00") + timedelta(minutes=i) for i in range(120)]]
-        return [(i, rng.choice([1, 1, 1, None, rng.randrange(9)]), rng.choice(times)) for i in range(count)]
+        return [
+            (i, rng.choice([1, 1, 1, None, rng.randrange(9)]), rng.choice(times))
+            for i in range(count)
+        ]
 
     def match(key, time):
         earlier = [

@@ -11,7 +11,9 @@ from tests.support import assert_same_rows
 
 def tables(spark, left, right):
     return (
-        spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], f"{id_col} int, block int, name string")
+        spark.createDataFrame(
+            [(i, *row) for i, row in enumerate(rows)], f"{id_col} int, block int, name string"
+        )
         for id_col, rows in (("card", left), ("account", right))
     )
 
@@ -19,7 +21,9 @@ def tables(spark, left, right):
 def compare_all_pairs(cards, accounts, max_distance):
     distance = F.levenshtein(F.lower(F.trim(cards["name"])), F.lower(F.trim(accounts["name"])))
     best = F.min(F.when(distance <= max_distance, F.struct(distance.alias("distance"), "account")))
-    return cards.join(accounts, "block", "left").groupBy("card").agg(best["account"], best["distance"])
+    return cards.join(accounts, "block", "left").groupBy("card").agg(
+        best["account"], best["distance"]
+    )
 
 
 def mistype(rng, name, alphabet):
@@ -31,7 +35,16 @@ def mistype(rng, name, alphabet):
 
 def test_odd_names_and_blocks(spark):
     known = [(1, "Дом"), (1, "дом "), (1, "abcd"), (1, "abce"), (1, " "), (None, "dom"), (2, "x")]
-    sought = [(1, " ДОМ"), (1, "abcf"), (1, "abcd🌿🌿"), (1, ""), (1, None), (None, "dom"), (1, "x"), (2, "yz")]
+    sought = [
+        (1, " ДОМ"),
+        (1, "abcf"),
+        (1, "abcd🌿🌿"),
+        (1, ""),
+        (1, None),
+        (None, "dom"),
+        (1, "x"),
+        (2, "yz"),
+    ]
     cards, accounts = tables(spark, sought, known)
     assert_same_rows(
         match_records(cards, accounts, ("card", "account"), ["block"], "name", 2),
@@ -41,13 +54,23 @@ def test_odd_names_and_blocks(spark):
 
 @pytest.mark.parametrize(
     ("pattern", "alphabet", "max_distance", "bucket_size"),
-    [("{}", "abд🌿", 2, 1000), ("{}", "abд", 3, 6), ("customer {} of the same old firm", "0123", 2, 4)],
+    [
+        ("{}", "abд🌿", 2, 1000),
+        ("{}", "abд", 3, 6),
+        ("customer {} of the same old firm", "0123", 2, 4),
+    ],
 )
-def test_no_match_is_lost_however_often_buckets_are_cut(spark, pattern, alphabet, max_distance, bucket_size):
+def test_no_match_is_lost_however_often_buckets_are_cut(
+    spark, pattern, alphabet, max_distance, bucket_size
+):
     rng = random.Random(7)
-    names = [pattern.format("".join(rng.choices(alphabet, k=rng.randint(1, 12)))) for _ in range(500)]
+    names = [
+        pattern.format("".join(rng.choices(alphabet, k=rng.randint(1, 12)))) for _ in range(500)
+    ]
     known = [(rng.choice([0, 0, 0, 1]), name) for name in names]
     sought = [(block, mistype(rng, name, alphabet)) for block, name in known]
     cards, accounts = tables(spark, sought, known)
-    matches = match_records(cards, accounts, ("card", "account"), ["block"], "name", max_distance, bucket_size)
+    matches = match_records(
+        cards, accounts, ("card", "account"), ["block"], "name", max_distance, bucket_size
+    )
     assert_same_rows(matches, compare_all_pairs(cards, accounts, max_distance))

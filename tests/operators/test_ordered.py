@@ -31,7 +31,7 @@ def test_scan_equals_a_plain_window(spark, keys, slice_rows):
     df = skewed_rows(spark)
     with temporary_settings(spark, {ordered.MIN_SLICE_ROWS_SETTING: str(slice_rows)}):
         groups = OrderedGroups(df, keys, ["time", "id"])
-    assert groups.is_sliced == (slice_rows == 3)
+    assert groups.is_sliced == (slice_rows == 3 or not keys)
     scanned = groups.scan(
         df,
         before=ordered.previous("value"),
@@ -68,3 +68,10 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_tasks(spark):
         tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("no")).collect()
     assert max(last for _, _, last in tasks) == 30_000
     assert max(size for _, size, _ in tasks) < 90_000 / 10
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_ties_that_no_cut_can_split_are_reported(spark):
+    df = spark.range(900).withColumn("time", F.greatest("id", F.lit(300)))
+    assert OrderedGroups(df, [], ["time"]).has_heavy_ties
+    assert not OrderedGroups(df, [], ["time", "id"]).has_heavy_ties

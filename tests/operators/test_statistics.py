@@ -69,7 +69,9 @@ def test_correlation_is_null_where_undefined(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_exact_quantiles_equal_numpy(spark):
     rng = random.Random(6)
-    groups = {key: [rng.randrange(200) / 4 for _ in range(n)] for key, n in [(None, 600), (1, 1), (2, 10)]}
+    groups = {
+        key: [rng.randrange(200) / 4 for _ in range(n)] for key, n in [(None, 600), (1, 1), (2, 10)]
+    }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     shares = {"least": 0.0, "low": 0.1, "middle": 0.5, "most": 1.0}
     df = spark.createDataFrame(rows, "key int, value double")
@@ -128,7 +130,8 @@ def test_profile_of_odd_columns(spark):
 
 def test_frequent_values_among_many_rare_ones(spark):
     row = F.col("id")
-    value = F.when(row % 100 == 0, -1).when(row % 250 == 1, -2).when(row % 3 == 0, -3).otherwise(row)
+    planted = F.when(row % 100 == 0, -1).when(row % 250 == 1, -2).when(row % 3 == 0, -3)
+    value = planted.otherwise(row)
     df = spark.range(300_000).select(F.lit("all").alias("kind"), value.alias("value"))
     found = dict(rows_of(frequent_values(df, ["kind"], "value", 0.01), "value", "n_estimated"))
     assert found == {-1: pytest.approx(3000, abs=300), -3: pytest.approx(98_600, abs=300)}
@@ -137,7 +140,9 @@ def test_frequent_values_among_many_rare_ones(spark):
 def test_samples_are_even_repeatable_and_weighted(spark):
     df = spark.range(5003).withColumn("key", F.when(F.col("id") < 5000, F.col("id") % 2))
     sample = rows_of(sample_per_group(df, ["key"], "id", 200))
-    assert Counter(row[1:] for row in sample) == {(0, 2500, 12.5): 200, (1, 2500, 12.5): 200, (None, 3, 1): 3}
+    assert Counter(row[1:] for row in sample) == {
+        (0, 2500, 12.5): 200, (1, 2500, 12.5): 200, (None, 3, 1): 3
+    }
     assert np.mean([row[0] for row in sample]) == pytest.approx(2500, abs=250)
     assert_same_rows(sample_per_group(df.repartition(5), ["key"], "id", 200), sample)
     assert set(rows_of(sample_per_group(df, ["key"], "id", 200, seed=1))) != set(sample)
@@ -146,7 +151,9 @@ def test_samples_are_even_repeatable_and_weighted(spark):
 @pytest.mark.parametrize(("min_baskets", "block_size"), [(3, 100), (3, 4), (1, 4)])
 def test_item_pairs_equal_a_count_of_all_pairs(spark, min_baskets, block_size):
     rng = random.Random(8)
-    lists = [rng.choices([None, *range(30)], k=rng.choice([0, 1, 2, 3, 3, 4, 4, 9])) for _ in range(90)]
+    lists = [
+        rng.choices([None, *range(30)], k=rng.choice([0, 1, 2, 3, 3, 4, 4, 9])) for _ in range(90)
+    ]
     lists += [list(range(30)), list(range(5, 25))]
     baskets = [sorted(set(items) - {None}) for items in lists]
     n = Counter(item for items in baskets for item in items)
@@ -166,4 +173,5 @@ def test_a_giant_basket_is_not_expanded_into_its_pairs(spark):
     first = (F.col("id") * 2).cast("int")
     couples = spark.range(100_000).select(F.col("id") + 2, F.array(first, first + 1))
     pairs = item_pairs(giants.union(couples), "id", "things", 3)
-    assert rows_of(pairs.groupBy(F.col("item_b") - F.col("item_a"), "n_both").count()) == [(1, 3, 100_000)]
+    kinds = pairs.groupBy(F.col("item_b") - F.col("item_a"), "n_both").count()
+    assert rows_of(kinds) == [(1, 3, 100_000)]

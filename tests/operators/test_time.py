@@ -27,7 +27,9 @@ def test_explode_range_is_complete_across_blocks(spark):
 
 
 def test_trend_fills_gaps(spark):
-    df = series(spark, (None, "01:10", 4.0), (None, "03:00", 2.0), (None, "04:59", 3.0), (None, None, 9.0))
+    df = series(
+        spark, (None, "01:10", 4.0), (None, "03:00", 2.0), (None, "04:59", 3.0), (None, None, 9.0)
+    )
     assert_same_rows(
         timeseries.trend(df, ["key"], "time", HOUR, "value", periods=2).drop("key"),
         [
@@ -39,6 +41,21 @@ def test_trend_fills_gaps(spark):
     )
 
 
+@pytest.mark.parametrize(
+    ("unit", "first", "last", "count"),
+    [
+        (timedelta(weeks=1), "1969-12-29", "1970-03-30", 14),
+        ("month", "1969-12-01", "1970-04-01", 5),
+        ("quarter", "1969-10-01", "1970-04-01", 3),
+        ("year", "1969-01-01", "1970-01-01", 2),
+    ],
+)
+def test_trend_follows_the_calendar(spark, unit, first, last, count):
+    df = series(spark, ("a", "1969-12-31 23:00", 1.0), ("a", "1970-04-01", 1.0))
+    starts = rows_of(timeseries.trend(df, ["key"], "time", unit, "value", 1), "period_start")
+    assert (min(starts), max(starts), len(starts)) == ((at(first),), (at(last),), count)
+
+
 def test_windows_hold_their_start_but_not_their_end(spark):
     df = instants(spark, "02:00", "02:59:59.999999", "03:00", None)
     windows = timeseries.window_metrics(df, [], "time", 2 * HOUR, {"n": F.count("*")}, slide=HOUR)
@@ -47,10 +64,15 @@ def test_windows_hold_their_start_but_not_their_end(spark):
 
 
 def test_a_pause_of_exactly_the_gap_splits_nothing(spark):
-    df = instants(spark, "01:30", "02:00", "02:00", "02:30", "03:00:00.000001", "03:00:00.000001", None)
+    df = instants(
+        spark, "01:30", "02:00", "02:00", "02:30", "03:00:00.000001", "03:00:00.000001", None
+    )
     assert_same_rows(
         timeseries.sessionize(df, ["key"], "time", HALF_HOUR),
-        [(None, at("01:30"), at("02:30"), 4), (None, at("03:00:00.000001"), at("03:00:00.000001"), 2)],
+        [
+            (None, at("01:30"), at("02:30"), 4),
+            (None, at("03:00:00.000001"), at("03:00:00.000001"), 2),
+        ],
     )
     assert_same_rows(
         timeseries.find_gaps(df, ["key"], "time", HALF_HOUR),
@@ -84,8 +106,12 @@ def test_resample_interpolates_but_never_extrapolates(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_funnel_steps_must_come_strictly_in_order(spark):
-    journeys = {1: "vcp", 2: "pcv", 3: "cvpc", 4: "cp", 5: "c" * 50 + "v" + "p" * 50 + "cxp", None: "vcp"}
-    rows = [(0, who, time, kind) for who, kinds in journeys.items() for time, kind in enumerate(kinds)]
+    journeys = {
+        1: "vcp", 2: "pcv", 3: "cvpc", 4: "cp", 5: "c" * 50 + "v" + "p" * 50 + "cxp", None: "vcp"
+    }
+    rows = [
+        (0, who, time, kind) for who, kinds in journeys.items() for time, kind in enumerate(kinds)
+    ]
     rows += [(0, 6, 1, "v"), (0, 6, 1, "c"), (1, 1, 9, "c")]
     df = spark.createDataFrame(rows, "day int, who int, time int, kind string")
     steps = {"viewed": "v", "clicked": "c", "paid": "p"}

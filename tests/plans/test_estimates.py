@@ -24,7 +24,9 @@ def assert_is_quantile(estimate, values, p, rank_error):
 
 def test_profile(spark, data_dir):
     columns, rows = sql_rows("FROM activity_log", data_dir)
-    report = {row.column_name: row for row in estimates.profile_activity_approx(spark, data_dir).collect()}
+    report = {
+        row.column_name: row for row in estimates.profile_activity_approx(spark, data_dir).collect()
+    }
     assert list(report) == columns
     for name, cells in zip(columns, zip(*rows)):
         found, values = report[name], [cell for cell in cells if cell is not None]
@@ -57,15 +59,20 @@ def test_delay_quantiles(spark, data_dir):
         FROM activity_log WHERE ts IS NOT NULL GROUP BY 1"""
     delays = dict(sql_rows(statement, data_dir)[1])
     report = rows_of(estimates.approx_delay_quantiles(spark, data_dir))
-    assert {row[:3] for row in report} == {(day, len(each), max(each)) for day, each in delays.items()}
+    assert {row[:3] for row in report} == {
+        (day, len(each), max(each)) for day, each in delays.items()
+    }
     for day, _, _, *quantiles in report:
         for estimate, p in zip(quantiles, (0.5, 0.95, 0.99)):
             assert_is_quantile(estimate, delays[day], p, 0.001)
 
 
 def test_frequent_keys(spark, data_dir):
-    sku = "if(json_valid(props), if(json_type(props, 'sku') = 'VARCHAR', props ->> 'sku', NULL), NULL)"
-    _, rows = sql_rows(f"SELECT account_id::VARCHAR, {sku} FROM activity_log", data_dir)
+    statement = """
+        SELECT account_id::VARCHAR, CASE WHEN NOT json_valid(props) THEN NULL
+               WHEN json_type(props, 'sku') = 'VARCHAR' THEN props ->> 'sku' END
+        FROM activity_log"""
+    _, rows = sql_rows(statement, data_dir)
     report = rows_of(estimates.approx_frequent_keys(spark, data_dir))
     for kind, keys in zip(("account", "sku"), zip(*rows)):
         exact = Counter(key for key in keys if key is not None)
@@ -80,7 +87,8 @@ def test_frequent_keys(spark, data_dir):
 def test_audit_sample(spark, data_dir):
     statement = """
         SELECT record_id, feed, received_at, raw, count(*) OVER (PARTITION BY feed) AS n,
-               n / least(n, 50), (row_number() OVER (PARTITION BY feed ORDER BY record_id) - 0.5) / n
+               n / least(n, 50),
+               (row_number() OVER (PARTITION BY feed ORDER BY record_id) - 0.5) / n
         FROM raw_records"""
     positions = {row[:-1]: row[-1] for row in sql_rows(statement, data_dir)[1]}
     sample = rows_of(sample_records_for_audit(spark, data_dir))

@@ -13,7 +13,9 @@ from tests.support import assert_matches_sql
 FIXED_ROW_COUNTS = {"profile_orders": 6, "profile_activity_approx": 7, "validate_line_items": 7}
 
 JOBS_WITH_SQL = [
-    job for job in BATCH_JOBS if Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql").exists()
+    job
+    for job in BATCH_JOBS
+    if Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql").exists()
 ]
 
 

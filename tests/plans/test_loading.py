@@ -22,7 +22,9 @@ from tests.support import assert_same_rows, at, rows_of, table_of, write_tables
 
 
 def account_rows(spark, data_dir):
-    return sum(read_table(spark, data_dir, name).count() for name in ("accounts", "account_extracts"))
+    return sum(
+        read_table(spark, data_dir, name).count() for name in ("accounts", "account_extracts")
+    )
 
 
 def payment_records(spark, data_dir):
@@ -30,7 +32,8 @@ def payment_records(spark, data_dir):
 
 
 def order_lines(spark, data_dir):
-    return read_table(spark, data_dir, "order_docs").distinct().select(F.explode("order_lines")).count()
+    orders = read_table(spark, data_dir, "order_docs").distinct()
+    return orders.select(F.explode("order_lines")).count()
 
 
 def price_observations(spark, data_dir):
@@ -50,7 +53,9 @@ def price_observations(spark, data_dir):
         (consolidate_price_sources, "n_observations", price_observations),
     ],
 )
-def test_each_row_is_loaded_or_quarantined_once(spark, tmp_path, rough_dir, job, rows_merged, count_input):
+def test_each_row_is_loaded_or_quarantined_once(
+    spark, tmp_path, rough_dir, job, rows_merged, count_input
+):
     table = job(spark, rough_dir, str(tmp_path))
     quarantine = read_published(spark, f"{tmp_path}/quarantine")
     n_loaded = table.selectExpr(f"sum({rows_merged})").first()[0]
@@ -63,18 +68,25 @@ def test_each_row_is_loaded_or_quarantined_once(spark, tmp_path, rough_dir, job,
 
 
 def test_quarantined_extracts_keep_their_text(spark, tmp_path):
-    extracts = [{"row_id": 1, "id": " n/a ", "name": " A "}, {"row_id": 2, "id": "x", "balance": "1.234"}]
+    extracts = [
+        {"row_id": 1, "id": " n/a ", "name": " A "}, {"row_id": 2, "id": "x", "balance": "1.234"}
+    ]
     data_dir = write_tables(spark, tmp_path, accounts=[], account_extracts=extracts)
     assert consolidate_accounts(spark, data_dir, f"{tmp_path}/out").isEmpty()
     assert_same_rows(
         read_published(spark, f"{tmp_path}/out/quarantine").select("id", "name", "reason"),
-        [(" n/a ", " A ", "missing account_id"), ("x", None, "invalid account_id; invalid balance")],
+        [
+            (" n/a ", " A ", "missing account_id"),
+            ("x", None, "invalid account_id; invalid balance"),
+        ],
     )
 
 
 def test_the_revenue_report_refuses_a_repeated_customer(spark, tmp_path):
     twins = [{"c_custkey": 1}, {"c_custkey": 1}]
-    data_dir = write_tables(spark, tmp_path, lineitem=[], orders=[], customer=twins, nation=[], region=[])
+    data_dir = write_tables(
+        spark, tmp_path, lineitem=[], orders=[], customer=twins, nation=[], region=[]
+    )
     with pytest.raises(DataQualityError, match="c_custkey"):
         revenue_by_region_year(spark, data_dir)
 
@@ -88,7 +100,9 @@ def test_late_events_restate_only_their_days(spark, tmp_path, monkeypatch):
         raise InterruptedError
 
     events = [event(1, 10, 10, 7), event(2, 11, 11, 7), event(3, 11, 20, 7), event(4, 20, 20, None)]
-    data_dir = write_tables(spark, tmp_path, activity_log=[*events, events[2], event(5, None, 21, 7)])
+    data_dir = write_tables(
+        spark, tmp_path, activity_log=[*events, events[2], event(5, None, 21, 7)]
+    )
     output_dir = f"{tmp_path}/out"
     update_daily_activity(spark, data_dir, output_dir, received_before="2024-03-15")
     untouched = set(tmp_path.glob("out/summary/event_date=2024-03-10/*"))
@@ -108,7 +122,9 @@ def test_late_events_restate_only_their_days(spark, tmp_path, monkeypatch):
 
 def test_a_correction_replaces_whole_years_of_the_archive(spark, tmp_path):
     days = [None, at("1996-01-01"), at("1997-01-01"), at("1997-12-31")]
-    orders = table_of(spark, "orders", [{"o_orderkey": i, "o_orderdate": day} for i, day in enumerate(days)])
+    orders = table_of(
+        spark, "orders", [{"o_orderkey": i, "o_orderdate": day} for i, day in enumerate(days)]
+    )
     path = f"{tmp_path}/archive"
     archive_orders(orders, path, revision=1)
     archive_orders(orders.where("o_orderkey = 3"), path, revision=2, overwrite=True)
@@ -132,4 +148,6 @@ def test_order_exports_of_all_generations(spark, tmp_path):
 def test_snapshots_are_compared_in_the_logged_columns_only(spark):
     old = table_of(spark, "accounts", [{"account_id": 1, "name": "A", "postcode": "1"}])
     new = table_of(spark, "accounts", [{"account_id": 1, "balance": Decimal(2), "postcode": "2"}])
-    assert rows_of(compare_account_snapshots(old, new)) == [(1, "changed", ["name", "balance"], None, 2)]
+    assert rows_of(compare_account_snapshots(old, new)) == [
+        (1, "changed", ["name", "balance"], None, 2)
+    ]

@@ -44,7 +44,9 @@ def test_clusters_are_tight_and_settled(spark, sample_dir):
     points, labels = np.log1p(np.array(rows)[:, 1:4]), np.array(rows)[:, 4]
     assert set(labels) == set(range(5))
     centres = np.array([points[labels == label].mean(axis=0) for label in range(5)])
-    assert np.sum((points - centres[labels]) ** 2) <= 0.2 * np.sum((points - points.mean(axis=0)) ** 2)
+    assert np.sum((points - centres[labels]) ** 2) <= 0.2 * np.sum(
+        (points - points.mean(axis=0)) ** 2
+    )
     nearest = np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1)
     assert np.mean(nearest == labels) >= 0.99
 
@@ -59,7 +61,9 @@ def test_repeat_scores_rank_well_and_are_calibrated(spark, sample_dir):
     assert_same_rows(result.drop("score"), sql_rows(statement, sample_dir)[1])
 
     scored = result.toPandas()
-    again, gone = (scored.score[scored.ordered_again == outcome].to_numpy() for outcome in (True, False))
+    again, gone = (
+        scored.score[scored.ordered_again == outcome].to_numpy() for outcome in (True, False)
+    )
     assert np.mean(again[:, None] > gone) >= 0.75
     assert scored.score.mean() == pytest.approx(scored.ordered_again.mean(), abs=0.1)
 
@@ -103,7 +107,8 @@ def test_estimates_for_sundays_beat_the_meters_median(spark, sample_dir):
             learn_record_matcher,
             ["review_id", "score"],
             "match_reviews",
-            "SELECT * REPLACE (if(queued_at < '2024-05-01', is_match, NULL) AS is_match) FROM source",
+            "SELECT * REPLACE (if(queued_at < '2024-05-01', is_match, NULL) AS is_match) "
+            "FROM source",
         ),
         (
             predict_repeat_orders,
@@ -126,10 +131,14 @@ def test_estimates_for_sundays_beat_the_meters_median(spark, sample_dir):
     ],
     ids=["matcher", "repeat_orders", "demand", "readings"],
 )
-def test_held_out_answers_change_no_estimate(spark, tmp_path, rough_dir, job, learned, table, without_answers):
+def test_held_out_answers_change_no_estimate(
+    spark, tmp_path, rough_dir, job, learned, table, without_answers
+):
     for path in Path(rough_dir).glob("*.parquet"):
         statement = without_answers if path.stem == table else "FROM source"
-        duckdb.read_parquet(str(path)).query("source", statement).write_parquet(f"{tmp_path}/{path.name}")
+        duckdb.read_parquet(str(path)).query("source", statement).write_parquet(
+            f"{tmp_path}/{path.name}"
+        )
     estimates = rows_of(job(spark, rough_dir), *learned)
     assert np.isfinite([row[-1] for row in estimates]).all()
     assert_same_rows(rows_of(job(spark, str(tmp_path)), *learned), estimates)

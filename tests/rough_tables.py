@@ -61,9 +61,8 @@ def write_rough_tables(source_dir: str, folder: Path) -> str:
                 for column, data_type in zip(source.columns, source.types)
             ]
             is_copied = f"hash({id_column}) % 5 = 0" if table in WITH_COPIES else "false"
-            connection.sql(
-                f"SELECT {', '.join(columns)} FROM (FROM source UNION ALL FROM source WHERE {is_copied})"
-            ).write_parquet(f"{folder}/{table}.parquet")
+            rows = connection.sql(f"FROM source UNION ALL FROM source WHERE {is_copied}")
+            rows.select(", ".join(columns)).write_parquet(f"{folder}/{table}.parquet")
     return str(folder)
 
 

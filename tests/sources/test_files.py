@@ -15,8 +15,12 @@ SCHEMA = "text string, time timestamp_ntz, number double, more string"
 
 def awkward_rows():
     rng = random.Random(1)
-    pieces = [*' \t\n\r",\\\'#<>&д🌿\xa0 \x85﻿', "\r\n", "null", "\\N", "</row>", "]]>", "&amp;", "<!--"]
-    texts = [None, "", *pieces, *["".join(rng.choices(pieces, k=4)) for _ in range(400)], "x" * 50_000]
+    pieces = [
+        *' \t\n\r",\\\'#<>&д🌿\xa0 \x85﻿', "\r\n", "null", "\\N", "</row>", "]]>", "&amp;", "<!--"
+    ]
+    texts = [
+        None, "", *pieces, *["".join(rng.choices(pieces, k=4)) for _ in range(400)], "x" * 50_000
+    ]
     times = [None, at("02:30:00.000001"), at("1500-02-28 12:00"), at("1969-12-31 23:59:59.5")]
     numbers = [None, 0.1 + 0.2, -0.0, 5e-324, 1.7e308, float("nan"), float("inf"), float("-inf")]
     rows = [(text, rng.choice(times), rng.choice(numbers), rng.choice(texts)) for text in texts]

@@ -21,7 +21,9 @@ def test_a_failed_run_leaves_the_table_in_force(spark, tmp_path):
     with pytest.raises(DataQualityError):
         publish(spark.range(2).union(spark.range(2)), path, key=["id"])
     with pytest.raises(Exception, match="stopped midway"):
-        publish(spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped midway").isNull()), path)
+        publish(
+            spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped midway").isNull()), path
+        )
     assert_same_rows(read_published(spark, path), [(0,)])
     publish(spark.range(5, 6), path)
     assert_same_rows(read_published(spark, path), [(5,)])

@@ -24,16 +24,22 @@ def test_every_event_lands_once_whatever_its_own_time(spark, landing):
     landing.deliver("activity_log", [first[1], event(4, "2024-01-01", "02:21")])
     expected = [(1, False), (2, False), (3, False), (4, True)]
     for _ in range(2):
-        assert_same_rows(landing.run(activity.ingest_events).select("event_id", "is_late"), expected)
+        assert_same_rows(
+            landing.run(activity.ingest_events).select("event_id", "is_late"), expected
+        )
     assert state_rows(spark, landing, "events") == 1
 
 
 def test_hours_close_exactly_when_the_delay_has_passed(spark, landing):
-    off_time = [event(7, None, "03:05"), event(8, "02:54:59.999999", "03:05"), event(9, "09:00", "03:05")]
+    off_time = [
+        event(7, None, "03:05"), event(8, "02:54:59.999999", "03:05"), event(9, "09:00", "03:05")
+    ]
     on_the_watermark = event(3, "02:55", "03:05")
     landing.deliver("activity_log", [event(1, "02:00"), event(2, "03:05"), *off_time])
     assert landing.run(activity.track_hourly_activity).isEmpty()
-    landing.deliver("activity_log", [on_the_watermark], [on_the_watermark, event(4, "03:09:59.999999")])
+    landing.deliver(
+        "activity_log", [on_the_watermark], [on_the_watermark, event(4, "03:09:59.999999")]
+    )
     assert landing.run(activity.track_hourly_activity).isEmpty()
 
     landing.deliver("activity_log", [event(5, "03:10")])
@@ -41,7 +47,9 @@ def test_hours_close_exactly_when_the_delay_has_passed(spark, landing):
     assert rows_of(landing.run(activity.track_hourly_activity)) == expected
     landing.forget_last_commit()
     assert rows_of(landing.run(activity.track_hourly_activity)) == expected
-    assert_same_rows(spark.read.parquet(f"{landing.output}/set_aside").select("event_id"), [(7,), (8,), (9,)])
+    assert_same_rows(
+        spark.read.parquet(f"{landing.output}/set_aside").select("event_id"), [(7,), (8,), (9,)]
+    )
 
 
 def test_a_purchase_counts_in_four_sliding_windows(spark, tmp_path, landing):
@@ -51,7 +59,9 @@ def test_a_purchase_counts_in_four_sliding_windows(spark, tmp_path, landing):
     data_dir = write_tables(spark, tmp_path, accounts=[{"account_id": 1, "territory": "north"}])
     landing.deliver("activity_log", [purchase(1, "02:00", 1), purchase(2, "02:45", None)])
     landing.run(activity.track_territory_sales, data_dir=data_dir)
-    landing.deliver("activity_log", [purchase(4, "02:50", 99), purchase(8, "03:10", 1), event(9, "09:00")])
+    landing.deliver(
+        "activity_log", [purchase(4, "02:50", 99), purchase(8, "03:10", 1), event(9, "09:00")]
+    )
     windows = [(at(f"01:{minute}"), at(f"02:{minute}")) for minute in (15, 30, 45)]
     windows.append((at("02:00"), at("03:00")))
     assert_same_rows(
@@ -61,10 +71,14 @@ def test_a_purchase_counts_in_four_sliding_windows(spark, tmp_path, landing):
 
 
 def test_sessions_stay_open_across_restarts_and_can_be_bridged(spark, landing):
-    landing.deliver("activity_log", [event(1, "02:00"), event(2, "02:40"), event(3, "02:40", account_id=None)])
+    landing.deliver(
+        "activity_log", [event(1, "02:00"), event(2, "02:40"), event(3, "02:40", account_id=None)]
+    )
     assert landing.run(activity.track_sessions).isEmpty()
     bridge = event(4, "02:30", "02:40")
-    landing.deliver("activity_log", [bridge, bridge, event(5, "03:10:00.000001"), event(6, "05:00")])
+    landing.deliver(
+        "activity_log", [bridge, bridge, event(5, "03:10:00.000001"), event(6, "05:00")]
+    )
     assert_same_rows(
         landing.run(activity.track_sessions),
         [(1, at("02:00"), at("02:40"), 3), (1, at("03:10:00.000001"), at("03:10:00.000001"), 1)],
@@ -74,7 +88,9 @@ def test_sessions_stay_open_across_restarts_and_can_be_bridged(spark, landing):
 
 def test_pairs_form_whichever_side_arrives_first(spark, landing):
     def act(event_id, kind, ts, received_at=None, sku="A", **fields):
-        return event(event_id, ts, received_at, event_type=kind, props=json.dumps({"sku": sku}), **fields)
+        return event(
+            event_id, ts, received_at, event_type=kind, props=json.dumps({"sku": sku}), **fields
+        )
 
     unrelated = [
         act(20, "click", "02:20", sku="a"),
@@ -82,14 +98,18 @@ def test_pairs_form_whichever_side_arrives_first(spark, landing):
         act(22, "purchase", "02:21", sku=None),
         act(23, "click", "02:22", account_id=2),
     ]
-    landing.deliver("activity_log", [act(1, "click", "02:00"), *unrelated, act(2, "purchase", "02:40")])
+    landing.deliver(
+        "activity_log", [act(1, "click", "02:00"), *unrelated, act(2, "purchase", "02:40")]
+    )
     assert landing.run(activity.pair_clicks_with_purchases).isEmpty()
     late = [
         act(3, "purchase", "02:30", "02:40"),
         act(4, "purchase", "02:30:00.000001", "02:40"),
         act(5, "click", "02:30:00.000001", "02:40"),
     ]
-    landing.deliver("activity_log", [*late, *late, act(6, "purchase", "08:00"), act(7, "click", "08:01")])
+    landing.deliver(
+        "activity_log", [*late, *late, act(6, "purchase", "08:00"), act(7, "click", "08:01")]
+    )
     pairs = landing.run(activity.pair_clicks_with_purchases)
     assert_same_rows(pairs.select("click_id", "purchase_id"), [(1, 3), (5, 4), (5, 2)])
     for side in ("left", "right"):

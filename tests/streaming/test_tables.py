@@ -8,7 +8,13 @@ from tests.support import assert_same_rows, at, write_tables
 def test_each_record_reaches_one_output_once(spark, landing):
     # The payment messages are made up for the test.
     def record(record_id, raw):
-        return {"record_id": record_id, "feed": "f", "fmt": "csv", "received_at": at("12:00"), "raw": raw}
+        return {
+            "record_id": record_id,
+            "feed": "f",
+            "fmt": "csv",
+            "received_at": at("12:00"),
+            "raw": raw,
+        }
 
     assert landing.run(route_payments).isEmpty()
     good = "5,6,2024-03-10T02:30:00,1.50,QOR,"
@@ -34,15 +40,24 @@ def test_each_record_reaches_one_output_once(spark, landing):
 
 def test_deletes_are_remembered_across_batches_and_restarts(spark, tmp_path, landing):
     def change(seq, account_id, op, name=None):
-        return {"seq": seq, "account_id": account_id, "op": op, "changed_at": at("12:00"), "name": name}
+        return {
+            "seq": seq, "account_id": account_id, "op": op, "changed_at": at("12:00"), "name": name
+        }
 
     def run():
-        return landing.run(follow_account_changes, data_dir=data_dir).select("account_id", "name", "last_seq")
+        accounts = landing.run(follow_account_changes, data_dir=data_dir)
+        return accounts.select("account_id", "name", "last_seq")
 
-    data_dir = write_tables(spark, tmp_path, accounts=[{"account_id": i, "name": "base"} for i in (1, 2, 3)])
+    data_dir = write_tables(
+        spark, tmp_path, accounts=[{"account_id": i, "name": "base"} for i in (1, 2, 3)]
+    )
     assert_same_rows(run(), [(i, "base", None) for i in (1, 2, 3)])
-    landing.deliver("account_changes", [change(20, 1, "D"), change(21, 2, "U", "new"), change(22, 4, "D")])
+    landing.deliver(
+        "account_changes", [change(20, 1, "D"), change(21, 2, "U", "new"), change(22, 4, "D")]
+    )
     run()
     landing.forget_last_commit()
-    landing.deliver("account_changes", [change(10, 1, "U", "stale"), change(11, 2, "D"), change(23, 4, "I")])
+    landing.deliver(
+        "account_changes", [change(10, 1, "U", "stale"), change(11, 2, "D"), change(23, 4, "I")]
+    )
     assert_same_rows(run(), [(2, "new", 21), (3, "base", None), (4, None, 23)])

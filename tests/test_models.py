@@ -40,11 +40,14 @@ def test_forecast_continues_trend_and_weekly_pattern(spark):
     rows = [(size, start + timedelta(i), units(size, i)) for size in (1, 4) for i in range(-70, 10)]
     df = spark.createDataFrame(rows, "size int, day date, units double")
     forecast = sorted(rows_of(forecast_daily(df, ["size"], "day", "units", start, 10)))
-    assert forecast == [(size, day, pytest.approx(value)) for size, day, value in rows if day >= start]
+    assert forecast == [
+        (size, day, pytest.approx(value)) for size, day, value in rows if day >= start
+    ]
 
 
 def test_lines_ignore_spikes_and_fall_back_to_means(spark):
-    known = [("a", float(x), 100.0 - 2 * x) for x in range(21)] + [("a", 20.0, 1e6), ("a", 0.0, -1e6)]
+    known = [("a", float(x), 100.0 - 2 * x) for x in range(21)]
+    known += [("a", 20.0, 1e6), ("a", 0.0, -1e6)]
     asked = [("a", 30.0, None), ("a", None, None), ("unseen", 1.0, None)]
     df = spark.createDataFrame(known + asked, "key string, x double, y double")
     estimates = estimate_by_group(df, ["key"], "x", "y", F.lit(True)).where(F.col("y").isNull())
