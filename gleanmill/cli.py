@@ -2,10 +2,11 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 
-from gleanmill.jobs import BATCH_JOBS, STREAMING_JOBS
+from gleanmill.jobs import BATCH_JOBS, IMPORT_JOBS, STREAMING_JOBS
 from gleanmill.session import build_session
 from gleanmill.sources import publish
 
@@ -32,7 +33,7 @@ def _add_job(commands, job: Callable) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gleanmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (*BATCH_JOBS, *STREAMING_JOBS):
+    for job in (*BATCH_JOBS, *IMPORT_JOBS, *STREAMING_JOBS):
         _add_job(commands, job)
     return parser
 
@@ -40,6 +41,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     job, save_path = options.pop("job"), options.pop("save")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("gleanmill").setLevel(logging.INFO)
     result = job(build_session(f"gleanmill {job.__name__}"), **options)
     if save_path:
         publish(result, save_path)

@@ -19,6 +19,7 @@ MAX_TABLE_NESTING = 12
 
 _FLAGS = "(?is)"
 _NAME_END = r"(?=[\s/>]|\z)"
+# The attributes and the end of a tag. A quoted value may hold ">".
 _TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+(?:>|\z)"""
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 
@@ -28,10 +29,12 @@ def _start_tag(names: str) -> str:
 
 
 def _any_tag(names: str) -> str:
+    """The beginning of a start or end tag."""
     return f"</?(?:{names}){_NAME_END}"
 
 
 def _raw_element(name: str) -> str:
+    """An element whose content is not markup, up to its own end tag."""
     return rf"{_start_tag(name)}(?:[^<]++|(?!</{name}{_NAME_END})<)*+"
 
 
@@ -42,6 +45,7 @@ def _before_value(tag: str, attribute: str) -> str:
 
 
 def _nested_table(depth: int) -> str:
+    """A whole table, together with the tables inside it."""
     inner = f"{_nested_table(depth - 1)}|" if depth > 1 else ""
     end = f"</table{_NAME_END}"
     return rf"{_start_tag('table')}(?:[^<]++|{inner}(?!{end})<)*+(?:{end}{_TAG_REST}|\z)"
@@ -52,12 +56,14 @@ _DECLARATION = r"<(?:[!?]|/(?![a-z]|\z))[^>]*+>?"
 _TAG = f"</?[a-z]{_TAG_REST}"
 _TITLE_TEXT = rf"(?:[^<]++|(?!<(?:/title|/head|body){_NAME_END})<)*+"
 _TITLE = _start_tag("title") + _TITLE_TEXT
+# Any one piece of a page that is not its readable text.
 _MARKUP = "(?=<)(?:{})".format(
     "|".join([_COMMENT, _raw_element("script"), _raw_element("style"), _TITLE, _TAG, _DECLARATION])
 )
 
 _ROW_BOUNDARY = _any_tag("tr|thead|tbody|tfoot|table")
 _TABLE_PART = _any_tag("td|th|tr|thead|tbody|tfoot|table")
+# A cell runs to the next tag of its own table, and a row is an unbroken run of cells.
 _CELL = rf"{_start_tag('td|th')}(?:[^<]++|{_nested_table(MAX_TABLE_NESTING)}|(?!{_TABLE_PART})<)*+"
 _ROW = rf"{_CELL}(?:[^<]++|{_CELL}|(?!{_ROW_BOUNDARY})<)*+"
 

@@ -1,15 +1,16 @@
 """All jobs that can be run by name."""
 
-from gleanmill.plans.accounts import changes, groups, inspection, master
+from gleanmill.plans.accounts import changes, database, groups, inspection, master
 from gleanmill.plans.activity import daily, estimates, events, journeys, trends
 from gleanmill.plans.contacts import learning, linking
 from gleanmill.plans.orders import demand, documents, outlook, point_in_time
 from gleanmill.plans.pages import content, offers
 from gleanmill.plans.payments import loading, monitoring, settlement
 from gleanmill.plans.readings import meters
-from gleanmill.plans.sales import quality, rankings, reports
+from gleanmill.plans.sales import archive, quality, rankings, reports
 from gleanmill.streaming import accounts, activity, payments
 
+# These read the source tables in a data folder.
 BATCH_JOBS = (
     reports.revenue_by_region_year,
     reports.order_value_rollup,
@@ -82,6 +83,15 @@ BATCH_JOBS = (
     meters.impute_missing_readings,
 )
 
+# These collect from exports, deliveries or a database.
+IMPORT_JOBS = (
+    database.copy_accounts,
+    archive.read_order_exports,
+    events.read_event_exports,
+    loading.read_landed_records,
+)
+
+# These follow a landing folder.
 STREAMING_JOBS = (
     activity.ingest_events,
     activity.track_hourly_activity,

@@ -1,5 +1,6 @@
 """Groups of records that are connected through any chain of links."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from gleanmill.operators.joins import join_groups
 from gleanmill.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def _rename(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
@@ -40,6 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not passes or not edges.isEmpty():
         leaders = _choose_leaders(edges, seed=len(passes))
         passes.append(leaders)
+        logger.info("contraction pass %d", len(passes))
         edges = materialize(
             _rename(_rename(edges, "a", leaders), "b", leaders)
             .where(F.col("a") != F.col("b"))

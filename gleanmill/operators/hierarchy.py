@@ -1,5 +1,7 @@
 """Parent-child hierarchies of any depth."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from gleanmill.operators.joins import Lookup, enrich
 from gleanmill.operators.union import stack
 from gleanmill.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def find_roots(df: DataFrame, id_col: str, parent: str) -> DataFrame:
     """Each unique id with its ``root_id`` and ``depth``; both are null on or below a cycle.
@@ -31,6 +35,7 @@ def find_roots(df: DataFrame, id_col: str, parent: str) -> DataFrame:
         done.append(state.where("is_done"))
         still_open = state.where(~F.col("is_done"))
         n_open = still_open.count()
+        logger.info("pass %d: %d rows have not reached a root", len(done), n_open)
         if n_open in (0, n_open_before):
             break
         n_open_before = n_open

@@ -6,6 +6,7 @@ residuals ``1 + M x - x`` of an estimate lie between ``low`` and ``high``, then
 estimate is between ``1 - high`` and ``1 - low`` times its true value.
 """
 
+import logging
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +18,8 @@ from gleanmill.operators.joins import join_groups
 from gleanmill.operators.union import stack
 from gleanmill.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # Steps along the links between two stored estimates.
 STEPS_PER_CYCLE = 8
 
@@ -49,6 +52,7 @@ def page_rank(
         options = [_mix(weights) for weights in (last_step, _best_weights(steps))]
         checks = steps.agg(*[_check(*option) for option in options]).first()
         (x, residual), check = min(zip(options, checks), key=lambda pair: pair[1].error)
+        logger.info("residuals lie between %.2g and %.2g", check.low, check.high)
         if check.high - check.low < tolerance * (1 - check.high):
             return steps.select("node", (x / check.total).alias("score"))
         state = steps.select("node", x.alias("x"), residual.alias(_RESIDUALS[0]))

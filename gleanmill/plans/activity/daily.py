@@ -11,6 +11,7 @@ A run replaces only its own tallies and the days that it touches, and writes its
 that stops midway is simply done again under the same number.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from gleanmill.functions.times import instant, month_start
 from gleanmill.scratch import scratch_folder
 from gleanmill.sources import read_table, read_written, write_table
 
+logger = logging.getLogger(__name__)
+
 SUMMARY_SCHEMA = """
     event_date date, event_type string, n_events bigint, n_accounts bigint, total_value double,
     load_run int"""
@@ -73,6 +76,7 @@ def load_new_events(events: DataFrame, output_dir: str) -> None:
         _store_tallies(events.where(F.col("received_at") <= instant(last_arrival)), output_dir, run)
         _restate(spark, days, output_dir, run)
     Location(spark, f"{progress}/{run:08d}").create_text(last_arrival)
+    logger.info("run %d loaded arrivals up to %s into %d days", run, last_arrival, len(days))
 
 
 def _store_tallies(events: DataFrame, output_dir: str, run: int) -> None:

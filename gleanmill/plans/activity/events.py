@@ -3,14 +3,16 @@
 The collector replays some events, as exact copies.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanmill.filesystem import Location
 from gleanmill.functions import json_values
-from gleanmill.functions.columns import ColumnOrName, once
+from gleanmill.functions.columns import ColumnOrName, let
 from gleanmill.operators.discovery import discover_fields
 from gleanmill.operators.joins import Lookup, enrich
-from gleanmill.sources import read_table
+from gleanmill.operators.union import union_sources
+from gleanmill.sources import FORMATS, SCHEMAS, read_files, read_table, spread
 
 
 def distinct_events(spark: SparkSession, data_dir: str, *columns: ColumnOrName) -> DataFrame:
@@ -18,6 +20,22 @@ def distinct_events(spark: SparkSession, data_dir: str, *columns: ColumnOrName)
     return read_table(spark, data_dir, "activity_log").select("event_id", *columns).distinct()
 
 
+def parsed_events(spark: SparkSession, data_dir: str, *columns: ColumnOrName) -> DataFrame:
+    """Like ``distinct_events``, for columns that take parsing and should keep all cores busy."""
+    events = spread(read_table(spark, data_dir, "activity_log"))
+    return events.select("event_id", *columns).distinct()
+
+
+def read_event_exports(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Read exported events as one table, from a folder for each format that they come in."""
+    tables = {
+        fmt: read_files(spark, f"{export_dir}/{fmt}", fmt, SCHEMAS["events"])
+        for fmt in Location(spark, export_dir).children()
+        if fmt in FORMATS
+    }
+    return union_sources(tables, "fmt")
+
+
 def discover_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every path and type in the events' properties, and when it was first and last seen.
 
@@ -27,14 +45,8 @@ def discover_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return discover_fields(events, "props", "received_at").withColumnRenamed("n_rows", "n_events")
 
 
-def flatten_event_props(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the events' properties into typed columns, with one row per tag.
-
-    A property of the wrong type is null and spoils no other. An event without tags keeps one row.
-    """
-    members = json_values.object_members("props", ["k", "device", "sku", "app", "tags"])
-    props = F.col("props")
-    typed = F.struct(
+def _typed_props(props: Column) -> Column:
+    return F.struct(
         F.transform(json_values.elements(props["tags"]), json_values.as_string).alias("tags"),
         json_values.as_integer(props["k"]).alias("k"),
         json_values.as_string(props["device"]).alias("device"),
@@ -42,19 +54,23 @@ def flatten_event_props(spark: SparkSession, data_dir: str) -> DataFrame:
         json_values.as_string(json_values.member(props["app"], "version")).alias("app_version"),
         json_values.as_boolean(json_values.member(props["app"], "beta")).alias("app_beta"),
     )
-    events = (
-        distinct_events(spark, data_dir, "props")
-        .withColumn("props", once(members))
-        .select("event_id", F.inline(F.array(typed)))
-    )
-    tags = F.posexplode_outer("tags").alias("tag_no", "tag")
-    return events.select("event_id", tags, "k", "device", "sku", "app_version", "app_beta")
+
+
+def flatten_event_props(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack the events' properties into typed columns, with one row per tag.
+
+    A property of the wrong type is null and spoils no other. An event without tags keeps one row.
+    """
+    members = json_values.object_members("props", ["k", "device", "sku", "app", "tags"])
+    events = parsed_events(spark, data_dir, let(members, _typed_props).alias("typed"))
+    tags = F.posexplode_outer("typed.tags").alias("tag_no", "tag")
+    return events.select("event_id", tags, "typed.*").drop("tags")
 
 
 def enrich_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach account and product attributes to every event, losing and repeating none."""
     sku = json_values.string_member("props", "sku").alias("sku")
-    events = distinct_events(spark, data_dir, "account_id", "event_type", sku)
+    events = parsed_events(spark, data_dir, "account_id", "event_type", sku)
     accounts = read_table(spark, data_dir, "accounts")
     lookups = [
         Lookup(accounts, "account_id", ["territory", "segment"], found_col="has_account"),

@@ -11,7 +11,17 @@ from gleanmill.plans.payments.records import (
     parse_payments,
 )
 from gleanmill.scratch import materialize, scratch_folder
-from gleanmill.sources import publish, read_table, spread
+from gleanmill.sources import SCHEMAS, publish, read_files, read_table, spread
+
+
+def read_landed_records(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Read raw records from a tree of JSON files, noting each one's folder and file.
+
+    The tree has one folder per month, named like ``folder_month=2024-01``. With ``source_file``,
+    a bad record can be traced to the delivery that brought it.
+    """
+    schema = f"{SCHEMAS['raw_records']}, folder_month string"
+    return read_files(spark, landing_dir, "json", schema, source_col="source_file")
 
 
 def read_payment_records(spark: SparkSession, data_dir: str) -> DataFrame:

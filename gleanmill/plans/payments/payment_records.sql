@@ -20,7 +20,7 @@ WITH layouts AS (
             coalesce(json_extract_string(document, name), '')))
         WHEN fmt = 'xml'
              AND regexp_full_match(
-                 raw, '<payment>(\s*(<\w+/>|<\w+>([^<&]|&\w+;)*</\w+>))*\s*</payment>')
+                 raw, '\s*<payment>(\s*(<\w+/>|<\w+>([^<&]|&\w+;)*</\w+>))*\s*</payment>\s*')
         THEN list_transform(names, lambda name:
             regexp_extract(raw, '<' || name || '>([^<]*)', 1)
                 .replace('&lt;', '<').replace('&gt;', '>').replace('&quot;', '"')

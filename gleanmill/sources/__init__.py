@@ -3,6 +3,7 @@
 from gleanmill.sources.catalog import SCHEMAS, read_table, spread
 from gleanmill.sources.database import KeyRanges, copy_table, read_database
 from gleanmill.sources.files import (
+    FORMATS,
     Generation,
     read_files,
     read_generations,
@@ -12,6 +13,7 @@ from gleanmill.sources.files import (
 from gleanmill.sources.published import is_published, publish, read_published
 
 __all__ = [
+    "FORMATS",
     "SCHEMAS",
     "Generation",
     "KeyRanges",

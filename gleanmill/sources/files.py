@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,8 +70,23 @@ def read_files(
     if fmt == "csv":
         # With a null marker that no field holds, an empty field is null and "" is empty text.
         defaults["nullValue"] = uuid.uuid4().hex
+    casts = {}
+    if fmt == "xml" and schema:
+        schema, casts = _integers_as_text(schema)
     df = spark.read.load(path, fmt, schema, **(defaults | options))
-    return df.withColumn(source_col, F.col("_metadata.file_path")) if source_col else df
+    source = {source_col: F.col("_metadata.file_path")} if source_col else {}
+    return df.withColumns(casts | source)
+
+
+def _integers_as_text(schema: Schema) -> tuple[T.StructType, dict[str, Column]]:
+    """A schema to read XML with, and casts to follow: Spark fails on each type's lowest integer."""
+    fields, casts = [], {}
+    for each in T.DataType.fromDDL(schema) if isinstance(schema, str) else schema:
+        is_integer = isinstance(each.dataType, T.IntegralType)
+        fields.append(T.StructField(each.name, T.StringType()) if is_integer else each)
+        if is_integer:
+            casts[each.name] = F.nullif(quoted(each.name), F.lit("")).cast(each.dataType)
+    return T.StructType(fields), casts
 
 
 def write_table(

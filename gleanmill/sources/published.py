@@ -6,6 +6,7 @@ leaves the previous table in force, and nothing is ever deleted.
 """
 
 import json
+import logging
 import re
 from collections.abc import Callable, Sequence
 
@@ -17,6 +18,8 @@ from gleanmill.functions.columns import quoted
 from gleanmill.operators.validation import require_key
 from gleanmill.sources.files import write_table
 
+logger = logging.getLogger(__name__)
+
 _MARKER = "_PUBLISHED"
 
 
@@ -59,6 +62,7 @@ def publish(
     if check:
         check(written)
     Location(spark, f"{folder}/{_MARKER}").create_text(df.schema.json())
+    logger.info("published %s", folder)
     return written
 
 

@@ -1,6 +1,7 @@
 """The account table, kept current from a stream of changes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gleanmill.operators.changes import live_rows, merge_changes
 from gleanmill.plans.accounts.changes import SNAPSHOT_COLUMNS
@@ -22,20 +23,15 @@ def follow_account_changes(
     nothing.
     """
     table = f"{output_dir}/accounts"
+    if not is_published(spark, table):
+        base = read_table(spark, data_dir, "accounts").select(*SNAPSHOT_COLUMNS)
+        untouched = {"last_seq": F.lit(None).cast("long"), "is_deleted": F.lit(False)}
+        publish(base.withColumns(untouched), table, key=["account_id"])
 
     def merge_batch(changes: DataFrame, _batch: int) -> None:
-        if is_published(spark, table):
-            state = read_published(spark, table)
-        else:
-            state = read_table(spark, data_dir, "accounts").select(*SNAPSHOT_COLUMNS)
-        changes.persist()
-        try:
-            publish(merge_changes(state, changes, ["account_id"], "seq", "op"), table)
-        finally:
-            changes.unpersist()
+        state = read_published(spark, table)
+        publish(merge_changes(state, changes, ["account_id"], "seq", "op"), table)
 
     arrivals = read_arrivals(spark, landing_dir, SCHEMAS["account_changes"], files_per_batch)
     catch_up(spark, checkpointed(arrivals, output_dir, "accounts").foreachBatch(merge_batch))
-    if not is_published(spark, table):
-        merge_batch(spark.createDataFrame([], arrivals.schema), 0)
     return live_rows(read_published(spark, table))

@@ -11,13 +11,14 @@ from gleanmill.filesystem import Location
 from gleanmill.plans.accounts.changes import compare_account_snapshots
 from gleanmill.plans.accounts.master import consolidate_accounts
 from gleanmill.plans.activity.daily import update_daily_activity
+from gleanmill.plans.activity.events import read_event_exports
 from gleanmill.plans.orders.documents import distinct_lines, load_order_lines
 from gleanmill.plans.pages.content import successful_fetches
 from gleanmill.plans.pages.offers import consolidate_price_sources, offers_in
-from gleanmill.plans.payments.loading import load_payment_feeds
+from gleanmill.plans.payments.loading import load_payment_feeds, read_landed_records
 from gleanmill.plans.sales.archive import archive_orders, read_archive, read_order_exports
 from gleanmill.plans.sales.reports import revenue_by_region_year
-from gleanmill.sources import read_published, read_table
+from gleanmill.sources import read_published, read_table, write_table
 from tests.support import assert_same_rows, at, rows_of, table_of, write_tables
 
 
@@ -145,6 +146,24 @@ def test_order_exports_of_all_generations(spark, tmp_path):
     )
 
 
+def test_event_exports_in_whichever_formats_are_there(spark, tmp_path):
+    events = table_of(spark, "events", [{"event_id": 1, "props": ""}])
+    for fmt in ("csv", "orc"):
+        write_table(events, f"{tmp_path}/{fmt}", fmt)
+    (tmp_path / "notes.txt").write_text("not an export")
+    exported = read_event_exports(spark, str(tmp_path))
+    assert_same_rows(exported.select("fmt", "event_id", "props"), [("csv", 1, ""), ("orc", 1, "")])
+
+
+def test_landed_records_name_their_delivery(spark, tmp_path):
+    delivery = tmp_path / "folder_month=2024-03" / "a.json"
+    delivery.parent.mkdir()
+    delivery.write_text('{"record_id": 1}\n')
+    record = read_landed_records(spark, str(tmp_path)).first()
+    assert (record.record_id, record.folder_month) == (1, "2024-03")
+    assert record.source_file.endswith(str(delivery))
+
+
 def test_snapshots_are_compared_in_the_logged_columns_only(spark):
     old = table_of(spark, "accounts", [{"account_id": 1, "name": "A", "postcode": "1"}])
     new = table_of(spark, "accounts", [{"account_id": 1, "balance": Decimal(2), "postcode": "2"}])

@@ -10,7 +10,7 @@ from gleanmill.sources import Generation, read_files, read_generations, write_ta
 from gleanmill.sources.files import FORMATS
 from tests.support import assert_same_rows, at, rows_of
 
-SCHEMA = "text string, time timestamp_ntz, number double, more string"
+SCHEMA = "text string, time timestamp_ntz, number double, id long, more string"
 
 
 def awkward_rows():
@@ -23,8 +23,9 @@ def awkward_rows():
     ]
     times = [None, at("02:30:00.000001"), at("1500-02-28 12:00"), at("1969-12-31 23:59:59.5")]
     numbers = [None, 0.1 + 0.2, -0.0, 5e-324, 1.7e308, float("nan"), float("inf"), float("-inf")]
-    rows = [(text, rng.choice(times), rng.choice(numbers), rng.choice(texts)) for text in texts]
-    return [*rows, rows[5], (None, None, None, None)]
+    ids = [None, 0, -(2**63), 2**63 - 1]
+    rows = [(text, *map(rng.choice, [times, numbers, ids, texts])) for text in texts]
+    return [*rows, rows[5], (None,) * 5]
 
 
 @pytest.mark.usefixtures("new_york_session")
