@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -42,6 +43,22 @@ def read_arrivals(
     return reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE).parquet(path)
 
 
+def _thin_out(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop the repeats that lie close together within one task, before anything is shuffled.
+
+    Unlike in a batch, Spark does not do this for ``dropDuplicates`` on a stream, so a flood of
+    copies of one row would otherwise all be sent to one task.
+    """
+
+    def first_rows(batches):
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", pa.arange(0, len(batch)))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(first_rows, stream.schema)
+
+
 def drop_replays(
     stream: DataFrame, keys: Sequence[str], time: str, delay: timedelta, exact_time: bool = False
 ) -> DataFrame:
@@ -59,7 +76,8 @@ def drop_replays(
     else:
         micros = micros.bitwiseOR(1)
     return (
-        stream.withColumn(EVENT_TIME, F.timestamp_micros(micros))
+        _thin_out(stream, [*keys, time])
+        .withColumn(EVENT_TIME, F.timestamp_micros(micros))
         .withWatermark(EVENT_TIME, duration_text(delay))
         .dropDuplicates([*keys, EVENT_TIME])
     )

@@ -6,7 +6,11 @@ from gleanmill.session import build_session, temporary_settings
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("gleanmill-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
