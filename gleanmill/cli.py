@@ -31,6 +31,7 @@ def _add_job(commands, job: Callable) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="gleanmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in (*BATCH_JOBS, *IMPORT_JOBS, *STREAMING_JOBS):
@@ -39,6 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or publish its result."""
     options = vars(build_parser().parse_args(argv))
     job, save_path = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -11,6 +11,7 @@ ColumnOrName = Column | str
 
 
 def as_column(column: ColumnOrName) -> Column:
+    """The column itself, or the one with that name."""
     return F.col(column) if isinstance(column, str) else column
 
 
@@ -20,10 +21,12 @@ def quoted(name: str) -> Column:
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns, each aliased to its key."""
     return [column.alias(name) for name, column in columns.items()]
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether every condition holds; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))
 
 
@@ -33,6 +36,7 @@ def present(*columns: ColumnOrName) -> Column:
 
 
 def sum_of(terms: Iterable[Column]) -> Column:
+    """The sum of one or more columns within a row."""
     return reduce(operator.add, terms)
 
 

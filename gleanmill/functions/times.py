@@ -28,6 +28,7 @@ def instant(text: str) -> Column:
 
 
 def micros_in(span: timedelta) -> int:
+    """The length of a span in microseconds."""
     return span // timedelta(microseconds=1)
 
 
@@ -42,6 +43,7 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def epoch_micros(time: ColumnOrName) -> Column:
+    """The microseconds since the start of 1970."""
     return (seconds_between(instant(_EPOCH), time) * MICROS_PER_SECOND).cast("long")
 
 
@@ -77,6 +79,7 @@ def week_start(time: ColumnOrName) -> Column:
 
 
 def month_start(time: ColumnOrName) -> Column:
+    """The first day of the month of ``time``."""
     return F.trunc(time, "month")
 
 

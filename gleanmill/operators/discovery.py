@@ -43,16 +43,19 @@ def _typed_paths(text: Column) -> Column:
     return F.udf(walk, "array<struct<path: string, json_type: string>>", useArrow=True)(text)
 
 
-def discover_fields(df: DataFrame, col: str, seen_at: str) -> DataFrame:
+def discover_fields(df: DataFrame, col: str, id_col: str, seen_at: str) -> DataFrame:
     """One row per ``path`` and ``json_type``, with ``n_rows``, ``first_seen`` and ``last_seen``.
 
     Paths read like ``$.app.version`` and ``$.tags[]``. Text that is not one complete JSON value
-    has the type ``invalid`` at ``$``. Rows are first grouped by their outline, so Python walks
-    each kind of document once rather than every row.
+    has the type ``invalid`` at ``$``. Copies of a row, which share its id, count once. Documents
+    are reduced to their outlines first, so their values are never shuffled and Python walks each
+    kind of document once rather than every row.
     """
     outlines = (
         df.where(present(col))
-        .groupBy(outline(col).alias("outline"))
+        .select(id_col, seen_at, outline(col).alias("outline"))
+        .distinct()
+        .groupBy("outline")
         .agg(F.count("*").alias("n"), F.min(seen_at).alias("first"), F.max(seen_at).alias("last"))
     )
     return (

@@ -19,6 +19,7 @@ class Predicate:
 
 
 def not_null(column: str) -> Predicate:
+    """The rule that a column must be filled."""
     return Predicate(F.col(column).isNotNull())
 
 

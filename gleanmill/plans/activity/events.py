@@ -41,8 +41,9 @@ def discover_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This shows new fields, and fields whose type differs from one sender to the next.
     """
-    events = distinct_events(spark, data_dir, "received_at", "props")
-    return discover_fields(events, "props", "received_at").withColumnRenamed("n_rows", "n_events")
+    events = spread(read_table(spark, data_dir, "activity_log"))
+    fields = discover_fields(events, "props", "event_id", "received_at")
+    return fields.withColumnRenamed("n_rows", "n_events")
 
 
 def _typed_props(props: Column) -> Column:

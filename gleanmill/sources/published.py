@@ -67,6 +67,7 @@ def publish(
 
 
 def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether any run has published a complete table at ``path``."""
     return _current_folder(spark, path) is not None
 
 

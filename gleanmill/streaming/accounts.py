@@ -1,13 +1,50 @@
-"""The account table, kept current from a stream of changes."""
+"""The account table, kept current from a stream of changes.
+
+The table is stored as a ``snapshot`` and the ``recent`` changes that it does not hold yet, one per
+account. A small batch is merged into those alone, so it does not cost a rewrite of all accounts.
+Both parts remember deletes and sequence numbers, so a stale or replayed change does nothing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanmill.operators.changes import live_rows, merge_changes
+from gleanmill.operators.changes import apply_changes, merge_changes
+from gleanmill.operators.dedup import deduplicate
 from gleanmill.plans.accounts.changes import SNAPSHOT_COLUMNS
 from gleanmill.sources import SCHEMAS, is_published, publish, read_published, read_table
 from gleanmill.streaming.arrivals import catch_up, checkpointed, read_arrivals
 
+# The snapshot is rewritten once the recent changes exceed this share of its rows.
+MAX_RECENT_SHARE = 0.1
+
+_KEY = ["account_id"]
+
+
+def _recent_changes(spark: SparkSession, output_dir: str) -> DataFrame:
+    if is_published(spark, f"{output_dir}/recent"):
+        return read_published(spark, f"{output_dir}/recent")
+    return spark.createDataFrame([], SCHEMAS["account_changes"]).limit(0)
+
+
+def read_followed_accounts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The complete, current table. It can be read at any time, also while a batch is merged."""
+    # Reading in this order can only see a change twice; the other order could miss one.
+    recent = _recent_changes(spark, output_dir)
+    snapshot = read_published(spark, f"{output_dir}/snapshot")
+    return apply_changes(snapshot, recent, _KEY, "seq", "op")
+
+
+def _merge_batch(spark: SparkSession, batch: DataFrame, output_dir: str) -> None:
+    recent = _recent_changes(spark, output_dir)
+    snapshot = read_published(spark, f"{output_dir}/snapshot")
+    pending = recent.unionByName(batch)
+    if pending.count() <= MAX_RECENT_SHARE * snapshot.count():
+        publish(deduplicate(pending, _KEY, ["seq"], keep="last"), f"{output_dir}/recent")
+        return
+    publish(merge_changes(snapshot, pending, _KEY, "seq", "op"), f"{output_dir}/snapshot")
+    if not recent.isEmpty():
+        publish(recent.limit(0), f"{output_dir}/recent")
+
 
 def follow_account_changes(
     spark: SparkSession,
@@ -16,22 +53,16 @@ def follow_account_changes(
     data_dir: str,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Merge arriving changes, in any order, into ``accounts``; return the accounts that remain.
+    """Merge arriving changes, in any order, into the stored account table, and return it.
 
-    The table starts as the one in ``data_dir``, and every batch publishes a complete new version.
-    It remembers deletes and each account's deciding change, so a stale or replayed change does
-    nothing.
+    The table starts as the one in ``data_dir``. Each account's highest ``seq`` decides.
     """
-    table = f"{output_dir}/accounts"
-    if not is_published(spark, table):
+    if not is_published(spark, f"{output_dir}/snapshot"):
         base = read_table(spark, data_dir, "accounts").select(*SNAPSHOT_COLUMNS)
         untouched = {"last_seq": F.lit(None).cast("long"), "is_deleted": F.lit(False)}
-        publish(base.withColumns(untouched), table, key=["account_id"])
-
-    def merge_batch(changes: DataFrame, _batch: int) -> None:
-        state = read_published(spark, table)
-        publish(merge_changes(state, changes, ["account_id"], "seq", "op"), table)
+        publish(base.withColumns(untouched), f"{output_dir}/snapshot", _KEY)
 
     arrivals = read_arrivals(spark, landing_dir, SCHEMAS["account_changes"], files_per_batch)
-    catch_up(spark, checkpointed(arrivals, output_dir, "accounts").foreachBatch(merge_batch))
-    return live_rows(read_published(spark, table))
+    writer = checkpointed(arrivals, output_dir, "accounts")
+    catch_up(spark, writer.foreachBatch(lambda batch, _: _merge_batch(spark, batch, output_dir)))
+    return read_followed_accounts(spark, output_dir)

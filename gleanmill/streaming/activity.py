@@ -17,13 +17,7 @@ from gleanmill.operators.joins import Lookup, enrich
 from gleanmill.operators.timeseries import window_metrics
 from gleanmill.plans.activity.journeys import SESSION_GAP
 from gleanmill.sources import SCHEMAS, read_table
-from gleanmill.streaming.arrivals import (
-    EVENT_TIME,
-    append_to_tables,
-    drop_replays,
-    ingest_stream,
-    read_arrivals,
-)
+from gleanmill.streaming.arrivals import EVENT_TIME, append_to_tables, drop_replays, read_arrivals
 
 ALLOWED_DELAY = timedelta(minutes=10)
 PURCHASE_SPAN = timedelta(minutes=30)
@@ -62,9 +56,8 @@ def ingest_events(
 
     Replays are recognized by time of arrival, so no event is dropped for its own timestamp.
     """
-    events = ingest_stream(
-        spark, landing_dir, _SCHEMA, ["event_id"], "received_at", ALLOWED_DELAY, files_per_batch
-    )
+    arrivals = read_arrivals(spark, landing_dir, _SCHEMA, files_per_batch)
+    events = drop_replays(arrivals, ["event_id"], "received_at", ALLOWED_DELAY).drop(EVENT_TIME)
     marked = events.withColumn("is_late", (_delay() > F.lit(ALLOWED_DELAY)).eqNullSafe(True))
     return append_to_tables(output_dir, events=marked)["events"]
 
@@ -74,7 +67,8 @@ def track_hourly_activity(
 ) -> DataFrame:
     """Append each closed hour's count and value per event type to ``hourly``.
 
-    Events that are not on time go to ``set_aside`` as they came.
+    Events that are not on time go to ``set_aside`` as they came. Either table keeps its own
+    record of the files that it has taken, so neither takes one twice.
     """
     events = read_arrivals(spark, landing_dir, _SCHEMA, files_per_batch)
     counted = _counted(events, "event_type", "value")

@@ -59,14 +59,13 @@ def _thin_out(stream: DataFrame, keys: list[str]) -> DataFrame:
     return stream.mapInArrow(first_rows, stream.schema)
 
 
-def drop_replays(
-    stream: DataFrame, keys: Sequence[str], time: str, delay: timedelta, exact_time: bool = False
+def _with_event_time(
+    stream: DataFrame, time: str, delay: timedelta, exact_time: bool = False
 ) -> DataFrame:
-    """Pass each key once, and forget it when ``time`` has moved ``delay`` past it.
+    """Add ``time`` as the column ``event_time``, with a watermark ``delay`` behind it.
 
-    Adds the watermarked column ``event_time`` for windows and joins to use. A row exactly
-    ``delay`` behind must survive, but Spark drops rows that lie on the watermark, which is a
-    whole millisecond. So ``event_time`` is moved off whole milliseconds, by at most a
+    A row exactly ``delay`` behind must survive, but Spark drops rows that lie on the watermark,
+    which is a whole millisecond. So ``event_time`` is moved off whole milliseconds, by at most a
     microsecond, which changes no clock window. With ``exact_time``, it equals ``time`` and the
     watermark is held back by a millisecond instead.
     """
@@ -75,12 +74,20 @@ def drop_replays(
         delay += timedelta(milliseconds=1)
     else:
         micros = micros.bitwiseOR(1)
-    return (
-        _thin_out(stream, [*keys, time])
-        .withColumn(EVENT_TIME, F.timestamp_micros(micros))
-        .withWatermark(EVENT_TIME, duration_text(delay))
-        .dropDuplicates([*keys, EVENT_TIME])
-    )
+    timed = stream.withColumn(EVENT_TIME, F.timestamp_micros(micros))
+    return timed.withWatermark(EVENT_TIME, duration_text(delay))
+
+
+def drop_replays(
+    stream: DataFrame, keys: Sequence[str], time: str, delay: timedelta, exact_time: bool = False
+) -> DataFrame:
+    """Pass each key and time once, and forget it when ``time`` has moved ``delay`` past it.
+
+    The result has the watermarked column ``event_time``. It suits clock windows as it is; ask for
+    ``exact_time`` to compare one row's with another's, as sessions and joins do.
+    """
+    timed = _with_event_time(_thin_out(stream, [*keys, time]), time, delay, exact_time)
+    return timed.dropDuplicates([*keys, EVENT_TIME])
 
 
 def ingest_stream(
@@ -92,9 +99,13 @@ def ingest_stream(
     delay: timedelta,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """A stream of arriving files without replays, which are rows that repeat a key and time."""
-    arrivals = read_arrivals(spark, path, schema, files_per_batch)
-    return drop_replays(arrivals, keys, time, delay).drop(EVENT_TIME)
+    """A stream of arriving files, without the rows that repeat a key within ``delay``.
+
+    Where a repeat always has its original's ``time``, ``drop_replays`` needs half the state.
+    """
+    arrivals = _thin_out(read_arrivals(spark, path, schema, files_per_batch), list(keys))
+    timed = _with_event_time(arrivals, time, delay)
+    return timed.dropDuplicatesWithinWatermark(list(keys)).drop(EVENT_TIME)
 
 
 def checkpointed(stream: DataFrame, output_dir: str, name: str) -> DataStreamWriter:

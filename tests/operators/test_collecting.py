@@ -93,7 +93,7 @@ def test_discover_fields(spark):
     texts = ['{"a": [1, 2, "x", {"B": null}]}', '{"a": [3.5]}', '{"a": true} x', '"text"', "", None]
     df = spark.createDataFrame(list(enumerate(texts)), "seen int, text string")
     assert_same_rows(
-        discover_fields(df, "text", "seen"),
+        discover_fields(df.union(df).withColumn("id", -F.col("seen")), "text", "id", "seen"),
         [
             ("$", "object", 2, 0, 1),
             ("$", "invalid", 2, 2, 4),

@@ -3,7 +3,24 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from gleanmill.functions.times import instant
-from gleanmill.streaming.arrivals import checkpointed, ingest_stream
+from gleanmill.sources import SCHEMAS
+from gleanmill.streaming import arrivals
+from tests.support import assert_same_rows, at
+
+DELAY = timedelta(minutes=10)
+
+
+def test_a_key_that_returns_within_the_delay_is_dropped(spark, landing):
+    def run():
+        stream = arrivals.ingest_stream(
+            spark, str(landing.folder), SCHEMAS["events"], ["event_id"], "ts", DELAY
+        )
+        return arrivals.append_to_tables(str(landing.output), events=stream)["events"]
+
+    landing.deliver("events", [{"event_id": 1, "ts": at("02:30")}] * 2)
+    run()
+    landing.deliver("events", [{"event_id": i, "ts": at("02:39")} for i in (1, 2)])
+    assert_same_rows(run().select("event_id", "ts"), [(1, at("02:30")), (2, at("02:39"))])
 
 
 def test_a_flood_of_replays_shrinks_before_the_shuffle(spark, tmp_path):
@@ -11,9 +28,9 @@ def test_a_flood_of_replays_shrinks_before_the_shuffle(spark, tmp_path):
     rows = rows.withColumn("time", instant("2024-03-10"))
     rows.write.parquet(f"{tmp_path}/landing")
 
-    delay = timedelta(minutes=1)
-    stream = ingest_stream(spark, f"{tmp_path}/landing", rows.schema, ["key"], "time", delay)
-    writer = checkpointed(stream, str(tmp_path), "flood").trigger(availableNow=True)
+    flood = arrivals.read_arrivals(spark, f"{tmp_path}/landing", rows.schema)
+    stream = arrivals.drop_replays(flood, ["key"], "time", DELAY)
+    writer = arrivals.checkpointed(stream, str(tmp_path), "flood").trigger(availableNow=True)
     query = writer.start(f"{tmp_path}/table")
     query.awaitTermination()
 

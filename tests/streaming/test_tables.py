@@ -61,3 +61,22 @@ def test_deletes_are_remembered_across_batches_and_restarts(spark, tmp_path, lan
         "account_changes", [change(10, 1, "U", "stale"), change(11, 2, "D"), change(23, 4, "I")]
     )
     assert_same_rows(run(), [(2, "new", 21), (3, "base", None), (4, None, 23)])
+
+
+def test_small_batches_leave_the_snapshot_alone_until_they_add_up(spark, tmp_path, landing):
+    def deliver(first_seq, op, ids):
+        rows = [{"seq": first_seq + i, "account_id": i, "op": op} for i in ids]
+        landing.deliver("account_changes", rows)
+
+    def run():
+        accounts = landing.run(follow_account_changes, data_dir=data_dir)
+        absent = set(range(50)) - {row.account_id for row in accounts.collect()}
+        return absent, len(list(landing.output.glob("snapshot/v*")))
+
+    data_dir = write_tables(spark, tmp_path, accounts=[{"account_id": i} for i in range(50)])
+    deliver(200, "D", [1, 2])
+    deliver(100, "U", [1])
+    assert run() == ({1, 2}, 1)
+    deliver(300, "I", [2, 3, 4, 5])
+    deliver(0, "U", [1])
+    assert run() == ({1}, 2)
