@@ -99,21 +99,24 @@ def link_addresses(html: ColumnOrName) -> Column:
 def table_rows(html: ColumnOrName, table_class: str) -> Column:
     """For each row of the tables of exactly this class, the markup of its ``td`` cells.
 
-    A cell or row without an end tag ends where the next one begins.
+    A cell, a row or such a table ends at the latest where the next one begins. Any other table
+    inside a cell is part of that cell.
     """
     skeleton = F.regexp_replace(html, f"{_FLAGS}({_TABLE_PART}{_TAG_REST})|{_MARKUP}", "$1")
     name = f"(?-i:{re.escape(table_class)})"
     value = rf"""(?:"{name}"|'{name}'|{name}(?=[\s>]))"""
     start = _before_value("table", "class") + value + _TAG_REST
-    content = rf"(?:[^<]++|{_CELL}|(?!{_any_tag('table')})<)*+"
-    tables = F.regexp_extract_all(skeleton, F.lit(f"{_FLAGS}{start}(?=({content}))"), 1)
-    rows = F.regexp_extract_all(F.array_join(tables, "</table>"), F.lit(_FLAGS + _ROW), 0)
+    content = rf"{_FLAGS}\A(?:[^<]++|{_CELL}|(?!{_any_tag('table')})<)*+"
+    after_starts = F.filter(F.split(skeleton, _FLAGS + start), lambda _, index: index > 0)
+
+    def rows_in(rest: Column) -> Column:
+        return F.regexp_extract_all(F.regexp_extract(rest, content, 0), F.lit(_FLAGS + _ROW), 0)
 
     def data_cells(row: Column) -> Column:
         cells = F.regexp_extract_all(row, F.lit(f"{_FLAGS}(?=<td)({_CELL})|{_CELL}"), 1)
         return F.array_remove(cells, "")
 
-    return F.transform(rows, data_cells)
+    return F.transform(F.flatten(F.transform(after_starts, rows_in)), data_cells)
 
 
 def cell_text(cell: Column) -> Column:

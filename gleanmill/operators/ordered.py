@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gleanmill.functions.columns import ColumnOrName, all_of, as_column
+from gleanmill.functions.columns import ColumnOrName, all_of, as_column, once
 
 MIN_SLICE_ROWS_SETTING = "spark.gleanmill.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 25_000
@@ -165,16 +165,18 @@ class OrderedGroups:
     def _with_slice(self, df: DataFrame) -> DataFrame:
         """Number each row of a large group by the cuts at or before it; other rows get null.
 
-        This is a binary search. One projection per step keeps it inside generated code.
+        This is a binary search that finds one bit of the number per step. Each step is a
+        projection, so it stays in generated code, and holds only the cuts that it can look at.
         """
-        listing = F.lit(f"[{','.join(cut.point for cut in self._cuts)}]")
-        cuts = F.sort_array(F.from_json(listing, T.ArrayType(self._point_type)))
         found = F.col(_SLICE)
         df = df.withColumns({"_point": self._point, _SLICE: F.when(self._is_large(), 0)})
         for bit in reversed(range(len(self._cuts).bit_length())):
-            is_passed = F.get(cuts, found + (2**bit - 1)) <= F.col("_point")
-            df = df.withColumn(_SLICE, found + F.when(is_passed, 2**bit).otherwise(0))
-        return df.drop("_point")
+            listing = ",".join(cut.point for cut in self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            pivots = F.from_json(F.lit(f"[{listing}]"), T.ArrayType(self._point_type))
+            is_passed = F.get(pivots, found) <= F.col("_point")
+            df = df.withColumn(_SLICE, found * 2 + F.when(is_passed, 1).otherwise(0))
+        # Otherwise the optimizer would expand a join key's steps into one exponential expression.
+        return df.withColumn(_SLICE, once(found)).drop("_point")
 
     def _carries(self, df: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """One row per slice of a large group, so fewer than twice ``MAX_SLICES`` in all."""

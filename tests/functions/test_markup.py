@@ -102,6 +102,10 @@ def test_table_rows(check):
     check(offer_cells, cases)
 
 
+def test_many_unclosed_tables_keep_their_own_rows(evaluate):
+    assert evaluate(offer_cells, ["<table class=offers><td>a" * 20_000]) == [[["a"]] * 20_000]
+
+
 def test_long_pages_are_read_to_the_end(evaluate):
     rows = "<tr><td><a href=/x>a&amp;</a><td>b" * 20_000
     page = f"<table class=offers>{rows}<title>t</title>"
