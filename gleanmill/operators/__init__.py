@@ -1 +1,102 @@
 """Reusable steps from DataFrame to DataFrame. They know nothing about any particular table."""
+
+from gleanmill.operators.baskets import item_pairs
+from gleanmill.operators.changes import apply_changes, build_history, merge_changes, reconcile
+from gleanmill.operators.components import connected_components, link_records
+from gleanmill.operators.conforming import Field, conform
+from gleanmill.operators.dedup import deduplicate, merge_fields
+from gleanmill.operators.discovery import discover_fields
+from gleanmill.operators.distributions import (
+    classify_by_share,
+    distribution_shift,
+    exact_quantiles,
+    find_outliers,
+    score_by_rank,
+)
+from gleanmill.operators.engagement import (
+    funnel,
+    monthly_bridge,
+    rolling_distinct,
+    transitions,
+    weekly_retention,
+)
+from gleanmill.operators.flatten import flatten_records
+from gleanmill.operators.hierarchy import find_roots
+from gleanmill.operators.joins import Lookup, asof_join, enrich, join_groups
+from gleanmill.operators.matching import match_records
+from gleanmill.operators.ordered import OrderedGroups
+from gleanmill.operators.pagerank import page_rank
+from gleanmill.operators.pages import extract_pages, extract_table_rows
+from gleanmill.operators.parsing import parse_records
+from gleanmill.operators.profiling import key_overlap, profile, text_patterns
+from gleanmill.operators.sampling import sample_per_group
+from gleanmill.operators.sketches import frequent_values
+from gleanmill.operators.summaries import correlate, pivot_table, summarize, top_n
+from gleanmill.operators.timeseries import find_gaps, resample, sessionize, trend, window_metrics
+from gleanmill.operators.union import union_sources
+from gleanmill.operators.validation import (
+    ForeignKey,
+    Predicate,
+    Unique,
+    not_null,
+    set_aside,
+    validate,
+)
+
+__all__ = [
+    "Field",
+    "ForeignKey",
+    "Lookup",
+    "OrderedGroups",
+    "Predicate",
+    "Unique",
+    "apply_changes",
+    "asof_join",
+    "build_history",
+    "classify_by_share",
+    "conform",
+    "connected_components",
+    "correlate",
+    "deduplicate",
+    "discover_fields",
+    "distribution_shift",
+    "enrich",
+    "exact_quantiles",
+    "extract_pages",
+    "extract_table_rows",
+    "find_gaps",
+    "find_outliers",
+    "find_roots",
+    "flatten_records",
+    "frequent_values",
+    "funnel",
+    "item_pairs",
+    "join_groups",
+    "key_overlap",
+    "link_records",
+    "match_records",
+    "merge_changes",
+    "merge_fields",
+    "monthly_bridge",
+    "not_null",
+    "page_rank",
+    "parse_records",
+    "pivot_table",
+    "profile",
+    "reconcile",
+    "resample",
+    "rolling_distinct",
+    "sample_per_group",
+    "score_by_rank",
+    "sessionize",
+    "set_aside",
+    "summarize",
+    "text_patterns",
+    "top_n",
+    "transitions",
+    "trend",
+    "union_sources",
+    "validate",
+    "weekly_retention",
+    "window_metrics",
+]

@@ -4,6 +4,9 @@ Let ``M`` pass the damped share of each node's value along its links. The scores
 to the solution of ``x = 1 + M x``, which accounts for nodes without links by itself. If all
 residuals ``1 + M x - x`` of an estimate lie between ``low`` and ``high``, then every node's
 estimate is between ``1 - high`` and ``1 - low`` times its true value.
+
+Each cycle takes a few plain steps along the links and continues from their best mix (reduced rank
+extrapolation), which saves about half of the shuffles.
 """
 
 import logging

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gleanmill.functions import forms
 from gleanmill.functions.columns import present
-from gleanmill.operators.conform import Field, conform
+from gleanmill.operators.conforming import Field, conform
 from gleanmill.operators.dedup import deduplicate
 from gleanmill.operators.summaries import summarize
 from gleanmill.operators.union import stack, union_sources

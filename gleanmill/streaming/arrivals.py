@@ -1,17 +1,21 @@
 """Reading arriving files, and running queries over them."""
 
+import logging
 from collections.abc import Sequence
 from datetime import timedelta
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gleanmill.functions.times import duration_text, epoch_micros
 from gleanmill.session import temporary_settings
 from gleanmill.sources.files import Schema
 
+logger = logging.getLogger(__name__)
+
 EVENT_TIME = "event_time"
 
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
@@ -52,7 +56,7 @@ def _thin_out(stream: DataFrame, keys: list[str]) -> DataFrame:
 
     def first_rows(batches):
         for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", pa.arange(0, len(batch)))
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
@@ -113,6 +117,12 @@ def checkpointed(stream: DataFrame, output_dir: str, name: str) -> DataStreamWri
     return stream.writeStream.option("checkpointLocation", f"{output_dir}/checkpoints/{name}")
 
 
+def _warn_of_dropped_rows(query: StreamingQuery) -> None:
+    operators = [each for batch in query.recentProgress for each in batch.stateOperators]
+    if dropped := sum(each.numRowsDroppedByWatermark for each in operators):
+        logger.warning("%d rows came too far out of order and were dropped", dropped)
+
+
 def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Run the queries side by side until they have processed all that has arrived."""
     settings = {name: spark.conf.get(name, value) for name, value in STREAM_DEFAULTS.items()}
@@ -123,6 +133,7 @@ def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
                 queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
+            _warn_of_dropped_rows(query)
     finally:
         for query in queries:
             query.stop()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanmill.errors import SchemaConflictError
 from gleanmill.functions import forms
-from gleanmill.operators.conform import Field, conform
+from gleanmill.operators.conforming import Field, conform
 from gleanmill.operators.discovery import discover_fields
 from gleanmill.operators.flatten import flatten_records
 from gleanmill.operators.pages import extract_pages, extract_table_rows

@@ -30,6 +30,12 @@ def test_every_event_lands_once_whatever_its_own_time(spark, landing):
     assert state_rows(spark, landing, "events") == 1
 
 
+def test_a_file_that_comes_out_of_order_is_reported(landing, caplog):
+    landing.deliver("activity_log", [event(1, "12:00")], [event(2, "12:01")], [event(3, "09:00")])
+    assert landing.run(activity.ingest_events).count() == 2
+    assert "1 rows came too far out of order" in caplog.text
+
+
 def test_hours_close_exactly_when_the_delay_has_passed(spark, landing):
     off_time = [
         event(7, None, "03:05"), event(8, "02:54:59.999999", "03:05"), event(9, "09:00", "03:05")
