@@ -29,6 +29,7 @@ BATCH_JOBS = (
     changes.sync_account_snapshot,
     changes.build_account_history,
     groups.account_group_roots,
+    groups.roll_up_account_balances,
     groups.cluster_accounts,
     linking.match_contacts_to_accounts,
     linking.merge_contact_fields,

@@ -21,7 +21,7 @@ from gleanmill.operators.engagement import (
     weekly_retention,
 )
 from gleanmill.operators.flatten import flatten_records
-from gleanmill.operators.hierarchy import find_roots
+from gleanmill.operators.hierarchy import find_roots, sum_subtrees
 from gleanmill.operators.joins import Lookup, asof_join, enrich, join_groups
 from gleanmill.operators.matching import match_records
 from gleanmill.operators.ordered import OrderedGroups
@@ -90,6 +90,7 @@ __all__ = [
     "score_by_rank",
     "sessionize",
     "set_aside",
+    "sum_subtrees",
     "summarize",
     "text_patterns",
     "top_n",

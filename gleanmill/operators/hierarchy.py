@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanmill.functions.columns import present
 from gleanmill.operators.joins import Lookup, enrich
 from gleanmill.operators.union import stack
 from gleanmill.scratch import materialize
@@ -51,3 +52,31 @@ def find_roots(df: DataFrame, id_col: str, parent: str) -> DataFrame:
 
     rooted = stack(done).select("node", "ancestor", "steps")
     return stack([rooted, still_open.select("node")]).toDF(id_col, "root_id", "depth")
+
+
+def sum_subtrees(df: DataFrame, id_col: str, parent: str, value: str) -> DataFrame:
+    """Each unique id with the ``size`` and ``total`` value of itself and all rows below it.
+
+    Both are null on or below a cycle. In every pass, a row hands what it has gathered to its
+    current ancestor and then looks twice as far up, so each row is counted once by each of its
+    ancestors without such pairs ever being listed.
+    """
+    state = df.select(id_col, parent, F.lit(1).cast("long"), F.zeroifnull(value))
+    state = state.toDF("node", "ancestor", "size", "total")
+    n_open_before = None
+    while (n_open := state.where(present("ancestor")).count()) not in (0, n_open_before):
+        logger.info("%d rows have not been handed up to a root", n_open)
+        n_open_before = n_open
+        still_open = state.where(present("ancestor"))
+        further = state.select(F.col("node").alias("ancestor"), F.col("ancestor").alias("next"))
+        parts = [
+            state.drop("ancestor"),
+            still_open.select(F.col("ancestor").alias("node"), "size", "total"),
+        ]
+        sums = stack(parts).groupBy("node").sum("size", "total").toDF("node", "size", "total")
+        jumps = state.join(further, "ancestor", "left").select("node", "next")
+        state = materialize(jumps.toDF("node", "ancestor").join(sums, "node"))
+
+    is_rooted = F.col("ancestor").isNull()
+    results = [F.when(is_rooted, F.col(name)).alias(name) for name in ("size", "total")]
+    return state.select(F.col("node").alias(id_col), *results)

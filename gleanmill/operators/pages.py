@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from gleanmill.functions import markup, urls
 
 
+def resolved_links(html: str, url: str) -> Column:
+    """The absolute targets of a page's links, in order and with repeats."""
+    return F.transform(markup.link_addresses(html), lambda link: urls.resolve(F.col(url), link))
+
+
 def link_targets(html: str, url: str) -> Column:
-    """The absolute http and https targets of a page's links, in order and with repeats."""
-    targets = F.transform(markup.link_addresses(html), lambda link: urls.resolve(F.col(url), link))
-    return F.filter(targets, urls.is_web_address)
+    """Those of ``resolved_links`` that lead to web pages, over http or https."""
+    return F.filter(resolved_links(html, url), urls.is_web_address)
 
 
 def extract_pages(df: DataFrame, html: str, url: str) -> DataFrame:

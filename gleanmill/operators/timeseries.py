@@ -20,7 +20,9 @@ from gleanmill.functions.times import (
     seconds_between,
 )
 from gleanmill.operators.dedup import deduplicate
+from gleanmill.operators.joins import join_groups
 from gleanmill.operators.ordered import OrderedGroups, following
+from gleanmill.scratch import materialize
 
 _RANGE_BLOCK = 4096
 _TICK = timedelta(microseconds=1)
@@ -93,22 +95,30 @@ def window_metrics(
     return df.groupBy(*keys, window).agg(*named(measures)).select(*keys, *named(bounds), *measures)
 
 
-def sessionize(df: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> DataFrame:
-    """One row per session with ``session_start``, ``session_end`` and ``n_events``.
+def _bursts(df: DataFrame, keys: Sequence[str], time: str, length: timedelta) -> DataFrame:
+    """Collapse each key's rows per period, noting in ``_before`` when the last burst ended.
 
-    A pause strictly longer than ``gap`` starts a new session. No such pause fits inside a period
-    of that length, so each period's events are collapsed first and only periods are chained.
+    No pause longer than ``length`` fits inside a period, so all such pauses lie between bursts.
     """
-    bursts = (
+    return (
         df.where(present(time))
-        .groupBy(*keys, period_number(time, gap).alias("_period"))
+        .groupBy(*keys, period_number(time, length).alias("_period"))
         .agg(F.min(time).alias("_first"), F.max(time).alias("_last"), F.count("*").alias("_n"))
+        .withColumn("_before", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_first")))
     )
+
+
+def sessionize(df: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> DataFrame:
+    """One row per session with ``session_start``, ``session_end`` and ``n_events``.
+
+    A pause strictly longer than ``gap`` starts a new session.
+    """
     series = Window.partitionBy(*keys).orderBy("_first")
     so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_start = F.col("_first") - F.col("_before") > F.lit(gap)
     return (
-        bursts.withColumn("_pause", F.col("_first") - F.lag("_last").over(series))
-        .withColumn("_session", F.count_if(F.col("_pause") > F.lit(gap)).over(so_far))
+        _bursts(df, keys, time, gap)
+        .withColumn("_session", F.count_if(is_start).over(so_far))
         .groupBy(*keys, "_session")
         .agg(
             F.min("_first").alias("session_start"),
@@ -120,23 +130,20 @@ def sessionize(df: DataFrame, keys: Sequence[str], time: str, gap: timedelta) ->
 
 
 def find_gaps(df: DataFrame, keys: Sequence[str], time: str, longer_than: timedelta) -> DataFrame:
-    """Each key's long pauses: ``gap_start``, ``gap_end`` and the ``n_at_end`` rows that end one."""
-    bursts = (
-        df.where(present(time))
-        .groupBy(*keys, time)
-        .agg(F.count("*").alias("_n"))
-        .groupBy(*keys, period_number(time, longer_than).alias("_period"))
-        .agg(
-            F.min(time).alias("gap_end"),
-            F.min_by("_n", time).alias("n_at_end"),
-            F.max(time).alias("_last"),
-        )
+    """Each key's long pauses: ``gap_start``, ``gap_end`` and the ``n_at_end`` rows that end one.
+
+    Those rows are counted in a second scan, which spares shuffling every distinct instant.
+    """
+    gaps = materialize(
+        _bursts(df, keys, time, longer_than)
+        .where(F.col("_first") - F.col("_before") > F.lit(longer_than))
+        .select(*keys, F.col("_before").alias("gap_start"), F.col("_first").alias("gap_end"))
     )
-    series = Window.partitionBy(*keys).orderBy("gap_end")
+    instants = df.where(present(time)).select(*keys, F.col(time).alias("gap_end"))
     return (
-        bursts.withColumn("gap_start", F.lag("_last").over(series))
-        .where(F.col("gap_end") - F.col("gap_start") > F.lit(longer_than))
-        .select(*keys, "gap_start", "gap_end", "n_at_end")
+        join_groups(instants, gaps, [*keys, "gap_end"], "inner")
+        .groupBy(*keys, "gap_start", "gap_end")
+        .agg(F.count("*").alias("n_at_end"))
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gleanmill.functions.columns import present
 from gleanmill.models.clustering import fit_clusters
-from gleanmill.operators.hierarchy import find_roots
+from gleanmill.operators.hierarchy import find_roots, sum_subtrees
 from gleanmill.operators.joins import join_groups
 from gleanmill.operators.union import stack
 from gleanmill.plans.activity.events import distinct_events
@@ -39,6 +39,19 @@ def account_group_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def roll_up_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidate each account's balance with those of all accounts that it owns, at any depth.
+
+    On or below a cycle of owners there is nothing sound to report, so both figures are null.
+    """
+    accounts = read_table(spark, data_dir, "accounts")
+    return sum_subtrees(accounts, "account_id", "parent_id", "balance").select(
+        "account_id",
+        (F.col("size") - 1).alias("n_owned"),
+        F.col("total").cast("double").alias("consolidated_balance"),
+    )
+
+
 def cluster_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide accounts into five groups by their numbers of events, purchases and orders.
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanmill.functions.columns import present
+from gleanmill.functions.columns import once, present
 from gleanmill.functions.json_values import string_member
 from gleanmill.operators.engagement import funnel, rolling_distinct, transitions, weekly_retention
 from gleanmill.operators.joins import asof_join
@@ -55,10 +55,14 @@ def rolling_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each purchase to its account's last campaign click in the seven days before it."""
     is_click, is_purchase = F.col("event_type") == "click", F.col("event_type") == "purchase"
-    campaign = F.when(is_click, string_member("props", "campaign")).alias("campaign")
-    events = distinct_events(spark, data_dir, "account_id", "ts", "event_type", "value", campaign)
-    events = materialize(events.where(is_click | is_purchase))
-
+    events = materialize(
+        read_table(spark, data_dir, "activity_log")
+        .where(is_click | is_purchase)
+        .withColumn("campaign", once(F.when(is_click, string_member("props", "campaign"))))
+        .where(is_purchase | present("campaign"))
+        .drop("received_at", "props")
+        .distinct()
+    )
     purchases = events.where(is_purchase).select("event_id", "account_id", "value", "ts")
     touches = events.where(present("campaign")).select(
         "account_id", F.col("event_id").alias("touch_id"), "campaign", F.col("ts").alias("touch_ts")

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanmill.functions.columns import present
-from gleanmill.operators.joins import Lookup, asof_join, enrich, join_groups
+from gleanmill.functions.times import instant
+from gleanmill.operators.joins import asof_join, join_groups
+from gleanmill.operators.union import stack
 from gleanmill.plans.accounts.changes import account_states
 from gleanmill.plans.orders.documents import distinct_orders, order_total
 from gleanmill.scratch import materialize
@@ -40,21 +42,14 @@ def segment_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     table if there was none. It is ``deleted`` or ``none`` where no values were in force.
     """
     attributes = ["territory", "segment"]
-    orders = materialize(distinct_orders(spark, data_dir, "account_id", "placed_at"))
-    with_change = asof_join(
-        orders, account_states(spark, data_dir), ["account_id"], ("placed_at", "changed_at"), "seq"
-    )
-    accounts = read_table(spark, data_dir, "accounts").withColumn("base", F.struct(*attributes))
-    with_base = enrich(with_change, [Lookup(accounts, "account_id", ["base"])])
-
-    basis = (
-        F.when(F.col("is_deleted"), "deleted")
-        .when(~F.col("is_deleted"), "change")
-        .when(F.col("base").isNotNull() & F.col("placed_at").isNotNull(), "base")
-        .otherwise("none")
+    changes = account_states(spark, data_dir).withColumn(
+        "basis", F.when(F.col("is_deleted"), "deleted").otherwise("change")
     )
-    values = [
-        F.when(F.col("basis") == "base", F.col("base")[name]).otherwise(F.col(name)).alias(name)
-        for name in attributes
-    ]
-    return with_base.withColumn("basis", basis).select(*orders.columns, "basis", *values)
+    # As a change before all others, the base table needs no join of its own.
+    base = read_table(spark, data_dir, "accounts").select("account_id", *attributes)
+    base = base.withColumns({"changed_at": instant("0001-01-01"), "basis": F.lit("base")})
+
+    orders = materialize(distinct_orders(spark, data_dir, "account_id", "placed_at"))
+    states = stack([base, changes])
+    dated = asof_join(orders, states, ["account_id"], ("placed_at", "changed_at"), "seq")
+    return dated.select(*orders.columns, "basis", *attributes).fillna({"basis": "none"})

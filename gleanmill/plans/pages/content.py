@@ -10,7 +10,7 @@ from gleanmill.functions.urls import host
 from gleanmill.operators.dedup import deduplicate
 from gleanmill.operators.ordered import OrderedGroups, previous
 from gleanmill.operators.pagerank import page_rank
-from gleanmill.operators.pages import extract_pages, link_targets
+from gleanmill.operators.pages import extract_pages, link_targets, resolved_links
 from gleanmill.scratch import materialize
 from gleanmill.sources import read_table, spread
 
@@ -99,7 +99,7 @@ def rank_pages_by_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only links to other collected pages count, and each of them once.
     """
-    targets = F.array_remove(F.array_distinct(link_targets("html", "url")), F.col("url"))
+    targets = F.array_remove(F.array_distinct(resolved_links("html", "url")), F.col("url"))
     current = spread(latest_fetches(successful_fetches(spark, data_dir)))
     pages = materialize(current.select(F.col("fetch_id").alias("node"), "url", targets.alias("to")))
     edges = materialize(

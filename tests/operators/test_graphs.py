@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanmill.operators.components import connected_components, link_records
-from gleanmill.operators.hierarchy import find_roots
+from gleanmill.operators.hierarchy import find_roots, sum_subtrees
 from gleanmill.operators.pagerank import page_rank
 from tests.support import assert_same_rows, rows_of
 
@@ -58,6 +58,15 @@ def test_roots_of_deep_chains_and_cycles(spark):
     )
 
 
+def test_subtrees_count_each_descendant_once(spark):
+    chain = [(i, i - 1, 1) for i in range(21)]
+    others = [(50, 10, 100), (60, None, None), (70, 71, 1), (71, 70, 1), (72, 71, 1)]
+    df = spark.createDataFrame(chain + others, "id long, parent long, value long")
+    expected = [(i, 22 - i, 121 - i) if i <= 10 else (i, 21 - i, 21 - i) for i in range(21)]
+    expected += [(50, 1, 100), (60, 1, 0), *[(i, None, None) for i in (70, 71, 72)]]
+    assert_same_rows(sum_subtrees(df, "id", "parent", "value"), expected)
+
+
 def test_page_rank_with_a_hub_closed_loops_and_dead_ends(spark):
     rng = random.Random(9)
     edges = {(i, 0) for i in range(1, 150)} | {(0, 1)}

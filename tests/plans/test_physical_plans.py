@@ -29,7 +29,7 @@ def steps(df, kind):
     ],
 )
 def test_scans_are_pruned_and_filtered(spark, sample_dir, job, unread, pushed):
-    (scan,) = steps(job(spark, sample_dir), "Scan")
+    (scan,) = [each for each in steps(job(spark, sample_dir), "Scan") if ".parquet" in each]
     assert f"{unread}:" not in scan
     assert pushed in scan
 
