@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gleanmill.operators.summaries import top_n
 from gleanmill.operators.union import stack
 from gleanmill.scratch import materialize
+from gleanmill.session import shuffle_partitions
 
 # A basket with more items than this is wide.
 BLOCK_SIZE = 256
@@ -115,5 +116,5 @@ def _count_in_blocks(members: DataFrame, block_size: int) -> DataFrame:
         blocks.toDF("basket", "column", "row", "right"), ["basket", "row", "column"]
     )
     # The grid is small next to the pairs it yields, so it must not be merged into a few tasks.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(members.sparkSession)
     return _count_pairs(grid.repartition(tasks, "basket", "row", "column"), "left", "right")

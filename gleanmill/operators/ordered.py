@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gleanmill.functions.columns import ColumnOrName, all_of, as_column, once
+from gleanmill.session import shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.gleanmill.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 25_000
@@ -186,6 +187,7 @@ class OrderedGroups:
             .groupBy(*self.keys, _SLICE)
             .agg(*[each.summary(order).alias(name) for name, each in measures.items()])
         )
+        # Without keys this window is a single task, but it sees only the summaries.
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = [each.carry(F.col(name), slices).alias(name) for name, each in measures.items()]
         return summaries.select(
@@ -202,12 +204,12 @@ class _Cut(NamedTuple):
 
 def _choose_cuts(points: DataFrame, min_slices: int) -> list[_Cut]:
     """Evenly spaced points of a sorted sample, as far as they lie in oversized groups."""
-    conf = points.sparkSession.conf
+    spark = points.sparkSession
     n_rows = points.count()
-    min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     n_slices = min(
         max(n_rows // min_rows, min_slices),
-        int(conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION,
+        shuffle_partitions(spark) * _SLICES_PER_PARTITION,
         MAX_SLICES,
     )
     if min(n_slices, n_rows) <= 2:

@@ -136,9 +136,8 @@ def test_held_out_answers_change_no_estimate(
 ):
     for path in Path(rough_dir).glob("*.parquet"):
         statement = without_answers if path.stem == table else "FROM source"
-        duckdb.read_parquet(str(path)).query("source", statement).write_parquet(
-            f"{tmp_path}/{path.name}"
-        )
+        source = duckdb.read_parquet(f"{path}/*.parquet")
+        source.query("source", statement).write_parquet(f"{tmp_path}/{path.name}")
     estimates = rows_of(job(spark, rough_dir), *learned)
     assert np.isfinite([row[-1] for row in estimates]).all()
     assert_same_rows(rows_of(job(spark, str(tmp_path)), *learned), estimates)

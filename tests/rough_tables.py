@@ -2,12 +2,15 @@
 
 A third of each table's rows moves to one key, every column that may be null sometimes is, doubles
 get NaN and infinities, and tables that may hold copies get more of them. What happens to a row
-depends only on its id, so copies stay copies.
+depends only on its id, so copies stay copies. The rows are then shuffled into several files.
 """
 
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from gleanmill.sources import SCHEMAS
 
@@ -50,6 +53,13 @@ def _rough_column(table: str, id_column: str, column: str, data_type: str) -> st
     return f"CASE {' '.join(cases)} ELSE {column} END AS {column}" if cases else column
 
 
+def _write_shuffled(rows: pa.Table, folder: Path) -> None:
+    folder.mkdir()
+    order = np.random.default_rng(1).permutation(len(rows))
+    for number, part in enumerate(np.array_split(order, 3)):
+        pq.write_table(rows.take(part), folder / f"{number}.parquet")
+
+
 def write_rough_tables(source_dir: str, folder: Path) -> str:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
@@ -62,7 +72,8 @@ def write_rough_tables(source_dir: str, folder: Path) -> str:
             ]
             is_copied = f"hash({id_column}) % 5 = 0" if table in WITH_COPIES else "false"
             rows = connection.sql(f"FROM source UNION ALL FROM source WHERE {is_copied}")
-            rows.select(", ".join(columns)).write_parquet(f"{folder}/{table}.parquet")
+            rough = pa.table(rows.select(", ".join(columns)))
+            _write_shuffled(rough, folder / f"{table}.parquet")
     return str(folder)
 
 
