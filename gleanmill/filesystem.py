@@ -7,10 +7,15 @@ class Location:
     """A path on HDFS, an object store or a local disk, reached with Spark's own credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._jvm = spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, which names the store even if the path left that to the defaults."""
+        return self._store.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
@@ -44,9 +49,19 @@ class Location:
         if not self._store.rename(draft, self._path):
             raise OSError(f"could not create {self._path.toString()}")
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that lasts until the application ends."""
+
+class OwnFolder(Location):
+    """A new folder, made on construction. Nothing else can be removed through this module."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(path)
         self._store.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._store.cancelDeleteOnExit(self._path)
+        self._store.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
         self._store.deleteOnExit(self._path)

@@ -3,13 +3,20 @@
 import re
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gleanmill.filesystem import Location
+from gleanmill.filesystem import OwnFolder
+from gleanmill.session import temporary_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a step is stored, nothing reads its shuffle files again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_stored_steps: weakref.WeakKeyDictionary[DataFrame, OwnFolder] = weakref.WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a one-machine session may leave it unset."""
@@ -21,20 +28,33 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/gleanmill-{purpose}-{uuid.uuid4().hex}")
+    folder.remove_on_exit()
+    return folder
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder in shared storage that lasts until the application ends."""
-    path = f"{shared_folder(spark)}/gleanmill-{purpose}-{uuid.uuid4().hex}"
-    Location(spark, path).create_temporary_folder()
-    return path
+    return _new_folder(spark, purpose).path
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and continue from a stored copy.
+    """Compute ``df`` once and continue from a stored copy, which lasts until it is released.
 
     The copy is a Parquet table rather than a checkpoint, so later steps read only the columns
     they need and Spark plans their joins from its true size.
     """
     spark = df.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = _new_folder(spark, "step")
+    with temporary_settings(spark, _FREE_SHUFFLE_FILES):
+        df.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(df.schema).parquet(f"{folder.path}/rows")
+    _stored_steps[stored] = folder
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Free the storage of results of ``materialize`` that nothing will read any more."""
+    for step in steps:
+        _stored_steps.pop(step).remove()
