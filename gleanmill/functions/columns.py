@@ -64,3 +64,29 @@ def once(value: Column) -> Column:
     leaves the output of a generator alone. Use at most one per ``select``.
     """
     return F.explode(F.array(value))
+
+
+def positions(array: Column) -> Column:
+    """The positions of an array's elements, from 0."""
+    return F.transform(array, lambda _, position: position)
+
+
+def nesting_depths(is_opening: Column) -> Column:
+    """For an array of opening (true) and closing (false) brackets, the depth after each.
+
+    A running sum would copy its result at every step. Here a bracket's rank among those of its own
+    kind tells how many of either kind come before it, which needs only one sort.
+    """
+
+    def of_kind(brackets: Column, opens: bool) -> Column:
+        def with_depth(position: Column, rank: Column) -> Column:
+            surplus = 2 * rank + 1 - position
+            return F.struct(position.alias("at"), (surplus if opens else -surplus).alias("depth"))
+
+        own = F.filter(positions(brackets), lambda position: brackets[position] == opens)
+        return F.transform(own, with_depth)
+
+    def depths(brackets: Column) -> Column:
+        return F.sort_array(F.concat(of_kind(brackets, True), of_kind(brackets, False)))["depth"]
+
+    return let(is_opening, depths)

@@ -10,13 +10,10 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleanmill.functions.columns import ColumnOrName, let
+from gleanmill.functions.columns import ColumnOrName, let, nesting_depths, positions
 from gleanmill.functions.entities import decode_entities
 from gleanmill.functions.text import squeeze_space, strip_space
 
-# Tables inside a cell are matched with their end tags down to this depth.
-MAX_TABLE_NESTING = 12
-
 _FLAGS = "(?is)"
 _NAME_END = r"(?=[\s/>]|\z)"
 # The attributes and the end of a tag. A quoted value may hold ">".
@@ -33,9 +30,13 @@ def _any_tag(names: str) -> str:
     return f"</?(?:{names}){_NAME_END}"
 
 
+def _raw_text(name: str) -> str:
+    """Content that is not markup, up to the end tag of its element."""
+    return rf"(?:[^<]++|(?!</{name}{_NAME_END})<)*+"
+
+
 def _raw_element(name: str) -> str:
-    """An element whose content is not markup, up to its own end tag."""
-    return rf"{_start_tag(name)}(?:[^<]++|(?!</{name}{_NAME_END})<)*+"
+    return _start_tag(name) + _raw_text(name)
 
 
 def _before_value(tag: str, attribute: str) -> str:
@@ -44,27 +45,18 @@ def _before_value(tag: str, attribute: str) -> str:
     return rf"<{tag}(?=[\s/])(?:[\s/]++|{other})*+{attribute}\s*+=\s*+"
 
 
-def _nested_table(depth: int) -> str:
-    """A whole table, together with the tables inside it."""
-    inner = f"{_nested_table(depth - 1)}|" if depth > 1 else ""
-    end = f"</table{_NAME_END}"
-    return rf"{_start_tag('table')}(?:[^<]++|{inner}(?!{end})<)*+(?:{end}{_TAG_REST}|\z)"
-
-
 _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))"
 _DECLARATION = r"<(?:[!?]|/(?![a-z]|\z))[^>]*+>?"
 _TAG = f"</?[a-z]{_TAG_REST}"
-_TITLE_TEXT = rf"(?:[^<]++|(?!<(?:/title|/head|body){_NAME_END})<)*+"
-_TITLE = _start_tag("title") + _TITLE_TEXT
 # Any one piece of a page that is not its readable text.
 _MARKUP = "(?=<)(?:{})".format(
-    "|".join([_COMMENT, _raw_element("script"), _raw_element("style"), _TITLE, _TAG, _DECLARATION])
+    "|".join([_COMMENT, *map(_raw_element, ["script", "style", "title"]), _TAG, _DECLARATION])
 )
 
 _ROW_BOUNDARY = _any_tag("tr|thead|tbody|tfoot|table")
 _TABLE_PART = _any_tag("td|th|tr|thead|tbody|tfoot|table")
 # A cell runs to the next tag of its own table, and a row is an unbroken run of cells.
-_CELL = rf"{_start_tag('td|th')}(?:[^<]++|{_nested_table(MAX_TABLE_NESTING)}|(?!{_TABLE_PART})<)*+"
+_CELL = rf"{_start_tag('td|th')}(?:[^<]++|(?!{_TABLE_PART})<)*+"
 _ROW = rf"{_CELL}(?:[^<]++|{_CELL}|(?!{_ROW_BOUNDARY})<)*+"
 
 
@@ -72,22 +64,29 @@ def _readable(text: Column) -> Column:
     return let(squeeze_space(decode_entities(text)), lambda words: F.when(words != "", words))
 
 
+def _with_titles_closed(html: ColumnOrName) -> Column:
+    """The page with a title that no end tag follows ending where the head does."""
+    closed_part = rf"(?:\A.*</title{_NAME_END})?+"
+    unclosed = rf"<title{_NAME_END}.*?(?=<(?:/head|body){_NAME_END}|\z)"
+    return F.regexp_replace(html, rf"{_FLAGS}\G{closed_part}.*?{unclosed}", "$0</title>")
+
+
 def page_title(html: ColumnOrName) -> Column:
     """The text of the first title element; null if there is none or it is blank."""
     start = _start_tag("title")
-    pattern = rf"{_FLAGS}\A(?:[^<]++|(?!{start})(?:{_MARKUP}|<))*+{start}({_TITLE_TEXT})"
-    return _readable(F.regexp_extract(html, pattern, 1))
+    pattern = rf"{_FLAGS}\A(?:[^<]++|(?!{start})(?:{_MARKUP}|<))*+{start}({_raw_text('title')})"
+    return _readable(F.regexp_extract(_with_titles_closed(html), pattern, 1))
 
 
 def page_text(html: ColumnOrName) -> Column:
     """The text outside titles, scripts, styles and comments, with a space for every tag."""
-    return _readable(F.regexp_replace(html, f"{_FLAGS}(?:{_MARKUP})++", " "))
+    return _readable(F.regexp_replace(_with_titles_closed(html), f"{_FLAGS}(?:{_MARKUP})++", " "))
 
 
 def link_addresses(html: ColumnOrName) -> Column:
     """The decoded and trimmed ``href`` of every ``a`` element, in document order."""
     pattern = f"{_FLAGS}{_before_value('a', 'href')}({_VALUE}){_TAG_REST}|{_MARKUP}"
-    values = F.array_remove(F.regexp_extract_all(html, F.lit(pattern), 1), "")
+    values = F.array_remove(F.regexp_extract_all(_with_titles_closed(html), F.lit(pattern), 1), "")
 
     def clean(value: Column) -> Column:
         unquoted = F.regexp_replace(value, r"""(?s)\A(["'])(.*)\1\z""", "$2")
@@ -99,24 +98,102 @@ def link_addresses(html: ColumnOrName) -> Column:
 def table_rows(html: ColumnOrName, table_class: str) -> Column:
     """For each row of the tables of exactly this class, the markup of its ``td`` cells.
 
-    A cell, a row or such a table ends at the latest where the next one begins. Any other table
-    inside a cell is part of that cell.
+    Rows come in the order in which they begin, and tables may be nested to any depth. A cell or a
+    row ends at the latest where the next one begins. A table inside a cell is part of that cell's
+    text, except that an unclosed one ends where the next table of this class begins.
     """
-    skeleton = F.regexp_replace(html, f"{_FLAGS}({_TABLE_PART}{_TAG_REST})|{_MARKUP}", "$1")
     name = f"(?-i:{re.escape(table_class)})"
-    value = rf"""(?:"{name}"|'{name}'|{name}(?=[\s>]))"""
-    start = _before_value("table", "class") + value + _TAG_REST
-    content = rf"{_FLAGS}\A(?:[^<]++|{_CELL}|(?!{_any_tag('table')})<)*+"
-    after_starts = F.filter(F.split(skeleton, _FLAGS + start), lambda _, index: index > 0)
+    start = _before_value("table", "class") + rf"""(?:"{name}"|'{name}'|{name}(?=[\s>]))"""
 
-    def rows_in(rest: Column) -> Column:
-        return F.regexp_extract_all(F.regexp_extract(rest, content, 0), F.lit(_FLAGS + _ROW), 0)
+    def all_rows(stretches: Column) -> Column:
+        wanted = F.filter(_tables(stretches), lambda table: stretches[table[0]]["is_wanted"])
+        rows = F.flatten(F.transform(wanted, lambda table: _placed_rows(stretches, table)))
+        return F.sort_array(rows)["markup"]
 
     def data_cells(row: Column) -> Column:
         cells = F.regexp_extract_all(row, F.lit(f"{_FLAGS}(?=<td)({_CELL})|{_CELL}"), 1)
         return F.array_remove(cells, "")
 
-    return F.transform(F.flatten(F.transform(after_starts, rows_in)), data_cells)
+    return F.transform(let(_stretches(html, start), all_rows), data_cells)
+
+
+def _stretches(html: ColumnOrName, wanted_start: str) -> Column:
+    """The page's text and table markup, cut before each start and end tag of a table.
+
+    ``n_following`` counts the stretches between one and the next that ``is_wanted``.
+    """
+    table_tag = f"{_TABLE_PART}{_TAG_REST}"
+    skeleton = F.regexp_replace(_with_titles_closed(html), f"{_FLAGS}({table_tag})|{_MARKUP}", "$1")
+    # Only a cell can hold a table. Anywhere else, a new table ends the open one.
+    outside_cell = rf"(?!<(?:td|th|/table){_NAME_END}){table_tag}(?:[^<]++|(?!{_TABLE_PART})<)*+"
+    skeleton = F.regexp_replace(
+        skeleton, f"{_FLAGS}(?=<){outside_cell}(?=<table{_NAME_END})", "$0</table>"
+    )
+
+    def describe(piece_no: Column, cuts: Column) -> Column:
+        return F.transform(
+            cuts,
+            lambda markup, cut_no: F.struct(
+                markup.alias("markup"),
+                (~markup.startswith("</")).alias("opens"),
+                ((piece_no > 0) & (cut_no == 0)).alias("is_wanted"),
+                (F.size(cuts) - cut_no - 1).alias("n_following"),
+            ),
+        )
+
+    def cut(piece: Column, piece_no: Column) -> Column:
+        cuts = F.split(piece, f"{_FLAGS}(?={_any_tag('table')})")
+        return let(cuts, lambda bound: describe(piece_no, bound))
+
+    pieces = F.split(F.concat(F.lit("</table>"), skeleton), f"{_FLAGS}(?={wanted_start})")
+    return F.flatten(F.transform(pieces, cut))
+
+
+def _tables(stretches: Column) -> Column:
+    """For each table, the positions of its stretches: its first, and one after each inner table.
+
+    Sorted by depth, these follow each other.
+    """
+
+    def group(ordered: Column) -> Column:
+        def is_first(rank: Column) -> Column:
+            is_deeper = ~ordered[rank]["depth"].eqNullSafe(F.get(ordered, rank - 1)["depth"])
+            return is_deeper | stretches[ordered[rank]["at"]]["opens"]
+
+        def between(first: Column, end: Column) -> Column:
+            return F.slice(ordered, first + 1, F.coalesce(end, F.size(ordered)) - first)["at"]
+
+        firsts = F.filter(positions(ordered), is_first)
+        return let(firsts, lambda own: F.zip_with(own, F.slice(own, 2, F.size(own)), between))
+
+    placed = F.transform(
+        nesting_depths(stretches["opens"]),
+        lambda depth, at: F.struct(depth.alias("depth"), at.alias("at")),
+    )
+    return let(F.sort_array(placed), group)
+
+
+def _placed_rows(stretches: Column, table: Column) -> Column:
+    """The ``markup`` of a table's rows, after the stretch in which each begins and its number."""
+
+    def own_markup(at: Column, number: Column) -> Column:
+        unclosed = F.when(F.get(stretches, at + 1)["opens"], stretches[at]["n_following"])
+        n_inner = F.coalesce(F.get(table, number + 1) - at - 1, unclosed, F.lit(0))
+        inner = F.array_join(F.slice(stretches, at + 2, n_inner)["markup"], "")
+        own = F.regexp_replace(stretches[at]["markup"], rf"\A{_TAG_REST}", "")
+        # Each cell's start tag notes its stretch.
+        noted = F.format_string("$1 %s>", at)
+        return F.concat(
+            F.regexp_replace(own, f"{_FLAGS}(<t[dh]){_NAME_END}{_TAG_REST}", noted),
+            F.regexp_replace(inner, f"{_FLAGS}{_TABLE_PART}{_TAG_REST}", ""),
+        )
+
+    def place(row: Column, number: Column) -> Column:
+        at = F.regexp_extract(row, "[0-9]+", 0).try_cast("int")
+        return F.struct(at.alias("at"), number.alias("number"), row.alias("markup"))
+
+    content = F.array_join(F.transform(table, own_markup), "")
+    return F.transform(F.regexp_extract_all(content, F.lit(_FLAGS + _ROW), 0), place)
 
 
 def cell_text(cell: Column) -> Column:

@@ -4,6 +4,7 @@ import html
 import random
 from html.entities import html5
 
+import pytest
 from pyspark.sql import functions as F
 
 from gleanmill.functions import markup, urls
@@ -62,6 +63,15 @@ def test_an_unclosed_title_does_not_swallow_the_body(check):
     check(markup.page_text, {"<title>a<body>b": "b"})
 
 
+def test_a_closed_title_is_read_whole(check):
+    page = "<title>The <body> tag</title><p>t"
+    check(
+        markup.page_title,
+        {page: "The <body> tag", "<title></head><title></title>": "</head><title>"},
+    )
+    check(markup.page_text, {page: "t", "<title>a<body>b" * 20_000: " ".join("b" * 20_000)})
+
+
 def test_every_entity_is_decoded_once(evaluate):
     texts = [f"a&{name} b" for name in html5]
     texts += ["&#x1F33F;&#1076&#150;&#0;&#xD800;&#99999999999;&#xFEFF;&#x0000041;", "&amp;amp;"]
@@ -102,6 +112,24 @@ def test_table_rows(check):
     check(offer_cells, cases)
 
 
+@pytest.mark.parametrize("depth", [1, 13, 200, 20_000])
+def test_tables_nested_to_any_depth_hide_no_row(evaluate, depth):
+    nested = "<table><tr><td>" * depth + "x" + "</td></tr></table>" * depth
+    page = f"<table class=offers><tr><td>A{nested}<td>1<tr><td>B<tr><td>C</table><td>no"
+    assert evaluate(offer_cells, [page]) == [[["Ax", "1"], ["B"], ["C"]]]
+
+
+def test_a_table_of_the_class_inside_another_adds_its_rows_in_place(check):
+    inner = "<table class=offers><tr><td>I<tr><td>J</table>"
+    cases = {
+        f"<table class=offers><tr><td>A<tr><td>b{inner}c<td>d<tr><td>E</table>": [
+            ["A"], ["bIJc", "d"], ["I"], ["J"], ["E"]
+        ],
+        f"</table></table><table class=offers><td>a<table><td>b{inner}": [["ab"], ["I"], ["J"]],
+    }
+    check(offer_cells, cases)
+
+
 def test_many_unclosed_tables_keep_their_own_rows(evaluate):
     assert evaluate(offer_cells, ["<table class=offers><td>a" * 20_000]) == [[["a"]] * 20_000]
 
