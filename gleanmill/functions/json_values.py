@@ -4,46 +4,107 @@ Spark's JSON functions accept trailing garbage and turn any value into a string
 These insist on one complete object and keep strings, numbers and booleans apart.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gleanmill.functions.columns import ColumnOrName, as_column, let
+from gleanmill.functions.columns import ColumnOrName, as_column, let, nesting_depths
 
+_UNLIMITED = 2**31 - 1
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_damaged",
+    "maxNumLen": str(_UNLIMITED),
 }
+# Spark builds variants by recursion, so a deeper document is read the careful way.
+_SAFE_DEPTH = 64
+# A member name that no document holds.
+_MARKER = uuid.uuid4().hex
 
 # The tokens of RFC 8259.
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_COLON = r"[ \t\r\n]*+:"
+_SPACE = r"[ \t\r\n]*+"
+_COLON = f"{_SPACE}:"
+_OUTLINE_SYMBOL = r'""|0|true|false|null|[\[\]{},]'
+# One token of an ``outline``, and before it the member's name if there is one.
+OUTLINE_TOKEN = f"{_SPACE}(?:({_STRING}){_COLON}{_SPACE})?({_OUTLINE_SYMBOL}){_SPACE}"
+
+
+def object_members(
+    text: ColumnOrName,
+    names: Sequence[str],
+    arrays: Sequence[str] = (),
+    objects: Mapping[str, Sequence[str]] | None = None,
+) -> Column:
+    """A struct of the named members; null unless the text is exactly one object, of any depth.
+
+    ``names`` are read as variants, ``arrays`` as arrays of variants, and ``objects`` as structs of
+    the variants that each lists. A variant is meant for a scalar: of a container, it tells only
+    the kind. A member of another shape than asked for is null, and spoils no other.
+    """
+
+    def variants(fields: Sequence[str]) -> list[T.StructField]:
+        return [T.StructField(name, T.VariantType()) for name in fields]
+
+    shapes = dict.fromkeys(arrays, T.ArrayType(T.VariantType()))
+    shapes |= {name: T.StructType(variants(inner)) for name, inner in (objects or {}).items()}
+    scalars, nested = variants(names), [T.StructField(*shape) for shape in shapes.items()]
+    text = as_column(text)
+
+    def one_by_one(found: Column) -> Column:
+        shallow = _emptied_below(text, 2)
+        members = [found[name] for name in names]
+        members += [_parse_object(shallow, [field])[field.name] for field in nested]
+        return F.struct(*[each.alias(name) for each, name in zip(members, [*names, *shapes])])
 
+    # Reading all members at once fails if one is deep, misshapen or repeats a name inside.
+    is_valid = _parse_object(text, [], _UNLIMITED).isNotNull()
+    carefully = let(_parse_object(_emptied_below(text, 1), scalars), one_by_one)
+    return F.coalesce(_parse_object(text, scalars + nested), F.when(is_valid, carefully))
 
-def object_members(text: ColumnOrName, names: Sequence[str]) -> Column:
-    """A struct of the named members as variants; null unless the text is exactly one object.
+
+def _parse_object(
+    text: Column, fields: list[T.StructField], max_depth: int = _SAFE_DEPTH
+) -> Column:
+    """The fields of exactly one object, or null.
 
     The parser stops reading after the first value, so the text is put in a list before an end
     marker. The marker comes out second only if the text held one value and nothing more.
     """
-    text = as_column(text)
-    fields = [T.StructField(name, T.VariantType()) for name in names]
-    item = T.StructType([*fields, T.StructField("_end", T.LongType())])
-    envelope = T.StructType().add("items", T.ArrayType(item)).add("_damaged", T.StringType())
-    marker = F.xxhash64(text)
-    wrapped = F.concat(
-        F.lit('{"items":['), text, F.lit(',{"_end":'), marker.cast("string"), F.lit("}]}")
-    )
+    item = T.StructType([*fields, T.StructField(_MARKER, T.BooleanType())])
+    envelope = T.StructType().add(_MARKER, T.ArrayType(item)).add("_damaged", T.StringType())
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
 
     def unwrap(parsed: Column) -> Column:
-        is_whole = parsed["_damaged"].isNull() & (F.get(parsed["items"], 1)["_end"] == marker)
-        return F.when(is_whole, parsed["items"][0])
+        first, second = F.get(parsed[_MARKER], 0), F.get(parsed[_MARKER], 1)
+        is_whole = parsed["_damaged"].isNull() & first.isNotNull() & second[_MARKER]
+        return F.when(is_whole, F.struct(*[first[each.name].alias(each.name) for each in fields]))
+
+    options = _STRICT | {"maxNestingDepth": str(max_depth)}
+    return let(F.from_json(wrapped, envelope, options), unwrap)
+
 
-    return let(F.from_json(wrapped, envelope, _STRICT), unwrap)
+def _emptied_below(text: Column, depth: int) -> Column:
+    """A valid JSON container with nothing left inside the containers below ``depth``."""
+
+    def opens(piece: Column) -> Column:
+        return F.substring(piece, 1, 1).isin("[", "{")
+
+    def kept(piece: Column, level: Column) -> Column:
+        is_emptied = opens(piece) & (level == depth + 1)
+        return F.when(level <= depth, piece).when(is_emptied, F.substring(piece, 1, 1))
+
+    def rejoin(pieces: Column) -> Column:
+        levels = nesting_depths(F.transform(pieces, opens))
+        return F.array_join(F.zip_with(pieces, levels, kept), "")
+
+    from_each_bracket = rf'[\[\]{{}}](?:{_STRING}|[^"\[\]{{}}]++)*+'
+    return let(F.regexp_extract_all(text, F.lit(from_each_bracket), 0), rejoin)
 
 
 def _if_type(value: Column, variant_type: str) -> Column:
@@ -65,16 +126,6 @@ def as_boolean(value: Column) -> Column:
     return _if_type(value, "BOOLEAN")
 
 
-def elements(value: Column) -> Column:
-    """A variant's elements as variants if it is a JSON array, else null."""
-    return value.try_cast("array<variant>")
-
-
-def member(value: Column, name: str) -> Column:
-    """One member of a variant if that is a JSON object, else null."""
-    return F.try_variant_get(value, f'$["{name}"]', "variant")
-
-
 def string_member(text: ColumnOrName, name: str) -> Column:
     """A top-level string member of the JSON object in ``text``, else null."""
     text = as_column(text)

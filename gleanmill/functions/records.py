@@ -49,6 +49,14 @@ def json_fields(raw: Column, names: Sequence[str]) -> Column:
     return let(let(quote_numbers(raw), lambda text: object_members(text, names)), texts)
 
 
+def _set_off_other_names(xml: Column, names: Sequence[str]) -> Column:
+    """Lengthen all element names but the given ones, as ``from_xml`` matches names in any case."""
+    known = "|".join(map(re.escape, names))
+    other_tag = rf"</?(?!(?:{known})[\s/>])[^\s/<>!?]++"
+    no_tag = r"[^<]++|<!\[CDATA\[.*?(?:]]>|\z)|<!--.*?(?:-->|\z)|<\?.*?(?:\?>|\z)"
+    return F.regexp_replace(xml, rf"(?s)\G(?:{no_tag}|(?!{other_tag})<)*+{other_tag}", "$0-other")
+
+
 def xml_fields(raw: Column, names: Sequence[str], root: str) -> Column:
     """The children of one complete ``root`` element.
 
@@ -61,7 +69,7 @@ def xml_fields(raw: Column, names: Sequence[str], root: str) -> Column:
     is_alone = raw.rlike(
         rf"(?s)\A{_XML_FILLER}<{tag}(?=[\s/>])(?:[^>]*/>|.*</{tag}\s*>){_XML_FILLER}\z"
     )
-    body = F.regexp_replace(raw, r"\A<\?xml\s[^>]*\?>", "")
+    body = _set_off_other_names(F.regexp_replace(raw, r"\A<\?xml\s[^>]*\?>", ""), [root, *names])
     wrapped = F.concat(F.lit("<_envelope>"), body, F.lit("</_envelope>"))
 
     def texts(parsed: Column) -> Column:

@@ -1,44 +1,43 @@
 """The fields that occur in a column of JSON text."""
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanmill.functions.columns import present
-from gleanmill.functions.json_values import outline
+from gleanmill.functions.json_values import OUTLINE_TOKEN, outline
 
 
 def _typed_paths(text: Column) -> Column:
-    """The distinct pairs of path and JSON type in a document of any depth."""
-    type_names = {
-        dict: "object",
-        list: "array",
-        str: "string",
-        int: "number",
-        bool: "boolean",
-        type(None): "null",
-    }
-
-    # Nested functions travel with the task, so executors need not have this package installed.
-    def refuse(constant):
-        raise ValueError(constant)
+    """The distinct pairs of path and JSON type in an outline of any depth."""
+    types = {"{": "object", "[": "array", '""': "string", "0": "number", "null": "null"}
+    types |= dict.fromkeys(["true", "false"], "boolean")
+    closers = {"{": "}", "[": "]"}
+    next_token = re.compile(OUTLINE_TOKEN).match
 
+    # A nested function travels with the task, so executors need not have this package installed.
     def walk(document):
-        try:
-            pending = [("$", json.loads(document, parse_constant=refuse))]
-        except (ValueError, RecursionError):
-            return [("$", "invalid")]
-        found = set()
-        while pending:
-            path, value = pending.pop()
-            found.add((path, type_names[type(value)]))
-            if isinstance(value, dict):
-                for name, child in value.items():
-                    pending.append((f"{path}.{name.encode(errors='replace').decode()}", child))
-            elif isinstance(value, list):
-                pending.extend((f"{path}[]", child) for child in value)
-        return list(found)
+        found, containers, position, previous = set(), [("$", None)], 0, ","
+        while match := next_token(document, position):
+            (name, token), (path, closer) = match.groups(), containers[-1]
+            is_value_due = previous == "," or previous in closers
+            if token in types and is_value_due and bool(name) == (closer == "}"):
+                if name:
+                    path += "." + json.loads(name).encode(errors="replace").decode()
+                elif closer:
+                    path += "[]"
+                found.add((path, types[token]))
+                if token in closers:
+                    containers.append((path, closers[token]))
+            elif token == closer and previous != "," and not name:
+                containers.pop()
+            elif token != "," or is_value_due or name or not closer:
+                break
+            position, previous = match.end(), token
+        is_complete = found and position == len(document) and len(containers) == 1
+        return list(found) if is_complete else [("$", "invalid")]
 
     return F.udf(walk, "array<struct<path: string, json_type: string>>", useArrow=True)(text)
 

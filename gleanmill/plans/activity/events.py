@@ -48,12 +48,12 @@ def discover_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _typed_props(props: Column) -> Column:
     return F.struct(
-        F.transform(json_values.elements(props["tags"]), json_values.as_string).alias("tags"),
+        F.transform(props["tags"], json_values.as_string).alias("tags"),
         json_values.as_integer(props["k"]).alias("k"),
         json_values.as_string(props["device"]).alias("device"),
         json_values.as_string(props["sku"]).alias("sku"),
-        json_values.as_string(json_values.member(props["app"], "version")).alias("app_version"),
-        json_values.as_boolean(json_values.member(props["app"], "beta")).alias("app_beta"),
+        json_values.as_string(props["app"]["version"]).alias("app_version"),
+        json_values.as_boolean(props["app"]["beta"]).alias("app_beta"),
     )
 
 
@@ -62,7 +62,9 @@ def flatten_event_props(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A property of the wrong type is null and spoils no other. An event without tags keeps one row.
     """
-    members = json_values.object_members("props", ["k", "device", "sku", "app", "tags"])
+    members = json_values.object_members(
+        "props", ["k", "device", "sku"], arrays=["tags"], objects={"app": ["version", "beta"]}
+    )
     events = parsed_events(spark, data_dir, let(members, _typed_props).alias("typed"))
     tags = F.posexplode_outer("typed.tags").alias("tag_no", "tag")
     return events.select("event_id", tags, "typed.*").drop("tags")

@@ -1,8 +1,10 @@
--- XML is read here only as flat elements with the five predefined entities.
+-- XML is read here only as flat elements, each one CDATA section or text with the five entities.
 WITH layouts AS (
     SELECT *,
            ['payment_id', 'order_id', 'paid_at', 'amount', 'currency', 'memo'] AS names,
            '("(?:[^"]|"")*"|[^,"][^,]*|)' AS csv_field,
+           raw.regexp_replace('(?s)<!--.*?-->', '', 'g')
+              .regexp_replace('(<\w+)( \w+="[^"<]*")+', '\1', 'g') AS markup,
            if(fmt = 'json' AND json_valid(raw), raw, NULL) AS document
     FROM raw_records
 ), split AS (
@@ -20,9 +22,12 @@ WITH layouts AS (
             coalesce(json_extract_string(document, name), '')))
         WHEN fmt = 'xml'
              AND regexp_full_match(
-                 raw, '\s*<payment>(\s*(<\w+/>|<\w+>([^<&]|&\w+;)*</\w+>))*\s*</payment>\s*')
+                 markup,
+                 '\s*<payment>(\s*(<\w+/>|<\w+>(<!\[CDATA\[[^\]]*]]>|([^<&]|&\w+;)*)</\w+>))*'
+                 || '\s*</payment>\s*')
         THEN list_transform(names, lambda name:
-            regexp_extract(raw, '<' || name || '>([^<]*)', 1)
+            regexp_extract(markup, '<' || name || '><!\[CDATA\[([^\]]*)', 1)
+            || regexp_extract(markup, '<' || name || '>([^<]*)', 1)
                 .replace('&lt;', '<').replace('&gt;', '>').replace('&quot;', '"')
                 .replace('&apos;', '''').replace('&amp;', '&'))
         END AS fields

@@ -57,6 +57,14 @@ def test_only_one_complete_object_has_members(check):
     check(lambda v: json_values.string_member(v, "sku"), usable | dict.fromkeys(unusable))
 
 
+def test_other_members_are_ignored_whatever_their_name_or_depth(check):
+    deep = "[" * 12_000 + '"]"' + "]" * 12_000
+    others = ['"_end":"x"', '"_damaged":1', f'"deep":{deep}', '"long":' + "9" * 5000]
+    cases = {f'{{"sku":"A",{other}}}': "A" for other in others}
+    cases |= dict.fromkeys([f'{{"sku":"A","deep":{deep[1:]}}}', f'{{"sku":{deep}}}'])
+    check(lambda v: json_values.string_member(v, "sku"), cases)
+
+
 def test_members_keep_their_type(check):
     def reading(convert):
         return lambda v: convert(json_values.object_members(v, ["k"])["k"])

@@ -13,6 +13,7 @@ from gleanmill.operators.flatten import flatten_records
 from gleanmill.operators.pages import extract_pages, extract_table_rows
 from gleanmill.operators.parsing import parse_records
 from gleanmill.operators.union import union_sources
+from tests.functions.test_json_values import damaged_documents, strict_loads
 from tests.support import assert_same_rows, rows_of
 
 FIELDS = {"id": forms.identifier, "amount": forms.money, "memo": forms.text}
@@ -30,6 +31,13 @@ WELL_FORMED = {
     ("xml", "<r/>"): (None, None, None),
     ("xml", '<?xml version="1.0"?>\n<r a="1"> <x><id>9</id></x><id/> </r>\n'): (None, None, None),
     ("xml", "<r><memo><![CDATA[</r>]]></memo></r>"): (None, None, "</r>"),
+    ("json", '{"id":1,"_end":"soon","Amount":9}'): (1, None, None),
+    ("json", '{"id":1,"other":' + '{"a":' * 1100 + "1" + "}" * 1101): (1, None, None),
+    ("xml", "<r><amount>1.00</amount><AMOUNT>9.99</AMOUNT></r>"): (None, Decimal(1), None),
+    ("xml", "<r><ID>n/a</ID><id>1</id><Memo/><_damaged>x</_damaged></r>"): (1, None, None),
+    ("xml", "<r><memo><![CDATA[<MEMO>]]></memo><!-- <ID> --></r>"): (None, None, "<MEMO>"),
+    ("xml", '<r id="7"><id a="b"><!-- c -->1<!-- d --><![CDATA[2]]>3</id></r>'): (123, None, None),
+    ("xml", '<r><id a="b"/><memo a="b"></memo></r>'): (None, None, None),
 }
 MALFORMED = {
     ("csv", None): "empty record",
@@ -57,6 +65,10 @@ MALFORMED = {
     ("xml", "<r><memo>a & b</memo></r>"): "broken xml",
     ("xml", "<r><id>1</memo></r>"): "broken xml",
     ("xml", "<r><id> 1</id></r>"): "invalid id",
+    ("xml", "<r><id>1</ID></r>"): "broken xml",
+    ("xml", "<r><Id>1</ID></r>"): "broken xml",
+    ("xml", "<R></R>"): "broken xml",
+    ("json", '{"memo":' + "[" * 1100 + "]" * 1100 + "}"): "broken json",
 }
 
 
@@ -107,6 +119,22 @@ def test_discover_fields(spark):
     )
 
 
+def test_fields_are_discovered_at_any_depth(spark):
+    df = spark.createDataFrame(
+        [(1, 1, "[" * 12_000 + "]" * 12_000)], "id int, seen int, text string"
+    )
+    found = discover_fields(df, "text", "id", "seen").groupBy("json_type").count()
+    assert rows_of(found) == [("array", 12_000)]
+
+
+def test_discovery_calls_invalid_what_a_strict_parser_does(spark):
+    texts = damaged_documents(3000) + ["[,]", "[1,]", "1,", '"a":1', '["a":1]', "{1}", "[]]", " 1 "]
+    rows = [(i, strict_loads(text) is ValueError, text) for i, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "id int, is_damaged boolean, text string")
+    for row in discover_fields(df, "text", "id", "is_damaged").collect():
+        assert row.first_seen == row.last_seen == (row.json_type == "invalid")
+
+
 def test_flatten_keeps_every_parent(spark):
     rows = [(1, [(["x", "y"],), None]), (2, []), (3, None)]
     df = spark.createDataFrame(rows, "`the.id` int, boxes array<struct<items: array<string>>>")
