@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HALF_LIFE_WEEKS = 12
-# With less history than this, a trend would mostly extend noise.
-MIN_WEEKS_FOR_TREND = 8
+# The weekly change, as a share of the level, that is to be expected before seeing any history.
+USUAL_GROWTH = 0.02
+
+_TINY = 1e-12
 
 
 def forecast_daily(
@@ -29,16 +31,21 @@ def forecast_daily(
         F.pmod(offset, F.lit(7)).alias("weekday"),
         F.zeroifnull(F.col(value) * F.pow(2.0, week / HALF_LIFE_WEEKS)).alias("mass"),
     )
-    first_week, moment, *weekday_masses = weighted.agg(
+    per_weekday = [F.sum(F.when(F.col("weekday") == i, F.col("mass"))) for i in range(7)]
+    weekly = weighted.groupBy("week").agg(
+        F.sum("mass").alias("mass"), F.array(*per_weekday).alias("weekdays")
+    )
+    first_week, moment, squares, *weekday_masses = weekly.agg(
         F.min("week"),
         F.sum(F.col("mass") * F.col("week")),
-        *[F.zeroifnull(F.sum(F.when(F.col("weekday") == i, F.col("mass")))) for i in range(7)],
+        F.sum(F.try_divide(F.col("mass") ** 2, F.pow(2.0, F.col("week") / HALF_LIFE_WEEKS))),
+        *[F.zeroifnull(F.sum(F.col("weekdays")[i])) for i in range(7)],
     ).first()
 
     mass = sum(weekday_masses)
     factors = [0.0] * days
     if mass > 0:
-        totals = _weekly_totals(first_week, mass, moment, weeks_ahead=(days + 6) // 7)
+        totals = _weekly_totals(first_week, mass, moment, squares, weeks_ahead=(days + 6) // 7)
         factors = [totals[i // 7] * weekday_masses[i % 7] / mass**2 for i in range(days)]
     calendar = [
         F.struct(F.lit(start + timedelta(days=i)).alias(day), F.lit(factor).alias("factor"))
@@ -52,13 +59,20 @@ def forecast_daily(
     )
 
 
-def _weekly_totals(first_week: int, mass: float, moment: float, weeks_ahead: int) -> list[float]:
-    """Extend the weighted least-squares line through the totals of weeks ``first_week`` to -1."""
+def _weekly_totals(
+    first_week: int, mass: float, moment: float, squares: float, weeks_ahead: int
+) -> list[float]:
+    """Extend a weighted ridge line through the totals of weeks ``first_week`` to -1.
+
+    The ridge is the scatter around the plain line over the usual slope. A clear trend is thus
+    followed in full, and one from a short or noisy history hardly at all.
+    """
     weeks = np.arange(first_week, 0)
     weights = 2.0 ** (weeks / HALF_LIFE_WEEKS)
-    centre = np.average(weeks, weights=weights)
-    slope = 0.0
-    if len(weeks) >= MIN_WEEKS_FOR_TREND:
-        slope = (moment - centre * mass) / np.sum(weights * (weeks - centre) ** 2)
-    line = mass / weights.sum() + slope * (np.arange(weeks_ahead) - centre)
-    return np.maximum(line, 0.0).tolist()
+    centre, level = np.average(weeks, weights=weights), mass / weights.sum()
+    covariance, spread = moment - centre * mass, np.sum(weights * (weeks - centre) ** 2) + _TINY
+    residual = max(squares - level * mass - covariance**2 / spread, 0) / level**2
+    # Two weeks always lie on a line, which leaves their scatter as large as the level itself.
+    scatter = (residual + _TINY) / (len(weeks[2:]) + _TINY)
+    slope = covariance / (spread + scatter / USUAL_GROWTH**2)
+    return np.maximum(level + slope * (np.arange(weeks_ahead) - centre), 0.0).tolist()

@@ -45,6 +45,15 @@ def test_forecast_continues_trend_and_weekly_pattern(spark):
     ]
 
 
+@pytest.mark.parametrize("weekly", [[70.0], [35.0, 105.0], [90.0, 20.0, 100.0]])
+def test_a_short_or_noisy_history_gives_hardly_any_trend(spark, weekly):
+    start = date(2024, 6, 19)
+    rows = [(1, start - timedelta(weeks=len(weekly) - i), units) for i, units in enumerate(weekly)]
+    df = spark.createDataFrame(rows, "size int, day date, units double")
+    first, *_, second = sorted(rows_of(forecast_daily(df, ["size"], "day", "units", start, 8)))
+    assert first[2] == pytest.approx(70, abs=2) and second[2] == pytest.approx(first[2], abs=0.1)
+
+
 def test_lines_ignore_spikes_and_fall_back_to_means(spark):
     known = [("a", float(x), 100.0 - 2 * x) for x in range(21)]
     known += [("a", 20.0, 1e6), ("a", 0.0, -1e6)]
