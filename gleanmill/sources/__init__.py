@@ -10,13 +10,15 @@ from gleanmill.sources.files import (
     read_written,
     write_table,
 )
-from gleanmill.sources.published import is_published, publish, read_published
+from gleanmill.sources.published import Retention, TableSet, is_published, publish, read_published
 
 __all__ = [
     "FORMATS",
     "SCHEMAS",
     "Generation",
     "KeyRanges",
+    "Retention",
+    "TableSet",
     "copy_table",
     "is_published",
     "publish",

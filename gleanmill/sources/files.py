@@ -53,13 +53,13 @@ def _check_format(fmt: str) -> None:
 
 def read_files(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     fmt: str,
     schema: Schema | None = None,
     source_col: str | None = None,
     **options: str,
 ) -> DataFrame:
-    """Read a file or a tree of files, optionally naming each row's file in ``source_col``.
+    """Read files or trees of files, optionally naming each row's file in ``source_col``.
 
     A damaged record stops the read; to keep such records, read lines of text and use
     ``parse_records``. CSV fields may hold line breaks, which makes each CSV file one task; pass

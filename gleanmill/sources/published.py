@@ -1,8 +1,8 @@
-"""Replacing a whole table safely: write, check, then publish.
+"""Replacing whole tables safely: write, check, then publish.
 
 Plain files have no transactions, so every run writes a new numbered folder and marks it once its
 checks have passed. Readers take the highest marked folder. A run that stops or fails a check
-leaves the previous table in force, and nothing is ever deleted.
+leaves the previous tables in force, and no run removes what another one wrote.
 """
 
 import json
@@ -13,10 +13,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from gleanmill.filesystem import Location
+from gleanmill.filesystem import Location, OwnFolder
 from gleanmill.functions.columns import quoted
 from gleanmill.operators.validation import require_key
-from gleanmill.sources.files import write_table
+from gleanmill.sources.files import read_files, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -32,37 +32,70 @@ def _folder(path: str, version: int) -> str:
     return f"{path}/v{version:06d}"
 
 
+def _new_folder(spark: SparkSession, path: str) -> OwnFolder:
+    return OwnFolder(spark, _folder(path, max(_versions(spark, path), default=0) + 1))
+
+
 def _current_folder(spark: SparkSession, path: str) -> str | None:
     folders = (_folder(path, version) for version in reversed(_versions(spark, path)))
     return next((each for each in folders if Location(spark, f"{each}/{_MARKER}").exists()), None)
 
 
+def _mark(spark: SparkSession, folder: str, description: dict) -> None:
+    Location(spark, f"{folder}/{_MARKER}").create_text(json.dumps(description))
+    logger.info("published %s", folder)
+
+
+def _description(spark: SparkSession, folder: str) -> dict:
+    return json.loads(Location(spark, f"{folder}/{_MARKER}").read_text())
+
+
 def _read(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(folder).select(*map(quoted, schema.names))
 
 
+class Retention:
+    """Of the versions that one run publishes of a table, keeps only the newest ``n_versions``.
+
+    That is at least two, so that a reader of the previous version can finish.
+    """
+
+    def __init__(self, n_versions: int):
+        if n_versions < 2:
+            raise ValueError("keep at least two versions")
+        self._n_versions = n_versions
+        self._folders: list[OwnFolder] = []
+
+    def add(self, folder: OwnFolder) -> None:
+        self._folders.append(folder)
+        if len(self._folders) > self._n_versions:
+            self._folders.pop(0).remove()
+
+
 def publish(
     df: DataFrame,
     path: str,
     key: Sequence[str] = (),
     partition_by: Sequence[str] = (),
     check: Callable[[DataFrame], None] | None = None,
+    retention: Retention | None = None,
 ) -> DataFrame:
     """Make ``df`` the table at ``path`` and return it as read back.
 
     The written rows must have a filled, unique ``key`` and pass ``check``, which raises to
-    reject them.
+    reject them. Without a ``retention``, all earlier versions stay.
     """
     spark = df.sparkSession
-    folder = _folder(path, max(_versions(spark, path), default=0) + 1)
-    write_table(df, folder, partition_by=partition_by)
-    written = _read(spark, folder, df.schema)
+    folder = _new_folder(spark, path)
+    write_table(df, folder.path, partition_by=partition_by, mode="append")
+    written = _read(spark, folder.path, df.schema)
     if key:
         require_key(written, key, path)
     if check:
         check(written)
-    Location(spark, f"{folder}/{_MARKER}").create_text(df.schema.json())
-    logger.info("published %s", folder)
+    _mark(spark, folder.path, df.schema.jsonValue())
+    if retention:
+        retention.add(folder)
     return written
 
 
@@ -76,5 +109,55 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     folder = _current_folder(spark, path)
     if folder is None:
         raise FileNotFoundError(f"nothing is published at {path}")
-    marker = Location(spark, f"{folder}/{_MARKER}").read_text()
-    return _read(spark, folder, T.StructType.fromJson(json.loads(marker)))
+    return _read(spark, folder, T.StructType.fromJson(_description(spark, folder)))
+
+
+class TableSet:
+    """Tables under one path that change together or not at all.
+
+    An instance starts from what was last published. It reads its own writes at once, so they can
+    be checked, but others see none of them before ``publish``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path, self._draft = spark, path, None
+        current = _current_folder(spark, path)
+        self._tables = _description(spark, current) if current else {}
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables
+
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """A table as it was written. One that never was is empty if its ``schema`` is given."""
+        if name not in self and schema:
+            return self._spark.createDataFrame([], schema).limit(0)
+        if name not in self:
+            raise FileNotFoundError(f"no table {name} is published at {self._path}")
+        table = self._tables[name]
+        folders = [f"{self._path}/{version}/{name}" for version in table["versions"]]
+        declared = T.StructType.fromJson(table["schema"])
+        return read_files(self._spark, folders, table["format"], declared)
+
+    def replace(self, name: str, df: DataFrame, fmt: str = "parquet", **options: str) -> DataFrame:
+        """Write a table anew, and return it as read back."""
+        return self._write(name, df, [], fmt, options)
+
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add rows to a table without rewriting its earlier ones, and return all of them."""
+        earlier = self._tables.get(name, {"versions": [], "format": "parquet"})
+        return self._write(name, df, earlier["versions"], earlier["format"], {})
+
+    def publish(self) -> None:
+        """Make all writes since the last call visible at once."""
+        if self._draft:
+            _mark(self._spark, self._draft, self._tables)
+            self._draft = None
+
+    def _write(
+        self, name: str, df: DataFrame, versions: list[str], fmt: str, options: dict[str, str]
+    ) -> DataFrame:
+        self._draft = self._draft or _new_folder(self._spark, self._path).path
+        write_table(df, f"{self._draft}/{name}", fmt, **options)
+        versions = [*versions, self._draft.rpartition("/")[2]]
+        self._tables[name] = {"versions": versions, "format": fmt, "schema": df.schema.jsonValue()}
+        return self.read(name)

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanmill.errors import DataQualityError
-from gleanmill.sources import is_published, publish, read_published
+from gleanmill.sources import Retention, TableSet, is_published, publish, read_published
 from tests.support import assert_same_rows
 
 
@@ -41,3 +41,27 @@ def test_partition_columns_keep_their_place_and_type(spark, tmp_path, rows):
 def test_nothing_published(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_published(spark, str(tmp_path))
+
+
+def test_retention_removes_only_versions_of_its_own_run(spark, tmp_path):
+    publish(spark.range(1), str(tmp_path))
+    retention = Retention(2)
+    tables = [publish(spark.range(n), str(tmp_path), retention=retention) for n in range(2, 6)]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["v000001", "v000004", "v000005"]
+    assert [table.count() for table in tables[-2:]] == [4, 5]
+
+
+def test_tables_of_a_set_appear_together_or_not_at_all(spark, tmp_path):
+    def write(first):
+        tables = TableSet(spark, str(tmp_path))
+        tables.replace("latest", spark.range(first, first + 1), "json")
+        tables.append("log", spark.range(first, first + 1))
+        return tables
+
+    write(1).publish()
+    assert write(2).read("log").count() == 2
+    write(3).publish()
+    tables = TableSet(spark, str(tmp_path))
+    assert_same_rows(tables.read("latest"), [(3,)])
+    assert_same_rows(tables.read("log"), [(1,), (3,)])
+    assert "other" not in tables and tables.read("other", "id long").isEmpty()
