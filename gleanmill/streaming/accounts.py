@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gleanmill.operators.changes import apply_changes, merge_changes
 from gleanmill.operators.dedup import deduplicate
 from gleanmill.plans.accounts.changes import SNAPSHOT_COLUMNS
-from gleanmill.sources import SCHEMAS, is_published, publish, read_published, read_table
+from gleanmill.sources import SCHEMAS, Retention, is_published, publish, read_published, read_table
 from gleanmill.streaming.arrivals import catch_up, checkpointed, read_arrivals
 
 # The snapshot is rewritten once the recent changes exceed this share of its rows.
@@ -31,19 +31,27 @@ def read_followed_accounts(spark: SparkSession, output_dir: str) -> DataFrame:
     # Reading in this order can only see a change twice; the other order could miss one.
     recent = _recent_changes(spark, output_dir)
     snapshot = read_published(spark, f"{output_dir}/snapshot")
-    return apply_changes(snapshot, recent, _KEY, "seq", "op")
+    return apply_changes(snapshot, recent, _KEY, "seq", "op", few_changes=True)
 
 
-def _merge_batch(spark: SparkSession, batch: DataFrame, output_dir: str) -> None:
+def _merge_batch(
+    spark: SparkSession, batch: DataFrame, output_dir: str, retentions: dict[str, Retention]
+) -> None:
+    def replace(part: str, rows: DataFrame) -> None:
+        publish(rows, f"{output_dir}/{part}", retention=retentions[part])
+
     recent = _recent_changes(spark, output_dir)
     snapshot = read_published(spark, f"{output_dir}/snapshot")
-    pending = recent.unionByName(batch)
-    if pending.count() <= MAX_RECENT_SHARE * snapshot.count():
-        publish(deduplicate(pending, _KEY, ["seq"], keep="last"), f"{output_dir}/recent")
-        return
-    publish(merge_changes(snapshot, pending, _KEY, "seq", "op"), f"{output_dir}/snapshot")
-    if not recent.isEmpty():
-        publish(recent.limit(0), f"{output_dir}/recent")
+    pending = recent.unionByName(batch).persist()
+    try:
+        if pending.count() <= MAX_RECENT_SHARE * snapshot.count():
+            replace("recent", deduplicate(pending, _KEY, ["seq"], keep="last"))
+        else:
+            replace("snapshot", merge_changes(snapshot, pending, _KEY, "seq", "op"))
+            if not recent.isEmpty():
+                replace("recent", recent.limit(0))
+    finally:
+        pending.unpersist()
 
 
 def follow_account_changes(
@@ -52,17 +60,23 @@ def follow_account_changes(
     output_dir: str,
     data_dir: str,
     files_per_batch: int | None = None,
+    keep_versions: int = 3,
 ) -> DataFrame:
     """Merge arriving changes, in any order, into the stored account table, and return it.
 
-    The table starts as the one in ``data_dir``. Each account's highest ``seq`` decides.
+    The table starts as the one in ``data_dir``. Each account's highest ``seq`` decides. Of the
+    versions that this call writes of either part, only the newest ``keep_versions`` stay.
     """
+    retentions = {part: Retention(keep_versions) for part in ("snapshot", "recent")}
     if not is_published(spark, f"{output_dir}/snapshot"):
         base = read_table(spark, data_dir, "accounts").select(*SNAPSHOT_COLUMNS)
         untouched = {"last_seq": F.lit(None).cast("long"), "is_deleted": F.lit(False)}
-        publish(base.withColumns(untouched), f"{output_dir}/snapshot", _KEY)
+        first = base.withColumns(untouched)
+        publish(first, f"{output_dir}/snapshot", _KEY, retention=retentions["snapshot"])
 
     arrivals = read_arrivals(spark, landing_dir, SCHEMAS["account_changes"], files_per_batch)
-    writer = checkpointed(arrivals, output_dir, "accounts")
-    catch_up(spark, writer.foreachBatch(lambda batch, _: _merge_batch(spark, batch, output_dir)))
+    writer = checkpointed(arrivals, output_dir, "accounts").foreachBatch(
+        lambda batch, _: _merge_batch(spark, batch, output_dir, retentions)
+    )
+    catch_up(spark, writer)
     return read_followed_accounts(spark, output_dir)

@@ -16,8 +16,16 @@ from gleanmill.functions.times import duration_text, period_number, to_ntz
 from gleanmill.operators.joins import Lookup, enrich
 from gleanmill.operators.timeseries import window_metrics
 from gleanmill.plans.activity.journeys import SESSION_GAP
+from gleanmill.session import shuffle_partitions
 from gleanmill.sources import SCHEMAS, read_table
-from gleanmill.streaming.arrivals import EVENT_TIME, append_to_tables, drop_replays, read_arrivals
+from gleanmill.streaming.arrivals import (
+    EVENT_TIME,
+    append_to_table,
+    drop_replays,
+    exact_span,
+    read_arrivals,
+    with_event_time,
+)
 
 ALLOWED_DELAY = timedelta(minutes=10)
 PURCHASE_SPAN = timedelta(minutes=30)
@@ -59,7 +67,7 @@ def ingest_events(
     arrivals = read_arrivals(spark, landing_dir, _SCHEMA, files_per_batch)
     events = drop_replays(arrivals, ["event_id"], "received_at", ALLOWED_DELAY).drop(EVENT_TIME)
     marked = events.withColumn("is_late", (_delay() > F.lit(ALLOWED_DELAY)).eqNullSafe(True))
-    return append_to_tables(output_dir, events=marked)["events"]
+    return append_to_table(marked, output_dir, "events")
 
 
 def track_hourly_activity(
@@ -67,14 +75,31 @@ def track_hourly_activity(
 ) -> DataFrame:
     """Append each closed hour's count and value per event type to ``hourly``.
 
-    Events that are not on time go to ``set_aside`` as they came. Either table keeps its own
-    record of the files that it has taken, so neither takes one twice.
+    One query reads each landed file, drops replays and sorts the events into two folders of
+    ``routed``: ``route=set_aside`` keeps those that are not on time as they came, and
+    ``route=on_time`` only the three columns that the hours are then counted from.
     """
-    events = read_arrivals(spark, landing_dir, _SCHEMA, files_per_batch)
-    counted = _counted(events, "event_type", "value")
-    hourly = _hour_totals(counted, "event_type", {"n_events": F.count("*")})
-    tables = append_to_tables(output_dir, hourly=hourly, set_aside=events.where(~_is_on_time()))
-    return tables["hourly"]
+    arrivals = read_arrivals(spark, landing_dir, _SCHEMA, files_per_batch)
+    is_set_aside = F.col("route") == "set_aside"
+
+    def only_if_set_aside(*names: str) -> dict[str, Column]:
+        return {name: F.when(is_set_aside, F.col(name)) for name in names}
+
+    routed = (
+        arrivals.withColumn("route", F.when(_is_on_time(), "on_time").otherwise("set_aside"))
+        .withColumns(only_if_set_aside("account_id", "props"))
+        .transform(drop_replays, ["event_id"], "received_at", ALLOWED_DELAY)
+        .withColumns(only_if_set_aside("event_id", "received_at"))
+        .drop(EVENT_TIME)
+    )
+    append_to_table(routed, output_dir, "routed", partition_by=["route"])
+
+    # The routed files are in no order of time, so all new ones make a single batch. Its state is
+    # one row per hour and type, however long the backlog.
+    on_time = spark.readStream.schema(routed.schema).parquet(f"{output_dir}/routed")
+    timed = with_event_time(on_time.where(~is_set_aside), "ts", ALLOWED_DELAY)
+    hourly = _hour_totals(timed, "event_type", {"n_events": F.count("*")})
+    return append_to_table(hourly, output_dir, "hourly")
 
 
 def track_territory_sales(
@@ -96,10 +121,16 @@ def track_territory_sales(
         .agg(F.count("*").alias("n"), F.sum("value").alias("value"))
         .select("account_id", F.window_time("window").alias(EVENT_TIME), "n", "value")
     )
-    territory = Lookup(read_table(spark, data_dir, "accounts"), "account_id", ["territory"])
-    located = enrich(quarters, [territory])
-    sales = _hour_totals(located, "territory", {"n_purchases": F.sum("n")}, SALES_SLIDE)
-    return append_to_tables(output_dir, territory_sales=sales)["territory_sales"]
+    # Kept in the shape that the join needs, so that no batch reads or shuffles them again.
+    accounts = read_table(spark, data_dir, "accounts").select("account_id", "territory")
+    accounts = accounts.repartition(shuffle_partitions(spark), "account_id")
+    accounts = accounts.sortWithinPartitions("account_id").persist()
+    try:
+        located = enrich(quarters, [Lookup(accounts, "account_id", ["territory"])])
+        sales = _hour_totals(located, "territory", {"n_purchases": F.sum("n")}, SALES_SLIDE)
+        return append_to_table(sales, output_dir, "territory_sales")
+    finally:
+        accounts.unpersist()
 
 
 def track_sessions(
@@ -107,9 +138,10 @@ def track_sessions(
 ) -> DataFrame:
     """Append each account's sessions to ``sessions`` once no further event can extend them."""
     events = read_arrivals(spark, landing_dir, _SCHEMA, files_per_batch)
+    gap = duration_text(exact_span(SESSION_GAP))
     sessions = (
         _counted(events.where(present("account_id")), "account_id", exact_time=True)
-        .groupBy("account_id", F.session_window(EVENT_TIME, duration_text(SESSION_GAP)))
+        .groupBy("account_id", F.session_window(EVENT_TIME, gap))
         .agg(
             F.min("ts").alias("session_start"),
             F.max("ts").alias("session_end"),
@@ -117,7 +149,7 @@ def track_sessions(
         )
         .drop("session_window")
     )
-    return append_to_tables(output_dir, sessions=sessions)["sessions"]
+    return append_to_table(sessions, output_dir, "sessions")
 
 
 def pair_clicks_with_purchases(
@@ -148,7 +180,7 @@ def pair_clicks_with_purchases(
         .drop("value")
         .withColumn("period", F.explode(F.array(period, period + 1)))
         .join(side("purchase"), ["account_id", "sku", "period"])
-        .where(F.col("purchase_time").between(clicked, clicked + F.lit(PURCHASE_SPAN)))
+        .where(F.col("purchase_time").between(clicked, clicked + F.lit(exact_span(PURCHASE_SPAN))))
         .select("click_id", "purchase_id", "account_id", "sku", "click_ts", "purchase_ts", "value")
     )
-    return append_to_tables(output_dir, pairs=pairs)["pairs"]
+    return append_to_table(pairs, output_dir, "pairs")

@@ -18,7 +18,12 @@ logger = logging.getLogger(__name__)
 
 EVENT_TIME = "event_time"
 
+# How much faster than the clock an exact ``event_time`` runs.
+_EXACT_SPEED = 2
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+# A query reports on its latest batches only, so its reports are fetched while it runs.
+_REPORTED_BATCHES = 500
+_SECONDS_BETWEEN_REPORTS = 10
 
 # Applied to the queries started here unless the session sets them itself.
 STREAM_DEFAULTS = {
@@ -63,19 +68,25 @@ def _thin_out(stream: DataFrame, keys: list[str]) -> DataFrame:
     return stream.mapInArrow(first_rows, stream.schema)
 
 
-def _with_event_time(
+def exact_span(span: timedelta) -> timedelta:
+    """How far an exact ``event_time`` moves while ``span`` passes."""
+    return span * _EXACT_SPEED
+
+
+def with_event_time(
     stream: DataFrame, time: str, delay: timedelta, exact_time: bool = False
 ) -> DataFrame:
     """Add ``time`` as the column ``event_time``, with a watermark ``delay`` behind it.
 
     A row exactly ``delay`` behind must survive, but Spark drops rows that lie on the watermark,
     which is a whole millisecond. So ``event_time`` is moved off whole milliseconds, by at most a
-    microsecond, which changes no clock window. With ``exact_time``, it equals ``time`` and the
-    watermark is held back by a millisecond instead.
+    microsecond, which changes no clock window. With ``exact_time``, the watermark is held back by
+    a millisecond instead, and ``event_time`` runs at double speed. Holding back and rounding then
+    delay a result by less than one real millisecond together.
     """
     micros = epoch_micros(time)
     if exact_time:
-        delay += timedelta(milliseconds=1)
+        micros, delay = micros * _EXACT_SPEED, exact_span(delay) + timedelta(milliseconds=1)
     else:
         micros = micros.bitwiseOR(1)
     timed = stream.withColumn(EVENT_TIME, F.timestamp_micros(micros))
@@ -88,9 +99,9 @@ def drop_replays(
     """Pass each key and time once, and forget it when ``time`` has moved ``delay`` past it.
 
     The result has the watermarked column ``event_time``. It suits clock windows as it is; ask for
-    ``exact_time`` to compare one row's with another's, as sessions and joins do.
+    ``exact_time`` to compare one row's with another's by ``exact_span``, as sessions and joins do.
     """
-    timed = _with_event_time(_thin_out(stream, [*keys, time]), time, delay, exact_time)
+    timed = with_event_time(_thin_out(stream, [*keys, time]), time, delay, exact_time)
     return timed.dropDuplicates([*keys, EVENT_TIME])
 
 
@@ -108,7 +119,7 @@ def ingest_stream(
     Where a repeat always has its original's ``time``, ``drop_replays`` needs half the state.
     """
     arrivals = _thin_out(read_arrivals(spark, path, schema, files_per_batch), list(keys))
-    timed = _with_event_time(arrivals, time, delay)
+    timed = with_event_time(arrivals, time, delay)
     return timed.dropDuplicatesWithinWatermark(list(keys)).drop(EVENT_TIME)
 
 
@@ -117,39 +128,36 @@ def checkpointed(stream: DataFrame, output_dir: str, name: str) -> DataStreamWri
     return stream.writeStream.option("checkpointLocation", f"{output_dir}/checkpoints/{name}")
 
 
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    operators = [each for batch in query.recentProgress for each in batch.stateOperators]
-    if dropped := sum(each.numRowsDroppedByWatermark for each in operators):
-        logger.warning("%d rows came too far out of order and were dropped", dropped)
+def _dropped_per_batch(query: StreamingQuery) -> dict[int, int]:
+    counts = (
+        (batch.batchId, sum(each.numRowsDroppedByWatermark for each in batch.stateOperators))
+        for batch in query.recentProgress
+    )
+    return {batch: count for batch, count in counts if count}
 
 
-def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
-    """Run the queries side by side until they have processed all that has arrived."""
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Run a query until it has processed all that has arrived, and warn of rows that it dropped."""
     settings = {name: spark.conf.get(name, value) for name, value in STREAM_DEFAULTS.items()}
-    queries = []
-    try:
-        with temporary_settings(spark, settings):
-            for writer in writers:
-                queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
-            _warn_of_dropped_rows(query)
-    finally:
-        for query in queries:
+    settings["spark.sql.streaming.numRecentProgressUpdates"] = str(_REPORTED_BATCHES)
+    with temporary_settings(spark, settings):
+        query = writer.trigger(availableNow=True).start()
+        dropped, is_done = {}, False
+        try:
+            while not is_done:
+                is_done = query.awaitTermination(_SECONDS_BETWEEN_REPORTS)
+                dropped |= _dropped_per_batch(query)
+        finally:
             query.stop()
+    if dropped:
+        logger.warning("%d rows came too far out of order and were dropped", sum(dropped.values()))
 
 
-def append_to_tables(output_dir: str, **streams: DataFrame) -> dict[str, DataFrame]:
-    """Append each stream to the table of its name exactly once, and return the tables."""
-    spark = next(iter(streams.values())).sparkSession
-    writers = [
-        checkpointed(stream, output_dir, name)
-        .format("parquet")
-        .option("path", f"{output_dir}/{name}")
-        for name, stream in streams.items()
-    ]
-    catch_up(spark, *writers)
-    return {
-        name: spark.read.schema(stream.schema).parquet(f"{output_dir}/{name}")
-        for name, stream in streams.items()
-    }
+def append_to_table(
+    stream: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Append what has arrived to the table ``name`` exactly once, and return the table."""
+    spark, path = stream.sparkSession, f"{output_dir}/{name}"
+    writer = checkpointed(stream, output_dir, name).partitionBy(list(partition_by))
+    catch_up(spark, writer.format("parquet").option("path", path))
+    return spark.read.schema(stream.schema).parquet(path)

@@ -2,7 +2,7 @@ import json
 from decimal import Decimal
 
 from gleanmill.streaming import activity
-from tests.support import assert_same_rows, at, rows_of, write_tables
+from tests.support import assert_same_rows, at, rows_of, table_of, write_tables
 
 
 def event(event_id, ts, received_at=None, **fields):
@@ -53,9 +53,13 @@ def test_hours_close_exactly_when_the_delay_has_passed(spark, landing):
     assert rows_of(landing.run(activity.track_hourly_activity)) == expected
     landing.forget_last_commit()
     assert rows_of(landing.run(activity.track_hourly_activity)) == expected
-    assert_same_rows(
-        spark.read.parquet(f"{landing.output}/set_aside").select("event_id"), [(7,), (8,), (9,)]
-    )
+    set_aside = spark.read.parquet(f"{landing.output}/routed").where("route = 'set_aside'")
+    assert_same_rows(set_aside.drop("route"), table_of(spark, "activity_log", off_time))
+
+    logs = [path.read_text() for path in landing.output.glob("checkpoints/*/sources/*/[0-9]*")]
+    for file in landing.folder.iterdir():
+        assert sum(log.count(file.name) for log in logs) == 1
+    assert state_rows(spark, landing, "hourly") == 1
 
 
 def test_a_purchase_counts_in_four_sliding_windows(spark, tmp_path, landing):
@@ -92,6 +96,12 @@ def test_sessions_stay_open_across_restarts_and_can_be_bridged(spark, landing):
     assert state_rows(spark, landing, "sessions") == 1
 
 
+def test_a_session_closes_within_a_millisecond_of_its_limit(landing):
+    ends = ["09:59:59.999100", "10:00:00.000900", "10:40:00.000900"]
+    landing.deliver("activity_log", [event(i, end, account_id=i) for i, end in enumerate(ends)])
+    assert rows_of(landing.run(activity.track_sessions), "account_id") == [(0,)]
+
+
 def test_pairs_form_whichever_side_arrives_first(spark, landing):
     def act(event_id, kind, ts, received_at=None, sku="A", **fields):
         return event(

@@ -15,7 +15,7 @@ def test_a_key_that_returns_within_the_delay_is_dropped(spark, landing):
         stream = arrivals.ingest_stream(
             spark, str(landing.folder), SCHEMAS["events"], ["event_id"], "ts", DELAY
         )
-        return arrivals.append_to_tables(str(landing.output), events=stream)["events"]
+        return arrivals.append_to_table(stream, str(landing.output), "events")
 
     landing.deliver("events", [{"event_id": 1, "ts": at("02:30")}] * 2)
     run()
@@ -23,6 +23,17 @@ def test_a_key_that_returns_within_the_delay_is_dropped(spark, landing):
     assert_same_rows(run().select("event_id", "ts"), [(1, at("02:30")), (2, at("02:39"))])
 
 
+def test_rows_dropped_early_in_a_long_backlog_are_reported(spark, landing, monkeypatch, caplog):
+    monkeypatch.setattr(arrivals, "_REPORTED_BATCHES", 3)
+    monkeypatch.setattr(arrivals, "_SECONDS_BETWEEN_REPORTS", 0.01)
+    times = ["12:00", "12:01", "09:00", "12:02", "12:03", "12:04", "09:01"]
+    landing.deliver("events", *[[{"event_id": i, "ts": at(time)}] for i, time in enumerate(times)])
+    events = arrivals.read_arrivals(spark, str(landing.folder), SCHEMAS["events"], 1)
+    stream = arrivals.drop_replays(events, ["event_id"], "ts", DELAY)
+    assert arrivals.append_to_table(stream, str(landing.output), "events").count() == 5
+    assert "2 rows came too far out of order" in caplog.text
+
+
 def test_a_flood_of_replays_shrinks_before_the_shuffle(spark, tmp_path):
     rows = spark.range(60_000).select(F.least("id", F.lit(9)).alias("key"))
     rows = rows.withColumn("time", instant("2024-03-10"))

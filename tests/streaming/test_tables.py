@@ -80,3 +80,18 @@ def test_small_batches_leave_the_snapshot_alone_until_they_add_up(spark, tmp_pat
     deliver(300, "I", [2, 3, 4, 5])
     deliver(0, "U", [1])
     assert run() == ({1}, 2)
+
+
+def test_old_versions_are_retired_and_a_replayed_batch_changes_nothing(spark, tmp_path, landing):
+    data_dir = write_tables(spark, tmp_path, accounts=[{"account_id": i} for i in range(40)])
+    landing.deliver(
+        "account_changes", *[[{"seq": i, "account_id": i, "op": "D"}] for i in range(30)]
+    )
+    before = landing.run(follow_account_changes, data_dir=data_dir)
+    for part in ("snapshot", "recent"):
+        assert len(list(landing.output.glob(f"{part}/v*"))) == 3
+
+    landing.forget_last_commit()
+    after = landing.run(follow_account_changes, data_dir=data_dir)
+    assert_same_rows(after.select("account_id"), [(i,) for i in range(30, 40)])
+    assert_same_rows(before, after)
