@@ -18,7 +18,8 @@ def _add_job(commands, job: Callable) -> None:
     command.set_defaults(job=job)
     _session, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
-        is_required = parameter.default is parameter.empty
+        # Without an output folder, a job's tables would vanish when the command ends.
+        is_required = parameter.default is parameter.empty or parameter.name == "output_dir"
         is_number = int in (parameter.annotation, *typing.get_args(parameter.annotation))
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",

@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from gleanmill import cli
-from gleanmill.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from gleanmill.filesystem import Location
+from gleanmill.scratch import SHARED_FOLDER_SETTING, materialize, release, shared_folder
 from gleanmill.session import temporary_settings
 from gleanmill.sources import read_published
 from tests.support import sample_tables
@@ -17,6 +18,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(f"{shared_folder(spark)}/" in path for path in stored.inputFiles())
 
 
+def test_a_released_table_frees_its_files_and_nothing_else_can_be_released(spark, tmp_path):
+    stored = materialize(spark.range(3))
+    files = stored.inputFiles()
+    release(stored)
+    assert files and not any(Location(spark, path).exists() for path in files)
+    spark.range(3).write.parquet(f"{tmp_path}/own")
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(f"{tmp_path}/own"))
+
+
 def test_the_shared_folder_is_the_one_that_the_cluster_names():
     cluster = SimpleNamespace(conf={SHARED_FOLDER_SETTING: "hdfs:///shared/"})
     assert shared_folder(cluster) == "hdfs:///shared"
@@ -47,3 +58,6 @@ def test_the_command_line_lists_jobs_and_demands_their_inputs(capsys):
     with pytest.raises(SystemExit):
         cli.main(["track_sessions"])
     assert "--landing-dir" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        cli.main(["load_payment_feeds", "--data-dir", "tables"])
+    assert "required: --output-dir" in capsys.readouterr().err
