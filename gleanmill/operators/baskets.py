@@ -35,7 +35,8 @@ def item_pairs(
     width = F.size("items")
     baskets = materialize(df.select(F.col(basket).alias("basket"), contents.alias("items")))
     n_baskets, n_wide = baskets.agg(F.count_if(width > 0), F.count_if(width > block_size)).first()
-    support = (
+    # Stored, as adaptive execution cannot split a hot item in a join with an aggregate.
+    support = materialize(
         baskets.select(F.explode("items").alias("item"))
         .groupBy("item")
         .agg(F.count("*").alias("n"))

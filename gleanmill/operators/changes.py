@@ -46,14 +46,19 @@ def reconcile(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def merge_changes(
-    state: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str, op: str
+    state: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    sequence: str,
+    op: str,
+    few_changes: bool = False,
 ) -> DataFrame:
     """Merge changes into a table that remembers them, so they may come in any order, repeatedly.
 
     The highest ``sequence`` of each key decides. The result keeps it as ``last_<sequence>``, and
     keeps deleted keys marked ``is_deleted`` so that an older change cannot revive them. A
-    ``state`` without those two columns is taken as untouched. Only rows with a change are
-    regrouped, so a small batch never shuffles a large table.
+    ``state`` without those two columns is taken as untouched. Both inputs are read once and
+    regrouped. With ``few_changes`` they are read more often, but only changed rows are shuffled.
     """
     last_sequence = f"last_{sequence}"
     values = [name for name in state.columns if name not in (last_sequence, "is_deleted")]
@@ -62,11 +67,13 @@ def merge_changes(
         F.col(sequence).alias(last_sequence),
         F.col(op).eqNullSafe(DELETE).alias("is_deleted"),
     )
-    changed_keys = changes.select(*keys).distinct()
-    untouched = join_groups(state, changed_keys, keys, "anti")
-    contested = stack([join_groups(state, changed_keys, keys, "semi"), incoming])
-    decided = deduplicate(contested, keys, [last_sequence], keep="last")
-    return stack([untouched, decided]).fillna({"is_deleted": False})
+    untouched = []
+    if few_changes:
+        changed_keys = changes.select(*keys).distinct()
+        untouched.append(join_groups(state, changed_keys, keys, "anti"))
+        state = join_groups(state, changed_keys, keys, "semi")
+    decided = deduplicate(stack([state, incoming]), keys, [last_sequence], keep="last")
+    return stack([decided, *untouched]).fillna({"is_deleted": False})
 
 
 def live_rows(state: DataFrame) -> DataFrame:
@@ -75,10 +82,15 @@ def live_rows(state: DataFrame) -> DataFrame:
 
 
 def apply_changes(
-    base: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str, op: str
+    base: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    sequence: str,
+    op: str,
+    few_changes: bool = False,
 ) -> DataFrame:
     """The snapshot after a change log: a deciding ``D`` removes its key, any other op sets it."""
-    return live_rows(merge_changes(base, changes, keys, sequence, op))
+    return live_rows(merge_changes(base, changes, keys, sequence, op, few_changes))
 
 
 def build_history(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanmill.operators.joins import join_groups
-from gleanmill.scratch import materialize
+from gleanmill.scratch import materialize, release
 
 logger = logging.getLogger(__name__)
 
@@ -40,18 +40,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.select("a", "b").dropna().distinct())
     passes = []
-    while not passes or not edges.isEmpty():
-        leaders = _choose_leaders(edges, seed=len(passes))
+    while not edges.isEmpty():
+        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         logger.info("contraction pass %d", len(passes))
-        edges = materialize(
+        contracted = materialize(
             _rename(_rename(edges, "a", leaders), "b", leaders)
             .where(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
+        release(edges)
+        edges = contracted
 
-    final = passes.pop()
+    final = passes.pop() if passes else edges.toDF("node", "leader")
     for leaders in reversed(passes):
         final = _rename(leaders, "leader", final)
     return final.toDF("node", "component")

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from gleanmill.functions.columns import named, present
 from gleanmill.functions.numbers import ratio
 from gleanmill.functions.times import month_start, seconds_between, week_start
-from gleanmill.operators.ordered import OrderedGroups, following, group_min
+from gleanmill.operators.joins import join_groups
+from gleanmill.operators.ordered import OrderedGroups, following
 from gleanmill.operators.timeseries import explode_range
 from gleanmill.operators.union import stack
-from gleanmill.scratch import materialize
+from gleanmill.scratch import materialize, release
 
 
 def funnel(
@@ -26,26 +27,19 @@ def funnel(
     if len(steps) < 2:
         raise ValueError("a funnel needs at least two steps")
     events = df.select(*by, actor, time, kind).where(present(actor, time))
-    events = events.where(F.col(kind).isin(list(steps.values())))
-    journeys = OrderedGroups(events, [*by, actor], [time])
-    if journeys.has_heavy_ties:
-        events = events.distinct()
-
-    def chance(step: str, is_in_time: Column) -> Column:
-        return F.when((F.col(kind) == steps[step]) & is_in_time, F.col(time))
-
-    *earlier, final = steps
-    is_in_time = F.lit(True)
-    for step in earlier:
-        events = journeys.scan(events, **{step: group_min(chance(step, is_in_time))})
-        is_in_time = F.col(time) > F.col(step)
+    events = materialize(events.where(F.col(kind).isin(list(steps.values()))))
+    journey, reached = [*by, actor], []
+    for value in steps.values():
+        chances = events.where(F.col(kind) == value)
+        if reached:
+            chances = join_groups(chances, reached[-1], journey, "inner")
+            chances = chances.where(F.col(time) > F.col("_reached"))
+        reached.append(materialize(chances.groupBy(*journey).agg(F.min(time).alias("_reached"))))
+    release(events)
     return (
-        events.withColumn(final, chance(final, is_in_time))
-        .groupBy(*by, actor)
-        .agg(*[F.min(name).alias(name) for name in steps])
+        stack(each.withColumnRenamed("_reached", name) for name, each in zip(steps, reached))
         .groupBy(*by)
         .agg(*[F.count(name).alias(name) for name in steps])
-        .where(F.col(earlier[0]) > 0)
     )
 
 
@@ -57,7 +51,7 @@ def transitions(
     Where nothing follows that soon, ``is_exit`` is true. Besides the count ``n``, a transition
     has its ``share`` of all those from its kind, and the ``mean_seconds`` that it takes.
     """
-    events = df.where(present(actor, time))
+    events = df.select(actor, time, tie_break, kind).where(present(actor, time))
     steps = OrderedGroups(events, [actor], [time, tie_break]).scan(
         events, _next=following(F.struct(time, kind))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gleanmill.functions.columns import present
 from gleanmill.operators.joins import Lookup, enrich
 from gleanmill.operators.union import stack
-from gleanmill.scratch import materialize
+from gleanmill.scratch import materialize, release
 
 logger = logging.getLogger(__name__)
 
@@ -59,24 +59,39 @@ def sum_subtrees(df: DataFrame, id_col: str, parent: str, value: str) -> DataFra
 
     Both are null on or below a cycle. In every pass, a row hands what it has gathered to its
     current ancestor and then looks twice as far up, so each row is counted once by each of its
-    ancestors without such pairs ever being listed.
+    ancestors without such pairs ever being listed. A row takes part only while it has an ancestor
+    left, and of the others only what they receive is stored.
     """
-    state = df.select(id_col, parent, F.lit(1).cast("long"), F.zeroifnull(value))
-    state = state.toDF("node", "ancestor", "size", "total")
-    n_open_before = None
-    while (n_open := state.where(present("ancestor")).count()) not in (0, n_open_before):
+    rows = df.select(id_col, parent, F.lit(1).cast("long"), F.zeroifnull(value))
+    rows = rows.toDF("node", "ancestor", "size", "total")
+    sums = [F.sum(name).alias(name) for name in ("size", "total")]
+    parts = [rows.drop("ancestor").withColumn("is_known", F.lit(True))]
+    still_open, n_open_before = materialize(rows.where(present("ancestor"))), None
+    while (n_open := still_open.count()) not in (0, n_open_before):
         logger.info("%d rows have not been handed up to a root", n_open)
-        n_open_before = n_open
-        still_open = state.where(present("ancestor"))
-        further = state.select(F.col("node").alias("ancestor"), F.col("ancestor").alias("next"))
-        parts = [
-            state.drop("ancestor"),
-            still_open.select(F.col("ancestor").alias("node"), "size", "total"),
-        ]
-        sums = stack(parts).groupBy("node").sum("size", "total").toDF("node", "size", "total")
-        jumps = state.join(further, "ancestor", "left").select("node", "next")
-        state = materialize(jumps.toDF("node", "ancestor").join(sums, "node"))
+        received = materialize(still_open.groupBy(F.col("ancestor").alias("node")).agg(*sums))
+        parts.append(received)
+        further = still_open.select("node", "ancestor").toDF("ancestor", "next")
+        jumped = materialize(
+            still_open.join(further, "ancestor")
+            .join(received.toDF("node", "more_size", "more_total"), "node", "left")
+            .select(
+                "node",
+                F.col("next").alias("ancestor"),
+                (F.col("size") + F.zeroifnull("more_size")).alias("size"),
+                (F.col("total") + F.zeroifnull("more_total")).alias("total"),
+            )
+        )
+        release(still_open)
+        still_open, n_open_before = jumped, n_open
 
-    is_rooted = F.col("ancestor").isNull()
-    results = [F.when(is_rooted, F.col(name)).alias(name) for name in ("size", "total")]
-    return state.select(F.col("node").alias(id_col), *results)
+    parts.append(still_open.select("node", "ancestor"))
+    is_rooted = F.count("ancestor") == 0
+    results = [F.when(is_rooted, F.sum(name)).alias(name) for name in ("size", "total")]
+    return (
+        stack(parts)
+        .groupBy(F.col("node").alias(id_col))
+        .agg(F.bool_or("is_known").alias("is_known"), *results)
+        .where("is_known")
+        .drop("is_known")
+    )

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gleanmill.functions.columns import ColumnOrName, all_of, as_column, once
+from gleanmill.functions.columns import ColumnOrName, all_of, as_column, present
+from gleanmill.scratch import materialize
 from gleanmill.session import shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.gleanmill.minSliceRows"
@@ -138,7 +139,11 @@ class OrderedGroups:
         return len(set(self._cuts)) < len(self._cuts)
 
     def scan(self, df: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure."""
+        """Add one column per measure.
+
+        Sliced rows are stored first, so that they are computed only once for their own scan and
+        for the summaries. ``df`` should therefore have no columns that are not needed.
+        """
         if not self.is_sliced:
             rows = Window.partitionBy(*self.keys).orderBy(*self.order)
             nothing = F.lit(None)
@@ -149,10 +154,10 @@ class OrderedGroups:
         rows = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
         owner, carried = F.col("_owner"), F.col("_carried")
         same_group = all_of(F.col(key).eqNullSafe(owner[key]) for key in self.keys)
-        carries = F.broadcast(self._carries(df, measures))
+        sliced = materialize(self._with_slice(df))
+        carries = F.broadcast(self._carries(sliced, measures))
         return (
-            self._with_slice(df)
-            .withColumns({name: each.within(rows) for name, each in measures.items()})
+            sliced.withColumns({name: each.within(rows) for name, each in measures.items()})
             .join(carries, same_group & (F.col(_SLICE) == owner[_SLICE]), "left")
             .withColumns(
                 {name: each.merge(F.col(name), carried[name]) for name, each in measures.items()}
@@ -176,14 +181,13 @@ class OrderedGroups:
             pivots = F.from_json(F.lit(f"[{listing}]"), T.ArrayType(self._point_type))
             is_passed = F.get(pivots, found) <= F.col("_point")
             df = df.withColumn(_SLICE, found * 2 + F.when(is_passed, 1).otherwise(0))
-        # Otherwise the optimizer would expand a join key's steps into one exponential expression.
-        return df.withColumn(_SLICE, once(found)).drop("_point")
+        return df.drop("_point")
 
-    def _carries(self, df: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    def _carries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """One row per slice of a large group, so fewer than twice ``MAX_SLICES`` in all."""
         order = F.struct(*self.order)
         summaries = (
-            self._with_slice(df.where(self._is_large()))
+            sliced.where(present(_SLICE))
             .groupBy(*self.keys, _SLICE)
             .agg(*[each.summary(order).alias(name) for name, each in measures.items()])
         )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gleanmill.functions.columns import present, sum_of
 from gleanmill.operators.joins import join_groups
 from gleanmill.operators.union import stack
-from gleanmill.scratch import materialize
+from gleanmill.scratch import materialize, release
 
 logger = logging.getLogger(__name__)
 
@@ -48,8 +48,11 @@ def page_rank(
     state = nodes.select("node", F.lit(0.0).alias("x"), F.lit(1.0).alias(_RESIDUALS[0]))
     if links.isEmpty():
         return state.select("node", F.col("x").alias("score"))
+    superseded = []
     while True:
         steps = materialize(_take_steps(state, links))
+        release(*superseded)
+        superseded = [steps]
         # Mixing the steps usually gains several cycles; the last step alone always converges.
         last_step = np.eye(len(_RESIDUALS))[-1]
         options = [_mix(weights) for weights in (last_step, _best_weights(steps))]

@@ -10,7 +10,7 @@ from gleanmill.functions.columns import named, names_where, quoted
 from gleanmill.functions.numbers import finite
 from gleanmill.operators.distributions import column_quantiles
 from gleanmill.operators.sketches import approx_quantiles, distinct_sketch
-from gleanmill.operators.union import stack, union_sources
+from gleanmill.operators.union import union_sources
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 QUARTILE_RANK_ERROR = 0.005
@@ -26,6 +26,19 @@ def _row_per_column(df: DataFrame, statistics: dict[str, dict[str, Column]]) ->
     return df.select(F.array(*rows).alias("rows")).select(F.inline_outer("rows"))
 
 
+def _count_distinct(df: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """The exact ``n_distinct`` of each ``column_name`` that has any value, from one scan."""
+    slots = {f"_{number}": name for number, name in enumerate(values)}
+    owner = F.coalesce(*[F.when(F.col(slot).isNotNull(), name) for slot, name in slots.items()])
+    return (
+        df.select(*[values[name].alias(slot) for slot, name in slots.items()])
+        .groupingSets([[slot] for slot in slots], *slots)
+        .count()
+        .groupBy(owner.alias("column_name"))
+        .agg(F.count("*").alias("n_distinct"))
+    )
+
+
 def profile(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = False) -> DataFrame:
     """One row per column: rows, nulls and distinct values, plus moments and quartiles if numeric.
 
@@ -60,16 +73,12 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = F
         return statistics | {label: found[i] for i, label in enumerate(QUARTILES)}
 
     if exact:
-        # One narrow aggregation per column is cheaper than expanding every row for all of them.
-        distinct = stack(
-            df.agg(F.lit(name).alias("column_name"), F.count_distinct(value).alias("n_distinct"))
-            for name, value in values.items()
-        )
         quartiles = column_quantiles(df, numbers or dict.fromkeys(values, nothing), QUARTILES)
         report = (
             _row_per_column(df, {name: describe(name) for name in values})
-            .join(distinct, "column_name")
+            .join(_count_distinct(df, values), "column_name", "left")
             .join(quartiles, "column_name", "left")
+            .fillna({"n_distinct": 0})
         )
     else:
         report = _row_per_column(df, {name: describe(name) | estimate(name) for name in values})

@@ -23,24 +23,30 @@ from gleanmill.operators.dedup import deduplicate
 from gleanmill.operators.joins import join_groups
 from gleanmill.operators.ordered import OrderedGroups, following
 from gleanmill.scratch import materialize
+from gleanmill.session import shuffle_partitions
 
 _RANGE_BLOCK = 4096
 _TICK = timedelta(microseconds=1)
 
 
-def explode_range(df: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+def explode_range(
+    df: DataFrame, name: str, first: Column, last: Column, deal_out: bool = False
+) -> DataFrame:
     """Repeat each row for every whole number from ``first`` to ``last``; never if there is none.
 
-    The numbers are made in blocks, so a very long range needs no very long array.
+    The numbers are made in blocks, so a very long range needs no very long array. With
+    ``deal_out`` the blocks are shuffled, so that it does not hold up a single task either.
     """
     block, end = F.col("_block"), F.col("_last")
-    return (
+    blocks = (
         df.withColumns({"_first": first, "_last": last})
         .where(F.col("_first") <= end)
         .withColumn("_block", F.explode(F.sequence("_first", end, F.lit(_RANGE_BLOCK))))
-        .withColumn(name, F.explode(F.sequence(block, F.least(block + _RANGE_BLOCK - 1, end))))
-        .drop("_first", "_last", "_block")
     )
+    if deal_out:
+        blocks = blocks.repartition(shuffle_partitions(df.sparkSession))
+    numbers = F.explode(F.sequence(block, F.least(block + _RANGE_BLOCK - 1, end)))
+    return blocks.withColumn(name, numbers).drop("_first", "_last", "_block")
 
 
 def trend(
@@ -167,7 +173,7 @@ def resample(
     start, end, grid = F.col(time), F.col("_next")[time], F.col("grid_ts")
     first = period_number(start - F.lit(_TICK), step) + 1
     last = period_number(F.coalesce(end - F.lit(_TICK), start), step)
-    points = explode_range(segments, "_point", first, last).withColumn(
+    points = explode_range(segments, "_point", first, last, deal_out=True).withColumn(
         "grid_ts", period_start("_point", step)
     )
 

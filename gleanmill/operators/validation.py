@@ -52,7 +52,15 @@ class ForeignKey:
         return keys.agg(rows.alias("_rows"), F.when(is_orphan, rows).alias("_violations"))
 
 
-Rule = Predicate | Unique | ForeignKey
+@dataclass(frozen=True)
+class AllReferenced:
+    """Every row of ``table`` must be referred to: its unique key must be some ``found_key``."""
+
+    found_key: Column
+    table: DataFrame
+
+
+Rule = Predicate | Unique | ForeignKey | AllReferenced
 
 
 def _result(rule: str, n_checked: Column, n_violations: Column) -> Column:
@@ -64,24 +72,35 @@ def _result(rule: str, n_checked: Column, n_violations: Column) -> Column:
 
 
 def validate(df: DataFrame, rules: Mapping[str, Rule], weight: str | None = None) -> DataFrame:
-    """One row per ``rule`` with ``n_checked`` and ``n_violations``. Predicates share one scan.
+    """One row per ``rule`` with ``n_checked`` and ``n_violations``.
 
-    ``weight`` names a column that says how many rows each row stands for.
+    Rules that need no grouping of their own share one scan. ``weight`` names a column that says
+    how many rows each row stands for.
     """
     rows = F.col(weight) if weight else F.lit(1)
-    reports, predicates = [], []
+    reports, shared = [], []
     for name, rule in rules.items():
         if isinstance(rule, Predicate):
             violations = F.when(rule.condition, 0).otherwise(rows)
-            predicates.append(_result(name, F.sum(rows), F.sum(violations)))
+            shared.append(_result(name, F.sum(rows), F.sum(violations)))
+        elif isinstance(rule, AllReferenced):
+            n_rows = F.lit(rule.table.count()).cast("long")
+            shared.append(_result(name, n_rows, n_rows - F.count_distinct(rule.found_key)))
         else:
             result = _result(name, F.sum("_rows"), F.sum("_violations"))
             reports.append(rule.tally(df, rows).agg(F.array(result).alias("results")))
-    if predicates:
-        reports.append(df.agg(F.array(*predicates).alias("results")))
+    if shared:
+        reports.append(df.agg(F.array(*shared).alias("results")))
     return stack(reports).select(F.inline("results"))
 
 
+def enforce(*reports: DataFrame) -> None:
+    """Raise ``DataQualityError`` if any rule in these reports of ``validate`` is broken."""
+    if broken := sorted(stack(reports).where(F.col("n_violations") > 0).collect()):
+        counts = (f"{each.rule} fails for {each.n_violations} row(s)" for each in broken)
+        raise DataQualityError("; ".join(counts))
+
+
 def key_faults(df: DataFrame, key: Sequence[str], label: str) -> DataFrame:
     """One ``fault`` message for each value of ``key`` that is repeated or has a null."""
     value = F.to_json(F.struct(*key), {"ignoreNullFields": "false"})

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from gleanmill.operators.joins import Lookup, enrich
 from gleanmill.operators.profiling import profile
 from gleanmill.operators.union import stack
-from gleanmill.operators.validation import ForeignKey, Predicate, Unique, not_null, validate
+from gleanmill.operators.validation import (
+    AllReferenced,
+    ForeignKey,
+    Predicate,
+    Unique,
+    not_null,
+    validate,
+)
 from gleanmill.sources import read_table
 
 
@@ -14,26 +21,23 @@ def validate_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many line items and orders break each of seven integrity rules."""
     lines = read_table(spark, data_dir, "lineitem")
     orders = read_table(spark, data_dir, "orders")
-    own_rules = {
-        "shipdate_filled": not_null("l_shipdate"),
-        "quantity_positive": Predicate((F.col("l_quantity") > 0) & ~F.isnan("l_quantity")),
+    key_rules = {
         "line_key_unique": Unique(["l_orderkey", "l_linenumber"]),
         "part_exists": ForeignKey("l_partkey", read_table(spark, data_dir, "part"), "p_partkey"),
     }
     # Counting lines per order and day first keeps a giant order out of the join.
-    shipments = lines.groupBy("l_orderkey", "l_shipdate").count()
+    is_positive = (F.col("l_quantity") > 0) & ~F.isnan("l_quantity")
+    shipments = lines.groupBy("l_orderkey", "l_shipdate", is_positive.alias("is_positive")).count()
     order = Lookup(orders, "o_orderkey", ["o_orderdate"], on="l_orderkey", found_col="has_order")
     shipment_rules = {
+        "shipdate_filled": not_null("l_shipdate"),
+        "quantity_positive": Predicate(F.col("is_positive")),
         "order_exists": Predicate(F.col("has_order")),
         "shipped_after_order": Predicate(F.col("l_shipdate") >= F.col("o_orderdate")),
+        "order_has_lines": AllReferenced(F.when(F.col("has_order"), F.col("l_orderkey")), orders),
     }
-    return stack(
-        [
-            validate(lines, own_rules),
-            validate(enrich(shipments, [order], check=False), shipment_rules, weight="count"),
-            validate(orders, {"order_has_lines": ForeignKey("o_orderkey", lines, "l_orderkey")}),
-        ]
-    )
+    located = enrich(shipments, [order], check=False)
+    return stack([validate(lines, key_rules), validate(located, shipment_rules, weight="count")])
 
 
 def profile_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
 
@@ -13,6 +14,8 @@ from gleanmill.sources import SCHEMAS
 
 def sample_tables(scale: str) -> str:
     """The folder of sample tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -47,6 +50,13 @@ def sql_rows(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def _plain(value):
+    """Structs as tuples, whether Spark or DuckDB gave them."""
+    if isinstance(value, dict | tuple):
+        return tuple(map(_plain, value.values() if isinstance(value, dict) else value))
+    return list(map(_plain, value)) if isinstance(value, list) else value
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     rough = [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
@@ -63,7 +73,7 @@ def _same(actual, expected) -> bool:
 def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list[tuple]) -> None:
     """Compare rows in any order, allowing floats to differ by their order of summation."""
     actual, expected = (
-        sorted(rows_of(each) if isinstance(each, DataFrame) else map(tuple, each), key=_sort_key)
+        sorted(map(_plain, each.collect() if isinstance(each, DataFrame) else each), key=_sort_key)
         for each in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
@@ -83,3 +93,15 @@ def executed_plan(df: DataFrame) -> str:
     """Run ``df`` and return the plan that adaptive execution settled on."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def count_reads(df: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same rows, and a function that tells how many times over they have been read since."""
+    n_rows, n_read = df.count(), df.sparkSession.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(tally, df.schema), lambda: n_read.value / n_rows
