@@ -1,13 +1,14 @@
 """All jobs that can be run by name."""
 
-from gleanmill.plans.accounts import changes, database, groups, inspection, master
-from gleanmill.plans.activity import daily, estimates, events, journeys, trends
-from gleanmill.plans.contacts import learning, linking
+from gleanmill.plans.accounts import changes, database, exports, groups, inspection, master
+from gleanmill.plans.activity import compaction, daily, estimates, events, journeys, trends
+from gleanmill.plans.contacts import entities, learning, linking
 from gleanmill.plans.orders import demand, documents, outlook, point_in_time
 from gleanmill.plans.pages import content, offers
-from gleanmill.plans.payments import loading, monitoring, settlement
+from gleanmill.plans.payments import loading, monitoring, replay, settlement
 from gleanmill.plans.readings import meters
 from gleanmill.plans.sales import archive, quality, rankings, reports
+from gleanmill.plans.warehouse import erasure, join_keys, star
 from gleanmill.streaming import accounts, activity, payments
 
 # These read the source tables in a data folder.
@@ -31,12 +32,15 @@ BATCH_JOBS = (
     groups.account_group_roots,
     groups.roll_up_account_balances,
     groups.cluster_accounts,
+    exports.export_account_documents,
     linking.match_contacts_to_accounts,
     linking.merge_contact_fields,
     linking.resolve_contact_entities,
+    entities.refresh_contact_entities,
     learning.learn_record_matcher,
     loading.parse_raw_records,
     loading.load_payment_feeds,
+    replay.replay_quarantine,
     settlement.reconcile_payments_with_orders,
     settlement.age_receivables,
     monitoring.feed_quality_by_day,
@@ -82,6 +86,9 @@ BATCH_JOBS = (
     meters.reading_outliers,
     meters.resample_readings,
     meters.impute_missing_readings,
+    join_keys.discover_join_keys,
+    star.build_star_schema,
+    erasure.erase_deleted_accounts,
 )
 
 # These collect from exports, deliveries or a database.
@@ -90,6 +97,8 @@ IMPORT_JOBS = (
     archive.read_order_exports,
     events.read_event_exports,
     loading.read_landed_records,
+    compaction.compact_events,
+    compaction.look_up_account_events,
 )
 
 # These follow a landing folder.

@@ -5,6 +5,7 @@ from gleanmill.operators.changes import apply_changes, build_history, merge_chan
 from gleanmill.operators.components import connected_components, link_records
 from gleanmill.operators.conforming import Field, conform
 from gleanmill.operators.dedup import deduplicate, merge_fields
+from gleanmill.operators.dimensions import update_dimension
 from gleanmill.operators.discovery import discover_fields
 from gleanmill.operators.distributions import (
     classify_by_share,
@@ -20,8 +21,10 @@ from gleanmill.operators.engagement import (
     transitions,
     weekly_retention,
 )
+from gleanmill.operators.entities import resolve_new_records
 from gleanmill.operators.flatten import flatten_records
 from gleanmill.operators.hierarchy import find_roots, sum_subtrees
+from gleanmill.operators.inclusion import find_inclusions
 from gleanmill.operators.joins import Lookup, asof_join, enrich, join_groups
 from gleanmill.operators.matching import match_records
 from gleanmill.operators.ordered import OrderedGroups
@@ -35,15 +38,18 @@ from gleanmill.operators.summaries import correlate, pivot_table, summarize, top
 from gleanmill.operators.timeseries import find_gaps, resample, sessionize, trend, window_metrics
 from gleanmill.operators.union import union_sources
 from gleanmill.operators.validation import (
+    AllReferenced,
     ForeignKey,
     Predicate,
     Unique,
+    enforce,
     not_null,
     set_aside,
     validate,
 )
 
 __all__ = [
+    "AllReferenced",
     "Field",
     "ForeignKey",
     "Lookup",
@@ -60,11 +66,13 @@ __all__ = [
     "deduplicate",
     "discover_fields",
     "distribution_shift",
+    "enforce",
     "enrich",
     "exact_quantiles",
     "extract_pages",
     "extract_table_rows",
     "find_gaps",
+    "find_inclusions",
     "find_outliers",
     "find_roots",
     "flatten_records",
@@ -85,6 +93,7 @@ __all__ = [
     "profile",
     "reconcile",
     "resample",
+    "resolve_new_records",
     "rolling_distinct",
     "sample_per_group",
     "score_by_rank",
@@ -97,6 +106,7 @@ __all__ = [
     "transitions",
     "trend",
     "union_sources",
+    "update_dimension",
     "validate",
     "weekly_retention",
     "window_metrics",

@@ -1,6 +1,6 @@
 """Which cards describe the same person, and which account that is."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanmill.functions.text import email_key, filled, phone_key
@@ -45,7 +45,12 @@ def merge_contact_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts.select("contact_id", "email_key", *fields, "n_cards")
 
 
+def contact_keys() -> list[Column]:
+    """The values by which two cards are known to be about the same entity."""
+    return [email_key("email"), phone_key("phone")]
+
+
 def resolve_contact_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group cards into entities through any chain of shared emails or phone numbers."""
     cards = read_table(spark, data_dir, "contact_cards")
-    return link_records(cards, "record_id", [email_key("email"), phone_key("phone")])
+    return link_records(cards, "record_id", contact_keys())

@@ -35,6 +35,18 @@ def parse_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("record_id", "fmt", "raw", "is_malformed", *PAYMENT_FIELDS)
 
 
+def sort_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The latest version of every payment, and the rejected records with their text and reason."""
+    is_rejected = F.col("route") != ACCEPTED
+    # Parsing is the costly step, so it runs once for both tables.
+    records = materialize(
+        read_payment_records(spark, data_dir).withColumn("raw", F.when(is_rejected, F.col("raw")))
+    )
+    delivery = ["record_id", "feed", "received_at", "route"]
+    rejected = records.where(is_rejected).select(*delivery, "reason", "fmt", "raw")
+    return latest_payments(records.select(*PAYMENT_FIELDS, *delivery)), rejected
+
+
 def load_payment_feeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -44,21 +56,9 @@ def load_payment_feeds(
     ``quarantine``, with their raw text and the reason.
     """
     output_dir = output_dir or scratch_folder(spark, "payments")
-    is_rejected = F.col("route") != ACCEPTED
-    # Parsing is the costly step, so it runs once for both tables.
-    records = materialize(
-        read_payment_records(spark, data_dir).withColumn("raw", F.when(is_rejected, F.col("raw")))
-    )
-    delivery = ["record_id", "feed", "received_at", "route"]
-    publish(
-        records.where(is_rejected).select(*delivery, "reason", "fmt", "raw"),
-        f"{output_dir}/quarantine",
-    )
-    payments = (
-        latest_payments(records.select(*PAYMENT_FIELDS, *delivery))
-        .drop("received_at")
-        .withColumn("paid_month", month_label("paid_at"))
-    )
+    latest, rejected = sort_records(spark, data_dir)
+    publish(rejected, f"{output_dir}/quarantine")
+    payments = latest.drop("received_at").withColumn("paid_month", month_label("paid_at"))
     key = ["payment_id"]
     stored = publish(payments, f"{output_dir}/payments", key, partition_by=["paid_month"])
     return stored.drop("paid_month")

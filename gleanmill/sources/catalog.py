@@ -53,6 +53,9 @@ SCHEMAS = {
     "raw_records": """
         record_id bigint, feed string, fmt string, received_at timestamp_ntz, raw string""",
     "readings": "reading_id bigint, series string, ts timestamp_ntz, x double, y double",
+    "record_corrections": """
+        correction_id bigint, record_id bigint, submitted_at timestamp_ntz, fmt string,
+        raw string""",
     "region": "r_regionkey int, r_name string",
 }
 

@@ -9,8 +9,13 @@ from gleanmill.jobs import BATCH_JOBS
 from gleanmill.plans import sql_statement
 from tests.support import assert_matches_sql
 
-# These report on columns or rules, so they have rows even without data.
-FIXED_ROW_COUNTS = {"profile_orders": 6, "profile_activity_approx": 7, "validate_line_items": 7}
+# These report on columns, rules or placeholders, so they have rows even without data.
+FIXED_ROW_COUNTS = {
+    "build_star_schema": 2,
+    "profile_activity_approx": 7,
+    "profile_orders": 6,
+    "validate_line_items": 7,
+}
 
 JOBS_WITH_SQL = [
     job

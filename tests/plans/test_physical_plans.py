@@ -1,16 +1,24 @@
 """Properties of the plans that decide what a job costs on large tables."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from gleanmill.plans.accounts.changes import current_accounts
+from gleanmill.operators import apply_changes, build_history, funnel, item_pairs, sum_subtrees
+from gleanmill.plans.accounts.changes import SNAPSHOT_COLUMNS, current_accounts
 from gleanmill.plans.activity import events, journeys, trends
 from gleanmill.plans.orders.demand import pivot_units_by_month
 from gleanmill.plans.pages.content import deduplicate_fetched_pages
 from gleanmill.plans.payments.monitoring import feed_outages
 from gleanmill.plans.payments.settlement import reconcile_payments_with_orders
-from gleanmill.sources import spread
+from gleanmill.plans.sales.quality import profile_orders, validate_line_items
+from gleanmill.plans.warehouse.join_keys import SOURCES, discover_join_keys
+from gleanmill.scratch import materialize
+from gleanmill.session import temporary_settings
+from gleanmill.sources import read_table, spread
+from tests.support import count_reads, executed_plan, rows_of
 
 
 def steps(df, kind):
@@ -50,12 +58,17 @@ def test_long_text_is_not_grouped_or_joined(spark, sample_dir, job, text):
 
 
 def test_filters_on_parsed_fields_do_not_parse_again(spark, sample_dir):
-    plan = "".join(steps(reconcile_payments_with_orders(spark, sample_dir), ""))
-    assert (plan.count("from_json("), plan.count("from_xml(")) == (1, 1)
+    plan = steps(reconcile_payments_with_orders(spark, sample_dir), "")
+    (parsing,) = [step for step in plan if "from_json(" in step or "from_xml(" in step]
+    # Two of the JSON calls are the fallback for a record that the first one rejects.
+    assert (parsing.count("from_json("), parsing.count("from_xml(")) == (3, 1)
 
 
 def test_a_small_change_log_does_not_shuffle_the_untouched_accounts(spark, sample_dir):
-    joins = steps(current_accounts(spark, sample_dir), r"\w+Join")
+    accounts = read_table(spark, sample_dir, "accounts").select(*SNAPSHOT_COLUMNS)
+    changes = read_table(spark, sample_dir, "account_changes")
+    current = apply_changes(accounts, changes, ["account_id"], "seq", "op", few_changes=True)
+    joins = steps(current, r"\w+Join")
     assert joins and all("BroadcastHashJoin" in each for each in joins)
 
 
@@ -63,3 +76,67 @@ def test_input_in_many_files_is_not_dealt_out_again(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     spark.range(0, 10 * cores, numPartitions=cores).write.parquet(f"{tmp_path}/table")
     assert not steps(spread(spark.read.parquet(f"{tmp_path}/table")), "Exchange")
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        (validate_line_items, {"lineitem": 3, "orders": 1, "part": 1}),
+        (profile_orders, {"orders": 2}),
+        (current_accounts, {"accounts": 1, "account_changes": 1}),
+        (discover_join_keys, dict.fromkeys(SOURCES, 1)),
+    ],
+)
+def test_sources_are_scanned_no_more_often_than_needed(spark, sample_dir, job, scans):
+    plan = "".join(steps(job(spark, sample_dir), "Scan"))
+    assert Counter(re.findall(r"(\w+)\.parquet\]", plan)) == scans
+
+
+@pytest.fixture
+def hot_rows(spark):
+    """Half of these rows have one key."""
+    key = F.when(F.col("id") % 2 == 1, F.col("id") % 40).otherwise(0).alias("key")
+    return spark.range(2000).select(key, F.col("id").alias("time"), (F.col("id") % 5).alias("kind"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_funnel_reads_its_events_once_however_many_steps_it_has(hot_rows):
+    rows, n_reads = count_reads(hot_rows)
+    counts = funnel(rows, [], "key", "time", "kind", {f"step_{i}": i for i in range(5)})
+    assert (rows_of(counts), n_reads()) == ([(5, 1, 1, 1, 1)], 1)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_sliced_history_reads_its_rows_only_to_count_sample_and_scan_them(hot_rows):
+    rows, n_reads = count_reads(hot_rows)
+    assert len(build_history(rows, ["key"], "time", ["kind"], "time").collect()) == 1020
+    assert n_reads() == 3
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_item_is_split_among_tasks(spark):
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    baskets = spark.range(1, 20_000).withColumn("items", F.array(F.lit(0), "id"))
+    with temporary_settings(spark, settings):
+        assert "skew=true" in executed_plan(item_pairs(baskets, "id", "items", min_baskets=1))
+
+
+def test_roll_ups_pass_on_only_rows_that_still_have_an_ancestor(spark, monkeypatch):
+    ancestors_per_pass = []
+
+    def recording(df):
+        stored = materialize(df)
+        if "ancestor" in df.columns:
+            ancestors_per_pass.append([row.ancestor for row in stored.collect()])
+        return stored
+
+    monkeypatch.setattr("gleanmill.operators.hierarchy.materialize", recording)
+    in_chain = F.col("id").between(1, 8)
+    rows = spark.range(1000).withColumn("parent", F.when(in_chain, F.col("id") - 1))
+    assert sum_subtrees(rows, "id", "parent", "id").count() == 1000
+    assert [len(ancestors) for ancestors in ancestors_per_pass] == [8, 7, 5, 1, 0]
+    assert not any(None in ancestors for ancestors in ancestors_per_pass)

@@ -22,6 +22,7 @@ ALWAYS_FILLED = {
     "page_fetches": ["url"],
     "products": ["name"],
     "raw_records": ["feed", "fmt", "received_at"],
+    "record_corrections": ["record_id", "submitted_at"],
 }
 HOT_COLUMNS = {
     "account_changes": ["account_id"],
@@ -34,6 +35,7 @@ HOT_COLUMNS = {
     "orders": ["o_custkey"],
     "page_fetches": ["url"],
     "readings": ["series"],
+    "record_corrections": ["record_id"],
 }
 WITH_COPIES = ("account_changes", "activity_log", "events", "lineitem", "order_docs")
 
