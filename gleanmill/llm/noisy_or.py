@@ -1,9 +1,10 @@
 """A sentence classifier that is learned from labels of whole texts.
 
-A sentence is toxic with probability ``sigmoid(PRIOR + weights of its words' features)``, and a
-text is toxic if any of its sentences is: ``1 - prod(1 - p)``, the noisy-or. Features are whole
-words and their byte n-grams, so inflected forms share their evidence. Weights are never negative,
-so friendly words cannot outweigh an insult.
+A word's evidence is the sum of the weights of its features: the whole word and its byte n-grams, so
+that inflected forms share what is learned. A sentence's odds of being toxic start very low, and
+each word adds to them exponentially in its evidence. One strong word therefore decides, while many
+weak ones do not add up and friendly ones outweigh nothing. A text is toxic if any of its sentences
+is: ``1 - prod(1 - p)``, the noisy-or.
 """
 
 from collections.abc import Iterator
@@ -13,13 +14,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gleanmill.llm.tasks import owners_of, positions_in, run_starts
+from gleanmill.llm.tasks import owners_of, run_starts
 from gleanmill.llm.words import Words, extend_hash, hash_range, hash_strings, split_words
 
-# The log-odds of a sentence without evidence. It is so low that length alone condemns no text.
-PRIOR = -16.0
+# The odds of a sentence without evidence. They are so low that length alone condemns no text.
+PRIOR_ODDS = 1e-7
 MAX_FEATURES = 4096
 
+# More evidence than this would only overflow.
+_CERTAIN_EVIDENCE = 100
 _GRAM_BYTES = range(4, 10)
 _FILTER_SIZE = 1 << 18
 # A feature is tried if it is this many times as common in toxic texts as in clean ones.
@@ -54,8 +57,8 @@ class SentenceModel(NamedTuple):
         words = split_words(sentences)
         holders, features = _find_features(words.vocabulary, self.features)
         evidence = np.bincount(holders, self.weights[features], len(words.vocabulary))
-        sums = np.bincount(owners_of(words.per_text), evidence[words.codes], len(sentences))
-        return np.logaddexp(0, PRIOR + sums)
+        odds = np.bincount(owners_of(words.per_text), _odds(evidence)[words.codes], len(sentences))
+        return np.log1p(PRIOR_ODDS + odds)
 
 
 def fit_sentence_model(
@@ -79,12 +82,12 @@ def fit_sentence_model(
     n_plain = sentences.per_text - np.bincount(owner, minlength=len(texts))
 
     def gradient(current: np.ndarray) -> np.ndarray:
-        logits = PRIOR + np.bincount(used_in, np.bincount(holders, current[held])[used_word])
-        hazards = np.logaddexp(0, logits)
-        totals = np.bincount(owner, hazards, len(texts)) + n_plain * np.logaddexp(0, PRIOR)
+        word_odds = _odds(np.bincount(holders, current[held]))
+        odds = PRIOR_ODDS + np.bincount(used_in, word_odds[used_word])
+        totals = np.bincount(owner, np.log1p(odds), len(texts)) + n_plain * np.log1p(PRIOR_ODDS)
         per_text = weights * np.where(is_toxic, np.exp(-totals) / np.expm1(-totals), 1)
-        per_sentence = per_text[owner] * np.exp(logits - hazards)
-        per_word = np.bincount(used_word, per_sentence[used_in])
+        per_sentence = per_text[owner] / (1 + odds)
+        per_word = np.bincount(used_word, per_sentence[used_in]) * (PRIOR_ODDS + word_odds)
         return np.bincount(held, per_word[holders], len(features)) + l1
 
     # Projected gradient descent with momentum, and with steps scaled per feature as in Adam.
@@ -97,6 +100,11 @@ def fit_sentence_model(
     return SentenceModel(features[fitted > 0], fitted[fitted > 0])
 
 
+def _odds(evidence: np.ndarray) -> np.ndarray:
+    """What words with this evidence add to the odds of their sentence."""
+    return PRIOR_ODDS * np.expm1(np.minimum(evidence, _CERTAIN_EVIDENCE))
+
+
 def _features(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Word numbers and feature hashes, one kind at a time, ignoring case and punctuation."""
     cleaned = pc.replace_substring_regex(pc.utf8_lower(vocabulary), r"[^\pL\pN\pM]+", " ")

@@ -22,7 +22,7 @@ def train_toxicity_model(
     labels: DataFrame,
     max_texts: int = 4000,
     max_bytes: int = 10_000_000,
-    l1: float = 1.0,
+    l1: float = 0.5,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
