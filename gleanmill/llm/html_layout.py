@@ -143,7 +143,7 @@ class _Numbering:
     def __init__(self, element: Element):
         self._is_ordered = element.tag == "ol"
         self._step = -1 if "reversed" in element.attributes else 1
-        n_items = sum(not isinstance(each, str) and each.tag == "li" for each in element.children)
+        n_items = len(element.children_named("li"))
         self._next = _number(element.attributes.get("start"), 1 if self._step > 0 else n_items)
 
     def marker(self, item: Element) -> str:
@@ -218,7 +218,7 @@ def _is_removed(element: Element, style: dict[str, str]) -> bool:
 def _shown_children(element: Element) -> list:
     children = element.children
     if element.tag == "details" and "open" not in element.attributes:
-        return [each for each in children if not isinstance(each, str) and each.tag == "summary"][:1]
+        return element.children_named("summary")[:1]
     if element.tag in _PREFORMATTED and children and isinstance(children[0], str):
         return [re.sub(r"\A\r?\n", "", children[0]), *children[1:]]
     return children

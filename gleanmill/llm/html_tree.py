@@ -16,7 +16,9 @@ BLOCKS = (HEADINGS | _TABLE_PARTS).union(
     figure footer form header hgroup hr legend li listing main menu nav ol p pre search section
     summary table ul xmp""".split()
 )
-_VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
+_VOID = frozenset(
+    "area base br col embed frame hr img input link meta param source track wbr".split()
+)
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
 _SCOPES = CELLS | {"button", "caption", "object", "table", "template"}
 
@@ -53,6 +55,9 @@ class Element(NamedTuple):
     attributes: dict[str, str]
     children: list
 
+    def children_named(self, tag: str) -> list["Element"]:
+        return [each for each in self.children if not isinstance(each, str) and each.tag == tag]
+
 
 def parse_html(page: str) -> Element:
     """The page's tree under an implied ``body``. Any text is accepted, in linear time."""
@@ -69,8 +74,8 @@ def parse_html(page: str) -> Element:
         tree.start(tag, markup["attributes"])
         if tag in _RAW_TEXT and tree.is_open(tag):
             end = re.compile(rf"</{tag}(?=[\s/>])|\Z", re.I | re.A).search(page, position).start()
-            tree.add_text(_unescape(page[position:end]) if tag == "textarea" else page[position:end])
-            position = end
+            text, position = page[position:end], end
+            tree.add_text(_unescape(text) if tag == "textarea" else text)
     tree.add_text(_unescape(page[position:]))
     return tree.root
 

@@ -80,7 +80,8 @@ def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of each page, with its paragraphs, lists and tables laid out."""
-    return render_pages(read_corpus_table(spark, data_dir, "pages")).select("page_id", "url", "text")
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return render_pages(pages).select("page_id", "url", "text")
 
 
 def plan_source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

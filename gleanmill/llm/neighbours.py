@@ -87,8 +87,9 @@ def nearest_neighbours(
             asked.select("*", F.lit(True))
         )
     )
-    n_kinds, n_dimensions = points.agg(F.count_distinct("is_query"), F.max(F.size("vector"))).first()
-    if n_kinds < 2:
+    has_both = F.bool_or("is_query") & ~F.bool_and("is_query")
+    can_search, n_dimensions = points.agg(has_both, F.max(F.size("vector"))).first()
+    if not can_search:
         matches, recall = vectors.sparkSession.createDataFrame([], _MATCHES), 1.0
     else:
         sample = sample_rows(points.where("NOT is_query"), n_fit_rows, seed)
@@ -120,7 +121,9 @@ def _rank_along(curves: Sequence[Curve], points: DataFrame, n_dimensions: int) -
             listed = as_lists(keys.ravel(), np.full(len(keys), len(curves)))
             yield [batch["id"], batch["is_query"], listed]
 
-    keyed = materialize(map_batches(points, find_keys, "id long, is_query boolean, keys array<long>"))
+    keyed = materialize(
+        map_batches(points, find_keys, "id long, is_query boolean, keys array<long>")
+    )
     on_curves = keyed.select("id", "is_query", F.posexplode("keys").alias("curve", "key"))
     is_row = (~F.col("is_query")).cast("int")
     placed = with_prefix_sum(on_curves, "place", is_row, ["curve"], ["key", "id", "is_query"])

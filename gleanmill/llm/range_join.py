@@ -195,4 +195,4 @@ def _join_block(threshold: float, n_dimensions: int, block: Batches) -> Iterator
 
 def _link_counts(rows: pa.RecordBatch, counts: np.ndarray) -> list:
     linked = np.flatnonzero(counts)
-    return [rows["id"].take(linked), rows["draw"].take(linked), counts[linked], [None] * len(linked)]
+    return [*rows.select(["id", "draw"]).take(linked).columns, counts[linked], [None] * len(linked)]

@@ -69,7 +69,8 @@ def map_groups(
         for _, group in itertools.groupby(pieces, lambda piece: [piece[key][0] for key in keys]):
             yield from work(group)
 
-    return map_batches(df.repartition(*keys).sortWithinPartitions(*keys, *order), each_group, schema)
+    grouped = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return map_batches(grouped, each_group, schema)
 
 
 def split_leading(group: Batches, flag: str) -> tuple[pa.RecordBatch, Batches]:

@@ -157,4 +157,5 @@ def _has_digest(data: bytes, stated: str | None) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return False
     digest = hashlib.new(algorithm, data).digest()
-    return value.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
+    in_base32 = base64.b32encode(digest).decode().lower()
+    return value.rstrip("=") in (in_base32.rstrip("="), digest.hex())

@@ -19,7 +19,10 @@ def text_of(html):
 @pytest.mark.parametrize(
     "html, text",
     [
-        ("<h1>Title</h1><p>one\n  two<p>three<div>four</div>five", "Title\n\none two\n\nthree\n\nfour\nfive"),
+        (
+            "<h1>Title</h1><p>one\n  two<p>three<div>four</div>five",
+            "Title\n\none two\n\nthree\n\nfour\nfive",
+        ),
         ("<div><div> <p>a</p> </div></div><div></div>b", "a\n\nb"),
         ("un<b>bro</b>ken <i> and </i> spaced", "unbroken and spaced"),
         ("a<br>b<br/><br>c</br>d<br><div>e</div>", "a\nb\n\nc\nd\ne"),
@@ -90,7 +93,9 @@ def test_lists_and_tables(html, lines):
     st.lists(
         st.tuples(
             st.sampled_from(["<{}>", "<{}>", "</{}>", "<{} colspan=2 rowspan=0/>"]),
-            st.sampled_from("table caption tbody tr td th ul ol li p div b a pre h1 dd svg".split()),
+            st.sampled_from(
+                "table caption tbody tr td th ul ol li p div b a pre h1 dd svg".split()
+            ),
         ),
         max_size=40,
     )

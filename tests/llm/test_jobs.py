@@ -59,7 +59,15 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     [
         ([], {}),
         (
-            [(1, None), (2, ""), (3, "a b"), (3, "a b"), (4, "A b"), (None, "c"), (5, prose(99_000, 1))],
+            [
+                (1, None),
+                (2, ""),
+                (3, "a b"),
+                (3, "a b"),
+                (4, "A b"),
+                (None, "c"),
+                (5, prose(99_000, 1)),
+            ],
             {3: 2, None: 1, 5: 99_000},
         ),
     ],

@@ -30,7 +30,9 @@ def test_each_source_gets_exactly_its_budget(spark):
     chance = random.Random(0)
     counts = {"b": 300, "B": 2, "a10": 60, "a2": 25, "é": 40, "～": 9, "😀": 30, "": 5, None: 50}
     rows = [(None, "only empty"), (" \t", "b"), (prose(200_000, 1), "b")]
-    rows += [(prose(chance.randrange(400), n), name) for name in counts for n in range(counts[name])]
+    rows += [
+        (prose(chance.randrange(400), n), name) for name in counts for n in range(counts[name])
+    ]
     rows = [(key, text, source) for key, (text, source) in enumerate(rows)]
     sizes = Counter()
     for _, text, source in rows:
@@ -70,7 +72,9 @@ def test_the_excess_of_full_sources_is_shared_again(spark):
 
 
 def test_named_weights_with_repeated_rows_and_null_ids(spark):
-    rows = [(1, " a\nb  c ", "x"), (1, " a\nb  c ", "x"), (None, "d e", None), (2, "f g", "unlisted")]
+    rows = [
+        (1, " a\nb  c ", "x"), (1, " a\nb  c ", "x"), (None, "d e", None), (2, "f g", "unlisted")
+    ]
     docs = documents_of(spark, rows)
     mix = apply_mixture(docs, plan_mixture(docs, {"x": 8, None: 2, "absent": 5}))
     expected = [(1, " a\nb  c "), (1, " a\nb  c "), (1, " a\nb"), (None, "d e")]

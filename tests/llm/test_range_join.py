@@ -20,7 +20,9 @@ def brute_force(matrix, threshold):
     "n_dimensions, threshold, block_rows, max_pivots",
     [(3, 0.997, 20, 4096), (6, 0.9, 30, 7), (64, 0.9, 4096, 4096), (2, -0.5, 300, 4096)],
 )
-def test_links_are_those_of_comparing_all_pairs(spark, n_dimensions, threshold, block_rows, max_pivots):
+def test_links_are_those_of_comparing_all_pairs(
+    spark, n_dimensions, threshold, block_rows, max_pivots
+):
     chance = np.random.default_rng(n_dimensions)
     matrix = chance.normal(size=(900, n_dimensions))
     matrix[:200] = matrix[0] + 0.33 * matrix[:200]

@@ -17,7 +17,9 @@ LOOKS_LIKE_A_RECORD = "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
 
 
 def pages_of(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return with_clashing_columns(
+        spark.createDataFrame(rows, "page_id long, url string, html string")
+    )
 
 
 def digest_of(html):
@@ -48,7 +50,9 @@ def test_pages_come_back_whole_and_copies_as_revisits(spark, tmp_path):
         record, payload = records[key], (html or "").encode()
         assert (record.url, record.date, record.fault) == (url, "2024-05-06T00:00:00Z", None)
         assert (record.payload_bytes, record.payload_digest) == (len(payload), digest_of(html))
-        expected = ("revisit", originals[key], None) if key in originals else ("response", None, payload)
+        expected = ("revisit", originals[key], None) if key in originals else (
+            "response", None, payload
+        )
         assert (record.record_type, record.refers_to, record.payload) == expected
     assert records[9].refers_to_id == records[3].record_id
 
@@ -56,7 +60,9 @@ def test_pages_come_back_whole_and_copies_as_revisits(spark, tmp_path):
 def test_odd_rows_and_small_payloads(spark, tmp_path):
     rows = [(1, "a\r\nWARC-Type: x", "ab"), (2, None, "ab"), (None, "u", "abc")]
     rows += [(3, "u", "abc"), (4, "u", "abc"), (4, "u", "abc")]
-    manifest = write_warc(pages_of(spark, rows), str(tmp_path), min_revisit_bytes=3, archive_bytes=1)
+    manifest = write_warc(
+        pages_of(spark, rows), str(tmp_path), min_revisit_bytes=3, archive_bytes=1
+    )
     assert rows_of(manifest, "n_records") == [(1,)] * 6
     records = read_warc(spark, str(tmp_path))
     expected = [(1, None), (2, None), (None, None), (3, None), (4, 3), (4, 3)]
