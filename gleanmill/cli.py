@@ -10,6 +10,8 @@ from gleanmill.jobs import BATCH_JOBS, IMPORT_JOBS, STREAMING_JOBS
 from gleanmill.session import build_session
 from gleanmill.sources import publish
 
+ALL_JOBS = (*BATCH_JOBS, *IMPORT_JOBS, *STREAMING_JOBS)
+
 
 def _add_job(commands, job: Callable) -> None:
     description = inspect.getdoc(job)
@@ -31,18 +33,18 @@ def _add_job(commands, job: Callable) -> None:
     command.add_argument("--save", metavar="PATH", help="publish the result instead of showing it")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = ALL_JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="gleanmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (*BATCH_JOBS, *IMPORT_JOBS, *STREAMING_JOBS):
+    for job in jobs:
         _add_job(commands, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = ALL_JOBS) -> None:
     """Run the job that the arguments name, and show or publish its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, save_path = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("gleanmill").setLevel(logging.INFO)
