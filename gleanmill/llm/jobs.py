@@ -115,3 +115,17 @@ def find_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 50, the five nearest of all the others."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+CORPUS_JOBS = (
+    group_similar_documents,
+    archive_pages,
+    count_document_tokens,
+    score_document_likelihood,
+    group_similar_embeddings,
+    render_page_text,
+    plan_source_mixture,
+    pack_documents,
+    score_document_toxicity,
+    find_nearest_embeddings,
+)
