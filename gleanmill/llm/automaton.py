@@ -5,11 +5,12 @@ for the next token follows its failure arc to the state that has forgotten the o
 the root, which has an arc for every token (Allauzen, Mohri and Roark, ACL 2003).
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+from gleanmill.llm.tasks import run_starts
 from gleanmill.llm.words import extend_hash
 
 # The token after each text. Its state is the start state of the next text.
@@ -19,45 +20,53 @@ ROOT = 0
 _LANE_LENGTH = 256
 
 
+def unused_bits(length: int, key_bits: int) -> np.uint64:
+    """How many of the last bits of an n-gram's key are zero. A single token keeps all of them."""
+    return np.uint64(0 if length == 1 else 64 - key_bits)
+
+
+def hash_ngrams(
+    hashes: np.ndarray, tokens: np.ndarray, length: int, key_bits: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in ``tokens`` at which an n-gram of ``length`` ends, and the key of each.
+
+    Tokens index the ``hashes`` of the words and finish with ``END``, which also stands before the
+    first text. An n-gram may begin with the ``END`` before its text, but reaches no further back.
+    """
+    words = hashes[tokens]
+    keys, is_inside = words, np.ones(len(tokens), dtype=bool)
+    for back in range(1, length):
+        keys = extend_hash(np.roll(keys, 1), words)
+        if back < length - 1:
+            is_inside &= np.roll(tokens, back) != END
+    unused = unused_bits(length, key_bits)
+    return np.flatnonzero(is_inside), keys[is_inside] >> unused << unused
+
+
 class NGrams(NamedTuple):
-    """The distinct n-grams of one length, sorted by their hashed ``keys``.
+    """The distinct n-grams of one length, in the order of their keys.
 
     ``prefix`` and ``suffix`` point to the shorter n-grams without the last and the first token.
     """
 
-    keys: np.ndarray
     last_token: np.ndarray
     prefix: np.ndarray
     suffix: np.ndarray
-    training_counts: np.ndarray
-
 
-def find_ngrams(
-    hashes: np.ndarray, tokens: np.ndarray, is_training: np.ndarray, order: int, key_bits: int
-) -> Iterator[NGrams]:
-    """The n-grams of lengths 1 to ``order`` in ``tokens``, which index the sorted ``hashes``.
 
-    An n-gram may begin with the ``END`` before its text, but reaches no further back. The tokens
-    finish with ``END``, which also stands before the first text. Single tokens keep their whole
-    hash as key, and longer n-grams its first ``key_bits``.
-    """
-    each, nothing = np.arange(len(hashes), dtype=np.int32), np.zeros(len(hashes), dtype=np.int32)
-    counts = np.bincount(tokens[is_training], minlength=len(hashes))
-    yield NGrams(hashes, each, nothing, nothing, counts)
-
-    mask = ~np.uint64(2 ** (64 - key_bits) - 1)
-    ending_here, running = tokens, hashes[tokens]
+def find_ngrams(hashes: np.ndarray, tokens: np.ndarray, order: int, key_bits: int) -> list[NGrams]:
+    """The n-grams of lengths 1 to ``order`` in ``tokens``, which index the sorted ``hashes``."""
+    nothing = np.zeros(len(hashes), dtype=np.int32)
+    found, ending_here = [NGrams(np.arange(len(hashes)), nothing, nothing)], tokens
     for length in range(2, order + 1):
-        before = np.roll(ending_here, 1)
-        ends = np.flatnonzero((before >= 0) & ((length == 2) | (np.roll(tokens, 1) != END)))
-        running = extend_hash(np.roll(running, 1), hashes[tokens])
-        keys, numbers = np.unique(running[ends] & mask, return_inverse=True)
-        example = np.empty(len(keys), dtype=np.int32)
-        example[numbers] = ends
-        counts = np.bincount(numbers[is_training[ends]], minlength=len(keys))
-        yield NGrams(keys, tokens[example], before[example], ending_here[example], counts)
-        ending_here = np.full(len(tokens), -1, dtype=np.int32)
-        ending_here[ends] = numbers
+        ends, keys = hash_ngrams(hashes, tokens, length, key_bits)
+        by_key = np.argsort(keys)
+        ends, is_new = ends[by_key], run_starts(keys[by_key])
+        examples = ends[is_new]
+        found.append(NGrams(tokens[examples], ending_here[examples - 1], ending_here[examples]))
+        ending_here = np.zeros(len(tokens), dtype=np.int32)
+        ending_here[ends] = np.cumsum(is_new) - 1
+    return found
 
 
 class BackoffAutomaton:
@@ -70,7 +79,7 @@ class BackoffAutomaton:
 
     def __init__(
         self,
-        ngrams: Iterable[NGrams],
+        ngrams: Sequence[NGrams],
         counts: Sequence[np.ndarray],
         root_probabilities: np.ndarray,
         prior_weight: float,

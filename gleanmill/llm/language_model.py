@@ -10,7 +10,6 @@ The model grows with the corpus, so no machine holds it whole, and none of it is
    traverses it once.
 """
 
-import itertools
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -18,14 +17,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanmill.functions.columns import quoted
-from gleanmill.llm.automaton import END, BackoffAutomaton, NGrams, find_ngrams
-from gleanmill.llm.tasks import Batches, map_batches, map_groups, map_texts, row_chunks
+from gleanmill.llm.automaton import END, BackoffAutomaton, find_ngrams, hash_ngrams, unused_bits
+from gleanmill.llm.tasks import CHUNK_BYTES, Batches, map_batches, map_groups, map_texts, row_chunks
+from gleanmill.llm.varints import pack, pack_sorted, unpack, unpack_sorted
 from gleanmill.llm.words import hash_range, hash_strings, split_words, whole_text
+from gleanmill.operators.union import stack
 from gleanmill.scratch import materialize, release
 
 # The key of a longer n-gram has this many bits more than it takes to number the corpus's tokens.
@@ -38,9 +38,10 @@ _PSEUDO_COUNT = 0.5
 _BLOCKS = """
     ids array<long>, is_training array<boolean>, lengths array<long>,
     n_tokens long, hashes binary, tokens binary"""
-_QUESTIONS = "block long, length int, shard long, keys binary, counts binary"
-_ANSWERS = "block long, length int, shard long, counts binary, n_seen long, n_distinct long"
-_SCORES = "id long, is_training boolean, n_tokens long, n_known long, base_score double, score double"
+_QUESTIONS = "block long, shard long, keys binary, counts binary"
+_ANSWERS = "block long, shard long, counts binary, n_seen long, n_distinct long"
+_SCORES = """
+    id long, is_training boolean, n_tokens long, n_known long, base_score double, score double"""
 
 
 def score_texts(
@@ -48,7 +49,7 @@ def score_texts(
     is_training: Column,
     order: int = 3,
     prior_weight: float = 500.0,
-    block_bytes: int = 8 * 1024 * 1024,
+    block_bytes: int = CHUNK_BYTES,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -75,17 +76,19 @@ def score_texts(
     n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 1
     model = _Model(order, prior_weight, key_bits=min(n_tokens.bit_length() + _SPARE_KEY_BITS, 64))
 
-    ask = partial(_ask, model, math.ceil(n_tokens / _TOKENS_PER_SHARD))
-    questions = map_batches(blocks, ask, _QUESTIONS)
-    answers = materialize(map_groups(questions, ["length", "shard"], _answer, _ANSWERS))
+    # One length at a time, so that the shuffle files of only one are on disk.
+    answers, n_shards = [], math.ceil(n_tokens / _TOKENS_PER_SHARD)
+    for length in range(1, order + 1):
+        questions = map_batches(blocks, partial(_ask, model, length, n_shards), _QUESTIONS)
+        answered = map_groups(questions, ["shard"], _answer, _ANSWERS)
+        answers.append(materialize(answered.withColumn("length", F.lit(length))))
     totals = [F.zeroifnull(F.sum(name)) for name in ("n_seen", "n_distinct")]
-    train_tokens, n_words = answers.where("length = 1").agg(*totals).first()
+    train_tokens, n_words = answers[0].agg(*totals).first()
 
     score = partial(_score_block, model, train_tokens + _PSEUDO_COUNT * (n_words + 1))
-    replies = answers.select("block", "length", "shard", "counts")
-    answered = blocks.unionByName(replies, allowMissingColumns=True)
+    answered = stack([blocks, *answers]).drop("n_seen", "n_distinct")
     scores = materialize(map_groups(answered, ["block"], score, _SCORES, ["length", "shard"]))
-    release(blocks, answers)
+    release(blocks, *answers)
     return scores.select(
         F.col("id").alias(id_col),
         "is_training",
@@ -109,67 +112,48 @@ class _Block:
     def __init__(self, row: pa.RecordBatch):
         self.ids, self.is_training = row["ids"][0].values, row["is_training"][0].values
         self.lengths = row["lengths"][0].values.to_numpy()
-        self.hashes = np.cumsum(_unpack(row["hashes"][0]))
-        self.tokens = _unpack(row["tokens"][0]).astype(np.int32)
-
-    def ngrams(self, model: _Model) -> Iterator[NGrams]:
-        is_training = np.repeat(self.is_training.to_numpy(zero_copy_only=False), self.lengths)
-        return find_ngrams(self.hashes, self.tokens, is_training, model.order, model.key_bits)
+        hashes = np.frombuffer(row["hashes"][0].as_py(), dtype="<u8")
+        self.hashes, places = np.unique(hashes, return_inverse=True)
+        self.tokens = places.astype(np.int32)[unpack(row["tokens"][:1])[0]]
 
     def sum_per_text(self, per_token: np.ndarray) -> np.ndarray:
         return np.add.reduceat(per_token, np.cumsum(self.lengths) - self.lengths)
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers, compressed byte plane by byte plane so that unused bytes cost nothing."""
-    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _pack_sorted(keys: np.ndarray) -> bytes:
-    return _pack(np.diff(keys, prepend=np.uint64(0)))
-
-
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1)
-    return np.stack(planes, axis=1).view("<u8").ravel()
-
-
 def _pack_block(chunk: pa.RecordBatch) -> list:
     words = split_words(chunk["text"])
-    # The end token takes the hash 0, and so the first place among the sorted hashes.
-    unsorted = np.append(hash_strings(words.vocabulary), np.uint64(0))
-    hashes, places = np.unique(unsorted, return_inverse=True)
-    tokens = np.insert(places[words.codes], np.cumsum(words.per_text), END)
+    # The end token takes the hash 0, so that it keeps its place when the hashes are sorted.
+    hashes = np.insert(hash_strings(words.vocabulary), END, 0).astype("<u8").tobytes()
+    tokens = np.insert(words.codes + 1, np.cumsum(words.per_text), END)
     row = [chunk["id"].to_pylist(), chunk["is_training"].to_pylist(), words.per_text + 1]
-    return [[value] for value in (*row, len(tokens), _pack_sorted(hashes), _pack(tokens))]
+    row += [len(tokens), hashes]
+    return [*[[value] for value in row], pack(tokens, np.array([len(tokens)]))]
 
 
-def _ask(model: _Model, n_shards: int, blocks: Batches) -> Iterator[list]:
+def _ask(model: _Model, length: int, n_shards: int, blocks: Batches) -> Iterator[list]:
     for row in row_chunks(blocks, 1):
-        for length, grams in enumerate(_Block(row).ngrams(model), 1):
-            shards, starts = np.unique(hash_range(grams.keys, n_shards), return_index=True)
-            parts = [slice(*ends) for ends in itertools.pairwise([*starts, len(grams.keys)])]
-            yield [
-                [row["block"][0]] * len(shards),
-                [length] * len(shards),
-                shards,
-                [_pack_sorted(grams.keys[part]) for part in parts],
-                [_pack(grams.training_counts[part]) for part in parts],
-            ]
+        block = _Block(row)
+        ends, keys = hash_ngrams(block.hashes, block.tokens, length, model.key_bits)
+        keys, numbers = np.unique(keys, return_inverse=True)
+        is_training = np.repeat(np.asarray(block.is_training), block.lengths)[ends]
+        counts = np.bincount(numbers[is_training], minlength=len(keys))
+        shards, n_keys = np.unique(hash_range(keys, n_shards), return_counts=True)
+        if len(shards):
+            short_keys = pack_sorted(keys >> unused_bits(length, model.key_bits), n_keys)
+            yield [np.repeat(row["block"], len(shards)), shards, short_keys, pack(counts, n_keys)]
 
 
 def _answer(shard: Batches) -> Iterator[list]:
     """Each question's corpus-wide counts. The first answer also reports the shard's totals."""
     questions = pa.concat_batches(list(shard))
-    keys = [np.cumsum(_unpack(packed)) for packed in questions["keys"]]
-    _, numbers = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.concatenate([_unpack(packed) for packed in questions["counts"]])
-    totals = np.bincount(numbers, weights=counts).astype(np.int64)
-    replies = np.split(totals[numbers], np.cumsum([len(asked) for asked in keys])[:-1])
-    is_first = np.arange(len(replies)) == 0
+    keys, n_keys = unpack_sorted(questions["keys"])
+    _, numbers = np.unique(keys, return_inverse=True)
+    totals = np.bincount(numbers, weights=unpack(questions["counts"])[0]).astype(np.int64)
+    is_first = np.arange(questions.num_rows) == 0
     yield [
-        *questions.select(["block", "length", "shard"]).columns,
-        [_pack(reply) for reply in replies],
+        questions["block"],
+        questions["shard"],
+        pack(totals[numbers], n_keys),
         is_first * totals.sum(),
         is_first * np.count_nonzero(totals),
     ]
@@ -179,13 +163,12 @@ def _score_block(model: _Model, smoothed_total: float, group: Batches) -> Iterat
     """``group`` is a block, followed by its answers in the order of their keys."""
     rows = pa.concat_batches(list(group))
     block, answers = _Block(rows), rows.slice(1)
-    pieces = [[np.empty(0)] for _ in range(model.order)]
-    for length, packed in zip(answers["length"].to_numpy(), answers["counts"]):
-        pieces[length - 1].append(_unpack(packed))
-    counts = [np.concatenate(pieces.pop(0)) for _ in range(model.order)]
+    lengths = answers["length"].to_numpy()
+    counts = [unpack(answers["counts"].filter(lengths == n))[0] for n in range(1, model.order + 1)]
 
     unigrams = (counts[0] + _PSEUDO_COUNT) / smoothed_total
-    automaton = BackoffAutomaton(block.ngrams(model), counts, unigrams, model.prior_weight)
+    ngrams = find_ngrams(block.hashes, block.tokens, model.order, model.key_bits)
+    automaton = BackoffAutomaton(ngrams, counts, unigrams, model.prior_weight)
     yield [
         block.ids,
         block.is_training,

@@ -4,10 +4,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gleanmill.llm.automaton import END, ROOT, BackoffAutomaton, find_ngrams
+from gleanmill.llm.automaton import END, ROOT, BackoffAutomaton, find_ngrams, hash_ngrams
 from gleanmill.llm.language_model import score_texts
+from gleanmill.llm.varints import pack, pack_sorted, unpack, unpack_sorted
 from tests.llm.corpus import documents_of, prose, words_of
 from tests.support import assert_same_rows
 
@@ -25,16 +28,16 @@ def brute_force(rows, order, prior_weight):
             yield [tuple(tokens[end - n : end]) for n in range(1, min(order, end) + 1)]
 
     rows = [(key, key is not None and key % 3 != 0, text) for key, text in rows]
-    counts = Counter(
-        gram for _, trains, text in rows if trains for at in ngrams_at_each_token(text) for gram in at
-    )
+    training = [text for _, trains, text in rows if trains]
+    counts = Counter(gram for text in training for at in ngrams_at_each_token(text) for gram in at)
     singles = [count for gram, count in counts.items() if len(gram) == 1]
     total = sum(singles)
     for key, trains, text in rows:
         n_tokens, n_known, base, score = 0, 0, 0.0, 0.0
         for single, *longer in ngrams_at_each_token(text):
             p = (counts[single] + 0.5) / (total + 0.5 * (len(singles) + 1))
-            n_tokens, n_known, base = n_tokens + 1, n_known + (single in counts), base + math.log10(p)
+            n_tokens, n_known = n_tokens + 1, n_known + (single in counts)
+            base += math.log10(p)
             for gram in longer:
                 p = (counts[gram] + prior_weight * p) / (counts[gram[:-1]] + prior_weight)
             score += math.log10(p)
@@ -67,8 +70,8 @@ def test_every_state_gives_a_probability_distribution():
     n_tokens = 6
     tokens = np.append(np.random.default_rng(0).integers(n_tokens - 1, size=80), END)
     hashes = np.arange(n_tokens, dtype=np.uint64)
-    ngrams = list(find_ngrams(hashes, tokens, np.ones(len(tokens), dtype=bool), 3, 64))
-    counts = [each.training_counts for each in ngrams]
+    ngrams, counts = find_ngrams(hashes, tokens, 3, 64), [np.bincount(tokens, minlength=n_tokens)]
+    counts += [np.unique_counts(hash_ngrams(hashes, tokens, n, 64)[1]).counts for n in (2, 3)]
     automaton = BackoffAutomaton(ngrams, counts, (counts[0] + 1) / (len(tokens) + n_tokens), 1.5)
 
     states = {ROOT}
@@ -78,3 +81,12 @@ def test_every_state_gives_a_probability_distribution():
             assert (10**weights).sum() == pytest.approx(1)
             states |= set(following)
     assert len(states) > 20
+
+
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(st.integers(0, 2**64 - 1), min_size=1).map(sorted), min_size=2))
+def test_packed_lists_come_back_from_any_slice(lists):
+    numbers, lengths = np.array(sum(lists, []), dtype=np.uint64), np.array(list(map(len, lists)))
+    for forth, back in [(pack, unpack), (pack_sorted, unpack_sorted)]:
+        found = [each.tolist() for each in back(forth(numbers, lengths)[1:])]
+        assert found == [sum(lists[1:], []), lengths[1:].tolist()]
