@@ -9,7 +9,10 @@ from gleanmill.scratch import materialize, release
 
 
 def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Reduce one task's links to fewer than one per node, connecting the same nodes."""
+    """Reduce one task's links to fewer than one per node, connecting the same nodes.
+
+    Returns the smallest node of each one's component, and the nodes in ascending order.
+    """
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
     a, b = np.split(ends, 2)
     root = np.arange(len(nodes))

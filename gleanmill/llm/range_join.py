@@ -175,6 +175,8 @@ def _join_block(threshold: float, n_dimensions: int, block: Batches) -> Iterator
     held = as_matrix(residents["vector"], n_dimensions)
     held_directions, held_copies = directions(held), residents["copies"].to_numpy()
     held_links, n_passed = np.zeros(len(held), dtype=np.int64), 0
+    # Residents that are known to be connected share a leader, so no link is reported twice.
+    leaders = residents["id"].to_numpy().copy()
     for chunk in row_chunks(itertools.chain([residents], visitors), _ROWS_AT_ONCE):
         passing = as_matrix(chunk["vector"], n_dimensions)
         cosines = directions(passing) @ held_directions[: n_passed + len(passing)].T
@@ -188,7 +190,9 @@ def _join_block(threshold: float, n_dimensions: int, block: Batches) -> Iterator
             a, b = a[is_link], b[is_link]
             np.add.at(held_links, b, chunk["copies"].to_numpy()[a])
             yield _link_counts(chunk, np.bincount(a, held_copies[b]).astype(np.int64))
-            ids, partners = spanning_stars(chunk["id"].to_numpy()[a], residents["id"].to_numpy()[b])
+            ids, partners = spanning_stars(chunk["id"].to_numpy()[a], leaders[b])
+            is_merged = np.isin(leaders, partners)
+            leaders[is_merged] = ids[np.searchsorted(partners, leaders[is_merged])]
             yield [ids, [None] * len(ids), [None] * len(ids), partners]
     yield _link_counts(residents, held_links)
 
