@@ -65,7 +65,8 @@ def nearest_neighbours(
     """For each query, the ``k`` rows of another id with the largest cosine that were found.
 
     Every row is indexed. The curves' scales are fitted to at most ``n_fit_rows``, and the window
-    to at most ``n_probes`` queries. A window is rounded up to whole tiles of ``tile_rows``.
+    to at most ``n_probes`` queries. A window is rounded up to whole tiles of at least
+    ``tile_rows``; a wide one gets larger tiles, so that its query is sent to few.
 
     Returns ``query_id``, ``rank`` (from 1, ties to the smaller id), the row's integer id, the exact
     ``score``, and ``probe_recall``, the recall measured against brute force. Rows and queries take
@@ -95,10 +96,10 @@ def nearest_neighbours(
         sample = sample_rows(points.where("NOT is_query"), n_fit_rows, seed)
         curves = fit_curves(directions(as_matrix(sample["vector"], n_dimensions)), n_curves, seed)
         index = _rank_along(curves, points, n_dimensions)
-        search = _Search(k, n_dimensions, tile_rows)
+        search = _Search(k, n_dimensions)
         probes = sample_rows(index.where("is_query"), n_probes, seed)
-        window, recall = search.calibrate(index, probes, target_recall)
-        logger.info("a window of %d rows to each side gives a recall of %.3f", window, recall)
+        window, recall = search.calibrate(index, probes, target_recall, tile_rows)
+        logger.info("a window of %d rows to each side gives a recall of %.3f", window.reach, recall)
         passes = [
             materialize(search.along_curves(index, first, window))
             for first in range(0, n_curves, _CURVES_PER_PASS)
@@ -142,14 +143,18 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k).distinct()
 
 
+class _Window(NamedTuple):
+    reach: int
+    tile_rows: int
+
+
 class _Search(NamedTuple):
     k: int
     n_dimensions: int
-    tile_rows: int
 
     def calibrate(
-        self, index: DataFrame, probes: pa.RecordBatch, target_recall: float
-    ) -> tuple[int, float]:
+        self, index: DataFrame, probes: pa.RecordBatch, target_recall: float, tile_rows: int
+    ) -> tuple[_Window, float]:
         """The narrowest window that reaches ``target_recall`` for the probes, and its recall."""
 
         def brute_force(batches: Batches) -> Iterator[list]:
@@ -162,20 +167,23 @@ class _Search(NamedTuple):
         truth = _best(map_batches(index.where("NOT is_query"), brute_force, schema), self.k)
         pairs = np.array(truth.select("query_places", "places").collect())
         if not len(pairs):
-            return 0, 1.0
+            return _Window(0, tile_rows), 1.0
         own, other = pairs[:, 0], pairs[:, 1]
-        window = int(np.quantile(np.abs(own - other).min(axis=1), target_recall, method="higher"))
-        first, tile, last = (each // self.tile_rows for each in (own - window, other, own + window))
-        return window, float(((first <= tile) & (tile <= last)).any(axis=1).mean())
-
-    def along_curves(self, index: DataFrame, first_curve: int, window: int) -> DataFrame:
+        reach = int(np.quantile(np.abs(own - other).min(axis=1), target_recall, method="higher"))
+        reach = max(reach, self.k + 1)
+        tile_rows = max(tile_rows, min(reach // 2, _ROWS_AT_ONCE))
+        first, tile, last = (each // tile_rows for each in (own - reach, other, own + reach))
+        is_found = ((first <= tile) & (tile <= last)).any(axis=1)
+        return _Window(reach, tile_rows), float(is_found.mean())
+
+    def along_curves(self, index: DataFrame, first_curve: int, window: _Window) -> DataFrame:
         """The best matches on some curves. A row lies in one tile of each, and queries visit it."""
 
         def tile_at(offset: Column) -> Column:
             place = F.greatest(F.col("place") + offset, F.lit(0))
-            return F.call_function("div", place, F.lit(self.tile_rows))
+            return F.call_function("div", place, F.lit(window.tile_rows))
 
-        reach = F.when(F.col("is_query"), window).otherwise(0)
+        reach = F.when(F.col("is_query"), window.reach).otherwise(0)
         places = F.slice("places", first_curve + 1, _CURVES_PER_PASS)
         tiled = (
             index.select("id", "is_query", "vector", F.posexplode(places).alias("curve", "place"))
