@@ -39,14 +39,12 @@ def page_rank(
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     shares = edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
-    # A link from each node to itself, without a share, carries its earlier columns along.
-    stays = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
-    links = materialize(stack([join_groups(edges, shares, ["source"]), stays]))
+    links = materialize(join_groups(edges, shares, ["source"]))
     # With equal filters on every use, Spark shuffles the links once per cycle and not per step.
     links = links.where(present("source", "target"))
 
     state = nodes.select("node", F.lit(0.0).alias("x"), F.lit(1.0).alias(_RESIDUALS[0]))
-    if links.isEmpty():
+    if nodes.isEmpty():
         return state.select("node", F.col("x").alias("score"))
     superseded = []
     while True:
@@ -65,17 +63,17 @@ def page_rank(
 
 
 def _take_steps(state: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the residual after each further step of ``x = 1 + M x``: ``M`` times the one before."""
+    """Add the residual after each further step of ``x = 1 + M x``: ``M`` times the one before.
+
+    Only the newest residual travels along the links. They all meet once, at the end.
+    """
+    parts = [state]
     for last, new in pairwise(_RESIDUALS):
-        earlier = [name for name in state.columns if name != "node"]
-        kept = [F.sum(F.when(F.isnull("share"), F.col(name))).alias(name) for name in earlier]
-        received = F.zeroifnull(F.sum(F.col(last) * F.col("share")))
-        state = (
-            state.join(links, F.col("node") == F.col("source"))
-            .groupBy(F.col("target").alias("node"))
-            .agg(*kept, received.alias(new))
-        )
-    return state
+        passed_on = parts[-1].join(links, F.col("node") == F.col("source"))
+        received = F.sum(F.col(last) * F.col("share")).alias(new)
+        parts.append(passed_on.groupBy(F.col("target").alias("node")).agg(received))
+    gathered = [F.zeroifnull(F.max(name)).alias(name) for name in ("x", *_RESIDUALS)]
+    return stack(parts).groupBy("node").agg(*gathered)
 
 
 def _best_weights(steps: DataFrame) -> np.ndarray:
