@@ -9,11 +9,12 @@ from pyspark.sql import types as T
 from gleanmill.functions.columns import named, names_where, quoted
 from gleanmill.functions.numbers import finite
 from gleanmill.operators.distributions import column_quantiles
-from gleanmill.operators.sketches import approx_quantiles, distinct_sketch
+from gleanmill.operators.sketches import distinct_sketch, merge_group
 from gleanmill.operators.union import union_sources
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
-QUARTILE_RANK_ERROR = 0.005
+# A KLL sketch of this size finds ranks to within about 0.15%.
+QUANTILE_SKETCH_SIZE = 2000
 
 _MOMENTS = ("min_value", "max_value", "mean_value", "stddev_value")
 
@@ -56,32 +57,54 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = F
     # Measuring from a value of the column keeps the deviation of large, close numbers precise.
     origins = dict(zip(numbers, df.select(*numbers.values()).first() or ()))
 
+    def summarize(name: str) -> Column:
+        parts = {"n_rows": F.count("*"), "n": F.count(values[name])}
+        if not exact:
+            parts["distinct"] = distinct_sketch(values[name])
+        if name in numbers:
+            number = numbers[name]
+            offset = number - (origins.get(name) or 0.0)
+            parts |= {"min": F.min(number), "max": F.max(number), "sum": F.sum(number)}
+            parts |= {"offsets": F.sum(offset), "squares": F.sum(offset * offset)}
+            if not exact:
+                parts["ranks"] = F.kll_sketch_agg_double(number, QUANTILE_SKETCH_SIZE)
+        return F.struct(*named(parts)).alias(name)
+
     def describe(name: str) -> dict[str, Column]:
-        statistics = {"n_rows": F.count("*"), "n_nulls": F.count("*") - F.count(values[name])}
+        part = quoted(name)
+        n_rows, n = (F.zeroifnull(F.sum(part[count])) for count in ("n_rows", "n"))
+        statistics = {"n_rows": n_rows, "n_nulls": n_rows - n}
         if name not in numbers:
             return statistics | dict.fromkeys(_MOMENTS, nothing)
-        number = numbers[name]
-        deviation = F.stddev_samp(number - (origins.get(name) or 0.0))
-        moments = [F.min(number), F.max(number), F.avg(number), deviation]
+        scatter = F.sum(part["squares"]) - F.try_divide(F.sum(part["offsets"]) ** 2, n)
+        deviation = F.sqrt(F.try_divide(F.abs(scatter), n - 1))
+        mean = F.try_divide(F.sum(part["sum"]), n)
+        moments = [F.min(part["min"]), F.max(part["max"]), mean, deviation]
         return statistics | dict(zip(_MOMENTS, moments))
 
     def estimate(name: str) -> dict[str, Column]:
-        statistics = {"n_distinct": F.hll_sketch_estimate(distinct_sketch(values[name]))}
+        part = quoted(name)
+        statistics = {"n_distinct": F.hll_sketch_estimate(F.hll_union_agg(part["distinct"]))}
         if name not in numbers:
             return statistics | dict.fromkeys(QUARTILES, nothing)
-        found = approx_quantiles(numbers[name], QUARTILES.values(), QUARTILE_RANK_ERROR)
-        return statistics | {label: found[i] for i, label in enumerate(QUARTILES)}
+        ranks = F.kll_merge_agg_double(part["ranks"], QUANTILE_SKETCH_SIZE)
+        return statistics | {
+            label: F.when(F.sum(part["n"]) > 0, F.kll_sketch_get_quantile_double(ranks, F.lit(p)))
+            for label, p in QUARTILES.items()
+        }
 
+    summaries = df.groupBy(merge_group()).agg(*map(summarize, values))
     if exact:
         quartiles = column_quantiles(df, numbers or dict.fromkeys(values, nothing), QUARTILES)
         report = (
-            _row_per_column(df, {name: describe(name) for name in values})
+            _row_per_column(summaries, {name: describe(name) for name in values})
             .join(_count_distinct(df, values), "column_name", "left")
             .join(quartiles, "column_name", "left")
             .fillna({"n_distinct": 0})
         )
     else:
-        report = _row_per_column(df, {name: describe(name) | estimate(name) for name in values})
+        statistics = {name: describe(name) | estimate(name) for name in values}
+        report = _row_per_column(summaries, statistics)
     return report.select("column_name", "n_rows", "n_nulls", "n_distinct", *_MOMENTS, *QUARTILES)
 
 

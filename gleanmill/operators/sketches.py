@@ -10,6 +10,13 @@ from gleanmill.functions.columns import ColumnOrName, as_column, present
 
 # 2**14 registers: at most 16 kB per sketch, with a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
+# About the square root of the number of tasks that read a very large table.
+_MERGE_GROUPS = 1024
+
+
+def merge_group() -> Column:
+    """A key to aggregate by first, so that no single task has to merge every task's summary."""
+    return F.spark_partition_id() % _MERGE_GROUPS
 
 
 def distinct_sketch(value: ColumnOrName) -> Column:
@@ -33,11 +40,16 @@ def frequent_values(df: DataFrame, by: Sequence[str], value: str, min_share: flo
     that. Counts are off by less than a tenth of ``min_share``.
     """
     reported, tracked = math.ceil(2 / min_share), math.ceil(40 / min_share)
-    leaders = F.call_function("approx_top_k", F.col(value), F.lit(reported), F.lit(tracked))
+    summary = F.call_function("approx_top_k_accumulate", F.col(value), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("_summary"), F.lit(tracked))
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(reported))
     return (
         df.where(present(value))
-        .groupBy(*by)
-        .agg(leaders.alias("_leaders"), F.count("*").alias("_n"))
+        .groupBy(*by, merge_group())
+        .agg(summary.alias("_summary"), F.count("*").alias("_n"))
+        # Without any key, Spark would merge no summaries in an idle task, and fail at that.
+        .groupBy(*by, F.lit(True))
+        .agg(leaders.alias("_leaders"), F.sum("_n").alias("_n"))
         .select(*by, "_n", F.inline("_leaders").alias(value, "n_estimated"))
         .where(F.col("n_estimated") >= F.col("_n") * (0.75 * min_share))
         .drop("_n")
