@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gleanmill.operators.components import connected_components
 from gleanmill.operators.joins import join_groups
 from gleanmill.operators.union import stack
-from gleanmill.scratch import materialize
+from gleanmill.scratch import materialize, release
 
 
 class Resolution(NamedTuple):
@@ -40,29 +40,32 @@ def resolve_new_records(
     earlier records are never read. A group keeps the oldest id in it, by run and then by value; a
     group of new records alone is issued its lowest record id.
     """
-    held = records.select(
-        F.col(id_col).alias("a"), F.posexplode(F.array(*keys)).alias("kind", "key")
-    )
-    # Each key is represented by one node, so that a very common key adds no pairs.
+    held = records.select(id_col, F.posexplode(F.array(*keys))).toDF("node", "kind", "key")
+    # Each key is represented by one node, its anchor, so that a very common key adds no pairs.
     anchors = materialize(
         held.dropna()
         .groupBy("kind", "key")
-        .agg(F.min("a").alias("first_holder"))
-        .join(known_keys, ["kind", "key"], "left")
-        .select("kind", "key", "entity_id", F.coalesce("entity_id", "first_holder").alias("b"))
+        .agg(F.min("node").alias("anchor"))
+        .join(known_keys.select("kind", "key", "entity_id"), ["kind", "key"], "left")
+        .withColumn("anchor", F.coalesce("entity_id", "anchor"))
+    )
+    anchored = materialize(
+        held.join(anchors, ["kind", "key"], "left")
+        .groupBy("node")
+        .agg(F.collect_set("anchor").alias("anchors"))
+        .withColumn("a", F.coalesce(F.array_min("anchors"), "node"))
     )
-    components = connected_components(held.join(anchors, ["kind", "key"]).where("a != b"))
+    bridges = anchored.select("a", F.explode("anchors").alias("b")).where("a != b")
+    components = connected_components(bridges).toDF("a", "component")
 
-    columns = ["node", "issued_run", "size", "is_new"]
     touched = entities.join(anchors, "entity_id", "semi")
-    nodes = stack(
-        [
-            records.select(id_col, F.lit(run), F.lit(1), F.lit(True)).toDF(*columns),
-            touched.select("entity_id", "issued_run", "entity_size", F.lit(False)).toDF(*columns),
-        ]
-    )
+    parts = [
+        anchored.select("node", "a", F.lit(run), F.lit(1), F.lit(True)),
+        touched.select("entity_id", "entity_id", "issued_run", "entity_size", F.lit(False)),
+    ]
+    nodes = stack(each.toDF("node", "a", "issued_run", "size", "is_new") for each in parts)
     grouped = materialize(
-        nodes.join(components, "node", "left").withColumn("component", F.nvl("component", "node"))
+        nodes.join(components, "a", "left").withColumn("component", F.coalesce("component", "a"))
     )
     seniority = F.struct("is_new", "issued_run", F.col("node").alias("entity_id"))
     oldest = grouped.groupBy("component").agg(F.min(seniority).alias("oldest"))
@@ -71,5 +74,6 @@ def resolve_new_records(
             "node", "is_new", "size", "oldest.entity_id", "oldest.issued_run"
         )
     )
-    unseen = anchors.where(F.col("entity_id").isNull()).selectExpr("kind", "key", "b AS node")
+    release(anchored, grouped)
+    unseen = anchors.where(F.col("entity_id").isNull()).selectExpr("kind", "key", "anchor AS node")
     return Resolution(resolved, unseen.join(resolved, "node").select("kind", "key", "entity_id"))
