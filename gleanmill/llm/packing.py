@@ -75,6 +75,29 @@ def pack_batches(
     )
 
 
+def fill_batches(
+    docs: DataFrame, sequences: DataFrame, tokens: Column, pad: int | str, id_col: str = "doc_id"
+) -> DataFrame:
+    """One row per ``batch_id`` of ``pack_batches``, with its padded ``rows`` of tokens by slot.
+
+    ``tokens`` is a document's array of tokens. Of rows that share an id, null included, the longest
+    supplies them all, which is right for repeated and shortened copies. No rows give no rows.
+    """
+    key = F.struct(quoted(id_col).alias("id")).alias("key")
+    longest = F.max(F.struct(F.size(tokens), tokens.alias("tokens")))["tokens"]
+    start, n_tokens, padding = (
+        F.col(name).cast("int") for name in ("start", "n_tokens", "padding")
+    )
+    row = F.concat(F.slice("tokens", start + 1, n_tokens), F.array_repeat(F.lit(pad), padding))
+    return (
+        sequences.where("batch_id IS NOT NULL")
+        .withColumn("key", key)
+        .join(materialize(docs.groupBy(key).agg(longest.alias("tokens"))), "key")
+        .groupBy("batch_id")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", row.alias("row"))))["row"].alias("rows"))
+    )
+
+
 def optimal_bucket_lengths(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
     """The ascending bucket lengths that pad the counted sequence lengths least.
 
