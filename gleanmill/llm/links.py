@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanmill.llm.salting import HotKeys
 from gleanmill.operators.components import connected_components
 from gleanmill.scratch import materialize, release
 
@@ -27,15 +28,12 @@ def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """A stored table of each ``node`` of the links ``a``, ``b`` and its component's ``smallest``.
-
-    Each step is stored, as adaptive execution splits a hot key only in a join of plain tables.
-    """
-    links = materialize(links)
-    components = materialize(connected_components(links))
-    smallest = materialize(components.groupBy("component").agg(F.min("node").alias("smallest")))
-    reachable = materialize(components.join(smallest, "component").drop("component"))
-    release(links, components, smallest)
+    """A stored table of each ``node`` of the links ``a``, ``b`` and the ``smallest`` it reaches."""
+    components = materialize(connected_components(links).toDF("id", "component"))
+    smallest = components.groupBy("component").agg(F.min("id").alias("smallest"))
+    labelled = HotKeys(components, "component").join(components, smallest)
+    reachable = materialize(labelled.select(F.col("id").alias("node"), "smallest"))
+    release(components)
     return reachable
 
 

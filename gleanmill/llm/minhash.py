@@ -2,10 +2,11 @@
 
 1. Texts with equal shingle sets are merged, so copies cost nothing further.
 2. Each set is sketched by one-permutation hashing and put in one bucket per band.
-3. A bucket proposes a star: its smallest id, the hub, with each other member. That is one
+3. A bucket proposes a star: its most central member, the hub, with each other member. That is one
    candidate per member instead of all pairs. Candidates are confirmed on their full sets.
 4. A star misses two members that resemble each other but not the hub. The buckets whose members
-   still lie in different groups are therefore settled exactly, in blocks of bounded size.
+   still lie in different groups are therefore settled exactly: a bound on the similarity rules out
+   most members in linear time, and the rest meet in blocks of bounded size.
 """
 
 from fractions import Fraction
@@ -13,11 +14,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanmill.functions.columns import once, quoted
 from gleanmill.llm.links import relabel, smallest_reachable, spanning_stars
+from gleanmill.llm.salting import HotKeys
 from gleanmill.llm.shingles import (
     ShingleSets,
     band_keys,
@@ -27,12 +29,15 @@ from gleanmill.llm.shingles import (
 )
 from gleanmill.llm.tasks import Batches, as_lists, map_groups, map_texts
 from gleanmill.llm.words import whole_text
+from gleanmill.operators.union import stack
 from gleanmill.scratch import materialize, release
 
 # The accepted chance that a pair exactly at the threshold shares no bucket.
 MISS_PROBABILITY = 1e-4
 # A set counts as at least this large in a block, which bounds the block's number of sets too.
 _LEAST_LOAD = 1024
+# The sizes of the sets on one shelf differ by less than this factor.
+_SHELF_RATIO = 1.05
 
 
 def near_duplicate_groups(
@@ -67,17 +72,20 @@ def near_duplicate_groups(
         .agg(F.min("id").alias("id"), F.first("buckets").alias("buckets"))
     )
 
-    spokes = _spokes(distinct.select("id", F.explode("buckets").alias("bucket")))
+    members = distinct.select("id", F.explode("buckets").alias("bucket"))
+    crowded = HotKeys(members, "bucket")
+    spokes = _spokes(members, crowded)
     sets = _full_sets(texts, spokes, shingle_words)
     by_stars = smallest_reachable(_confirmed_stars(spokes, sets, ratio))
-    rivals = _rivals(spokes, by_stars, sets, ratio)
-    by_blocks = smallest_reachable(_links_between(rivals, ratio, block_shingles))
+    rivals = _rivals(spokes, crowded, by_stars, sets)
+    by_blocks = smallest_reachable(_links_between(rivals, sets, ratio, block_shingles))
 
     groups = distinct.select("digest", F.col("id").alias("group"))
     groups = materialize(relabel(relabel(groups, "group", by_stars), "group", by_blocks))
     release(distinct, spokes, sets, rivals, by_stars, by_blocks)
     component = F.when(can_link, F.col("group")).otherwise(F.col("id"))
-    return sketches.join(groups, "digest", "left").select(
+    grouped = HotKeys(sketches, "digest").join(sketches, groups, "left")
+    return grouped.select(
         F.col("id").alias(id_col),
         "n_shingles",
         component.alias("component_id"),
@@ -116,16 +124,19 @@ def _sketch(n_words: int, n_bins: int, band_width: int, chunk: pa.RecordBatch) -
     return [chunk["id"], sets.sizes, sets.digests(), buckets]
 
 
-def _spokes(members: DataFrame) -> DataFrame:
-    """Each ``id`` in a ``bucket`` with its ``hub``, except the hubs themselves."""
-    hubs = materialize(
-        members.groupBy("bucket")
-        .agg(F.min("id").alias("hub"), F.count("*").alias("n_members"))
-        .where("n_members > 1")
-        .drop("n_members")
-    )
-    spokes = materialize(members.join(hubs, "bucket").where("id != hub"))
-    release(hubs)
+def _spokes(members: DataFrame, crowded: HotKeys) -> DataFrame:
+    """Each ``id`` in a ``bucket`` with its ``hub``, except the hubs themselves.
+
+    The hub is the member with the most bucket mates over all bands. In a family of edited copies
+    that is the one nearest to the original, so it confirms the most links, and in every band.
+    """
+    sizes = materialize(members.groupBy("bucket").count().where("count > 1"))
+    n_mates = F.sum("count").over(Window.partitionBy("id")).alias("n_mates")
+    sharing = materialize(crowded.join(members, sizes).select("bucket", "id", n_mates))
+    central = F.min_by("id", F.struct(-F.col("n_mates"), "id"))
+    hubs = materialize(sharing.groupBy("bucket").agg(central.alias("hub")))
+    spokes = materialize(crowded.join(sharing.drop("n_mates"), hubs).where("id != hub"))
+    release(sizes, sharing, hubs)
     return spokes
 
 
@@ -143,22 +154,22 @@ def _full_sets(texts: DataFrame, spokes: DataFrame, n_words: int) -> DataFrame:
 
 def _confirmed_stars(spokes: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
+    candidates = spokes.select("hub", "id").distinct().join(sets, "id")
     return (
-        spokes.select("hub", "id")
-        .distinct()
-        .join(sets, "id")
-        .join(sets.toDF("hub", "hub_size", "hub_shingles"), "hub")
+        HotKeys(spokes, "hub")
+        .join(candidates, sets.toDF("hub", "hub_size", "hub_shingles"))
         .withColumn("shared", once(shared))
         .where(_is_similar(F.col("shared"), F.col("size"), F.col("hub_size"), ratio))
         .select(F.col("hub").alias("a"), F.col("id").alias("b"))
     )
 
 
-def _rivals(spokes: DataFrame, by_stars: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """The sets that may still link with a bucket mate of another ``group``, by ``area``.
+def _rivals(spokes: DataFrame, crowded: HotKeys, by_stars: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ids with a bucket mate of another ``group``, by ``area``, with their set's ``size``.
 
     An area is all unsettled buckets with the same largest group, and is named after that group.
     The buckets that one family of copies fills in its many bands are thus compared only once.
+    ``n_private`` counts the shingles that no other of these sets has.
     """
     members = spokes.select("bucket", "id", F.col("id").alias("group"))
     members = materialize(relabel(members, "group", by_stars))
@@ -170,68 +181,88 @@ def _rivals(spokes: DataFrame, by_stars: DataFrame, sets: DataFrame, ratio: Frac
         .agg(largest.alias("area"), F.count("*").alias("n_groups"))
         .where("n_groups > 1")
     )
-    placed = materialize(members.join(unsettled, "bucket").select("area", "group", "id").distinct())
+    placed = materialize(crowded.join(members, unsettled).select("area", "group", "id").distinct())
     contenders = sets.join(placed, "id", "left_semi")
-    contenders = contenders.join(_too_original(contenders, ratio), "id", "left_anti")
-    rivals = materialize(placed.join(contenders, "id"))
-    release(members, unsettled, placed)
-    return rivals
-
-
-def _too_original(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """The ids with so many shingles of their own that no other set can be similar enough.
-
-    This removes in linear time the texts that crowd a bucket only because they share a passage.
-    """
-    size = F.col("size")
-    shareable = size - F.col("count")
-    return (
-        sets.select("id", "size", F.explode("shingles").alias("shingle"))
+    private = (
+        contenders.select("id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.min("id").alias("id"), F.min("size").alias("size"), F.count("*").alias("n_holders"))
+        .agg(F.min("id").alias("id"), F.count("*").alias("n_holders"))
         .where("n_holders = 1")
-        .groupBy("id", "size")
-        .count()
-        .where(~_is_similar(shareable, shareable, size, ratio))
-        .select("id")
     )
+    measures = (
+        stack([contenders.select("id", "size"), private])
+        .groupBy("id")
+        .agg(F.max("size").alias("size"), F.count("shingle").alias("n_private"))
+    )
+    rivals = materialize(placed.join(measures, "id"))
+    release(members, unsettled, placed)
+    return rivals
 
 
-def _links_between(rivals: DataFrame, ratio: Fraction, block_shingles: int) -> DataFrame:
+def _links_between(
+    rivals: DataFrame, sets: DataFrame, ratio: Fraction, block_shingles: int
+) -> DataFrame:
     """Links that connect the rivals' groups as all similar pairs within an area would.
 
-    An area's outsiders fill its first blocks and its own group the rest. Two blocks meet in a
-    cell unless both belong to that group, so a huge family with a few outsiders is read once.
+    Any such pair has a member outside the area's own group. An area's sets are shelved by size, and
+    an outsider visits only shelves on which a set would be similar if it had all of the outsider's
+    shingles but the private ones. That leaves none for a text that merely shares a passage, or for
+    a copy that is edited too much. Blocks of visitors then meet blocks of the shelf's sets.
     """
-    is_outsider = F.col("group") != F.col("area")
-    load = F.greatest("size", F.lit(_LEAST_LOAD)) / block_shingles
-    layout = materialize(
-        rivals.groupBy("area")
-        .agg(
-            F.ceil(F.sum(F.when(is_outsider, load))).alias("n_outer"),
-            F.ceil(F.sum(F.when(is_outsider, 0).otherwise(load))).alias("n_inner"),
+
+    def shelf_of(size: Column) -> Column:
+        return F.floor(F.log(_SHELF_RATIO, F.greatest(size, F.lit(1))))
+
+    size, group, shelf = F.col("size"), F.col("group"), ["area", "shelf"]
+    shareable = size - F.col("n_private")
+    smallest_partner = F.floor(size * ratio.numerator / ratio.denominator)
+    largest_partner = F.floor(shareable * ratio.denominator / ratio.numerator) - F.col("n_private")
+    in_reach = F.sequence(shelf_of(smallest_partner), shelf_of(largest_partner))
+    n_blocks = F.ceil(F.sum(F.greatest(size, F.lit(_LEAST_LOAD))) / block_shingles)
+
+    shelved = rivals.withColumn("shelf", shelf_of(size))
+    shelves = materialize(
+        shelved.groupBy(*shelf).agg(
+            F.min(size).alias("least"),
+            F.when(F.min(group) == F.max(group), F.min(group)).alias("sole_group"),
+            n_blocks.alias("n_held"),
         )
-        .where("n_outer > 0")
     )
-    n_outer, n_inner, draw = F.col("n_outer"), F.col("n_inner"), F.xxhash64("id")
-    block = F.when(is_outsider, F.pmod(draw, n_outer)).otherwise(n_outer + F.pmod(draw, n_inner))
-    n_partners = n_outer + F.when(is_outsider, n_inner).otherwise(0)
+    visitors = materialize(
+        rivals.where("group != area")
+        .where(_is_similar(shareable, shareable, size, ratio))
+        .withColumn("shelf", F.explode(in_reach))
+        .join(shelves, shelf)
+        .where((F.col("least") <= largest_partner) & ~group.eqNullSafe(F.col("sole_group")))
+    )
+    grids = materialize(visitors.groupBy(*shelf, "n_held").agg(n_blocks.alias("n_visiting")))
+    release(shelves)
+
+    def blocks(count: str, is_own_side: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("id"), count))
+        every = F.sequence(F.lit(0), F.col(count) - 1)
+        return F.explode(F.when(is_own_side, own).otherwise(every))
+
+    sides = [
+        side.select(*shelf, "group", "id", F.lit(side is visitors).alias("is_visitor"))
+        for side in (visitors, shelved)
+    ]
     cells = (
-        rivals.join(layout, "area")
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select("area", "low", "high", "block", "group", "size", "shingles")
+        stack(sides)
+        .join(grids, shelf)
+        .join(sets, "id")
+        .withColumn("row", blocks("n_visiting", F.col("is_visitor")))
+        .withColumn("column", blocks("n_held", ~F.col("is_visitor")))
+    )
+    return map_groups(
+        cells, [*shelf, "row", "column"], partial(_link_cell, ratio), "a long, b long"
     )
-    return map_groups(cells, ["area", "low", "high"], partial(_link_cell, ratio), "a long, b long")
 
 
 def _link_cell(ratio: Fraction, cell: Batches) -> list[tuple[np.ndarray, np.ndarray]]:
     rows = pa.concat_batches(list(cell))
-    low, high, block, group, size = (
-        rows[name].to_numpy() for name in ("low", "high", "block", "group", "size")
-    )
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    shared = overlaps(ShingleSets(rows["shingles"].flatten().to_numpy(), size), left, right)
+    is_visitor, group, size = (np.asarray(rows[name]) for name in ("is_visitor", "group", "size"))
+    left, right = np.flatnonzero(is_visitor), np.flatnonzero(~is_visitor)
+    shared = overlaps(ShingleSets(rows["shingles"].flatten().to_numpy(), size), is_visitor)
     a, b = np.nonzero(_is_similar(shared, size[left, None], size[right], ratio))
     return [spanning_stars(group[left[a]], group[right[b]])]

@@ -78,20 +78,18 @@ def band_keys(sketches: np.ndarray, band_width: int) -> np.ndarray:
     return keys
 
 
-def overlaps(sets: ShingleSets, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many shingles each of the sets numbered in ``left`` shares with each in ``right``.
-
-    Shingles that only one set has are skipped, so a set's overlap with itself means nothing.
-    """
+def overlaps(sets: ShingleSets, is_left: np.ndarray) -> np.ndarray:
+    """How many shingles each set marked ``is_left`` shares with each of the others."""
     order = np.argsort(sets.hashes)
-    is_first = run_starts(sets.hashes[order])
-    is_shared = ~(is_first & np.append(is_first[1:], True))
-    owners, columns = owners_of(sets.sizes)[order[is_shared]], np.cumsum(is_first[is_shared]) - 1
+    owners, shingles = owners_of(sets.sizes)[order], np.cumsum(run_starts(sets.hashes[order]))
+    n_left = np.bincount(shingles, is_left[owners])
+    on_both_sides = ((n_left > 0) & (n_left < np.bincount(shingles)))[shingles]
+    owners, columns = owners[on_both_sides], np.cumsum(run_starts(shingles[on_both_sides]))
     cuts = np.flatnonzero(run_starts(columns // _COLUMNS_AT_ONCE))[1:]
 
-    counts = np.zeros((len(left), len(right)), dtype=np.int64)
+    counts = np.zeros((is_left.sum(), (~is_left).sum()), dtype=np.int64)
     for rows, held in zip(np.split(owners, cuts), np.split(columns % _COLUMNS_AT_ONCE, cuts)):
         holds = np.zeros((len(sets.sizes), held.max(initial=0) + 1), dtype=np.float32)
         holds[rows, held] = 1
-        counts += (holds[left] @ holds[right].T).astype(np.int64)
+        counts += (holds[is_left] @ holds[~is_left].T).astype(np.int64)
     return counts

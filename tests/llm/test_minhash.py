@@ -103,7 +103,7 @@ def test_sketches_agree_as_often_as_sets_overlap(size):
 
 def test_overlaps_are_sizes_of_intersections():
     texts = [prose(3000, seed, vocabulary=5000) for seed in range(4)]
-    counts = overlaps(shingle_sets(pa.array(texts), 1), np.array([0, 1]), np.array([2, 3]))
+    counts = overlaps(shingle_sets(pa.array(texts), 1), np.arange(4) < 2)
     sets = [shingles_of(text, 1) for text in texts]
     assert counts.tolist() == [[len(a & b) for b in sets[2:]] for a in sets[:2]]
 
