@@ -50,9 +50,9 @@ def json_fields(raw: Column, names: Sequence[str]) -> Column:
 
 
 def _set_off_other_names(xml: Column, names: Sequence[str]) -> Column:
-    """Lengthen all element names but the given ones, as ``from_xml`` matches names in any case."""
+    """Lengthen the element names that ``from_xml``, which ignores case, would take for others."""
     known = "|".join(map(re.escape, names))
-    other_tag = rf"</?(?!(?:{known})[\s/>])[^\s/<>!?]++"
+    other_tag = rf"</?(?!(?:{known})[\s/>])(?iu:{known}|_damaged)(?=[\s/>])"
     no_tag = r"[^<]++|<!\[CDATA\[.*?(?:]]>|\z)|<!--.*?(?:-->|\z)|<\?.*?(?:\?>|\z)"
     return F.regexp_replace(xml, rf"(?s)\G(?:{no_tag}|(?!{other_tag})<)*+{other_tag}", "$0-other")
 

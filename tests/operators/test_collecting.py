@@ -37,6 +37,7 @@ WELL_FORMED = {
     ("xml", "<r><ID>n/a</ID><id>1</id><Memo/><_damaged>x</_damaged></r>"): (1, None, None),
     ("xml", "<r><memo><![CDATA[<MEMO>]]></memo><!-- <ID> --></r>"): (None, None, "<MEMO>"),
     ("xml", '<r id="7"><id a="b"><!-- c -->1<!-- d --><![CDATA[2]]>3</id></r>'): (123, None, None),
+    ("xml", "<r><memo>a<b>c</b></memo></r>"): (None, None, "a<b>c</b>"),
     ("xml", '<r><id a="b"/><memo a="b"></memo></r>'): (None, None, None),
 }
 MALFORMED = {
