@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gleanmill.filesystem import Location, OwnFolder
 from gleanmill.functions.columns import quoted
+from gleanmill.llm.salting import HotKeys
 from gleanmill.llm.tasks import CHUNK_BYTES, Batches, map_batches, row_chunks
 from gleanmill.llm.warc_records import (
     Record,
@@ -75,7 +76,7 @@ def write_warc(
         .agg(F.min("id").alias("original"), F.max("id").alias("last"))
         .where("original < last")
     )
-    revisits = eligible.join(originals, "digest").where("id > original")
+    revisits = HotKeys(eligible, "digest").join(eligible, originals).where("id > original")
     # With the id in the key, the copies of one payload do not meet in one task.
     key = F.struct("id", "digest").alias("key")
     records = rows.select(key, "url", "payload").join(
