@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gleanmill.filesystem import Location
 from gleanmill.functions.columns import quoted
+from gleanmill.llm.salting import HotKeys
 from gleanmill.llm.tasks import Batches, map_batches
 from gleanmill.llm.words import whole_text
 from gleanmill.scratch import materialize, release, scratch_folder
@@ -89,7 +90,8 @@ def count_tokens(
 
     counts = materialize(counts.toDF("digest", "n_tokens", "was_cached"))
     release(looked_up)
-    return rows.join(counts, "digest").select(
+    counted = HotKeys(rows, "digest").join(rows, counts)
+    return counted.select(
         F.col("id").alias(id_col), F.col("n_bytes").cast("long"), "n_tokens", "was_cached"
     )
 
