@@ -109,6 +109,8 @@ class BackoffAutomaton:
         keys, targets, weights = map(np.concatenate, zip(*arcs))
         by_key = np.argsort(keys)
         self._keys, self._targets, self._weights = keys[by_key], targets[by_key], weights[by_key]
+        self._n_arcs = np.bincount(keys // self._n_tokens, minlength=n_states).astype(np.int32)
+        self._last_arcs = np.cumsum(self._n_arcs, dtype=np.int32) - 1
         self._failure_targets, self._failure_weights = map(np.concatenate, zip(*failures))
 
     def step(self, states: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,8 +118,12 @@ class BackoffAutomaton:
         states, weights = states.copy(), np.zeros(len(states))
         waiting = np.arange(len(states))
         while len(waiting):
-            wanted = self._arc_key(states[waiting], tokens[waiting])
-            arc = np.searchsorted(self._keys, wanted, side="right") - 1
+            here, token = states[waiting], tokens[waiting]
+            wanted = self._arc_key(here, token)
+            # The root's arcs are numbered like the tokens, and most other states have only one.
+            arc = np.where(here == ROOT, token, self._last_arcs[here])
+            has_choice = (self._n_arcs[here] > 1) & (here != ROOT)
+            arc[has_choice] = np.searchsorted(self._keys, wanted[has_choice], side="right") - 1
             has_arc = self._keys[arc] == wanted
             moving, waiting = waiting[has_arc], waiting[~has_arc]
             weights[moving] += self._weights[arc[has_arc]]

@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 
 from gleanmill.functions.columns import quoted
 from gleanmill.llm.automaton import END, BackoffAutomaton, find_ngrams, hash_ngrams, unused_bits
-from gleanmill.llm.tasks import CHUNK_BYTES, Batches, map_batches, map_groups, map_texts, row_chunks
+from gleanmill.llm.tasks import (
+    CHUNK_BYTES,
+    Batches,
+    map_batches,
+    map_groups,
+    map_texts,
+    row_chunks,
+    run_starts,
+)
 from gleanmill.llm.varints import pack, pack_sorted, unpack, unpack_sorted
 from gleanmill.llm.words import hash_range, hash_strings, split_words, whole_text
 from gleanmill.operators.union import stack
@@ -134,9 +142,10 @@ def _ask(model: _Model, length: int, n_shards: int, blocks: Batches) -> Iterator
     for row in row_chunks(blocks, 1):
         block = _Block(row)
         ends, keys = hash_ngrams(block.hashes, block.tokens, length, model.key_bits)
-        keys, numbers = np.unique(keys, return_inverse=True)
-        is_training = np.repeat(np.asarray(block.is_training), block.lengths)[ends]
-        counts = np.bincount(numbers[is_training], minlength=len(keys))
+        in_training = np.sort(keys[np.repeat(np.asarray(block.is_training), block.lengths)[ends]])
+        keys.sort()
+        keys = keys[run_starts(keys)]
+        counts = np.diff(np.searchsorted(in_training, keys, side="right"), prepend=0)
         shards, n_keys = np.unique(hash_range(keys, n_shards), return_counts=True)
         if len(shards):
             short_keys = pack_sorted(keys >> unused_bits(length, model.key_bits), n_keys)

@@ -26,6 +26,8 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker may now lie idle beside others that need the memory.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, fields)
 

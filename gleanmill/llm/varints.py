@@ -32,11 +32,12 @@ def unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The numbers and the lengths that ``pack`` was given."""
     data = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), dtype=np.uint8)
     lasts = np.flatnonzero(data < _MORE)
-    n_bytes = np.diff(lasts, prepend=-1)
-    numbers, unfinished = data[lasts].astype(np.uint64), np.flatnonzero(n_bytes > 1)
-    for back in range(1, n_bytes.max(initial=0)):
-        numbers[unfinished] = numbers[unfinished] * _MORE + data[lasts[unfinished] - back] % _MORE
-        unfinished = unfinished[n_bytes[unfinished] > back + 1]
+    n_bytes = np.diff(lasts, prepend=-1).astype(np.uint8)
+    firsts = lasts + 1 - n_bytes
+    numbers = np.zeros(len(lasts), dtype=np.uint64)
+    for place in reversed(range(n_bytes.max(initial=0))):
+        numbers <<= np.uint64(7)
+        numbers |= (data[place:].take(firsts, mode="clip") & _MORE - 1) * (n_bytes > place)
     ends = np.searchsorted(lasts, np.cumsum(pc.binary_length(packed).to_numpy()))
     return numbers, np.diff(ends, prepend=0)
 
