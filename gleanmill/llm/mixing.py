@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from gleanmill.functions.columns import quoted
 from gleanmill.llm.prefix_sums import with_prefix_sum
+from gleanmill.llm.salting import HotKeys
 from gleanmill.llm.words import first_words, word_count
-from gleanmill.operators.joins import join_groups
 from gleanmill.scratch import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -54,9 +54,8 @@ def plan_mixture(
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = _with_targets(materialize(_with_weights(sizes, weights)), share, max_epochs)
 
-    shuffled = join_groups(rows, sources, ["source"]).withColumn(
-        "draw", F.xxhash64(F.lit(seed), "id", "fingerprint")
-    )
+    budgeted = HotKeys(rows, "source").join(rows, sources)
+    shuffled = budgeted.withColumn("draw", F.xxhash64(F.lit(seed), "id", "fingerprint"))
     summed = with_prefix_sum(
         shuffled, "before", F.col("size"), ["source"], ["draw", "id", "fingerprint"]
     )
