@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanmill.llm.links import relabel, smallest_reachable, spanning_stars
+from gleanmill.llm.salting import HotKeys
 from gleanmill.llm.tasks import (
     Batches,
     as_lists,
@@ -84,7 +85,8 @@ def near_duplicate_vectors(
     groups = materialize(relabel(groups, "group", reachable))
     release(distinct, found, reachable)
     component = F.coalesce("group", "id")
-    return rows.join(groups, "vector", "left").select(
+    grouped = HotKeys(rows, "vector").join(rows, groups, "left")
+    return grouped.select(
         F.col("id").alias(id_col),
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanmill.functions.columns import quoted
+from gleanmill.llm.sampling import first_by_hash
 
 # More than two ways of computing one cosine can differ by.
 ROUNDING = 1e-12
@@ -30,7 +31,8 @@ def select_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 def sample_rows(vectors: DataFrame, n_rows: int, seed: int) -> pa.RecordBatch:
     """A repeatable sample of at most ``n_rows`` of a table that is not empty."""
-    sample = vectors.orderBy(F.xxhash64(F.lit(seed), "id", "vector")).limit(n_rows)
+    draw = F.xxhash64(F.lit(seed), "id", "vector")
+    sample = first_by_hash(vectors, draw, n_rows, vectors.count())
     return pa.concat_batches(sample.toArrow().to_batches())
 
 
