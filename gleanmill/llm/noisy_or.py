@@ -24,7 +24,9 @@ MAX_FEATURES = 4096
 # More evidence than this would only overflow.
 _CERTAIN_EVIDENCE = 100
 _GRAM_BYTES = range(4, 10)
+_WORDS_AT_ONCE = 20_000
 _FILTER_SIZE = 1 << 18
+_TALLY_SIZE = 1 << 22
 # A feature is tried if it is this many times as common in toxic texts as in clean ones.
 _LEAST_LIFT = 4
 _STEPS = 600
@@ -106,7 +108,14 @@ def _odds(evidence: np.ndarray) -> np.ndarray:
 
 
 def _features(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word numbers and feature hashes, one kind at a time, ignoring case and punctuation."""
+    """Word numbers and the hashes of their features, in portions of bounded size."""
+    for start in range(0, max(len(vocabulary), 1), _WORDS_AT_ONCE):
+        for holders, hashes in _features_by_kind(vocabulary.slice(start, _WORDS_AT_ONCE)):
+            yield holders + start, hashes
+
+
+def _features_by_kind(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Whole words, then their n-grams of each length, ignoring case and punctuation."""
     cleaned = pc.replace_substring_regex(pc.utf8_lower(vocabulary), r"[^\pL\pN\pM]+", " ")
     parts = pc.split_pattern(pc.ascii_trim(cleaned, " "), " ")
     holders = pc.list_parent_indices(parts).to_numpy().astype(np.int32)
@@ -166,16 +175,36 @@ def _screen(
         return np.empty(0, dtype=np.uint64)
 
     share = in_toxic.sum() / (in_toxic.sum() + in_clean.sum())
-    candidates = []
-    for holders, hashes in _features(words.vocabulary):
-        distinct, numbers = np.unique(hashes, return_inverse=True)
-        toxic, clean = (np.bincount(numbers, each[holders]) for each in (in_toxic, in_clean))
-        leans = toxic * (1 - share) > _LEAST_LIFT * clean * share
-        toxic, clean = toxic[leans], clean[leans] + 1e-9
-        ratio = toxic * np.log(toxic / (toxic + clean) / share)
-        ratio += clean * np.log(clean / (toxic + clean) / (1 - share))
-        candidates.append((distinct[leans], ratio))
-    hashes, ratios = map(np.concatenate, zip(*candidates))
-    best = np.argsort(-ratios, kind="stable")[:MAX_FEATURES]
     # The more words there are, the higher a ratio can be by chance.
-    return np.unique(hashes[best[ratios[best] > 0.75 * np.log(n_words)]])
+    least_ratio = 0.75 * np.log(n_words)
+    hashes, toxic, clean = _frequent_features(
+        words.vocabulary, in_toxic, in_clean, least_toxic=least_ratio / -np.log(share)
+    )
+    leans = toxic * (1 - share) > _LEAST_LIFT * clean * share
+    hashes, toxic, clean = hashes[leans], toxic[leans], clean[leans] + 1e-9
+    ratios = toxic * np.log(toxic / (toxic + clean) / share)
+    ratios += clean * np.log(clean / (toxic + clean) / (1 - share))
+    best = np.argsort(-ratios, kind="stable")[:MAX_FEATURES]
+    return np.sort(hashes[best[ratios[best] > least_ratio]])
+
+
+def _frequent_features(
+    vocabulary: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray, least_toxic: float
+) -> tuple[np.ndarray, ...]:
+    """Features that may reach ``least_toxic``, with both counts summed over their words.
+
+    A first pass tallies features in shared slots. That can only overstate them, so it safely rules
+    out the rare ones, which are most.
+    """
+
+    def totals(hashes: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        distinct, numbers = np.unique(hashes, return_inverse=True)
+        return distinct, *(np.bincount(numbers, each) for each in counts)
+
+    tally, parts = np.zeros(_TALLY_SIZE), []
+    for holders, hashes in _features(vocabulary):
+        np.add.at(tally, hash_range(hashes, _TALLY_SIZE), in_toxic[holders])
+    for holders, hashes in _features(vocabulary):
+        kept = tally[hash_range(hashes, _TALLY_SIZE)] >= least_toxic
+        parts.append(totals(hashes[kept], in_toxic[holders[kept]], in_clean[holders[kept]]))
+    return totals(*map(np.concatenate, zip(*parts)))

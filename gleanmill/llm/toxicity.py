@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from gleanmill.functions.columns import quoted
 from gleanmill.llm.noisy_or import SentenceModel, fit_sentence_model, split_sentences
+from gleanmill.llm.sampling import first_by_hash
 from gleanmill.llm.tasks import Batches, as_lists, map_batches, owners_of, text_chunks
 from gleanmill.llm.words import whole_text
 from gleanmill.scratch import materialize, release
 
-_VERDICT = "score double, sentences array<struct<start: long, length: int, score: double>>"
+_ASSESSMENT = "score double, sentences array<struct<start: long, length: int, score: double>>"
 
 
 def train_toxicity_model(
@@ -75,25 +76,25 @@ def score_toxicity(
     own ``score``. A text that reaches ``threshold`` lists the sentences that reach it too, or else
     its worst. A null or empty text scores next to 0. No rows give no rows.
     """
-    verdict = _verdict(whole_text(text_col), model, threshold)
-    judged = docs.select(quoted(id_col).alias("id"), verdict.alias("verdict"))
-    return judged.select(F.col("id").alias(id_col), "verdict.*")
+    assessment = _assessment(whole_text(text_col), model, threshold)
+    assessed = docs.select(quoted(id_col).alias("id"), assessment.alias("assessment"))
+    return assessed.select(F.col("id").alias(id_col), "assessment.*")
 
 
 def drop_toxic(
     docs: DataFrame, model: SentenceModel, threshold: float = 0.3, text_col: str = "text"
 ) -> DataFrame:
     """The rows whose text scores below ``threshold``, which null and empty texts do."""
-    return docs.where(_verdict(whole_text(text_col), model, threshold)["score"] < threshold)
+    return docs.where(_assessment(whole_text(text_col), model, threshold)["score"] < threshold)
 
 
 def _draw_sample(examples: DataFrame, max_texts: int, max_bytes: int) -> pa.Table:
     """Per class, the first examples in the order of their hashes that fit within both bounds."""
     sample = []
     for is_toxic, n_examples in examples.groupBy("is_toxic").count().collect():
-        first = examples.where(F.col("is_toxic") == is_toxic).orderBy("draw").limit(max_texts)
+        of_class = examples.where(F.col("is_toxic") == is_toxic)
         draws, room = [], max_bytes
-        for example in first.collect():
+        for example in first_by_hash(of_class, F.col("draw"), max_texts, n_examples).collect():
             if example.n_bytes <= room:
                 draws.append(example.draw)
                 room -= example.n_bytes
@@ -103,16 +104,16 @@ def _draw_sample(examples: DataFrame, max_texts: int, max_bytes: int) -> pa.Tabl
     return pa.Table.from_pylist(sample, schema)
 
 
-def _verdict(text: Column, model: SentenceModel, threshold: float) -> Column:
-    @F.arrow_udf(f"struct<{_VERDICT}>")
-    def judge(texts: pa.Array) -> pa.Array:
+def _assessment(text: Column, model: SentenceModel, threshold: float) -> Column:
+    @F.arrow_udf(f"struct<{_ASSESSMENT}>")
+    def assess(texts: pa.Array) -> pa.Array:
         chunks = text_chunks([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([_judge(chunk["text"], model, threshold) for chunk in chunks])
+        return pa.concat_arrays([_assess(chunk["text"], model, threshold) for chunk in chunks])
 
-    return judge(text)
+    return assess(text)
 
 
-def _judge(texts: pa.Array, model: SentenceModel, threshold: float) -> pa.StructArray:
+def _assess(texts: pa.Array, model: SentenceModel, threshold: float) -> pa.StructArray:
     sentences = split_sentences(texts)
     owners, firsts = owners_of(sentences.per_text), np.cumsum(sentences.per_text)
     firsts -= sentences.per_text
