@@ -19,6 +19,7 @@ from gleanmill.llm.toxicity import score_toxicity, train_toxicity_model
 from gleanmill.llm.warc import read_warc, write_warc
 from gleanmill.llm.words import word_count
 from gleanmill.scratch import scratch_folder
+from gleanmill.sources import spread
 
 # Dealt to the sources in the order of their names, over and over.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -68,7 +69,8 @@ def count_document_tokens(
 
 def score_document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a trigram model of four fifths of them; the rest is held out."""
-    scores = score_texts(read_corpus_table(spark, data_dir, "documents"), ~_is_in_fold(1, 5))
+    documents = spread(read_corpus_table(spark, data_dir, "documents"))
+    scores = score_texts(documents, ~_is_in_fold(1, 5))
     measures = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return scores.select("doc_id", (~F.col("is_training")).alias("held_out"), *measures)
 
@@ -81,7 +83,7 @@ def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def render_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of each page, with its paragraphs, lists and tables laid out."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    return render_pages(pages).select("page_id", "url", "text")
+    return render_pages(spread(pages)).select("page_id", "url", "text")
 
 
 def plan_source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +108,8 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents, is_held_out = read_corpus_table(spark, data_dir, "documents"), _is_in_fold(2, 4)
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out)
-    scores = score_toxicity(documents, train_toxicity_model(documents, labels), TOXICITY_THRESHOLD)
+    model = train_toxicity_model(documents, labels)
+    scores = score_toxicity(spread(documents), model, TOXICITY_THRESHOLD)
     predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted")
     return scores.select("doc_id", is_held_out.alias("held_out"), "score", predicted, "sentences")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """
     id key row digest size count total score rank group block draw fingerprint vector payload
-    verdict taken kept start _slice odd.name""".split()
+    assessment taken kept start _slice odd.name""".split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -11,6 +11,7 @@ from gleanmill.llm.tables import read_corpus_table
 from gleanmill.plans import sql_statement
 from gleanmill.scratch import materialize
 from tests.llm.corpus import documents_of, prose, words_of
+from tests.plans.test_recovery import lose_executor_storage
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sample_tables
 
 
@@ -22,6 +23,15 @@ def test_result_is_what_its_sql_states(spark, job):
     assert_matches_sql(job(spark, data_dir), sql_statement(job), data_dir)
 
 
+@pytest.mark.parametrize("job", jobs.CORPUS_JOBS)
+def test_a_result_survives_the_loss_of_executors(spark, job):
+    result = job(spark, sample_tables("sf0.001"))
+    before = result.collect()
+    lose_executor_storage(spark)
+    assert before
+    assert_same_rows(result, before)
+
+
 def test_the_model_predicts_held_out_texts_better_than_unigrams(spark):
     scores = jobs.score_document_likelihood(spark, sample_tables("sf0.01")).where("held_out")
     score, base, n_tokens = scores.agg(*map(F.sum, ["score", "base_score", "n_tokens"])).first()
