@@ -8,6 +8,9 @@ The model grows with the corpus, so no machine holds it whole, and none of it is
 3. A shard adds up the counts and answers every block in the order it asked, without the keys.
 4. From the answers a block builds the part of the backoff automaton that its texts can reach, and
    traverses it once.
+
+``score_texts`` learns and scores in one go. ``count_ngrams`` instead keeps the shards' sums as a
+table, from which ``score_with_counts`` answers for any later texts.
 """
 
 import math
@@ -48,6 +51,7 @@ _BLOCKS = """
     n_tokens long, hashes binary, tokens binary"""
 _QUESTIONS = "block long, shard long, keys binary, counts binary"
 _ANSWERS = "block long, shard long, counts binary, n_seen long, n_distinct long"
+_SUMS = "keys binary, counts binary, n_keys long"
 _SCORES = """
     id long, is_training boolean, n_tokens long, n_known long, base_score double, score double"""
 
@@ -72,29 +76,108 @@ def score_texts(
     counted and scored, also one with a repeated or null id. Without training rows all tokens are
     the unknown token, and all scores 0. No rows give no rows.
     """
-    if order < 1 or prior_weight <= 0:
-        raise ValueError("order must be at least 1 and prior_weight positive")
+    blocks = _store_blocks(docs, quoted(id_col), is_training, text_col, block_bytes)
+    return _score_blocks(blocks, _lay_out(blocks, order), prior_weight, id_col)
+
+
+def count_ngrams(
+    docs: DataFrame, order: int = 3, block_bytes: int = CHUNK_BYTES, text_col: str = "text"
+) -> DataFrame:
+    """The counts of all n-grams up to ``order``, as a table to keep for ``score_with_counts``.
+
+    It has one row per n-gram ``length`` and shard, with their packed keys and counts. A null or
+    empty text is its end token alone, and a repeated row counts again. No rows give no rows.
+    """
+    blocks = _store_blocks(docs, F.lit(None), F.lit(True), text_col, block_bytes)
+    layout, sums = _lay_out(blocks, order), []
+    for length in range(1, order + 1):
+        summed = map_groups(_questions(blocks, layout, length), ["shard"], _add_up, _SUMS)
+        sums.append(materialize(summed.withColumn("length", F.lit(length))))
+    release(blocks)
+    return stack(sums).withColumns({"order": F.lit(order), "key_bits": F.lit(layout.key_bits)})
+
+
+def score_with_counts(
+    docs: DataFrame,
+    counts: DataFrame,
+    prior_weight: float = 500.0,
+    block_bytes: int = CHUNK_BYTES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Score texts with a result of ``count_ngrams``, without the texts that it was counted from.
+
+    The rows are those that ``score_texts`` gives for held-out texts, whatever is null, empty or
+    repeated. The counts are cut into as many shards as they and the new texts need together.
+    """
+    blocks = _store_blocks(docs, quoted(id_col), F.lit(False), text_col, block_bytes)
+    order, key_bits, n_keys = counts.agg(F.max("order"), F.max("key_bits"), F.sum("n_keys")).first()
+    if not n_keys:
+        return _score_blocks(blocks, _lay_out(blocks, 1), prior_weight, id_col)
+    layout = _lay_out(blocks, order, n_keys)._replace(key_bits=key_bits)
+    return _score_blocks(blocks, layout, prior_weight, id_col, counts)
+
+
+class _Layout(NamedTuple):
+    """How n-grams are keyed and sharded."""
+
+    order: int
+    key_bits: int
+    n_shards: int
+
+
+def _store_blocks(
+    docs: DataFrame, row_id: Column, is_training: Column, text_col: str, block_bytes: int
+) -> DataFrame:
     rows = docs.select(
-        quoted(id_col).cast("long").alias("id"),
+        row_id.cast("long").alias("id"),
         is_training.eqNullSafe(True).alias("is_training"),
         whole_text(text_col).alias("text"),
     )
     blocks = map_texts(rows, _pack_block, _BLOCKS, block_bytes)
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+
+def _lay_out(blocks: DataFrame, order: int, n_stored_keys: int = 0) -> _Layout:
+    if order < 1:
+        raise ValueError("order must be at least 1")
     n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 1
-    model = _Model(order, prior_weight, key_bits=min(n_tokens.bit_length() + _SPARE_KEY_BITS, 64))
+    key_bits = min(n_tokens.bit_length() + _SPARE_KEY_BITS, 64)
+    return _Layout(order, key_bits, math.ceil((n_tokens + n_stored_keys) / _TOKENS_PER_SHARD))
+
 
+def _questions(
+    blocks: DataFrame, layout: _Layout, length: int, stored: DataFrame | None = None
+) -> DataFrame:
+    """What the shards get for one n-gram length. Stored counts come as from a null block."""
+    asked = map_batches(blocks, partial(_ask, layout, length), _QUESTIONS)
+    if stored is None:
+        return asked
+    of_length = stored.where(F.col("length") == length)
+    return asked.union(map_batches(of_length, partial(_reshard, layout, length), _QUESTIONS))
+
+
+def _score_blocks(
+    blocks: DataFrame,
+    layout: _Layout,
+    prior_weight: float,
+    id_col: str,
+    stored: DataFrame | None = None,
+) -> DataFrame:
+    if prior_weight <= 0:
+        raise ValueError("prior_weight must be positive")
     # One length at a time, so that the shuffle files of only one are on disk.
-    answers, n_shards = [], math.ceil(n_tokens / _TOKENS_PER_SHARD)
-    for length in range(1, order + 1):
-        questions = map_batches(blocks, partial(_ask, model, length, n_shards), _QUESTIONS)
+    answers = []
+    for length in range(1, layout.order + 1):
+        questions = _questions(blocks, layout, length, stored)
         answered = map_groups(questions, ["shard"], _answer, _ANSWERS)
         answers.append(materialize(answered.withColumn("length", F.lit(length))))
     totals = [F.zeroifnull(F.sum(name)) for name in ("n_seen", "n_distinct")]
     train_tokens, n_words = answers[0].agg(*totals).first()
 
-    score = partial(_score_block, model, train_tokens + _PSEUDO_COUNT * (n_words + 1))
-    answered = stack([blocks, *answers]).drop("n_seen", "n_distinct")
+    smoothed_total = train_tokens + _PSEUDO_COUNT * (n_words + 1)
+    score = partial(_score_block, layout, prior_weight, smoothed_total)
+    answered = stack([blocks, *answers]).where("block IS NOT NULL").drop("n_seen", "n_distinct")
     scores = materialize(map_groups(answered, ["block"], score, _SCORES, ["length", "shard"]))
     release(blocks, *answers)
     return scores.select(
@@ -108,12 +191,6 @@ def score_texts(
     )
 
 
-class _Model(NamedTuple):
-    order: int
-    prior_weight: float
-    key_bits: int
-
-
 class _Block:
     """The texts of one stored block, as tokens that index its sorted word hashes."""
 
@@ -138,18 +215,37 @@ def _pack_block(chunk: pa.RecordBatch) -> list:
     return [*[[value] for value in row], pack(tokens, np.array([len(tokens)]))]
 
 
-def _ask(model: _Model, length: int, n_shards: int, blocks: Batches) -> Iterator[list]:
+def _ask(layout: _Layout, length: int, blocks: Batches) -> Iterator[list]:
     for row in row_chunks(blocks, 1):
         block = _Block(row)
-        ends, keys = hash_ngrams(block.hashes, block.tokens, length, model.key_bits)
+        ends, keys = hash_ngrams(block.hashes, block.tokens, length, layout.key_bits)
         in_training = np.sort(keys[np.repeat(np.asarray(block.is_training), block.lengths)[ends]])
         keys.sort()
         keys = keys[run_starts(keys)]
         counts = np.diff(np.searchsorted(in_training, keys, side="right"), prepend=0)
-        shards, n_keys = np.unique(hash_range(keys, n_shards), return_counts=True)
-        if len(shards):
-            short_keys = pack_sorted(keys >> unused_bits(length, model.key_bits), n_keys)
-            yield [np.repeat(row["block"], len(shards)), shards, short_keys, pack(counts, n_keys)]
+        yield from _cut_into_shards(layout, length, row["block"][0].as_py(), keys, counts)
+
+
+def _reshard(layout: _Layout, length: int, sums: Batches) -> Iterator[list]:
+    for row in row_chunks(sums, 1):
+        keys = unpack_sorted(row["keys"])[0] << unused_bits(length, layout.key_bits)
+        yield from _cut_into_shards(layout, length, None, keys, unpack(row["counts"])[0])
+
+
+def _cut_into_shards(
+    layout: _Layout, length: int, block: int | None, keys: np.ndarray, counts: np.ndarray
+) -> Iterator[list]:
+    shards, n_keys = np.unique(hash_range(keys, layout.n_shards), return_counts=True)
+    if len(shards):
+        short_keys = pack_sorted(keys >> unused_bits(length, layout.key_bits), n_keys)
+        yield [[block] * len(shards), shards, short_keys, pack(counts, n_keys)]
+
+
+def _add_up(shard: Batches) -> Iterator[list]:
+    questions = pa.concat_batches(list(shard))
+    keys, numbers = np.unique(unpack_sorted(questions["keys"])[0], return_inverse=True)
+    totals, n_keys = np.bincount(numbers, unpack(questions["counts"])[0]), np.array([len(keys)])
+    yield [pack_sorted(keys, n_keys), pack(totals, n_keys), n_keys]
 
 
 def _answer(shard: Batches) -> Iterator[list]:
@@ -168,16 +264,18 @@ def _answer(shard: Batches) -> Iterator[list]:
     ]
 
 
-def _score_block(model: _Model, smoothed_total: float, group: Batches) -> Iterator[list]:
+def _score_block(
+    layout: _Layout, prior_weight: float, smoothed_total: float, group: Batches
+) -> Iterator[list]:
     """``group`` is a block, followed by its answers in the order of their keys."""
     rows = pa.concat_batches(list(group))
     block, answers = _Block(rows), rows.slice(1)
-    lengths = answers["length"].to_numpy()
-    counts = [unpack(answers["counts"].filter(lengths == n))[0] for n in range(1, model.order + 1)]
+    lengths, packed = answers["length"].to_numpy(), answers["counts"]
+    counts = [unpack(packed.filter(lengths == n))[0] for n in range(1, layout.order + 1)]
 
     unigrams = (counts[0] + _PSEUDO_COUNT) / smoothed_total
-    ngrams = find_ngrams(block.hashes, block.tokens, model.order, model.key_bits)
-    automaton = BackoffAutomaton(ngrams, counts, unigrams, model.prior_weight)
+    ngrams = find_ngrams(block.hashes, block.tokens, layout.order, layout.key_bits)
+    automaton = BackoffAutomaton(ngrams, counts, unigrams, prior_weight)
     yield [
         block.ids,
         block.is_training,

@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from gleanmill.llm import language_model
 from gleanmill.llm.automaton import END, ROOT, BackoffAutomaton, find_ngrams, hash_ngrams
-from gleanmill.llm.language_model import score_texts
+from gleanmill.llm.language_model import count_ngrams, score_texts, score_with_counts
 from gleanmill.llm.varints import pack, pack_sorted, unpack, unpack_sorted
 from tests.llm.corpus import documents_of, prose, words_of
 from tests.support import assert_same_rows
@@ -66,6 +67,24 @@ def test_nothing_to_learn_from_or_to_score(spark):
     assert score_texts(documents_of(spark, []), is_training()).collect() == []
 
 
+def test_stored_counts_score_later_texts_as_if_they_were_held_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(language_model, "_TOKENS_PER_SHARD", 50)
+    texts = [prose(seed * 5, seed, 40) for seed in range(45)] + [None, None, "", "new words"]
+    rows = [*enumerate(texts), (3, texts[3]), (4, texts[4]), (None, "w1 w2")]
+    docs = documents_of(spark, rows)
+    count_ngrams(docs.where(is_training()), block_bytes=3000).write.parquet(f"{tmp_path}/counts")
+
+    later = docs.where(~is_training().eqNullSafe(True))
+    scores = score_with_counts(later, spark.read.parquet(f"{tmp_path}/counts"), 2.0, 3000)
+    assert_same_rows(scores, [row for row in brute_force(rows, 3, 2.0) if not row[1]])
+
+
+def test_counts_of_no_texts_know_no_token(spark):
+    counts = count_ngrams(documents_of(spark, []))
+    scores = score_with_counts(documents_of(spark, [(1, "a b")]), counts)
+    assert_same_rows(scores, [(1, False, 3, 0, 0, 0.0, 0.0)])
+
+
 def test_every_state_gives_a_probability_distribution():
     n_tokens = 6
     tokens = np.append(np.random.default_rng(0).integers(n_tokens - 1, size=80), END)
