@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
+from gleanmill.llm.html_styles import Styles
 from gleanmill.llm.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, Element
 
 # Elements whose content a browser with scripts and media support does not show.
@@ -156,6 +157,7 @@ class _Context(NamedTuple):
     """What an element inherits from its ancestors."""
 
     flow: _Flow
+    styles: Styles
     is_visible: bool = True
     is_verbatim: bool = False
     numbering: _Numbering | None = None
@@ -165,7 +167,7 @@ class _Context(NamedTuple):
 def render(root: Element) -> str:
     """All visible text under ``root``. Nesting may be of any depth, as nothing recurses."""
     flow = _Flow()
-    open_elements = [_lay_out(root, _Context(flow))]
+    open_elements = [_lay_out(root, _Context(flow, Styles(_style_sheets(root))))]
     while open_elements:
         if child := next(open_elements[-1], None):
             open_elements.append(_lay_out(*child))
@@ -174,10 +176,20 @@ def render(root: Element) -> str:
     return flow.text()
 
 
+def _style_sheets(root: Element) -> Iterator[Element]:
+    """The ``style`` elements in the page's order. Those of a template are not in force."""
+    waiting = [root]
+    while waiting:
+        element = waiting.pop()
+        if element.tag == "style":
+            yield element
+        elif element.tag != "template":
+            waiting += [each for each in reversed(element.children) if not isinstance(each, str)]
+
+
 def _lay_out(element: Element, context: _Context) -> Iterator[tuple[Element, _Context]]:
     """Write one element, pausing at each child element for the caller to lay it out."""
-    tag, attributes, flow = element.tag, element.attributes, context.flow
-    style = _parse_style(attributes["style"]) if "style" in attributes else {}
+    tag, flow, style = element.tag, context.flow, context.styles.of(element)
     if _is_removed(element, style):
         return
     inner = _inherit(element, style, context)
@@ -257,12 +269,6 @@ def _margin(tag: str, style: dict[str, str], context: _Context) -> int:
     return 2 if tag in _SPACED and not is_sublist else 1
 
 
-def _parse_style(style: str) -> dict[str, str]:
-    declarations = (each.partition(":") for each in style.lower().split(";"))
-    values = ((name, value.replace("!important", "").strip()) for name, _, value in declarations)
-    return {name.strip(): value for name, value in values if value}
-
-
 def _number(text: str | None, default: int) -> int:
     digits = text and re.match(r"\s*(-?[0-9]{1,9})", text)
     return int(digits[1]) if digits else default

@@ -14,8 +14,8 @@ def render_pages(pages: DataFrame, html_col: str = "html", text_col: str = "text
 
     Blocks start new lines, and paragraphs and headings are set off by blank ones. List items get
     indented bullets or numbers, table cells are padded into columns, and preformatted text keeps
-    its spacing. Scripts, styles, the title and whatever attributes or inline styles hide are left
-    out; style sheets are not applied.
+    its spacing. Scripts, styles, the title and whatever attributes, inline styles or plain rules
+    of the page's own style sheets hide are left out. Linked style sheets are not fetched.
 
     A null or empty page gives empty text. Every row is kept with all its columns, except one that
     is already named ``text_col``, which is replaced. No rows give no rows.

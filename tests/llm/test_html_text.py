@@ -137,3 +137,44 @@ def test_every_row_keeps_its_columns_without_a_shuffle(spark):
     )
     assert "Exchange" not in executed_plan(rendered.where("page_id = 1"))
     assert render_pages(pages.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize(
+    "sheet, is_shown",
+    [
+        (".ad { display: none }", False),
+        ("h1, SPAN#top { color: red; visibility: hidden }", False),
+        ("@import 'a{.css'; /* } */ .wide { display: none", False),
+        (".Ad, p.ad, #ad, div .ad { display: none }", True),
+        (".ad { display: none } .wide { display: inline }", True),
+        ("#top { display: none } span.ad { display: inline }", False),
+        ("span { display: none ! important } #top { display: inline }", False),
+        ("@media print { .ad { display: none } }", True),
+        ("@media print { b { display: none } } .ad { display: none }", False),
+        (".ad { display: none } @media (min-width: 40em) { .wide { display: inline } }", True),
+        (".ad { display: none } .open > .ad { display: inline }", True),
+    ],
+)
+def test_style_sheets_hide_only_what_is_surely_hidden(sheet, is_shown):
+    page = f'a <span id=top class="ad wide">b</span><style>{sheet}</style>'
+    assert render(parse_html(page)) == ("a b" if is_shown else "a")
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<style>b { display: none }</style><b style='display: inline'>a</b>", "a"),
+        ("<style>b { display: none !important }</style><b style='display: inline'>a</b>", ""),
+        ("<style media=print>b { display: none }</style><b>a</b>", "a"),
+        ("<template><style>b { display: none }</style></template><b>a</b>", "a"),
+        ("<style>b { display: block; white-space: pre }</style>a<b>c  d</b>", "a\nc  d"),
+    ],
+)
+def test_which_styles_are_in_force(page, text):
+    assert render(parse_html(page)) == text
+
+
+def test_many_rules_and_elements_take_linear_time():
+    rules = "".join(f".c{number}, i {{ display: inline }}" for number in range(20_000))
+    page = f"<style>{rules}{'{' * 50_000}</style>" + "<i class=c7>a</i>" * 20_000
+    assert render(parse_html(page)) == "a" * 20_000
