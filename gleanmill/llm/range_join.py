@@ -1,11 +1,13 @@
 """Groups of near-duplicate embeddings, by an exact range join on the angle between them.
 
 Every distinct vector is at home in the cell of its nearest pivot, and visits the other cells in
-which the triangle inequality cannot rule out a partner. A large cell is split into blocks. Each
-block then joins its own vectors with each other and with its visitors, independently of all others.
+which the triangle inequality cannot rule out a partner. A large cell is split into blocks, and a
+crowd of visitors into lanes. Each block joins its own vectors with each other and with each lane,
+independently of all others, so the work of one such join is bounded.
 
 How much is ruled out depends on the data: much for clustered vectors or a high threshold, next to
-nothing for vectors that spread evenly over many dimensions. The result is exact either way.
+nothing for vectors that spread evenly over many dimensions. The result is exact either way, and
+the blocks take turns in passes, so that only a few copies of the vectors are on disk at a time.
 """
 
 import itertools
@@ -16,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanmill.llm.links import relabel, smallest_reachable, spanning_stars
@@ -37,11 +39,15 @@ from gleanmill.llm.vectors import (
     sample_rows,
     select_vectors,
 )
+from gleanmill.operators.union import stack
 from gleanmill.scratch import materialize, release
 
 # Widens the bounds by more than rounding can change an angle.
 _ANGLE_SLACK = 1e-5
 _ROWS_AT_ONCE = 256
+# A block is sent once to each lane, which adds little to a lane of this many times its size.
+_BLOCKS_PER_LANE = 8
+_FOUND = "id long, draw long, n_links long, partner long"
 
 
 def near_duplicate_vectors(
@@ -49,6 +55,7 @@ def near_duplicate_vectors(
     threshold: float = 0.9,
     block_rows: int = 4096,
     max_pivots: int = 4096,
+    copies_per_pass: int = 3,
     seed: int = 0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -57,7 +64,8 @@ def near_duplicate_vectors(
 
     Returns one row per input row: its integer id, ``n_links`` (other rows linked directly),
     ``component_id`` (the smallest id in its group) and ``kept`` (whether that is its own). Pairs
-    are never listed: a task reduces them to counts and a spanning forest.
+    are never listed: a task reduces them to counts and a spanning forest. One pass shuffles about
+    ``copies_per_pass`` times the distinct vectors, and at most one copy more for its last block.
 
     A vector that is null, zero or has a null or non-finite component links with nothing. So does a
     row without an id, which is kept. A short vector continues with zeros. Rows that repeat an id
@@ -66,24 +74,27 @@ def near_duplicate_vectors(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine threshold lies between -1 and 1")
+    if min(block_rows, max_pivots, copies_per_pass) < 1:
+        raise ValueError("block_rows, max_pivots and copies_per_pass must be at least 1")
     rows = select_vectors(vectors, id_col, vector_col)
     distinct = materialize(
         rows.dropna().groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
-    found = materialize(_join(distinct, threshold, block_rows, max_pivots, seed))
+    pivots = _choose_pivots(distinct, block_rows, max_pivots, seed)
+    housed = materialize(_house(distinct.withColumn("draw", F.xxhash64("vector")), pivots))
+    release(distinct)
+
+    found = _join(housed, pivots, threshold, block_rows, copies_per_pass)
     reachable = smallest_reachable(found.selectExpr("id AS a", "partner AS b").dropna())
     counts = found.groupBy("id", "draw").agg(F.sum("n_links").alias("n_others"))
-    groups = (
-        distinct.withColumn("draw", F.xxhash64("vector"))
-        .join(counts, ["id", "draw"], "left")
-        .select(
-            "vector",
-            (F.col("copies") - 1 + F.zeroifnull("n_others")).alias("n_links"),
-            F.col("id").alias("group"),
-        )
+    n_links = F.col("copies") - 1 + F.zeroifnull("n_others")
+    groups = housed.join(counts, ["id", "draw"], "left").select(
+        "id", "vector", n_links.alias("n_links"), F.col("id").alias("group")
     )
-    groups = materialize(relabel(groups, "group", reachable))
-    release(distinct, found, reachable)
+    # Most vectors stand alone, and need no row to say so.
+    groups = relabel(groups, "group", reachable).where("n_links > 0 OR group != id")
+    groups = materialize(groups.drop("id"))
+    release(housed, found, reachable)
     component = F.coalesce("group", "id")
     grouped = HotKeys(rows, "vector").join(rows, groups, "left")
     return grouped.select(
@@ -95,22 +106,26 @@ def near_duplicate_vectors(
 
 
 class _Cells(NamedTuple):
-    """Per cell: its pivot's direction, and the widest angle between that and a vector at home."""
+    """Per cell: its number, its pivot's direction, and the widest angle to a vector at home."""
 
+    numbers: np.ndarray
     pivots: np.ndarray
     radii: np.ndarray
 
-    def to_visit(self, angles: np.ndarray, home: np.ndarray, reach: float) -> np.ndarray:
-        """Which other cells each vector has to visit, given its angles to all pivots.
+    def only(self, is_wanted: np.ndarray) -> "_Cells":
+        return _Cells(*(each[is_wanted] for each in self))
+
+    def to_enter(self, housed: pa.RecordBatch, reach: float) -> np.ndarray:
+        """Which of these cells each vector is at home in or has to visit.
 
         A partner lies within ``reach`` of the vector, within its own cell's radius, and no further
         from its own pivot than from the vector's. Of two cells only one sends visitors to the
         other, so that every pair meets once; the parity shares that work evenly.
         """
-        own = np.take_along_axis(angles, home[:, None], axis=1)
+        angles, own = _angles(housed, self.pivots), housed["angle"].to_numpy()[:, None]
         is_near = (angles <= own + 2 * reach) & (angles <= self.radii + reach)
-        step = np.arange(len(self.pivots)) - home[:, None]
-        return is_near & (step != 0) & ((step > 0) == (step % 2 == 0))
+        step = self.numbers - housed["home"].to_numpy()[:, None]
+        return (step == 0) | (is_near & ((step > 0) == (step % 2 == 0)))
 
 
 def _angles(chunk: pa.RecordBatch, pivots: np.ndarray) -> np.ndarray:
@@ -118,36 +133,71 @@ def _angles(chunk: pa.RecordBatch, pivots: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosines, -1, 1))
 
 
-def _join(
-    distinct: DataFrame, threshold: float, block_rows: int, max_pivots: int, seed: int
-) -> DataFrame:
-    """Partial link counts per vector, and rows with a ``partner`` that span all links."""
-    schema = "id long, draw long, n_links long, partner long"
+def _choose_pivots(distinct: DataFrame, block_rows: int, max_pivots: int, seed: int) -> np.ndarray:
     n_vectors, n_dimensions = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not n_vectors:
-        return distinct.sparkSession.createDataFrame([], schema)
+        return np.empty((0, 0))
     # An average cell fills half a block, so that most need no splitting.
     sample = sample_rows(distinct, min(math.ceil(2 * n_vectors / block_rows), max_pivots), seed)
-    pivots = directions(as_matrix(sample["vector"], n_dimensions))
+    return directions(as_matrix(sample["vector"], n_dimensions))
 
-    housed = materialize(_house(distinct.withColumn("draw", F.xxhash64("vector")), pivots))
-    radii, n_blocks = np.full(len(pivots), -np.inf), [1] * len(pivots)
+
+def _join(
+    housed: DataFrame, pivots: np.ndarray, threshold: float, block_rows: int, copies_per_pass: int
+) -> DataFrame:
+    """A stored table of link counts per vector, and rows with a ``partner`` that span all links."""
+    found = None
+    join_block = partial(_join_block, threshold, pivots.shape[1])
+    reach = math.acos(threshold) + _ANGLE_SLACK
+    for dealt in _passes(housed, pivots, reach, block_rows, copies_per_pass):
+        news = map_groups(dealt, ["cell", "block", "lane"], join_block, _FOUND, ["is_visitor"])
+        earlier = [] if found is None else [found]
+        merged = stack([*earlier, news]).groupBy("id", "draw", "partner")
+        found = materialize(merged.agg(F.sum("n_links").alias("n_links")))
+        release(*earlier)
+    return materialize(housed.sparkSession.createDataFrame([], _FOUND)) if found is None else found
+
+
+def _passes(
+    housed: DataFrame, pivots: np.ndarray, reach: float, block_rows: int, copies_per_pass: int
+) -> Iterator[DataFrame]:
+    """Per pass, a copy of each vector for every ``cell``, ``block`` and ``lane`` that needs it."""
+    if not len(pivots):
+        return
+    radii, (sizes, crowds) = np.full(len(pivots), -np.inf), np.zeros((2, len(pivots)), np.int64)
     for cell, radius, size in housed.groupBy("home").agg(F.max("angle"), F.count("*")).collect():
-        radii[cell], n_blocks[cell] = radius, math.ceil(size / block_rows)
-    routed = _route(housed, _Cells(pivots, radii), math.acos(threshold) + _ANGLE_SLACK)
-
-    # In its own cell, a vector lives in one block and visits the later ones.
-    blocks_of_cell = F.lit(np.array(n_blocks))[F.col("cell")]
-    is_at_home = F.col("cell") == F.col("home")
-    own_block = F.when(is_at_home, F.pmod("draw", blocks_of_cell))
-    dealt = (
-        routed.withColumn("cell", F.explode(F.array_append("to_visit", F.col("home"))))
-        .withColumn("block", F.explode(F.sequence(F.zeroifnull(own_block), blocks_of_cell - 1)))
+        radii[cell], sizes[cell] = radius, size
+    cells = _Cells(np.arange(len(pivots), dtype=np.int32), pivots, radii)
+    for cell, crowd in _route(housed, cells, reach, []).groupBy("cell").count().collect():
+        crowds[cell] = crowd
+
+    # The blocks queue up, each as long as its cell's crowd. A pass takes those that start in it.
+    n_blocks, n_lanes = -(-sizes // block_rows), -(-crowds // (block_rows * _BLOCKS_PER_LANE))
+    ends, pass_rows = np.cumsum(n_blocks * crowds), copies_per_pass * int(sizes.sum())
+    starts = ends - n_blocks * crowds
+    first_pass, last_pass = starts // pass_rows, (ends - crowds) // pass_rows
+    block_start = _of_cell(starts) + F.col("block") * _of_cell(crowds)
+    for number in range(last_pass[sizes > 0].max() + 1):
+        open_cells = cells.only((first_pass <= number) & (number <= last_pass))
+        dealt = _deal(_route(housed, open_cells, reach, housed.columns), n_blocks, n_lanes)
+        yield dealt.where(block_start.between(number * pass_rows, (number + 1) * pass_rows - 1))
+
+
+def _of_cell(values: np.ndarray) -> Column:
+    return F.lit(values)[F.col("cell")]
+
+
+def _deal(routed: DataFrame, n_blocks: np.ndarray, n_lanes: np.ndarray) -> DataFrame:
+    """In its own cell, a vector lives in all lanes of one block and visits the later blocks."""
+    blocks, lanes = _of_cell(n_blocks), _of_cell(n_lanes)
+    own_block = F.when(F.col("cell") == F.col("home"), F.pmod("draw", blocks))
+    own_lane = F.when(F.col("is_visitor"), F.array(F.pmod(F.xxhash64("draw"), lanes)))
+    return (
+        routed.withColumn("block", F.explode(F.sequence(F.zeroifnull(own_block), blocks - 1)))
         .withColumn("is_visitor", ~F.col("block").eqNullSafe(own_block))
-        .select("cell", "block", "is_visitor", "id", "draw", "copies", "vector")
+        .withColumn("lane", F.explode(own_lane.otherwise(F.sequence(F.lit(0), lanes - 1))))
+        .select("cell", "block", "lane", "is_visitor", "id", "draw", "copies", "vector")
     )
-    join_block = partial(_join_block, threshold, n_dimensions)
-    return map_groups(dealt, ["cell", "block"], join_block, schema, ["is_visitor"])
 
 
 def _house(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -159,27 +209,32 @@ def _house(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     return map_batches(vectors, nearest_pivots, f"{vectors.schema.toDDL()}, home int, angle double")
 
 
-def _route(housed: DataFrame, cells: _Cells, reach: float) -> DataFrame:
-    def cells_to_visit(batches: Batches) -> Iterator[list]:
+def _route(housed: DataFrame, cells: _Cells, reach: float, columns: list[str]) -> DataFrame:
+    """A vector's ``columns``, once for each ``cell`` that it enters."""
+
+    def cells_to_enter(batches: Batches) -> Iterator[list]:
         for chunk in row_chunks(batches, _ROWS_AT_ONCE):
-            visits = cells.to_visit(_angles(chunk, cells.pivots), chunk["home"].to_numpy(), reach)
-            listed = as_lists(np.nonzero(visits)[1].astype(np.int32), visits.sum(axis=1))
-            yield [*chunk.columns, listed]
+            enters = cells.to_enter(chunk, reach)
+            listed = as_lists(cells.numbers[np.nonzero(enters)[1]], enters.sum(axis=1))
+            yield [*chunk.select(columns).columns, listed]
 
-    return map_batches(housed, cells_to_visit, f"{housed.schema.toDDL()}, to_visit array<int>")
+    schema = housed.select(*columns, F.lit(None).cast("array<int>").alias("cell")).schema
+    return map_batches(housed, cells_to_enter, schema.toDDL()).withColumn("cell", F.explode("cell"))
 
 
 def _join_block(threshold: float, n_dimensions: int, block: Batches) -> Iterator[list]:
-    """Hold the block's own vectors, and let first these and then the visitors pass by."""
+    """Hold the block's own vectors, and let a lane's visitors pass by; in lane 0 these too."""
     residents, visitors = split_leading(block, "is_visitor")
     if not residents.num_rows:
         return
     held = as_matrix(residents["vector"], n_dimensions)
     held_directions, held_copies = directions(held), residents["copies"].to_numpy()
-    held_links, n_passed = np.zeros(len(held), dtype=np.int64), 0
+    held_links, n_passed = np.zeros(len(held), dtype=np.int64), len(held)
+    if residents["lane"][0].as_py() == 0:
+        visitors, n_passed = itertools.chain([residents], visitors), 0
     # Residents that are known to be connected share a leader, so no link is reported twice.
     leaders = residents["id"].to_numpy().copy()
-    for chunk in row_chunks(itertools.chain([residents], visitors), _ROWS_AT_ONCE):
+    for chunk in row_chunks(visitors, _ROWS_AT_ONCE):
         passing = as_matrix(chunk["vector"], n_dimensions)
         cosines = directions(passing) @ held_directions[: n_passed + len(passing)].T
         a, b = np.divmod(np.flatnonzero(cosines >= threshold - ROUNDING), cosines.shape[1])

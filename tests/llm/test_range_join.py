@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from gleanmill.llm import range_join, tasks
 from gleanmill.llm.links import spanning_stars
 from gleanmill.llm.range_join import near_duplicate_vectors
 from tests.llm.corpus import all_cosines, embeddings_of, smallest_connected
@@ -34,6 +35,24 @@ def test_links_are_those_of_comparing_all_pairs(
     assert_same_rows(groups, brute_force(matrix, threshold))
 
 
+def test_passes_and_lanes_bound_the_work_where_nothing_is_ruled_out(spark, monkeypatch):
+    loads = []
+
+    def record_loads(dealt, keys, *arguments):
+        loads.append([row["count"] for row in dealt.groupBy(*keys).count().collect()])
+        return tasks.map_groups(dealt, keys, *arguments)
+
+    monkeypatch.setattr(range_join, "map_groups", record_loads)
+    matrix = np.random.default_rng(0).normal(size=(800, 32))
+    groups = near_duplicate_vectors(
+        embeddings_of(spark, enumerate(matrix)), 0.5, 20, max_pivots=5, copies_per_pass=8
+    )
+    assert_same_rows(groups, brute_force(matrix, 0.5))
+    assert len(loads) >= 3
+    assert max(map(sum, loads)) <= 10 * len(matrix)
+    assert max(map(max, loads)) <= 220
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
     rows = [(100 + number, vector) for number, vector in enumerate(unusable)]
