@@ -31,6 +31,9 @@ _TALLY_SIZE = 1 << 22
 _LEAST_LIFT = 4
 _STEPS = 600
 _FIRST_STEP_SIZE = 0.5
+# The penalty waits this long, as a weight that it holds at zero gets too little gradient to rise.
+_FREE_STEPS = 100
+_DROPOUT = 0.25
 
 
 class Sentences(NamedTuple):
@@ -66,7 +69,12 @@ class SentenceModel(NamedTuple):
 def fit_sentence_model(
     texts: pa.Array, is_toxic: np.ndarray, weights: np.ndarray, l1: float
 ) -> SentenceModel:
-    """Maximise the weighted likelihood of the texts' labels, less ``l1`` times all weights."""
+    """Maximise the weighted likelihood of the texts' labels, less ``l1`` times all weights.
+
+    Insults come in company, and the first to be learned would explain the others' texts away. Each
+    step therefore hides a repeatable random share of the words in the toxic texts. Near copies
+    split that share among them, or their harmless words would learn to stand in for the insult.
+    """
     sentences = split_sentences(texts)
     words = split_words(sentences.texts)
     text_of_sentence, sentence_of_word = owners_of(sentences.per_text), owners_of(words.per_text)
@@ -82,20 +90,22 @@ def fit_sentence_model(
     telling, used_in = np.unique(sentence_of_word[uses], return_inverse=True)
     owner = text_of_sentence[telling]
     n_plain = sentences.per_text - np.bincount(owner, minlength=len(texts))
+    dropout, chance = _DROPOUT * (is_toxic * novelty)[owner[used_in]], np.random.default_rng(0)
 
     def gradient(current: np.ndarray) -> np.ndarray:
+        is_seen = chance.random(len(uses)) >= dropout
         word_odds = _odds(np.bincount(holders, current[held]))
-        odds = PRIOR_ODDS + np.bincount(used_in, word_odds[used_word])
+        odds = PRIOR_ODDS + np.bincount(used_in, word_odds[used_word] * is_seen)
         totals = np.bincount(owner, np.log1p(odds), len(texts)) + n_plain * np.log1p(PRIOR_ODDS)
         per_text = weights * np.where(is_toxic, np.exp(-totals) / np.expm1(-totals), 1)
-        per_sentence = per_text[owner] / (1 + odds)
-        per_word = np.bincount(used_word, per_sentence[used_in]) * (PRIOR_ODDS + word_odds)
-        return np.bincount(held, per_word[holders], len(features)) + l1
+        per_use = (per_text[owner] / (1 + odds))[used_in] * is_seen
+        per_word = np.bincount(used_word, per_use) * (PRIOR_ODDS + word_odds)
+        return np.bincount(held, per_word[holders], len(features))
 
     # Projected gradient descent with momentum, and with steps scaled per feature as in Adam.
     fitted, mean, square = np.zeros((3, len(features)))
-    for step_size in np.linspace(_FIRST_STEP_SIZE, 0, _STEPS):
-        slope = gradient(fitted)
+    for step, step_size in enumerate(np.linspace(_FIRST_STEP_SIZE, 0, _STEPS)):
+        slope = gradient(fitted) + (l1 if step >= _FREE_STEPS else 0)
         mean += 0.1 * (slope - mean)
         square += 0.1 * (slope**2 - square)
         fitted = np.maximum(fitted - step_size * mean / (np.sqrt(square) + 1e-9), 0)

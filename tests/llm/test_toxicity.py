@@ -1,8 +1,11 @@
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from gleanmill.llm.noisy_or import fit_sentence_model
 from gleanmill.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm.corpus import documents_of, prose
 from tests.support import executed_plan, rows_of
@@ -50,6 +53,14 @@ def test_offending_sentences_are_located_and_combined_by_noisy_or(spark, model):
     assert row.score == pytest.approx(noisy_or, abs=1e-6)
 
 
+def test_a_short_insult_is_learned_although_a_longer_one_always_comes_with_it():
+    insults = [f"{INSULTS[seed % 3]} zib" if seed < 150 else None for seed in range(700)]
+    texts = pa.array([post(seed, insult) for seed, insult in enumerate(insults)])
+    fitted = fit_sentence_model(texts, np.arange(700) < 150, np.ones(700), l1=0.5)
+    alone, clean = -np.expm1(-fitted.hazards(pa.array(["w1 zib w2", "w1 w2"])))
+    assert alone > 0.5 and clean < 0.001
+
+
 def test_odd_and_very_long_texts(spark, model):
     long = ". ".join(prose(8, seed, vocabulary=600) for seed in range(120_000))
     rows = [(1, None), (2, ""), (3, "?! .\n"), (4, long), (5, f"{long} snarfles"), (None, "w1")]
