@@ -16,6 +16,7 @@ BATCH_JOBS = (
     reports.revenue_by_region_year,
     reports.order_value_rollup,
     reports.monthly_revenue_bridge,
+    reports.time_to_next_order,
     rankings.top_customers_by_nation,
     rankings.rfm_scores,
     rankings.abc_product_classes,
@@ -43,6 +44,7 @@ BATCH_JOBS = (
     replay.replay_quarantine,
     settlement.reconcile_payments_with_orders,
     settlement.age_receivables,
+    settlement.find_double_payments,
     monitoring.feed_quality_by_day,
     monitoring.feed_outages,
     monitoring.sample_records_for_audit,

@@ -35,6 +35,7 @@ from gleanmill.operators.profiling import key_overlap, profile, text_patterns
 from gleanmill.operators.sampling import sample_per_group
 from gleanmill.operators.sketches import frequent_values
 from gleanmill.operators.summaries import correlate, pivot_table, summarize, top_n
+from gleanmill.operators.survival import survival_curve
 from gleanmill.operators.timeseries import find_gaps, resample, sessionize, trend, window_metrics
 from gleanmill.operators.union import union_sources
 from gleanmill.operators.validation import (
@@ -101,6 +102,7 @@ __all__ = [
     "set_aside",
     "sum_subtrees",
     "summarize",
+    "survival_curve",
     "text_patterns",
     "top_n",
     "transitions",

@@ -1,16 +1,18 @@
 """Payments set against the orders that they are for. Amounts are never converted."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanmill.functions.columns import ColumnOrName, present
 from gleanmill.operators.joins import join_groups
+from gleanmill.operators.ordered import OrderedGroups, previous
 from gleanmill.operators.summaries import summarize
 from gleanmill.plans.orders.documents import distinct_orders, order_total
 from gleanmill.plans.payments.loading import read_payment_records
 from gleanmill.plans.payments.records import latest_payments
+from gleanmill.scratch import materialize
 
 # The columns of the ageing report, with the least age in days of the orders in each.
 AGE_BANDS = {"days_0_to_30": 0, "days_31_to_60": 31, "days_61_to_90": 61, "days_over_90": 91}
@@ -91,3 +93,22 @@ def age_receivables(spark: SparkSession, data_dir: str, as_of: str = "2024-06-30
     measures = {"n_orders": F.count("*"), "open_amount": F.sum(balance).cast("double")}
     measures |= {name: F.sum(amount).cast("double") for name, amount in amounts.items()}
     return summarize(open_orders, ["account_id", "currency"], measures)
+
+
+def find_double_payments(spark: SparkSession, data_dir: str, within_days: int = 7) -> DataFrame:
+    """List payments that repeat an order's earlier one, in amount and currency, within a few days.
+
+    Each names the equal payment just before it; at equal times the smaller id is the earlier. Only
+    the latest version of a payment counts, so one that was merely delivered twice is not listed.
+    Refunds and payments without a time are left out, and null is a currency like any other.
+    """
+    is_receipt = present("paid_at") & (F.col("amount") > 0)
+    payments = materialize(_order_payments(spark, data_dir).where(is_receipt))
+    alike = OrderedGroups(payments, ["order_id", "currency", "amount"], ["paid_at", "payment_id"])
+    earlier = {f"earlier_{name}": previous(name) for name in ("payment_id", "paid_at")}
+    amount = F.col("amount").cast("double")
+    return (
+        alike.scan(payments, **earlier)
+        .where(F.col("paid_at") <= F.col("earlier_paid_at") + timedelta(days=within_days))
+        .select("payment_id", "order_id", "paid_at", amount, "currency", *earlier)
+    )

@@ -1,12 +1,13 @@
 """Where revenue comes from, and why it changes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleanmill.functions.numbers import ratio, to_money
 from gleanmill.operators.engagement import monthly_bridge
 from gleanmill.operators.joins import Lookup, enrich
 from gleanmill.operators.summaries import summarize
+from gleanmill.operators.survival import survival_curve
 from gleanmill.sources import read_table
 
 
@@ -74,3 +75,26 @@ def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     bridge = monthly_bridge(orders, "o_custkey", "o_orderdate", to_money("o_totalprice"))
     amounts = [F.col(name).cast("double").alias(f"{name}_value") for name in bridge.columns[1:]]
     return bridge.select(F.col("month").alias("order_month"), *amounts)
+
+
+def time_to_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per market segment how many days pass until a customer orders again.
+
+    A wait starts on each day with an order. A customer's last one is still open on the latest
+    order date of all. ``share_waiting`` is the chance that a wait lasts longer than ``days``.
+    Unknown customers form the null segment, and orders without a customer or date start no wait.
+    """
+    day = F.to_date("o_orderdate").alias("day")
+    orders = read_table(spark, data_dir, "orders").select("o_custkey", day)
+    last_day = orders.agg(F.max("day")).scalar()
+    next_day = F.lead("day").over(Window.partitionBy("o_custkey").orderBy("day"))
+    days = F.datediff(F.coalesce("next_day", last_day), "day").alias("days")
+    waits = (
+        orders.dropna()
+        .distinct()
+        .withColumn("next_day", next_day)
+        .select("o_custkey", days, F.col("next_day").isNotNull().alias("ended"))
+    )
+    customer = read_table(spark, data_dir, "customer").withColumnRenamed("c_mktsegment", "segment")
+    segmented = enrich(waits, [Lookup(customer, "c_custkey", ["segment"], on="o_custkey")])
+    return survival_curve(segmented, ["segment"], "days", "ended")

@@ -106,6 +106,48 @@ def test_every_outcome_of_reconciling_payments(run):
     )
 
 
+def test_a_payment_is_double_for_exactly_seven_days(run):
+    records = [
+        payment(1, order_id=1, paid_at="2024-03-01T10:00:00"),
+        payment(2, order_id=1, paid_at="2024-03-08T10:00:00", amount="1.00"),
+        payment(3, order_id=1, paid_at="2024-03-15T10:00:01"),
+        payment(4, order_id=1, amount="1.01"),
+        payment(5, order_id=1, currency="QVL"),
+        *(payment(i, order_id=2, currency="") for i in (6, 7, 8)),
+        *(payment(i, order_id=3, payment_id=9) for i in (9, 10)),
+        *(payment(i, order_id=4, amount="-1") for i in (11, 12)),
+        *(payment(i) for i in (13, 14)),
+    ]
+    assert_same_rows(
+        run(settlement.find_double_payments, raw_records=records),
+        [
+            (2, 1, at("2024-03-08 10:00"), 1.0, "QOR", 1, at("2024-03-01 10:00")),
+            (7, 2, at("11:00"), 1.0, None, 6, at("11:00")),
+            (8, 2, at("11:00"), 1.0, None, 7, at("11:00")),
+        ],
+    )
+
+
+def test_open_waits_for_the_next_order_count_until_the_last_day(run):
+    placed = [(1, 1), (1, 1), (1, 3), (1, 9), (2, 1), (2, 7), (9, 4), (None, 10)]
+    orders = [{"o_custkey": key, "o_orderdate": at(f"2024-03-{day:02d}")} for key, day in placed]
+    curve = run(
+        reports.time_to_next_order,
+        orders=numbered("o_orderkey", [*orders, {"o_custkey": 1}]),
+        customer=[{"c_custkey": key, "c_mktsegment": "A"} for key in (1, 2, 3)],
+    )
+    assert_same_rows(
+        curve,
+        [
+            ("A", 1, 0, 1, 5, 1.0),
+            ("A", 2, 1, 0, 4, 0.75),
+            ("A", 3, 0, 1, 3, 0.75),
+            ("A", 6, 2, 0, 2, 0.0),
+            (None, 6, 0, 1, 1, 1.0),
+        ],
+    )
+
+
 def test_feed_quality_counts_a_payment_as_new_only_once(run):
     records = [
         payment(1, amount=""),
