@@ -9,6 +9,7 @@ window is the narrowest that holds the wanted share of their true neighbours. It
 vectors cluster, and wide, with little saved, where they spread evenly over many dimensions.
 """
 
+import itertools
 import logging
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -88,9 +89,10 @@ def nearest_neighbours(
             asked.select("*", F.lit(True))
         )
     )
-    has_both = F.bool_or("is_query") & ~F.bool_and("is_query")
-    can_search, n_dimensions = points.agg(has_both, F.max(F.size("vector"))).first()
-    if not can_search:
+    n_points, n_queries, n_dimensions = points.agg(
+        F.count("*"), F.count_if("is_query"), F.max(F.size("vector"))
+    ).first()
+    if not 0 < n_queries < n_points:
         matches, recall = vectors.sparkSession.createDataFrame([], _MATCHES), 1.0
     else:
         sample = sample_rows(points.where("NOT is_query"), n_fit_rows, seed)
@@ -100,11 +102,8 @@ def nearest_neighbours(
         probes = sample_rows(index.where("is_query"), n_probes, seed)
         window, recall = search.calibrate(index, probes, target_recall, tile_rows)
         logger.info("a window of %d rows to each side gives a recall of %.3f", window.reach, recall)
-        passes = [
-            materialize(search.along_curves(index, first, window))
-            for first in range(0, n_curves, _CURVES_PER_PASS)
-        ]
-        matches = stack(passes)
+        n_copies = n_points + n_queries * (2 * window.reach // window.tile_rows)
+        matches = search.in_passes(index, n_curves, window, n_turns=n_copies // n_points)
         release(index)
     release(points)
     return _best(matches, k).select(
@@ -176,8 +175,26 @@ class _Search(NamedTuple):
         is_found = ((first <= tile) & (tile <= last)).any(axis=1)
         return _Window(reach, tile_rows), float(is_found.mean())
 
-    def along_curves(self, index: DataFrame, first_curve: int, window: _Window) -> DataFrame:
-        """The best matches on some curves. A row lies in one tile of each, and queries visit it."""
+    def in_passes(
+        self, index: DataFrame, n_curves: int, window: _Window, n_turns: int
+    ) -> DataFrame:
+        """The best matches on all curves, carried from one pass to the next.
+
+        A wide window copies each query to many tiles. The tiles then take ``n_turns`` turns, so
+        that a pass still shuffles only one or two copies of the index per curve.
+        """
+        best = []
+        for first, turn in itertools.product(range(0, n_curves, _CURVES_PER_PASS), range(n_turns)):
+            tiled = self._tile(index, first, window).where(F.col("tile") % n_turns == turn)
+            found = map_groups(tiled, ["curve", "tile"], self._search_tile, _MATCHES, ["is_query"])
+            merged = materialize(_best(stack([*best, found]), self.k).drop("rank"))
+            release(*best)
+            best = [merged]
+        return stack(best)
+
+    @staticmethod
+    def _tile(index: DataFrame, first_curve: int, window: _Window) -> DataFrame:
+        """On each curve of a pass, a row lies in one tile and a query visits those in its reach."""
 
         def tile_at(offset: Column) -> Column:
             place = F.greatest(F.col("place") + offset, F.lit(0))
@@ -185,13 +202,11 @@ class _Search(NamedTuple):
 
         reach = F.when(F.col("is_query"), window.reach).otherwise(0)
         places = F.slice("places", first_curve + 1, _CURVES_PER_PASS)
-        tiled = (
+        return (
             index.select("id", "is_query", "vector", F.posexplode(places).alias("curve", "place"))
             .withColumn("tile", F.explode(F.sequence(tile_at(-reach), tile_at(reach))))
             .drop("place")
         )
-        matches = map_groups(tiled, ["curve", "tile"], self._search_tile, _MATCHES, ["is_query"])
-        return _best(matches, self.k).drop("rank")
 
     def _search_tile(self, tile: Batches) -> Iterator[list]:
         rows, visitors = split_leading(tile, "is_query")

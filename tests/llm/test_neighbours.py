@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pytest
 
+from gleanmill.llm import neighbours, tasks
 from gleanmill.llm.hilbert import hilbert_keys
 from gleanmill.llm.neighbours import nearest_neighbours
-from tests.llm.corpus import embeddings_of
+from tests.llm.corpus import all_cosines, embeddings_of
 from tests.support import assert_same_rows
 
 
@@ -42,6 +43,22 @@ def test_recall_holds_beyond_the_probes(spark, caplog, n_clusters, widest_window
     assert [row.rank for row in found] == [1, 2, 3, 4, 5] * len(truth)
 
 
+def test_many_queries_with_wide_windows_take_turns(spark, monkeypatch):
+    pass_rows = []
+
+    def record_rows(tiled, *arguments):
+        pass_rows.append(tiled.count())
+        return tasks.map_groups(tiled, *arguments)
+
+    monkeypatch.setattr(neighbours, "map_groups", record_rows)
+    matrix = np.random.default_rng(0).normal(size=(200, 24))
+    vectors = embeddings_of(spark, enumerate(matrix))
+    found = nearest_neighbours(vectors, vectors, k=1, target_recall=1, n_curves=1, tile_rows=4)
+    truth = np.argsort(-all_cosines(matrix))[:, 1].tolist()
+    assert_same_rows(found.select("query_id", "vec_id"), list(enumerate(truth)))
+    assert len(pass_rows) > 1 and max(pass_rows) <= 4 * len(matrix)
+
+
 def test_ties_go_to_the_smallest_ids_however_many_copies_there_are(spark):
     rows = [(key, [1.0, 2.0]) for key in range(10, 900)] + [(5, [2.0, 4.0]), (6, [2.0, -1.0])]
     vectors = embeddings_of(spark, rows)
