@@ -29,7 +29,8 @@ class Styles:
 
     def __init__(self, sheets: Iterable[Element] = ()):
         self._rules: dict[str, dict[str, tuple[_Rank, str]]] = defaultdict(dict)
-        self._doubts: dict[str, set[str]] = defaultdict(set)
+        # A page that hides its whole body does so only until one of its scripts has run.
+        self._doubts: dict[str, set[str]] = defaultdict(set, body={"display", "visibility"})
         rules = (rule for sheet in sheets for rule in _rules_of(sheet))
         for place, (selectors, block, is_conditional) in enumerate(rules):
             declarations = _declarations(block)

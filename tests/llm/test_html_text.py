@@ -165,6 +165,7 @@ def test_style_sheets_hide_only_what_is_surely_hidden(sheet, is_shown):
     [
         ("<style>b { display: none }</style><b style='display: inline'>a</b>", "a"),
         ("<style>b { display: none !important }</style><b style='display: inline'>a</b>", ""),
+        ("<style>body { display: none; visibility: hidden }</style>a", "a"),
         ("<style media=print>b { display: none }</style><b>a</b>", "a"),
         ("<template><style>b { display: none }</style></template><b>a</b>", "a"),
         ("<style>b { display: block; white-space: pre }</style>a<b>c  d</b>", "a\nc  d"),
