@@ -112,11 +112,32 @@ def positions_in(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
+def ranges_from(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers in the ranges of these starts and lengths, laid end to end."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Consecutive values as lists of the given lengths."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
+def as_binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Like ``as_lists``, but each list is one byte string, which Spark passes on much faster."""
+    offsets = np.append(0, np.cumsum(lengths, dtype=np.int64)) * values.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+
+
+def from_binary(strings: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and lengths that ``as_binary`` was given, or the bytes of non-null texts."""
+    wide = strings.cast(pa.large_binary())
+    _, offsets, data = wide.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return values, np.diff(offsets) // values.itemsize
+
+
 def _cut_where_changed(batch: pa.RecordBatch, keys: Sequence[np.ndarray]) -> Batches:
     bounds = [*np.flatnonzero(run_starts(*keys)), batch.num_rows]
     return (batch.slice(start, end - start) for start, end in itertools.pairwise(bounds))

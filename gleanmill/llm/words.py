@@ -35,6 +35,11 @@ def first_words(text: Column, count: Column) -> Column:
     return F.array_join(F.slice(pieces, 1, count.cast("int")), "")
 
 
+def single_spaced(text: Column) -> Column:
+    """The words joined by one space."""
+    return F.trim(F.regexp_replace(text, rf"{_SPACE}{{2,}}+|[\x09-\x0D]", " "))
+
+
 class Words(NamedTuple):
     """The words of several texts, laid end to end as ``codes`` into a ``vocabulary``."""
 
@@ -43,9 +48,9 @@ class Words(NamedTuple):
     per_text: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The words of non-null texts, with A-Z in lower case."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+def split_words(texts: pa.Array, keep_case: bool = False) -> Words:
+    """The words of non-null texts, with A-Z in lower case unless ``keep_case``."""
+    pieces = pc.ascii_split_whitespace(texts if keep_case else pc.ascii_lower(texts))
     is_word = pc.not_equal(pc.binary_length(pieces.values), 0)
     encoded = pieces.values.filter(is_word).dictionary_encode()
     owners = pc.list_parent_indices(pieces).filter(is_word).to_numpy()

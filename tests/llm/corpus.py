@@ -12,13 +12,21 @@ from pyspark.sql import functions as F
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """
     id key row digest size count total score rank group block draw fingerprint vector payload
-    assessment taken kept start _slice odd.name""".split()
+    assessment taken kept start words term _repeats _slice odd.name""".split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
+def exact_words_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
 def words_of(text: str | None) -> list[str]:
-    return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER))
+    return exact_words_of((text or "").translate(_LOWER))
+
+
+def terms_of(text: str | None) -> list[str]:
+    return re.findall(r"[0-9a-z\x80-\U0010FFFF]+", (text or "").translate(_LOWER))
 
 
 def prose(n_words: int, seed: int, vocabulary: int = 100_000) -> str:
