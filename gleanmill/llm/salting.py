@@ -22,7 +22,8 @@ class HotKeys:
     compress very well. The estimates only decide how work is spread, never a result.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
+    def __init__(self, rows: DataFrame, key: str, spread_by: str = "id"):
+        self._spread_by = spread_by
         n_partitions = shuffle_partitions(rows.sparkSession)
         hashed = F.xxhash64(key)
         share = max(1 / (2 * n_partitions), _LEAST_SHARE)
@@ -34,10 +35,10 @@ class HotKeys:
         self._key, self._n_salts = key, F.when(hashed.isin(list(counts)), of_hot_key).otherwise(1)
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows to a table with one row per key, dealing out a hot key's rows by their ``id``.
+        """Join rows to a table with one row per key; ``spread_by`` deals out a hot key's rows.
 
         Only the table's rows for hot keys are repeated. Null is a key like any other.
         """
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64("id"), self._n_salts))
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(self._spread_by), self._n_salts))
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._n_salts - 1)))
         return join_groups(salted, repeated, [self._key, "_salt"], how).drop("_salt")
