@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 
 from gleanmill.llm.html_text import render_pages
 from gleanmill.llm.language_model import score_texts
+from gleanmill.llm.lexical_search import index_texts, search_index
 from gleanmill.llm.minhash import near_duplicate_groups
 from gleanmill.llm.mixing import plan_mixture
 from gleanmill.llm.neighbours import nearest_neighbours
 from gleanmill.llm.packing import pack_batches
+from gleanmill.llm.periodic_runs import collapse_runs
 from gleanmill.llm.range_join import near_duplicate_vectors
+from gleanmill.llm.substrings import find_repeats, remove_repeats
 from gleanmill.llm.tables import read_corpus_table
 from gleanmill.llm.token_counts import count_tokens, load_tokenizer
 from gleanmill.llm.toxicity import score_toxicity, train_toxicity_model
 from gleanmill.llm.warc import read_warc, write_warc
-from gleanmill.llm.words import word_count
-from gleanmill.scratch import scratch_folder
+from gleanmill.llm.words import single_spaced, word_count
+from gleanmill.scratch import materialize, release, scratch_folder
 from gleanmill.sources import spread
 
 # Dealt to the sources in the order of their names, over and over.
@@ -120,6 +123,32 @@ def find_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every passage of 50 words or more out of all documents but the first that holds it.
+
+    Reports how many words each document had and lost, and a digest of those that it keeps.
+    """
+    documents = spread(read_corpus_table(spark, data_dir, "documents"))
+    shortened = remove_repeats(documents, find_repeats(documents, min_words=50))
+    digest = F.sha2(single_spaced(F.col("text")), 256).alias("kept_sha256")
+    return shortened.select("doc_id", "n_words", "n_removed", digest)
+
+
+def search_for_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its terms best, to check for leaks."""
+    index = materialize(index_texts(spread(read_corpus_table(spark, data_dir, "documents"))))
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    matches = search_index(index, items, k=10, k1_tenths=8, b_percent=90, id_col="item_id")
+    release(index)
+    return matches
+
+
+def collapse_document_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's runs of repeating words, and cut them down to their first period."""
+    documents = spread(read_corpus_table(spark, data_dir, "documents"))
+    return collapse_runs(documents, min_words=12, min_repeats=2).select("doc_id", "runs", "text")
+
+
 CORPUS_JOBS = (
     group_similar_documents,
     archive_pages,
@@ -131,4 +160,7 @@ CORPUS_JOBS = (
     pack_documents,
     score_document_toxicity,
     find_nearest_embeddings,
+    remove_repeated_passages,
+    search_for_benchmark_items,
+    collapse_document_loops,
 )

@@ -2,6 +2,7 @@
 
 - ``documents``: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
 - ``labels``, for some of the documents: ``doc_id``, ``toxic`` (0 or 1)
+- ``benchmark``, the test questions that a model must not learn: ``item_id``, ``text``
 - ``pages``: ``page_id``, ``url``, ``html``
 - ``embeddings``: ``vec_id``, ``embedding`` (an array of floats or doubles)
 """

@@ -16,7 +16,14 @@ from tests.support import assert_matches_sql, assert_same_rows, rows_of, sample_
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.group_similar_documents, jobs.archive_pages, jobs.group_similar_embeddings]
+    "job",
+    [
+        jobs.group_similar_documents,
+        jobs.archive_pages,
+        jobs.group_similar_embeddings,
+        jobs.remove_repeated_passages,
+        jobs.search_for_benchmark_items,
+    ],
 )
 def test_result_is_what_its_sql_states(spark, job):
     data_dir = sample_tables("sf0.01")
