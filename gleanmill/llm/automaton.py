@@ -18,15 +18,12 @@ END = 0
 ROOT = 0
 
 _LANE_LENGTH = 256
-
-
-def unused_bits(length: int, key_bits: int) -> np.uint64:
-    """How many of the last bits of an n-gram's key are zero. A single token keeps all of them."""
-    return np.uint64(0 if length == 1 else 64 - key_bits)
+# By Heaps' law, the distinct words in a sample grow with about this power of its size.
+_HEAPS_EXPONENT = 0.75
 
 
 def hash_ngrams(
-    hashes: np.ndarray, tokens: np.ndarray, length: int, key_bits: int
+    hashes: np.ndarray, tokens: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The positions in ``tokens`` at which an n-gram of ``length`` ends, and the key of each.
 
@@ -39,8 +36,7 @@ def hash_ngrams(
         keys = extend_hash(np.roll(keys, 1), words)
         if back < length - 1:
             is_inside &= np.roll(tokens, back) != END
-    unused = unused_bits(length, key_bits)
-    return np.flatnonzero(is_inside), keys[is_inside] >> unused << unused
+    return np.flatnonzero(is_inside), keys[is_inside]
 
 
 class NGrams(NamedTuple):
@@ -54,12 +50,12 @@ class NGrams(NamedTuple):
     suffix: np.ndarray
 
 
-def find_ngrams(hashes: np.ndarray, tokens: np.ndarray, order: int, key_bits: int) -> list[NGrams]:
+def find_ngrams(hashes: np.ndarray, tokens: np.ndarray, order: int) -> list[NGrams]:
     """The n-grams of lengths 1 to ``order`` in ``tokens``, which index the sorted ``hashes``."""
     nothing = np.zeros(len(hashes), dtype=np.int32)
     found, ending_here = [NGrams(np.arange(len(hashes)), nothing, nothing)], tokens
     for length in range(2, order + 1):
-        ends, keys = hash_ngrams(hashes, tokens, length, key_bits)
+        ends, keys = hash_ngrams(hashes, tokens, length)
         by_key = np.argsort(keys)
         ends, is_new = ends[by_key], run_starts(keys[by_key])
         examples = ends[is_new]
@@ -72,9 +68,10 @@ def find_ngrams(hashes: np.ndarray, tokens: np.ndarray, order: int, key_bits: in
 class BackoffAutomaton:
     """The states and arcs that some texts can reach, weighted in log10 from corpus-wide counts.
 
-    Smoothing is by a Dirichlet prior (MacKay and Peto, 1995): a history ``h`` counts the shorter
-    history's distribution as ``prior_weight`` extra observations, so that
-    ``P(w | h) = (c(h w) + prior_weight * P(w | shorter h)) / (c(h) + prior_weight)``.
+    A history ``h`` counts the shorter history's distribution as ``t`` extra observations, so that
+    ``P(w | h) = (c(h w) + t * P(w | shorter h)) / (c(h) + t)``. Witten and Bell (1991) take for
+    ``t`` the number of distinct words after ``h``. Here it is ``prior_weight * c(h) ** 0.75``,
+    which grows alike and needs no second count of the corpus.
     """
 
     def __init__(
@@ -88,18 +85,25 @@ class BackoffAutomaton:
         self._memory = len(counts) - 1
         arcs, failures = [], [(np.array([ROOT], dtype=np.int32), np.zeros(1))]
         n_states = 1
-        # For each n-gram that is one token shorter: the state after it, and its probability.
+        # For each n-gram that is one token shorter: the state after it, its probability, and as a
+        # history its count and its prior's weight.
         arrival, probability = np.array([ROOT], dtype=np.int32), root_probabilities
+        n_seen = prior = None
         for length, (grams, count) in enumerate(zip(ngrams, counts), 1):
             if length > 1:
-                smoothed = count + prior_weight * probability[grams.suffix]
-                probability = smoothed / (counts[length - 2][grams.prefix] + prior_weight)
+                # An n-gram whose key collides may get another's count, but never an arc from a
+                # history that is no state.
+                count = np.minimum(count, n_seen[grams.prefix])
+                smoothed = count + prior[grams.prefix] * probability[grams.suffix]
+                probability = smoothed / (n_seen + prior)[grams.prefix]
             has_arc = (count > 0) | (length == 1)
             is_state = (count > 0) & (length <= self._memory)
             is_state &= (length == 1) | (grams.last_token != END)
+            n_seen = count * is_state
+            prior = prior_weight * np.maximum(n_seen, 1) ** _HEAPS_EXPONENT
 
             source, arrival = arrival[grams.prefix[has_arc]], arrival[grams.suffix]
-            unseen_share = prior_weight / (count[is_state] + prior_weight)
+            unseen_share = (prior / (n_seen + prior))[is_state]
             failures.append((arrival[is_state], np.log10(unseen_share)))
             arrival[is_state] = n_states + np.arange(len(unseen_share))
             n_states += len(unseen_share)
@@ -112,6 +116,8 @@ class BackoffAutomaton:
         self._n_arcs = np.bincount(keys // self._n_tokens, minlength=n_states).astype(np.int32)
         self._last_arcs = np.cumsum(self._n_arcs, dtype=np.int32) - 1
         self._failure_targets, self._failure_weights = map(np.concatenate, zip(*failures))
+        if self._n_arcs[ROOT] != self._n_tokens:
+            raise ValueError("the root must have exactly one arc for every token")
 
     def step(self, states: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one token in each state. Returns the next states and the log10 probabilities."""

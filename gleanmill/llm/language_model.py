@@ -4,7 +4,7 @@ The model grows with the corpus, so no machine holds it whole, and none of it is
 
 1. Texts are stored as blocks of tokens.
 2. A block sends each of its distinct n-grams, with its count in the block's training texts, to the
-   shard that owns the n-gram's hash. A frequent n-gram thus travels once per block.
+   shard that owns its 64-bit hash. A frequent n-gram thus travels once per block.
 3. A shard adds up the counts and answers every block in the order it asked, without the keys.
 4. From the answers a block builds the part of the backoff automaton that its texts can reach, and
    traverses it once.
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanmill.functions.columns import quoted
-from gleanmill.llm.automaton import END, BackoffAutomaton, find_ngrams, hash_ngrams, unused_bits
+from gleanmill.llm.automaton import END, BackoffAutomaton, find_ngrams, hash_ngrams
 from gleanmill.llm.tasks import (
     CHUNK_BYTES,
     Batches,
@@ -39,9 +39,6 @@ from gleanmill.llm.words import hash_range, hash_strings, split_words, whole_tex
 from gleanmill.operators.union import stack
 from gleanmill.scratch import materialize, release
 
-# The key of a longer n-gram has this many bits more than it takes to number the corpus's tokens.
-# Up to a trillion tokens, at most one lookup in 2^24 therefore finds another n-gram's count.
-_SPARE_KEY_BITS = 24
 _TOKENS_PER_SHARD = 1_000_000
 # Added to the count of every token, and to that of all unknown tokens together.
 _PSEUDO_COUNT = 0.5
@@ -60,7 +57,7 @@ def score_texts(
     docs: DataFrame,
     is_training: Column,
     order: int = 3,
-    prior_weight: float = 500.0,
+    prior_weight: float = 3.0,
     block_bytes: int = CHUNK_BYTES,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -94,13 +91,13 @@ def count_ngrams(
         summed = map_groups(_questions(blocks, layout, length), ["shard"], _add_up, _SUMS)
         sums.append(materialize(summed.withColumn("length", F.lit(length))))
     release(blocks)
-    return stack(sums).withColumns({"order": F.lit(order), "key_bits": F.lit(layout.key_bits)})
+    return stack(sums).withColumn("order", F.lit(order))
 
 
 def score_with_counts(
     docs: DataFrame,
     counts: DataFrame,
-    prior_weight: float = 500.0,
+    prior_weight: float = 3.0,
     block_bytes: int = CHUNK_BYTES,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -111,18 +108,16 @@ def score_with_counts(
     repeated. The counts are cut into as many shards as they and the new texts need together.
     """
     blocks = _store_blocks(docs, quoted(id_col), F.lit(False), text_col, block_bytes)
-    order, key_bits, n_keys = counts.agg(F.max("order"), F.max("key_bits"), F.sum("n_keys")).first()
+    order, n_keys = counts.agg(F.max("order"), F.sum("n_keys")).first()
     if not n_keys:
         return _score_blocks(blocks, _lay_out(blocks, 1), prior_weight, id_col)
-    layout = _lay_out(blocks, order, n_keys)._replace(key_bits=key_bits)
-    return _score_blocks(blocks, layout, prior_weight, id_col, counts)
+    return _score_blocks(blocks, _lay_out(blocks, order, n_keys), prior_weight, id_col, counts)
 
 
 class _Layout(NamedTuple):
-    """How n-grams are keyed and sharded."""
+    """How long the n-grams get, and among how many shards they are dealt."""
 
     order: int
-    key_bits: int
     n_shards: int
 
 
@@ -142,8 +137,7 @@ def _lay_out(blocks: DataFrame, order: int, n_stored_keys: int = 0) -> _Layout:
     if order < 1:
         raise ValueError("order must be at least 1")
     n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 1
-    key_bits = min(n_tokens.bit_length() + _SPARE_KEY_BITS, 64)
-    return _Layout(order, key_bits, math.ceil((n_tokens + n_stored_keys) / _TOKENS_PER_SHARD))
+    return _Layout(order, math.ceil((n_tokens + n_stored_keys) / _TOKENS_PER_SHARD))
 
 
 def _questions(
@@ -154,7 +148,7 @@ def _questions(
     if stored is None:
         return asked
     of_length = stored.where(F.col("length") == length)
-    return asked.union(map_batches(of_length, partial(_reshard, layout, length), _QUESTIONS))
+    return asked.union(map_batches(of_length, partial(_reshard, layout), _QUESTIONS))
 
 
 def _score_blocks(
@@ -218,27 +212,26 @@ def _pack_block(chunk: pa.RecordBatch) -> list:
 def _ask(layout: _Layout, length: int, blocks: Batches) -> Iterator[list]:
     for row in row_chunks(blocks, 1):
         block = _Block(row)
-        ends, keys = hash_ngrams(block.hashes, block.tokens, length, layout.key_bits)
+        ends, keys = hash_ngrams(block.hashes, block.tokens, length)
         in_training = np.sort(keys[np.repeat(np.asarray(block.is_training), block.lengths)[ends]])
         keys.sort()
         keys = keys[run_starts(keys)]
         counts = np.diff(np.searchsorted(in_training, keys, side="right"), prepend=0)
-        yield from _cut_into_shards(layout, length, row["block"][0].as_py(), keys, counts)
+        yield from _cut_into_shards(layout, row["block"][0].as_py(), keys, counts)
 
 
-def _reshard(layout: _Layout, length: int, sums: Batches) -> Iterator[list]:
+def _reshard(layout: _Layout, sums: Batches) -> Iterator[list]:
     for row in row_chunks(sums, 1):
-        keys = unpack_sorted(row["keys"])[0] << unused_bits(length, layout.key_bits)
-        yield from _cut_into_shards(layout, length, None, keys, unpack(row["counts"])[0])
+        keys = unpack_sorted(row["keys"])[0]
+        yield from _cut_into_shards(layout, None, keys, unpack(row["counts"])[0])
 
 
 def _cut_into_shards(
-    layout: _Layout, length: int, block: int | None, keys: np.ndarray, counts: np.ndarray
+    layout: _Layout, block: int | None, keys: np.ndarray, counts: np.ndarray
 ) -> Iterator[list]:
     shards, n_keys = np.unique(hash_range(keys, layout.n_shards), return_counts=True)
     if len(shards):
-        short_keys = pack_sorted(keys >> unused_bits(length, layout.key_bits), n_keys)
-        yield [[block] * len(shards), shards, short_keys, pack(counts, n_keys)]
+        yield [[block] * len(shards), shards, pack_sorted(keys, n_keys), pack(counts, n_keys)]
 
 
 def _add_up(shard: Batches) -> Iterator[list]:
@@ -274,7 +267,7 @@ def _score_block(
     counts = [unpack(packed.filter(lengths == n))[0] for n in range(1, layout.order + 1)]
 
     unigrams = (counts[0] + _PSEUDO_COUNT) / smoothed_total
-    ngrams = find_ngrams(block.hashes, block.tokens, layout.order, layout.key_bits)
+    ngrams = find_ngrams(block.hashes, block.tokens, layout.order)
     automaton = BackoffAutomaton(ngrams, counts, unigrams, prior_weight)
     yield [
         block.ids,

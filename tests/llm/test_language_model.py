@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gleanmill.llm import language_model
+from gleanmill.llm import automaton, language_model
 from gleanmill.llm.automaton import END, ROOT, BackoffAutomaton, find_ngrams, hash_ngrams
 from gleanmill.llm.language_model import count_ngrams, score_texts, score_with_counts
 from gleanmill.llm.varints import pack, pack_sorted, unpack, unpack_sorted
@@ -20,7 +20,7 @@ def is_training():
     return F.col("doc_id") % 3 != 0
 
 
-def brute_force(rows, order, prior_weight):
+def brute_force(rows, order, prior_weight, is_learned=lambda key: key % 3 != 0):
     """Interpolates every order for every token, with no automaton."""
 
     def ngrams_at_each_token(text):
@@ -28,7 +28,7 @@ def brute_force(rows, order, prior_weight):
         for end in range(2, len(tokens) + 1):
             yield [tuple(tokens[end - n : end]) for n in range(1, min(order, end) + 1)]
 
-    rows = [(key, key is not None and key % 3 != 0, text) for key, text in rows]
+    rows = [(key, key is not None and is_learned(key), text) for key, text in rows]
     training = [text for _, trains, text in rows if trains]
     counts = Counter(gram for text in training for at in ngrams_at_each_token(text) for gram in at)
     singles = [count for gram, count in counts.items() if len(gram) == 1]
@@ -40,7 +40,9 @@ def brute_force(rows, order, prior_weight):
             n_tokens, n_known = n_tokens + 1, n_known + (single in counts)
             base += math.log10(p)
             for gram in longer:
-                p = (counts[gram] + prior_weight * p) / (counts[gram[:-1]] + prior_weight)
+                if n_seen := counts[gram[:-1]]:
+                    prior = prior_weight * n_seen**0.75
+                    p = (counts[gram] + prior * p) / (n_seen + prior)
             score += math.log10(p)
         yield key, trains, n_tokens, n_known, total, base, score
 
@@ -61,6 +63,19 @@ def test_very_long_texts_are_scored_whole_across_shards(spark):
     assert_same_rows(scores, list(brute_force(rows, 2, 500.0)))
 
 
+def test_bigrams_whose_keys_begin_alike_are_told_apart(spark):
+    rows = [(1, "a4000 cat"), (3, "u9356 dog one two three four five six")]
+    scores = score_texts(documents_of(spark, rows), is_training(), block_bytes=5)
+    assert_same_rows(scores, list(brute_force(rows, 3, 3.0)))
+
+
+def test_scoring_ends_however_many_keys_collide(spark, monkeypatch):
+    monkeypatch.setattr(automaton, "extend_hash", lambda a, b: (3 * a + b) % 61 << np.uint64(58))
+    rows = [(key, prose(12, key, 300)) for key in range(60)]
+    scores = score_texts(documents_of(spark, rows), is_training(), block_bytes=100).collect()
+    assert len(scores) == 60 and all(-math.inf < row.score < 0 for row in scores)
+
+
 def test_nothing_to_learn_from_or_to_score(spark):
     scores = score_texts(documents_of(spark, [(3, "a b"), (6, None)]), is_training())
     assert_same_rows(scores, [(3, False, 3, 0, 0, 0.0, 0.0), (6, False, 1, 0, 0, 0.0, 0.0)])
@@ -89,14 +104,14 @@ def test_every_state_gives_a_probability_distribution():
     n_tokens = 6
     tokens = np.append(np.random.default_rng(0).integers(n_tokens - 1, size=80), END)
     hashes = np.arange(n_tokens, dtype=np.uint64)
-    ngrams, counts = find_ngrams(hashes, tokens, 3, 64), [np.bincount(tokens, minlength=n_tokens)]
-    counts += [np.unique_counts(hash_ngrams(hashes, tokens, n, 64)[1]).counts for n in (2, 3)]
-    automaton = BackoffAutomaton(ngrams, counts, (counts[0] + 1) / (len(tokens) + n_tokens), 1.5)
+    ngrams, counts = find_ngrams(hashes, tokens, 3), [np.bincount(tokens, minlength=n_tokens)]
+    counts += [np.unique_counts(hash_ngrams(hashes, tokens, n)[1]).counts for n in (2, 3)]
+    model = BackoffAutomaton(ngrams, counts, (counts[0] + 1) / (len(tokens) + n_tokens), 1.5)
 
     states = {ROOT}
     for _ in range(3):
         for state in list(states):
-            following, weights = automaton.step(np.full(n_tokens, state), np.arange(n_tokens))
+            following, weights = model.step(np.full(n_tokens, state), np.arange(n_tokens))
             assert (10**weights).sum() == pytest.approx(1)
             states |= set(following)
     assert len(states) > 20
