@@ -19,13 +19,12 @@ from gleanmill.llm.words import Words, extend_hash, hash_range, hash_strings, sp
 
 # The odds of a sentence without evidence. They are so low that length alone condemns no text.
 PRIOR_ODDS = 1e-7
-MAX_FEATURES = 4096
 
 # More evidence than this would only overflow.
 _CERTAIN_EVIDENCE = 100
 _GRAM_BYTES = range(4, 10)
 _WORDS_AT_ONCE = 20_000
-_FILTER_SIZE = 1 << 18
+_FILTER_SIZE = 1 << 20
 _TALLY_SIZE = 1 << 22
 # A feature is tried if it is this many times as common in toxic texts as in clean ones.
 _LEAST_LIFT = 4
@@ -52,7 +51,7 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
 
 class SentenceModel(NamedTuple):
-    """The sorted hashes of at most ``MAX_FEATURES`` features, and their weights."""
+    """The sorted hashes of the features that speak against a sentence, and their weights."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -75,41 +74,53 @@ def fit_sentence_model(
     step therefore hides a repeatable random share of the words in the toxic texts. Near copies
     split that share among them, or their harmless words would learn to stand in for the insult.
     """
-    sentences = split_sentences(texts)
-    words = split_words(sentences.texts)
-    text_of_sentence, sentence_of_word = owners_of(sentences.per_text), owners_of(words.per_text)
-    text_of_word = text_of_sentence[sentence_of_word]
-    novelty = _novelty(words, np.bincount(text_of_word, minlength=len(texts)))
-    features = _screen(words, text_of_word, is_toxic, novelty)
-
-    # Only words with a feature matter, and the sentences that hold one.
-    holders, held = _find_features(words.vocabulary, features)
-    telling_words, holders = np.unique(holders, return_inverse=True)
-    uses = np.flatnonzero(np.isin(words.codes, telling_words))
-    used_word = np.searchsorted(telling_words, words.codes[uses])
-    telling, used_in = np.unique(sentence_of_word[uses], return_inverse=True)
-    owner = text_of_sentence[telling]
-    n_plain = sentences.per_text - np.bincount(owner, minlength=len(texts))
-    dropout, chance = _DROPOUT * (is_toxic * novelty)[owner[used_in]], np.random.default_rng(0)
-
-    def gradient(current: np.ndarray) -> np.ndarray:
-        is_seen = chance.random(len(uses)) >= dropout
-        word_odds = _odds(np.bincount(holders, current[held]))
-        odds = PRIOR_ODDS + np.bincount(used_in, word_odds[used_word] * is_seen)
-        totals = np.bincount(owner, np.log1p(odds), len(texts)) + n_plain * np.log1p(PRIOR_ODDS)
-        per_text = weights * np.where(is_toxic, np.exp(-totals) / np.expm1(-totals), 1)
-        per_use = (per_text[owner] / (1 + odds))[used_in] * is_seen
-        per_word = np.bincount(used_word, per_use) * (PRIOR_ODDS + word_odds)
-        return np.bincount(held, per_word[holders], len(features))
-
+    loss, chance = LabelLoss(texts, is_toxic, weights), np.random.default_rng(0)
     # Projected gradient descent with momentum, and with steps scaled per feature as in Adam.
-    fitted, mean, square = np.zeros((3, len(features)))
+    fitted, mean, square = np.zeros((3, len(loss.features)))
     for step, step_size in enumerate(np.linspace(_FIRST_STEP_SIZE, 0, _STEPS)):
-        slope = gradient(fitted) + (l1 if step >= _FREE_STEPS else 0)
+        is_seen = chance.random(len(loss.dropout)) >= loss.dropout
+        slope = loss.gradient(fitted, is_seen) + (l1 if step >= _FREE_STEPS else 0)
         mean += 0.1 * (slope - mean)
         square += 0.1 * (slope**2 - square)
         fitted = np.maximum(fitted - step_size * mean / (np.sqrt(square) + 1e-9), 0)
-    return SentenceModel(features[fitted > 0], fitted[fitted > 0])
+    return SentenceModel(loss.features[fitted > 0], fitted[fitted > 0])
+
+
+class LabelLoss:
+    """The labels' weighted negative log-likelihood, as a function of the weights of ``features``.
+
+    ``dropout`` is the chance with which to hide each use of a word that has any of them.
+    """
+
+    def __init__(self, texts: pa.Array, is_toxic: np.ndarray, weights: np.ndarray):
+        sentences = split_sentences(texts)
+        words = split_words(sentences.texts)
+        text_of_sentence = owners_of(sentences.per_text)
+        sentence_of_word = owners_of(words.per_text)
+        text_of_word = text_of_sentence[sentence_of_word]
+        novelty = _novelty(words, np.bincount(text_of_word, minlength=len(texts)))
+        self.features = _screen(words, text_of_word, is_toxic, novelty)
+
+        # Only words with a feature matter, and the sentences that hold one.
+        holders, self._held = _find_features(words.vocabulary, self.features)
+        telling_words, self._holders = np.unique(holders, return_inverse=True)
+        uses = np.flatnonzero(np.isin(words.codes, telling_words))
+        self._used_word = np.searchsorted(telling_words, words.codes[uses])
+        telling, self._used_in = np.unique(sentence_of_word[uses], return_inverse=True)
+        self._owner = text_of_sentence[telling]
+        n_plain = sentences.per_text - np.bincount(self._owner, minlength=len(texts))
+        self._plain_hazards = n_plain * np.log1p(PRIOR_ODDS)
+        self._is_toxic, self._weights = is_toxic, weights
+        self.dropout = _DROPOUT * (is_toxic * novelty)[self._owner[self._used_in]]
+
+    def gradient(self, current: np.ndarray, is_seen: np.ndarray | bool = True) -> np.ndarray:
+        word_odds = _odds(np.bincount(self._holders, current[self._held]))
+        odds = PRIOR_ODDS + np.bincount(self._used_in, word_odds[self._used_word] * is_seen)
+        totals = np.bincount(self._owner, np.log1p(odds), len(self._weights)) + self._plain_hazards
+        per_text = self._weights * np.where(self._is_toxic, np.exp(-totals) / np.expm1(-totals), 1)
+        per_use = (per_text[self._owner] / (1 + odds))[self._used_in] * is_seen
+        per_word = np.bincount(self._used_word, per_use) * (PRIOR_ODDS + word_odds)
+        return np.bincount(self._held, per_word[self._holders], len(self.features))
 
 
 def _odds(evidence: np.ndarray) -> np.ndarray:
@@ -175,7 +186,7 @@ def _novelty(words: Words, per_text: np.ndarray) -> np.ndarray:
 def _screen(
     words: Words, text_of_word: np.ndarray, is_toxic: np.ndarray, novelty: np.ndarray
 ) -> np.ndarray:
-    """The features that lean most surely towards toxic texts, by a likelihood ratio test."""
+    """All features that surely lean towards toxic texts, by a likelihood ratio test."""
     n_words = len(words.vocabulary)
     pairs = np.sort(text_of_word.astype(np.int64) * n_words + words.codes)
     text, word = np.divmod(pairs[run_starts(pairs)], n_words)
@@ -194,8 +205,7 @@ def _screen(
     hashes, toxic, clean = hashes[leans], toxic[leans], clean[leans] + 1e-9
     ratios = toxic * np.log(toxic / (toxic + clean) / share)
     ratios += clean * np.log(clean / (toxic + clean) / (1 - share))
-    best = np.argsort(-ratios, kind="stable")[:MAX_FEATURES]
-    return np.sort(hashes[best[ratios[best] > least_ratio]])
+    return hashes[ratios > least_ratio]
 
 
 def _frequent_features(

@@ -84,7 +84,10 @@ def score_toxicity(
 def drop_toxic(
     docs: DataFrame, model: SentenceModel, threshold: float = 0.3, text_col: str = "text"
 ) -> DataFrame:
-    """The rows whose text scores below ``threshold``, which null and empty texts do."""
+    """The rows whose text scores below ``threshold``, which null and empty texts do.
+
+    They keep all their columns, and a repeated row stays repeated. No rows give no rows.
+    """
     return docs.where(_assessment(whole_text(text_col), model, threshold)["score"] < threshold)
 
 

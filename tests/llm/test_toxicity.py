@@ -1,14 +1,20 @@
 import math
 import random
+import re
+import string
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
-from gleanmill.llm.noisy_or import fit_sentence_model
+from gleanmill.llm import toxicity
+from gleanmill.llm.noisy_or import PRIOR_ODDS, LabelLoss, SentenceModel, fit_sentence_model
 from gleanmill.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
-from tests.llm.corpus import documents_of, prose
-from tests.support import executed_plan, rows_of
+from gleanmill.llm.words import extend_hash
+from tests.llm.corpus import documents_of, prose, words_of
+from tests.support import assert_same_rows, executed_plan, rows_of
 
 # Made up for the test: these stand in for insults.
 INSULTS = ["grumbleworts", "snarfles", "blightnoses"]
@@ -25,6 +31,33 @@ def post(seed, insult=None):
     return ". ".join(sentences) + "."
 
 
+@cache
+def plain_features(word):
+    """The hashes of a word's parts, and of their 4 to 9 bytes with the ends marked."""
+    features = []
+    for part in re.findall(r"[^\W_]+", word.lower()) or [""]:
+        marked = np.array(list(f"<{part}>".encode()), dtype=np.uint64)
+        features.append(xxhash.xxh3_64_intdigest(part.encode()))
+        for size in range(4, min(len(marked), 9) + 1):
+            grams = np.lib.stride_tricks.sliding_window_view(marked, size)
+            features += reduce(extend_hash, grams.T).tolist()
+    return features
+
+
+def plain_chance_of_clean(weights, text):
+    """Multiplies the chances of the sentences, one word at a time."""
+    clean = 1.0
+    for sentence in re.split(r"\n|(?<=[.!?]) ", text or ""):
+        features = map(plain_features, words_of(sentence))
+        evidence = (min(sum(weights.get(each, 0) for each in own), 100) for own in features)
+        clean /= 1 + PRIOR_ODDS * (1 + sum(map(math.expm1, evidence)))
+    return clean
+
+
+def weights_of(model):
+    return dict(zip(model.features.tolist(), model.weights.tolist()))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     """Half of the toxic examples are near copies of one text, whose other words are harmless."""
@@ -53,6 +86,55 @@ def test_offending_sentences_are_located_and_combined_by_noisy_or(spark, model):
     assert row.score == pytest.approx(noisy_or, abs=1e-6)
 
 
+def test_scores_are_those_of_a_plain_noisy_or(spark, model):
+    stems = [insult[:length] for insult in INSULTS for length in range(3, 12)]
+    rows = [(key, f"{post(key, stem)}\n{stem.upper()}, é! w1") for key, stem in enumerate(stems)]
+    expected = [(key, 1 - plain_chance_of_clean(weights_of(model), text)) for key, text in rows]
+    assert any(0.001 < score < 0.999 for _, score in expected)
+    assert_same_rows(score_toxicity(documents_of(spark, rows), model).drop("sentences"), expected)
+
+
+def test_the_gradient_is_that_of_the_plain_likelihood():
+    texts = [post(seed, INSULTS[seed % 2] if seed < 22 else None) for seed in range(50)]
+    is_toxic, chance = np.arange(50) < 20, np.random.default_rng(0)
+    counts = chance.uniform(1, 3, 50)
+    loss = LabelLoss(pa.array(texts), is_toxic, counts)
+
+    def plain_loss(point):
+        weights = dict(zip(loss.features.tolist(), point))
+        clean = np.array([plain_chance_of_clean(weights, text) for text in texts])
+        return -counts @ np.log(np.where(is_toxic, 1 - clean, clean))
+
+    point = chance.uniform(0.2, 0.5, len(loss.features))
+    assert len(point) > 40
+    for step in 1e-4 * chance.normal(size=(5, len(point))):
+        difference = plain_loss(point + step) - plain_loss(point - step)
+        assert 2 * step @ loss.gradient(point) == pytest.approx(difference, rel=1e-4)
+
+
+def test_every_one_of_many_insults_is_learned():
+    chance = random.Random(0)
+    insults = ["".join(chance.choices(string.ascii_lowercase, k=12)) for _ in range(200)]
+    used = insults[:100] * 15 + insults[100:] * 24 + [None] * 3900
+    texts = pa.array([post(seed, insult) for seed, insult in enumerate(used)])
+    fitted = fit_sentence_model(texts, np.arange(7800) < 3900, np.ones(7800), l1=0.5)
+    scores = -np.expm1(-fitted.hazards(pa.array([f"w1 {insult}" for insult in [*insults, "w2"]])))
+    assert (scores >= 0.3).tolist() == [True] * 200 + [False]
+
+
+@pytest.mark.parametrize("bound, n_texts", [({"max_texts": 30}, 30), ({"max_bytes": 450}, 45)])
+def test_the_fit_sees_a_bounded_sample_with_the_true_shares(spark, monkeypatch, bound, n_texts):
+    def describe_sample(texts, is_toxic, weights, l1):
+        totals = [is_toxic.sum(), (~is_toxic).sum(), weights[is_toxic].sum() / weights.sum()]
+        return SentenceModel(np.arange(3, dtype=np.uint64), np.array(totals))
+
+    monkeypatch.setattr(toxicity, "fit_sentence_model", describe_sample)
+    docs = documents_of(spark, [(key, f"text {key:05}") for key in range(500)])
+    labels = labels_of(spark, [(key, int(key < 20)) for key in range(500)])
+    described = train_toxicity_model(docs, labels, **bound).weights
+    assert described.tolist() == [20, n_texts, pytest.approx(20 / 500)]
+
+
 def test_a_short_insult_is_learned_although_a_longer_one_always_comes_with_it():
     insults = [f"{INSULTS[seed % 3]} zib" if seed < 150 else None for seed in range(700)]
     texts = pa.array([post(seed, insult) for seed, insult in enumerate(insults)])
