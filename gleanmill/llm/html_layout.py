@@ -1,142 +1,31 @@
 """The visible text of an HTML tree, laid out as a text browser would show it."""
 
-import itertools
+import math
 import re
-import unicodedata
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
+from gleanmill.llm.html_boxes import Flow, Grid, paint
 from gleanmill.llm.html_styles import Styles
 from gleanmill.llm.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, Element
 
+# A small page can be built to need gigabytes of spaces, but no real one comes near this many.
+MAX_PADDING = 16_000_000
+
 # Elements whose content a browser with scripts and media support does not show.
 _INVISIBLE = frozenset(
-    """audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style
-    template title video""".split()
+    """audio canvas datalist iframe noembed noframes noscript rp script style template title
+    video""".split()
 )
+_INVISIBLE_IN_SVG = _INVISIBLE | {"defs", "desc", "metadata"}
 _LISTS = frozenset({"dir", "menu", "ol", "ul"})
 _PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
 _SPACED = HEADINGS | _LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 _INDENTED = frozenset({"blockquote", "dd"})
 
-# Padding stops at these widths, so that it cannot grow with the square of a page's size. No text
-# is cut: a longer line just sticks out of its column.
-_MAX_INDENT = 40
-_MAX_COLUMN_WIDTH = 80
-_MAX_PADDING = 400
-_COLUMN_GAP = 2
 # The HTML standard's limit for colspan.
 _MAX_COLUMN_SPAN = 1000
 
-_SPACES = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-
-
-class _Flow:
-    """Lines of text, with the breaks and the list marker that are due before the next word."""
-
-    def __init__(self):
-        self.indent, self.marker = 0, ""
-        self._pieces, self._breaks, self._is_space_due = [], 0, False
-
-    def separate(self, n_breaks: int) -> None:
-        """Like margins in CSS, adjoining separations collapse into the larger."""
-        self._breaks = max(self._breaks, n_breaks)
-
-    def break_line(self) -> None:
-        self._breaks += 1
-
-    def write(self, text: str) -> None:
-        text = _SPACES.sub(" ", text)
-        self._is_space_due |= text.startswith(" ")
-        if words := text.strip(" "):
-            self._put(words)
-            self._is_space_due = text.endswith(" ")
-
-    def write_verbatim(self, text: str) -> None:
-        for number, line in enumerate(re.split(r"\r\n?|\n", text)):
-            self._breaks += number > 0
-            if line:
-                self._put(line)
-
-    def text(self) -> str:
-        return "".join(self._pieces)
-
-    def _put(self, text: str) -> None:
-        if self._breaks or not self._pieces:
-            breaks = "\n" * self._breaks if self._pieces else ""
-            self._pieces.append(breaks + self.marker.rjust(min(self.indent, _MAX_INDENT)))
-        elif self._is_space_due:
-            self._pieces.append(" ")
-        self._pieces.append(text)
-        self.marker, self._breaks, self._is_space_due = "", 0, False
-
-
-class _Cell(NamedTuple):
-    flow: _Flow
-    column: int
-    span: int
-    align: str
-
-
-class _Grid:
-    """The cells of a table, placed around those that reach down from earlier rows."""
-
-    def __init__(self):
-        self._rows, self._next_column = [[]], 0
-        self._reaching_down = {}
-
-    def start_group(self) -> None:
-        self._reaching_down.clear()
-
-    def start_row(self) -> None:
-        self._rows.append([])
-        self._next_column = 0
-
-    def add_cell(self, attributes: dict[str, str], align: str) -> _Flow:
-        column = self._next_column
-        while (above := self._reaching_down.get(column)) and above[0] > len(self._rows):
-            column += above[1]
-        span = min(max(_number(attributes.get("colspan"), 1), 1), _MAX_COLUMN_SPAN)
-        n_rows = _number(attributes.get("rowspan"), 1) or float("inf")
-        self._reaching_down[column] = len(self._rows) + n_rows, span
-        self._next_column = column + span
-        self._rows[-1].append(_Cell(_Flow(), column, span, align))
-        return self._rows[-1][-1].flow
-
-    def text(self) -> str:
-        rows = [[(cell, cell.flow.text().split("\n")) for cell in row] for row in self._rows]
-        edges = self._column_edges(itertools.chain(*rows))
-        output = []
-        for row in rows:
-            pieces, ends = defaultdict(list), Counter()
-            for cell, lines in row:
-                room = edges[cell.column + cell.span] - edges[cell.column] - _COLUMN_GAP
-                for number, line in enumerate(lines):
-                    if line:
-                        spare = max(room - _width(line), 0)
-                        shift = {"right": spare, "center": spare // 2}.get(cell.align, 0)
-                        gap = min(edges[cell.column] + shift - ends[number], _MAX_PADDING)
-                        gap = max(gap, _COLUMN_GAP if pieces[number] else 0)
-                        pieces[number].append(" " * gap + line)
-                        ends[number] += gap + _width(line)
-            output += ["".join(pieces[number]) for number in range(max(pieces, default=-1) + 1)]
-        return "\n".join(output)
-
-    @staticmethod
-    def _column_edges(cells: Iterator[tuple[_Cell, list[str]]]) -> dict[int, int]:
-        """Where each column starts: as far left as the cells that end there allow."""
-        ending_at = defaultdict(list)
-        for cell, lines in cells:
-            width = min(max(map(_width, lines)), _MAX_COLUMN_WIDTH)
-            ending_at[cell.column + cell.span].append((cell.column, width and width + _COLUMN_GAP))
-            ending_at.setdefault(cell.column, [])
-        edges, edge = {}, 0
-        for column in sorted(ending_at):
-            edge = max([edge, *(edges[start] + width for start, width in ending_at[column])])
-            edges[column] = edge
-        return edges
-
 
 class _Numbering:
     """The markers of one list's items."""
@@ -156,24 +45,25 @@ class _Numbering:
 class _Context(NamedTuple):
     """What an element inherits from its ancestors."""
 
-    flow: _Flow
+    flow: Flow
     styles: Styles
     is_visible: bool = True
     is_verbatim: bool = False
+    never_shown: frozenset[str] = _INVISIBLE
     numbering: _Numbering | None = None
-    grid: _Grid | None = None
+    grid: Grid | None = None
 
 
-def render(root: Element) -> str:
+def render(root: Element, max_padding: int = MAX_PADDING) -> str:
     """All visible text under ``root``. Nesting may be of any depth, as nothing recurses."""
-    flow = _Flow()
+    flow = Flow()
     open_elements = [_lay_out(root, _Context(flow, Styles(_style_sheets(root))))]
     while open_elements:
         if child := next(open_elements[-1], None):
             open_elements.append(_lay_out(*child))
         else:
             open_elements.pop()
-    return flow.text()
+    return paint(flow, max_padding)
 
 
 def _style_sheets(root: Element) -> Iterator[Element]:
@@ -190,17 +80,18 @@ def _style_sheets(root: Element) -> Iterator[Element]:
 def _lay_out(element: Element, context: _Context) -> Iterator[tuple[Element, _Context]]:
     """Write one element, pausing at each child element for the caller to lay it out."""
     tag, flow, style = element.tag, context.flow, context.styles.of(element)
-    if _is_removed(element, style):
+    if tag in context.never_shown or _is_removed(element, style):
         return
     inner = _inherit(element, style, context)
     n_breaks = _margin(tag, style, context)
     flow.separate(n_breaks)
-    indent, marker = flow.indent, flow.marker
+    indent, n_markers = flow.indent, len(flow.markers)
     if tag == "br":
         flow.break_line()
     elif tag == "li" and n_breaks:
-        own_marker = context.numbering.marker(element) if context.numbering else "* "
-        flow.indent, flow.marker = indent + len(own_marker), marker[-_MAX_INDENT:] + own_marker
+        marker = context.numbering.marker(element) if context.numbering else "* "
+        flow.markers.append((indent, marker))
+        flow.indent += len(marker)
     elif tag in _INDENTED:
         flow.indent += 2
 
@@ -212,15 +103,13 @@ def _lay_out(element: Element, context: _Context) -> Iterator[tuple[Element, _Co
 
     # Captions and stray text have gone to the outer flow, and so come before the rows.
     if tag == "table":
-        flow.separate(1)
-        flow.write_verbatim(inner.grid.text())
-    flow.indent, flow.marker = indent, flow.marker and marker
+        flow.place(inner.grid.box())
+    flow.indent = indent
+    del flow.markers[n_markers:]
     flow.separate(n_breaks)
 
 
 def _is_removed(element: Element, style: dict[str, str]) -> bool:
-    if element.tag in _INVISIBLE:
-        return True
     if "display" in style:
         return style["display"] == "none"
     is_closed_dialog = element.tag == "dialog" and "open" not in element.attributes
@@ -244,15 +133,19 @@ def _inherit(element: Element, style: dict[str, str], context: _Context) -> _Con
     elif tag in _LISTS:
         context = context._replace(numbering=_Numbering(element))
     elif tag == "table":
-        context = context._replace(grid=_Grid(), is_verbatim=False)
+        context = context._replace(grid=Grid(), is_verbatim=False)
     elif tag in ROW_GROUPS:
         context.grid.start_group()
     elif tag == "tr":
         context.grid.start_row()
     elif tag in CELLS:
         align = style.get("text-align") or element.attributes.get("align", "").lower()
-        flow = context.grid.add_cell(element.attributes, align)
+        n_columns = min(max(_number(element.attributes.get("colspan"), 1), 1), _MAX_COLUMN_SPAN)
+        n_rows = _number(element.attributes.get("rowspan"), 1) or math.inf
+        flow = context.grid.add_cell(n_columns, n_rows, align)
         context = context._replace(flow=flow, numbering=None)
+    elif tag in ("svg", "foreignobject"):
+        context = context._replace(never_shown=_INVISIBLE_IN_SVG if tag == "svg" else _INVISIBLE)
     if style.get("visibility") in ("visible", "hidden", "collapse"):
         context = context._replace(is_visible=style["visibility"] == "visible")
     if "white-space" in style:

@@ -18,7 +18,9 @@ _HIDING = frozenset({("display", "none"), ("visibility", "hidden"), ("visibility
 _COMMENT_OR_STRING = re.compile(r"""/\*.*?(?:\*/|\Z)|"[^"\n]*+"?|'[^'\n]*+'?|<!--|-->""", re.DOTALL)
 _UP_TO_BRACE = re.compile(r"([^{}]*+)([{}]?)")
 _SIMPLE_SELECTOR = re.compile(r"([a-zA-Z][\w-]*+)?([.#][\w-]++)?")
+_QUALIFIER = re.compile(r"\[[^\]]*+\]?|\([^)]*+\)?|:[\w-]*+")
 _NAME = re.compile(r"[.#]?[\w-]+")
+_ANY_ELEMENT = "*"
 
 # Whether it is important, then inline, then the selector's ids, classes and tags, then its place.
 _Rank = tuple[int, ...]
@@ -47,7 +49,9 @@ class Styles:
         marks = [f".{each}" for each in attributes.get("class", "").split()]
         marks += [f"#{attributes['id']}"] if "id" in attributes else []
         selectors = [tag, *marks, *(tag + mark for mark in marks)]
-        doubts = {name for each in selectors for name in self._doubts.get(each, ())}
+        doubts = set().union(*(self._doubts.get(each, ()) for each in [_ANY_ELEMENT, *selectors]))
+        if "visibility" in doubts:
+            ranked.append(((), "visibility", "visible"))
         for selector in selectors:
             for name, (rank, value) in self._rules.get(selector, {}).items():
                 if name not in doubts or (name, value) not in _HIDING:
@@ -65,9 +69,11 @@ class Styles:
                 rule[name] = max(ranked, rule.get(name, ranked))
             return
         shown = {name for name, (_, value) in declarations.items() if (name, value) not in _HIDING}
-        subject = re.split(r"[\s>+~]", selector)[-1]
-        for part in _NAME.findall(subject):
-            self._doubts[part] |= shown
+        subject = re.split(r"[\s>+~]", _QUALIFIER.sub("*", selector))[-1]
+        # Escapes and nested brackets leave it open which elements are meant.
+        names = [] if "\\" in selector or ")" in subject else _NAME.findall(subject)
+        for name in names or [_ANY_ELEMENT]:
+            self._doubts[name if name[0] in ".#" else name.lower()] |= shown
 
 
 def _rules_of(sheet: Element) -> Iterator[tuple[str, str, bool]]:

@@ -4,12 +4,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanmill.llm.html_layout import render
+from gleanmill.llm.html_layout import MAX_PADDING, render
 from gleanmill.llm.html_tree import parse_html
 from gleanmill.llm.words import whole_text
 
 
-def render_pages(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
+def render_pages(
+    pages: DataFrame, html_col: str = "html", text_col: str = "text", max_padding: int = MAX_PADDING
+) -> DataFrame:
     """Add all the visible text of each whole page as ``text_col``, without a shuffle.
 
     Blocks start new lines, and paragraphs and headings are set off by blank ones. List items get
@@ -17,13 +19,16 @@ def render_pages(pages: DataFrame, html_col: str = "html", text_col: str = "text
     its spacing. Scripts, styles, the title and whatever attributes, inline styles or plain rules
     of the page's own style sheets hide are left out. Linked style sheets are not fetched.
 
+    Columns and indents are exact at any width and depth. Only a page that would take more than
+    ``max_padding`` spaces for them gets a single space in each gap instead, and loses no text.
+
     A null or empty page gives empty text. Every row is kept with all its columns, except one that
     is already named ``text_col``, which is replaced. No rows give no rows.
     """
 
     @F.arrow_udf("string")
     def visible_text(batch: pa.Array) -> pa.Array:
-        texts = (render(parse_html(page.as_py())) for page in batch)
+        texts = (render(parse_html(page.as_py()), max_padding) for page in batch)
         return pa.array(texts, pa.string(), size=len(batch))
 
     return pages.withColumn(text_col, visible_text(whole_text(html_col)))

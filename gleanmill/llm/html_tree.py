@@ -1,6 +1,7 @@
 """A tree from HTML as it is found, with the tags that authors may leave out put back in."""
 
 import html
+import itertools
 import re
 from collections import defaultdict
 from collections.abc import Iterable
@@ -21,6 +22,9 @@ _VOID = frozenset(
 )
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
 _SCOPES = CELLS | {"button", "caption", "object", "table", "template"}
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+_FOREIGN = ("math", "svg")
+_HTML_WITHIN_FOREIGN = "desc foreignobject mi mn mo ms mtext title".split()
 
 # A start tag ends the open elements named first, unless one of those named second lies between.
 _IMPLIED_ENDS = {
@@ -36,6 +40,9 @@ _IMPLIED_ENDS = {
 # These only group other elements, and are implied wherever they are missing.
 _TRANSPARENT = frozenset({"html", "head", "body", "colgroup"})
 
+# Browsers too keep only a few elements open past a misplaced end tag. Beyond this, all are closed.
+_MOST_REOPENED = 32
+
 # Markup that is never closed runs to the end of the page, so no character is looked at twice.
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -72,8 +79,9 @@ def parse_html(page: str) -> Element:
             tree.end(tag)
             continue
         tree.start(tag, markup["attributes"])
-        if tag in _RAW_TEXT and tree.is_open(tag):
-            end = re.compile(rf"</{tag}(?=[\s/>])|\Z", re.I | re.A).search(page, position).start()
+        if tag in _RAW_TEXT and tree.is_open(tag) and not (tag == "title" and tree.is_open("svg")):
+            closing = rf"</(?:{tag}|svg)" if tree.is_open("svg") else f"</{tag}"
+            end = re.compile(rf"{closing}(?=[\s/>])|\Z", re.I | re.A).search(page, position).start()
             text, position = page[position:end], end
             tree.add_text(_unescape(text) if tag == "textarea" else text)
     tree.add_text(_unescape(page[position:]))
@@ -109,6 +117,9 @@ class _OpenElements:
     def start(self, tag: str, attributes: str = "") -> None:
         if tag in _TABLE_PARTS and not self.is_open("table"):
             return
+        if tag in BLOCKS and (self.is_open("svg") or self.is_open("math")):
+            while self._close(_FOREIGN, _HTML_WITHIN_FOREIGN):
+                pass
         if tag in BLOCKS and self.is_open("p"):
             self._close(["p"], _SCOPES)
         if tag in _IMPLIED_ENDS:
@@ -122,14 +133,8 @@ class _OpenElements:
             self.end(tag)
 
         element = Element(tag, _parse_attributes(attributes) if attributes else {}, [])
-        self._stack[-1].children.append(element)
-        if tag in _VOID:
-            return
-        self._depths[tag].append(len(self._stack))
-        if tag in BLOCKS:
-            self._block_depths.append(len(self._stack))
-        self._stack.append(element)
-        if attributes.endswith("/") and self._innermost(["svg", "math"]):
+        self._open(element)
+        if tag in _VOID or (attributes.endswith("/") and self._innermost(_FOREIGN)):
             self._pop_to(len(self._stack) - 1)
 
     def end(self, tag: str) -> None:
@@ -149,6 +154,29 @@ class _OpenElements:
             self._close(HEADINGS if tag in HEADINGS else [tag], _SCOPES)
         elif self._innermost([tag]) > self._block_depths[-1]:
             self._close([tag], _SCOPES)
+        elif tag in _FORMATTING and self._innermost([tag]) > self._innermost(_SCOPES):
+            self._end_across_blocks(self._innermost([tag]))
+
+    def _end_across_blocks(self, depth: int) -> None:
+        """End a formatting element. Its open blocks go on, with their content so far in a copy."""
+        ended, last_block = self._stack[depth], self._block_depths[-1]
+        nested = self._stack[depth : last_block + 1] if last_block - depth <= _MOST_REOPENED else []
+        self._pop_to(depth)
+        for parent, child in itertools.pairwise(nested):
+            if child.tag in BLOCKS:
+                parent.children.pop()
+        for element in nested[1:]:
+            if element.tag in BLOCKS:
+                self._open(element._replace(children=[ended._replace(children=element.children)]))
+            elif element.tag in _FORMATTING:
+                self._open(element._replace(children=[]))
+
+    def _open(self, element: Element) -> None:
+        self._stack[-1].children.append(element)
+        self._depths[element.tag].append(len(self._stack))
+        if element.tag in BLOCKS:
+            self._block_depths.append(len(self._stack))
+        self._stack.append(element)
 
     def _innermost(self, tags: Iterable[str]) -> int:
         return max((depths[-1] for tag in tags if (depths := self._depths.get(tag))), default=0)

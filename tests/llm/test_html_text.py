@@ -1,3 +1,4 @@
+import itertools
 import time
 
 import pytest
@@ -54,6 +55,16 @@ def test_blocks_and_white_space(html, text):
         "<details open><dialog open>shown</dialog></details>",
         "<table><tr hidden><td>no<tr><td hidden>no<td>shown</table>",
         "<svg><title/><desc>no</desc></svg><input hidden><img hidden>shown",
+        "<font style='display:none'><p>no</font></p><p>shown",
+        "<a hidden><div><i><ul><li>no</a><li style='display:inline'>shown",
+        "<svg><title>no</svg><p>shown",
+        "<svg><style>a {}</svg><svg><defs>no<p>shown",
+        "<style>.t{display:none} [data-open]{display:block}</style><p class=t data-open>shown",
+        "<style>.t{display:none} div > *{display:block}</style><div><p class=t>shown",
+        "<style>.t{display:none} P[a='b c']:not(.x y){display:block}</style><p class=t>shown",
+        r"<style>.t{display:none} .md\:t{display:block}</style><p class='t md:t'>shown",
+        "<style>p{visibility:hidden} p b{visibility:visible}</style><p>no <b>shown</b>",
+        "<p><desc>sh</desc><metadata>ow</metadata><svg><foreignObject><defs>n",
     ],
 )
 def test_only_visible_text_is_kept(html):
@@ -82,6 +93,12 @@ def test_only_visible_text_is_kept(html):
             ["stray", "a  1   2  b", "   33  4"],
         ),
         ("<ul><li><table><td>a<td>b<tr><td>cc<td>d</table></ul>", ["* a   b", "  cc  d"]),
+        (f"<table><td>{'a' * 900}<td>x<tr><td>b<td>y", ["a" * 900 + "  x", "b".ljust(902) + "y"]),
+        ("<ul><li>x" * 300, ["  " * depth + "* x" for depth in range(300)]),
+        (
+            "<table><td rowspan=3>a<td rowspan=2>b<td>c<tr><td>d<tr><td>e<td>f<tr><td>g",
+            ["a  b  c", "      d", "   e  f", "g"],
+        ),
     ],
 )
 def test_lists_and_tables(html, lines):
@@ -106,6 +123,68 @@ def test_no_tag_soup_loses_or_repeats_a_word(tags):
     assert words == sorted(f"w{n}" for n in range(len(tags)))
 
 
+def plain_lines(tags):
+    """The words per line, from a list of the open tags alone, with no tree and no boxes."""
+    opened, lines = [], [[]]
+
+    def close_from(depth):
+        shown = itertools.takewhile(lambda element: not element[1], opened)
+        if any(tag in ("div", "p") for tag, _ in list(shown)[depth:]):
+            lines.append([])
+        del opened[depth:]
+
+    for number, (form, tag) in enumerate(tags):
+        depths = {name: depth for depth, (name, _) in enumerate(opened)}
+        if form != "</{}>":
+            if tag in ("div", "p") and "p" in depths:
+                close_from(depths["p"])
+            opened.append((tag, "hidden" in form))
+        elif tag in depths:
+            last_block = max(depths.get("div", -1), depths.get("p", -1))
+            if tag in ("div", "p") or last_block < depths[tag]:
+                close_from(depths[tag])
+            else:
+                close_from(last_block + 1)
+                del opened[depths[tag]]
+        if not any(is_hidden for _, is_hidden in opened):
+            lines[-1].append(f"w{number}")
+    return lines
+
+
+@settings(max_examples=1500, deadline=None, derandomize=True, database=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["<{}>", "</{}>", "</{}>", "<{} hidden>"]),
+            st.sampled_from(["div", "p", "b", "font"]),
+        ),
+        max_size=25,
+    )
+)
+def test_tag_soup_hides_the_words_that_a_plain_renderer_hides(tags):
+    text = text_of("".join(f"{form.format(tag)} w{n} " for n, (form, tag) in enumerate(tags)))
+    lines = [line for line in plain_lines(tags) if line]
+    assert text.split() == sum(lines, [])
+    assert all(f"{line[-1]}\n" in f"{text}\n" for line in lines)
+
+
+def test_a_staircase_of_cells_is_laid_out_exactly():
+    lines = text_of("<table>" + "<td rowspan=0 colspan=999>x<tr>" * 1500).split("\n")
+    assert lines == ["   " * row + "x" for row in range(1500)]
+
+
+def test_deeply_nested_tables_take_linear_time():
+    start = time.process_time()
+    assert text_of("<table><td>x<br>" * 2000) == "\n\n".join("x" * 2000)
+    assert time.process_time() - start < 1
+
+
+def test_a_page_beyond_its_padding_keeps_all_text_and_lines():
+    page = parse_html("<table><td>wide<td>x<tr><td>b<td>y")
+    assert render(page, max_padding=7) == "wide  x\nb     y"
+    assert render(page, max_padding=6) == "wide x\nb y"
+
+
 @pytest.mark.parametrize(
     "piece, n_times",
     [
@@ -113,11 +192,12 @@ def test_no_tag_soup_loses_or_repeats_a_word(tags):
         ("<div></b>x", 20_000),
         ("<a x='", 50_000),
         ("<!--", 50_000),
-        ("<table><td>x", 1000),
-        ("<td rowspan=0 colspan=999>x<tr>", 1500),
+        ("<table><td>x", 10_000),
+        ("<b><div><i><div></b>x", 5000),
+        ("<td rowspan=0 colspan=999>x<tr>", 15_000),
         ("&#" + "9" * 9000, 2),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_hostile_pages_stay_cheap(piece, n_times):
     html, start = "<table>" + piece * n_times, time.process_time()
