@@ -12,6 +12,7 @@ vectors cluster, and wide, with little saved, where they spread evenly over many
 import itertools
 import logging
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -56,7 +57,7 @@ def nearest_neighbours(
     k: int = 5,
     target_recall: float = 0.95,
     n_curves: int = 16,
-    tile_rows: int = 512,
+    tile_rows: int = 16,
     n_fit_rows: int = 4096,
     n_probes: int = 256,
     seed: int = 0,
@@ -66,8 +67,8 @@ def nearest_neighbours(
     """For each query, the ``k`` rows of another id with the largest cosine that were found.
 
     Every row is indexed. The curves' scales are fitted to at most ``n_fit_rows``, and the window
-    to at most ``n_probes`` queries. A window is rounded up to whole tiles of at least
-    ``tile_rows``; a wide one gets larger tiles, so that its query is sent to few.
+    to at most ``n_probes`` queries. A window is rounded up to whole tiles, which are a quarter
+    as wide as it is but hold at least ``tile_rows``.
 
     Returns ``query_id``, ``rank`` (from 1, ties to the smaller id), the row's integer id, the exact
     ``score``, and ``probe_recall``, the recall measured against brute force. Rows and queries take
@@ -100,10 +101,10 @@ def nearest_neighbours(
         index = _rank_along(curves, points, n_dimensions)
         search = _Search(k, n_dimensions)
         probes = sample_rows(index.where("is_query"), n_probes, seed)
-        window, recall = search.calibrate(index, probes, target_recall, tile_rows)
+        window, recall = _calibrate(search, index, probes, target_recall, tile_rows)
         logger.info("a window of %d rows to each side gives a recall of %.3f", window.reach, recall)
         n_copies = n_points + n_queries * (2 * window.reach // window.tile_rows)
-        matches = search.in_passes(index, n_curves, window, n_turns=n_copies // n_points)
+        matches = _search_in_passes(search, index, n_curves, window, n_turns=n_copies // n_points)
         release(index)
     release(points)
     return _best(matches, k).select(
@@ -147,68 +148,71 @@ class _Window(NamedTuple):
     tile_rows: int
 
 
+def _calibrate(
+    search: "_Search", index: DataFrame, probes: pa.RecordBatch, recall: float, tile_rows: int
+) -> tuple[_Window, float]:
+    """The narrowest window that reaches ``recall`` for the probes, and the recall that it has."""
+    schema = f"{_MATCHES}, query_places array<long>, places array<long>"
+    compared = map_batches(index.where("NOT is_query"), partial(search.in_all, probes), schema)
+    pairs = np.array(_best(compared, search.k).select("query_places", "places").collect())
+    if not len(pairs):
+        return _Window(0, tile_rows), 1.0
+    own, other = pairs[:, 0], pairs[:, 1]
+    reach = int(np.quantile(np.abs(own - other).min(axis=1), recall, method="higher"))
+    reach = max(reach, search.k + 1)
+    tile_rows = max(tile_rows, min(reach // 2, _ROWS_AT_ONCE))
+    first, tile, last = (each // tile_rows for each in (own - reach, other, own + reach))
+    is_found = ((first <= tile) & (tile <= last)).any(axis=1)
+    return _Window(reach, tile_rows), float(is_found.mean())
+
+
+def _search_in_passes(
+    search: "_Search", index: DataFrame, n_curves: int, window: _Window, n_turns: int
+) -> DataFrame:
+    """The best matches on all curves, carried from one pass to the next.
+
+    A wide window copies each query to many tiles. The tiles then take ``n_turns`` turns, so that a
+    pass still shuffles only one or two copies of the index per curve.
+    """
+    best = []
+    for first, turn in itertools.product(range(0, n_curves, _CURVES_PER_PASS), range(n_turns)):
+        tiled = _tile(index, first, window).where(F.col("tile") % n_turns == turn)
+        found = map_groups(tiled, ["curve", "tile"], search.in_tile, _MATCHES, ["is_query"])
+        merged = materialize(_best(stack([*best, found]), search.k).drop("rank"))
+        release(*best)
+        best = [merged]
+    return stack(best)
+
+
+def _tile(index: DataFrame, first_curve: int, window: _Window) -> DataFrame:
+    """On each curve of a pass, a row lies in one tile and a query visits those in its reach."""
+
+    def tile_at(offset: Column) -> Column:
+        place = F.greatest(F.col("place") + offset, F.lit(0))
+        return F.call_function("div", place, F.lit(window.tile_rows))
+
+    reach = F.when(F.col("is_query"), window.reach).otherwise(0)
+    places = F.slice("places", first_curve + 1, _CURVES_PER_PASS)
+    return (
+        index.select("id", "is_query", "vector", F.posexplode(places).alias("curve", "place"))
+        .withColumn("tile", F.explode(F.sequence(tile_at(-reach), tile_at(reach))))
+        .drop("place")
+    )
+
+
 class _Search(NamedTuple):
+    """What the tasks do. They carry the whole class, so it may only use this subpackage."""
+
     k: int
     n_dimensions: int
 
-    def calibrate(
-        self, index: DataFrame, probes: pa.RecordBatch, target_recall: float, tile_rows: int
-    ) -> tuple[_Window, float]:
-        """The narrowest window that reaches ``target_recall`` for the probes, and its recall."""
-
-        def brute_force(batches: Batches) -> Iterator[list]:
-            for rows in row_chunks(batches, _ROWS_AT_ONCE):
-                asking, found, scores = self._nearest(probes, rows)
-                pairs = (probes.take(asking), rows.take(found))
-                yield [*(each["id"] for each in pairs), scores, *(each["places"] for each in pairs)]
-
-        schema = f"{_MATCHES}, query_places array<long>, places array<long>"
-        truth = _best(map_batches(index.where("NOT is_query"), brute_force, schema), self.k)
-        pairs = np.array(truth.select("query_places", "places").collect())
-        if not len(pairs):
-            return _Window(0, tile_rows), 1.0
-        own, other = pairs[:, 0], pairs[:, 1]
-        reach = int(np.quantile(np.abs(own - other).min(axis=1), target_recall, method="higher"))
-        reach = max(reach, self.k + 1)
-        tile_rows = max(tile_rows, min(reach // 2, _ROWS_AT_ONCE))
-        first, tile, last = (each // tile_rows for each in (own - reach, other, own + reach))
-        is_found = ((first <= tile) & (tile <= last)).any(axis=1)
-        return _Window(reach, tile_rows), float(is_found.mean())
-
-    def in_passes(
-        self, index: DataFrame, n_curves: int, window: _Window, n_turns: int
-    ) -> DataFrame:
-        """The best matches on all curves, carried from one pass to the next.
-
-        A wide window copies each query to many tiles. The tiles then take ``n_turns`` turns, so
-        that a pass still shuffles only one or two copies of the index per curve.
-        """
-        best = []
-        for first, turn in itertools.product(range(0, n_curves, _CURVES_PER_PASS), range(n_turns)):
-            tiled = self._tile(index, first, window).where(F.col("tile") % n_turns == turn)
-            found = map_groups(tiled, ["curve", "tile"], self._search_tile, _MATCHES, ["is_query"])
-            merged = materialize(_best(stack([*best, found]), self.k).drop("rank"))
-            release(*best)
-            best = [merged]
-        return stack(best)
-
-    @staticmethod
-    def _tile(index: DataFrame, first_curve: int, window: _Window) -> DataFrame:
-        """On each curve of a pass, a row lies in one tile and a query visits those in its reach."""
-
-        def tile_at(offset: Column) -> Column:
-            place = F.greatest(F.col("place") + offset, F.lit(0))
-            return F.call_function("div", place, F.lit(window.tile_rows))
-
-        reach = F.when(F.col("is_query"), window.reach).otherwise(0)
-        places = F.slice("places", first_curve + 1, _CURVES_PER_PASS)
-        return (
-            index.select("id", "is_query", "vector", F.posexplode(places).alias("curve", "place"))
-            .withColumn("tile", F.explode(F.sequence(tile_at(-reach), tile_at(reach))))
-            .drop("place")
-        )
+    def in_all(self, probes: pa.RecordBatch, batches: Batches) -> Iterator[list]:
+        for rows in row_chunks(batches, _ROWS_AT_ONCE):
+            asking, found, scores = self._nearest(probes, rows)
+            pairs = (probes.take(asking), rows.take(found))
+            yield [*(each["id"] for each in pairs), scores, *(each["places"] for each in pairs)]
 
-    def _search_tile(self, tile: Batches) -> Iterator[list]:
+    def in_tile(self, tile: Batches) -> Iterator[list]:
         rows, visitors = split_leading(tile, "is_query")
         for queries in row_chunks(visitors, _QUERIES_AT_ONCE) if rows.num_rows else ():
             asking, found, scores = self._nearest(queries, rows)
