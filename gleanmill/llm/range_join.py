@@ -1,9 +1,10 @@
 """Groups of near-duplicate embeddings, by an exact range join on the angle between them.
 
-Every distinct vector is at home in the cell of its nearest pivot, and visits the other cells in
-which the triangle inequality cannot rule out a partner. A large cell is split into blocks, and a
-crowd of visitors into lanes. Each block joins its own vectors with each other and with each lane,
-independently of all others, so the work of one such join is bounded.
+Pivots are chosen farthest first, so each cluster gets its own. Every distinct vector is at home
+in the cell of its nearest pivot, and visits the other cells in which the triangle inequality cannot
+rule out a partner. Small cells near each other form a district, to which a visitor travels once. A
+large district is split into blocks, and a crowd of visitors into lanes. Each block joins its own
+vectors with each other and with each lane, independently of all others and with bounded work.
 
 How much is ruled out depends on the data: much for clustered vectors or a high threshold, next to
 nothing for vectors that spread evenly over many dimensions. The result is exact either way, and
@@ -47,7 +48,11 @@ _ANGLE_SLACK = 1e-5
 _ROWS_AT_ONCE = 256
 # A block is sent once to each lane, which adds little to a lane of this many times its size.
 _BLOCKS_PER_LANE = 8
+# More pivots than this many times the root of the vectors' number would cost more than they save.
+_PIVOTS_PER_ROOT = 4
+_CANDIDATES_PER_PIVOT = 8
 _FOUND = "id long, draw long, n_links long, partner long"
+_IN_BLOCK = ["is_visitor", "home"]
 
 
 def near_duplicate_vectors(
@@ -66,6 +71,7 @@ def near_duplicate_vectors(
     ``component_id`` (the smallest id in its group) and ``kept`` (whether that is its own). Pairs
     are never listed: a task reduces them to counts and a spanning forest. One pass shuffles about
     ``copies_per_pass`` times the distinct vectors, and at most one copy more for its last block.
+    The pivots come from a sample of at most eight times ``max_pivots``, and change no result.
 
     A vector that is null, zero or has a null or non-finite component links with nothing. So does a
     row without an id, which is kept. A short vector continues with zeros. Rows that repeat an id
@@ -80,7 +86,7 @@ def near_duplicate_vectors(
     distinct = materialize(
         rows.dropna().groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
-    pivots = _choose_pivots(distinct, block_rows, max_pivots, seed)
+    pivots = _choose_pivots(distinct, _reach(threshold), max_pivots, seed)
     housed = materialize(_house(distinct.withColumn("draw", F.xxhash64("vector")), pivots))
     release(distinct)
 
@@ -105,27 +111,40 @@ def near_duplicate_vectors(
     )
 
 
+def _reach(threshold: float) -> float:
+    """The widest angle between linked vectors."""
+    return math.acos(threshold) + _ANGLE_SLACK
+
+
 class _Cells(NamedTuple):
-    """Per cell: its number, its pivot's direction, and the widest angle to a vector at home."""
+    """Per cell: its pivot's direction, the widest angle to a vector at home, and its district."""
 
-    numbers: np.ndarray
     pivots: np.ndarray
     radii: np.ndarray
+    districts: np.ndarray
+    threshold: float
 
-    def only(self, is_wanted: np.ndarray) -> "_Cells":
-        return _Cells(*(each[is_wanted] for each in self))
+    def may_hold_partner(self, housed: pa.RecordBatch, numbers: np.ndarray) -> np.ndarray:
+        """For each vector and each of the numbered cells, whether it has to be compared there.
+
+        A partner lies within reach of the vector, within its own cell's radius, and no further
+        from its own pivot than from the vector's.
+        """
+        angles, own = _angles(housed, self.pivots[numbers]), housed["angle"].to_numpy()[:, None]
+        reach = _reach(self.threshold)
+        return (angles <= own + 2 * reach) & (angles <= self.radii[numbers] + reach)
 
-    def to_enter(self, housed: pa.RecordBatch, reach: float) -> np.ndarray:
-        """Which of these cells each vector is at home in or has to visit.
+    def to_enter(self, housed: pa.RecordBatch, numbers: np.ndarray) -> pa.ListArray:
+        """Which districts of the numbered cells each vector is at home in or has to visit.
 
-        A partner lies within ``reach`` of the vector, within its own cell's radius, and no further
-        from its own pivot than from the vector's. Of two cells only one sends visitors to the
-        other, so that every pair meets once; the parity shares that work evenly.
+        Of two districts only one sends visitors to the other, so that every pair meets once. The
+        parity shares that work evenly.
         """
-        angles, own = _angles(housed, self.pivots), housed["angle"].to_numpy()[:, None]
-        is_near = (angles <= own + 2 * reach) & (angles <= self.radii + reach)
-        step = self.numbers - housed["home"].to_numpy()[:, None]
-        return (step == 0) | (is_near & ((step > 0) == (step % 2 == 0)))
+        districts, firsts = np.unique(self.districts[numbers], return_index=True)
+        is_near = np.logical_or.reduceat(self.may_hold_partner(housed, numbers), firsts, axis=1)
+        step = districts - self.districts[housed["home"].to_numpy(), None]
+        enters = (step == 0) | (is_near & ((step > 0) == (step % 2 == 0)))
+        return as_lists(districts[np.nonzero(enters)[1]], enters.sum(axis=1))
 
 
 def _angles(chunk: pa.RecordBatch, pivots: np.ndarray) -> np.ndarray:
@@ -133,70 +152,85 @@ def _angles(chunk: pa.RecordBatch, pivots: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosines, -1, 1))
 
 
-def _choose_pivots(distinct: DataFrame, block_rows: int, max_pivots: int, seed: int) -> np.ndarray:
+def _choose_pivots(distinct: DataFrame, reach: float, max_pivots: int, seed: int) -> np.ndarray:
+    """Add the sampled vector farthest from all pivots, until the cells are too narrow to gain more.
+
+    The first few pivots divide the space coarsely, and all are ordered by the nearest of those.
+    """
     n_vectors, n_dimensions = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not n_vectors:
         return np.empty((0, 0))
-    # An average cell fills half a block, so that most need no splitting.
-    sample = sample_rows(distinct, min(math.ceil(2 * n_vectors / block_rows), max_pivots), seed)
-    return directions(as_matrix(sample["vector"], n_dimensions))
+    most = min(_PIVOTS_PER_ROOT * math.isqrt(n_vectors), max_pivots)
+    sample = sample_rows(distinct, _CANDIDATES_PER_PIVOT * most, seed)
+    candidates = directions(as_matrix(sample["vector"], n_dimensions))
+    chosen, nearness = [0], candidates @ candidates[0]
+    while len(chosen) < most and nearness.min() < math.cos(reach / 2):
+        chosen.append(nearness.argmin())
+        nearness = np.maximum(nearness, candidates @ candidates[chosen[-1]])
+    pivots = candidates[chosen]
+    regions = (pivots @ pivots[: math.isqrt(len(pivots))].T).argmax(axis=1)
+    return pivots[np.argsort(regions, kind="stable")]
 
 
 def _join(
     housed: DataFrame, pivots: np.ndarray, threshold: float, block_rows: int, copies_per_pass: int
 ) -> DataFrame:
     """A stored table of link counts per vector, and rows with a ``partner`` that span all links."""
-    found = None
-    join_block = partial(_join_block, threshold, pivots.shape[1])
-    reach = math.acos(threshold) + _ANGLE_SLACK
-    for dealt in _passes(housed, pivots, reach, block_rows, copies_per_pass):
-        news = map_groups(dealt, ["cell", "block", "lane"], join_block, _FOUND, ["is_visitor"])
-        earlier = [] if found is None else [found]
-        merged = stack([*earlier, news]).groupBy("id", "draw", "partner")
-        found = materialize(merged.agg(F.sum("n_links").alias("n_links")))
+    if not len(pivots):
+        return materialize(housed.sparkSession.createDataFrame([], _FOUND))
+    radii, sizes = np.full(len(pivots), -np.inf), np.zeros(len(pivots), np.int64)
+    for cell, radius, size in housed.groupBy("home").agg(F.max("angle"), F.count("*")).collect():
+        radii[cell], sizes[cell] = radius, size
+    # An average district fills half a block, so that most need no splitting.
+    _, districts = np.unique(2 * (np.cumsum(sizes) - sizes) // block_rows, return_inverse=True)
+    cells = _Cells(pivots, radii, districts.astype(np.int32), threshold)
+    populations = np.bincount(districts, sizes).astype(np.int64)
+
+    found, join_block = [], partial(_join_block, cells)
+    for dealt in _passes(housed, cells, populations, block_rows, copies_per_pass):
+        news = map_groups(dealt, ["district", "block", "lane"], join_block, _FOUND, _IN_BLOCK)
+        merged = stack([*found, news]).groupBy("id", "draw", "partner")
+        earlier, found = found, [materialize(merged.agg(F.sum("n_links").alias("n_links")))]
         release(*earlier)
-    return materialize(housed.sparkSession.createDataFrame([], _FOUND)) if found is None else found
+    return found[0]
 
 
 def _passes(
-    housed: DataFrame, pivots: np.ndarray, reach: float, block_rows: int, copies_per_pass: int
+    housed: DataFrame, cells: _Cells, sizes: np.ndarray, block_rows: int, copies_per_pass: int
 ) -> Iterator[DataFrame]:
-    """Per pass, a copy of each vector for every ``cell``, ``block`` and ``lane`` that needs it."""
-    if not len(pivots):
-        return
-    radii, (sizes, crowds) = np.full(len(pivots), -np.inf), np.zeros((2, len(pivots)), np.int64)
-    for cell, radius, size in housed.groupBy("home").agg(F.max("angle"), F.count("*")).collect():
-        radii[cell], sizes[cell] = radius, size
-    cells = _Cells(np.arange(len(pivots), dtype=np.int32), pivots, radii)
-    for cell, crowd in _route(housed, cells, reach, []).groupBy("cell").count().collect():
-        crowds[cell] = crowd
+    """Per pass, a copy of each vector for every ``district``, ``block`` and ``lane`` it enters."""
+    crowds, everywhere = np.zeros(len(sizes), np.int64), np.arange(len(cells.pivots))
+    entries = _route(housed, cells, everywhere, [])
+    for district, crowd in entries.groupBy("district").count().collect():
+        crowds[district] = crowd
 
-    # The blocks queue up, each as long as its cell's crowd. A pass takes those that start in it.
+    # The blocks queue up, each as long as its crowd. A pass takes those that start in it.
     n_blocks, n_lanes = -(-sizes // block_rows), -(-crowds // (block_rows * _BLOCKS_PER_LANE))
     ends, pass_rows = np.cumsum(n_blocks * crowds), copies_per_pass * int(sizes.sum())
     starts = ends - n_blocks * crowds
     first_pass, last_pass = starts // pass_rows, (ends - crowds) // pass_rows
-    block_start = _of_cell(starts) + F.col("block") * _of_cell(crowds)
+    block_start = _of_district(starts) + F.col("block") * _of_district(crowds)
     for number in range(last_pass[sizes > 0].max() + 1):
-        open_cells = cells.only((first_pass <= number) & (number <= last_pass))
-        dealt = _deal(_route(housed, open_cells, reach, housed.columns), n_blocks, n_lanes)
+        is_open = (first_pass <= number) & (number <= last_pass)
+        routed = _route(housed, cells, np.flatnonzero(is_open[cells.districts]), housed.columns)
+        dealt = _deal(routed, n_blocks, n_lanes)
         yield dealt.where(block_start.between(number * pass_rows, (number + 1) * pass_rows - 1))
 
 
-def _of_cell(values: np.ndarray) -> Column:
-    return F.lit(values)[F.col("cell")]
+def _of_district(values: np.ndarray) -> Column:
+    return F.lit(values)[F.col("district")]
 
 
 def _deal(routed: DataFrame, n_blocks: np.ndarray, n_lanes: np.ndarray) -> DataFrame:
-    """In its own cell, a vector lives in all lanes of one block and visits the later blocks."""
-    blocks, lanes = _of_cell(n_blocks), _of_cell(n_lanes)
-    own_block = F.when(F.col("cell") == F.col("home"), F.pmod("draw", blocks))
+    """In its own district, a vector lives in all lanes of one block and visits the later blocks."""
+    blocks, lanes = _of_district(n_blocks), _of_district(n_lanes)
+    own_block = F.when(F.col("district") == F.col("own_district"), F.pmod("draw", blocks))
     own_lane = F.when(F.col("is_visitor"), F.array(F.pmod(F.xxhash64("draw"), lanes)))
     return (
         routed.withColumn("block", F.explode(F.sequence(F.zeroifnull(own_block), blocks - 1)))
         .withColumn("is_visitor", ~F.col("block").eqNullSafe(own_block))
         .withColumn("lane", F.explode(own_lane.otherwise(F.sequence(F.lit(0), lanes - 1))))
-        .select("cell", "block", "lane", "is_visitor", "id", "draw", "copies", "vector")
+        .drop("own_district")
     )
 
 
@@ -209,26 +243,35 @@ def _house(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     return map_batches(vectors, nearest_pivots, f"{vectors.schema.toDDL()}, home int, angle double")
 
 
-def _route(housed: DataFrame, cells: _Cells, reach: float, columns: list[str]) -> DataFrame:
-    """A vector's ``columns``, once for each ``cell`` that it enters."""
+def _route(housed: DataFrame, cells: _Cells, numbers: np.ndarray, columns: list[str]) -> DataFrame:
+    """A vector's ``columns``, once for each ``district`` of the numbered cells that it enters."""
 
-    def cells_to_enter(batches: Batches) -> Iterator[list]:
+    def districts_to_enter(batches: Batches) -> Iterator[list]:
         for chunk in row_chunks(batches, _ROWS_AT_ONCE):
-            enters = cells.to_enter(chunk, reach)
-            listed = as_lists(cells.numbers[np.nonzero(enters)[1]], enters.sum(axis=1))
-            yield [*chunk.select(columns).columns, listed]
+            own = cells.districts[chunk["home"].to_numpy()]
+            yield [*chunk.select(columns).columns, own, cells.to_enter(chunk, numbers)]
+
+    schema = housed.selectExpr(*columns, "0 AS own_district", "array(0) AS district").schema
+    routed = map_batches(housed, districts_to_enter, schema.toNullable().toDDL())
+    return routed.withColumn("district", F.explode("district"))
+
 
-    schema = housed.select(*columns, F.lit(None).cast("array<int>").alias("cell")).schema
-    return map_batches(housed, cells_to_enter, schema.toDDL()).withColumn("cell", F.explode("cell"))
+def _near_pairs(a: np.ndarray, b: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
+    """The rows of ``a`` and of ``b`` whose product is at least ``least``, and that product."""
+    products = a @ b.T
+    in_a, in_b = np.divmod(np.flatnonzero(products >= least), len(b))
+    return in_a, in_b, products[in_a, in_b]
 
 
-def _join_block(threshold: float, n_dimensions: int, block: Batches) -> Iterator[list]:
+def _join_block(cells: _Cells, block: Batches) -> Iterator[list]:
     """Hold the block's own vectors, and let a lane's visitors pass by; in lane 0 these too."""
     residents, visitors = split_leading(block, "is_visitor")
     if not residents.num_rows:
         return
-    held = as_matrix(residents["vector"], n_dimensions)
-    held_directions, held_copies = directions(held), residents["copies"].to_numpy()
+    threshold, n_dimensions = cells.threshold, cells.pivots.shape[1]
+    held, held_copies = as_matrix(residents["vector"], n_dimensions), residents["copies"].to_numpy()
+    numbers, firsts = np.unique(residents["home"].to_numpy(), return_index=True)
+    by_cell = np.split(directions(held), firsts[1:])
     held_links, n_passed = np.zeros(len(held), dtype=np.int64), len(held)
     if residents["lane"][0].as_py() == 0:
         visitors, n_passed = itertools.chain([residents], visitors), 0
@@ -236,12 +279,19 @@ def _join_block(threshold: float, n_dimensions: int, block: Batches) -> Iterator
     leaders = residents["id"].to_numpy().copy()
     for chunk in row_chunks(visitors, _ROWS_AT_ONCE):
         passing = as_matrix(chunk["vector"], n_dimensions)
-        cosines = directions(passing) @ held_directions[: n_passed + len(passing)].T
-        a, b = np.divmod(np.flatnonzero(cosines >= threshold - ROUNDING), cosines.shape[1])
+        must_compare, unit, near = cells.may_hold_partner(chunk, numbers), directions(passing), []
         # A resident meets only the residents before it.
-        is_link = b < a + n_passed
-        n_passed += len(passing)
-        if (is_close := cosines[a, b] < threshold + ROUNDING).any():
+        must_compare &= firsts < n_passed + len(passing)
+        for cell in np.flatnonzero(must_compare.any(axis=0)):
+            callers = np.flatnonzero(must_compare[:, cell])
+            a, b, cosines = _near_pairs(unit[callers], by_cell[cell], threshold - ROUNDING)
+            near.append((callers[a], firsts[cell] + b, cosines))
+        n_before, n_passed = n_passed, n_passed + len(passing)
+        if not near:
+            continue
+        a, b, cosines = map(np.concatenate, zip(*near))
+        is_link = b < a + n_before
+        if (is_close := cosines < threshold + ROUNDING).any():
             is_link[is_close] &= exact_cosines(passing, held, a[is_close], b[is_close]) >= threshold
         if is_link.any():
             a, b = a[is_link], b[is_link]

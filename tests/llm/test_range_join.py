@@ -53,6 +53,25 @@ def test_passes_and_lanes_bound_the_work_where_nothing_is_ruled_out(spark, monke
     assert max(map(max, loads)) <= 220
 
 
+def test_clustered_vectors_are_compared_only_within_their_clusters(spark, monkeypatch):
+    n_compared, near_pairs = spark.sparkContext.accumulator(0), range_join._near_pairs
+
+    def count_pairs(a, b, least):
+        n_compared.add(len(a) * len(b))
+        return near_pairs(a, b, least)
+
+    monkeypatch.setattr(range_join, "_near_pairs", count_pairs)
+    chance, n = np.random.default_rng(0), 20_000
+    matrix = np.resize(chance.normal(size=(200, 64)), (n, 64)) + chance.normal(0, 0.1, (n, 64))
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    linked = [np.flatnonzero(row >= 0.9) for part in np.split(unit, 40) for row in part @ unit.T]
+    assert_same_rows(
+        near_duplicate_vectors(embeddings_of(spark, enumerate(matrix))).drop("kept"),
+        [(key, len(partners) - 1, int(partners[0])) for key, partners in enumerate(linked)],
+    )
+    assert 0 < n_compared.value < 0.02 * n * (n - 1) / 2
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
     rows = [(100 + number, vector) for number, vector in enumerate(unusable)]
