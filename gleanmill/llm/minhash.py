@@ -94,7 +94,10 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicate_groups`` kept. A repeated row stays once."""
+    """The rows of ``docs`` that ``near_duplicate_groups`` kept, with all their columns.
+
+    A repeated row stays once. No rows give no rows.
+    """
     dropped = groups.where(~F.col("kept")).select(quoted(id_col).alias("id"))
     keyed = docs.select(quoted(id_col).cast("long").alias("id"), F.struct("*").alias("row"))
     return (
@@ -220,7 +223,7 @@ def _links_between(
     in_reach = F.sequence(shelf_of(smallest_partner), shelf_of(largest_partner))
     n_blocks = F.ceil(F.sum(F.greatest(size, F.lit(_LEAST_LOAD))) / block_shingles)
 
-    shelved = rivals.withColumn("shelf", shelf_of(size))
+    shelved, hot_areas = rivals.withColumn("shelf", shelf_of(size)), HotKeys(rivals, "area")
     shelves = materialize(
         shelved.groupBy(*shelf).agg(
             F.min(size).alias("least"),
@@ -232,7 +235,7 @@ def _links_between(
         rivals.where("group != area")
         .where(_is_similar(shareable, shareable, size, ratio))
         .withColumn("shelf", F.explode(in_reach))
-        .join(shelves, shelf)
+        .transform(hot_areas.join, shelves, also_on=["shelf"])
         .where((F.col("least") <= largest_partner) & ~group.eqNullSafe(F.col("sole_group")))
     )
     grids = materialize(visitors.groupBy(*shelf, "n_held").agg(n_blocks.alias("n_visiting")))
@@ -249,7 +252,7 @@ def _links_between(
     ]
     cells = (
         stack(sides)
-        .join(grids, shelf)
+        .transform(hot_areas.join, grids, also_on=["shelf"])
         .join(sets, "id")
         .withColumn("row", blocks("n_visiting", F.col("is_visitor")))
         .withColumn("column", blocks("n_held", ~F.col("is_visitor")))

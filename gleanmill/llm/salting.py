@@ -1,6 +1,7 @@
 """Lookups in which one key may belong to a large share of all rows."""
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -34,11 +35,14 @@ class HotKeys:
         of_hot_key = F.map_from_arrays(*listed)[hashed]
         self._key, self._n_salts = key, F.when(hashed.isin(list(counts)), of_hot_key).otherwise(1)
 
-    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, table: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
         """Join rows to a table with one row per key; ``spread_by`` deals out a hot key's rows.
 
-        Only the table's rows for hot keys are repeated. Null is a key like any other.
+        Only the table's rows for hot keys are repeated. Null is a key like any other. The table's
+        key may go on in the columns ``also_on``.
         """
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(self._spread_by), self._n_salts))
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._n_salts - 1)))
-        return join_groups(salted, repeated, [self._key, "_salt"], how).drop("_salt")
+        return join_groups(salted, repeated, [self._key, *also_on, "_salt"], how).drop("_salt")
