@@ -12,12 +12,12 @@ from gleanmill.llm.lexical_search import index_texts, search_index
 from gleanmill.llm.minhash import near_duplicate_groups
 from gleanmill.llm.mixing import plan_mixture
 from gleanmill.llm.neighbours import nearest_neighbours
-from gleanmill.llm.packing import pack_batches
+from gleanmill.llm.packing import fill_batches, pack_batches
 from gleanmill.llm.periodic_runs import collapse_runs
 from gleanmill.llm.range_join import near_duplicate_vectors
 from gleanmill.llm.substrings import find_repeats, remove_repeats
 from gleanmill.llm.tables import read_corpus_table
-from gleanmill.llm.token_counts import count_tokens, load_tokenizer
+from gleanmill.llm.token_counts import count_tokens, encode_texts, load_tokenizer
 from gleanmill.llm.toxicity import score_toxicity, train_toxicity_model
 from gleanmill.llm.warc import read_warc, write_warc
 from gleanmill.llm.words import single_spaced, word_count
@@ -104,6 +104,18 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_batches(read_corpus_table(spark, data_dir, "documents"), word_count(F.col("text")))
 
 
+def pack_token_batches(
+    spark: SparkSession, data_dir: str, tokenizer: str = "piece_bpe_32k.model", pad_id: int = -1
+) -> DataFrame:
+    """Encode all documents into padded batches of token ids, ready for a trainer to read.
+
+    Each of a batch's ``rows`` has an entry in ``sequences`` that says where its tokens come from.
+    """
+    documents = spread(read_corpus_table(spark, data_dir, "documents"))
+    encoded = materialize(encode_texts(documents, load_tokenizer(tokenizer)))
+    return fill_batches(encoded, pack_batches(encoded, F.size("tokens")), F.col("tokens"), pad_id)
+
+
 def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents for toxicity and list their offending sentences.
 
@@ -158,6 +170,7 @@ CORPUS_JOBS = (
     render_page_text,
     plan_source_mixture,
     pack_documents,
+    pack_token_batches,
     score_document_toxicity,
     find_nearest_embeddings,
     remove_repeated_passages,

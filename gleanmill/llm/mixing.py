@@ -84,7 +84,8 @@ def apply_mixture(
     """The mix that ``plan_mixture`` planned for ``docs``, in their own columns.
 
     A row appears once for every epoch that takes it, under its own id. In each source one copy may
-    end early, at the budget's last word. Rows without words are never taken.
+    end early, at the budget's last word. Rows without words are never taken, and a repeated row
+    is taken as planned for each repeat. No rows give no rows.
     """
     size, taken = F.col("size"), F.col("taken")
     row_id = quoted(id_col).alias("id")

@@ -80,6 +80,7 @@ def fill_batches(
 ) -> DataFrame:
     """One row per ``batch_id`` of ``pack_batches``, with its padded ``rows`` of tokens by slot.
 
+    In the same order, ``sequences`` has the id, ``start`` and ``n_tokens`` behind each row.
     ``tokens`` is a document's array of tokens. Of rows that share an id, null included, the longest
     supplies them all, which is right for repeated and shortened copies. No rows give no rows.
     """
@@ -89,12 +90,15 @@ def fill_batches(
         F.col(name).cast("int") for name in ("start", "n_tokens", "padding")
     )
     row = F.concat(F.slice("tokens", start + 1, n_tokens), F.array_repeat(F.lit(pad), padding))
+    origin = F.struct(quoted(id_col), "start", "n_tokens")
+    slot = F.struct("slot", row.alias("row"), origin.alias("origin"))
     return (
         sequences.where("batch_id IS NOT NULL")
         .withColumn("key", key)
         .join(materialize(docs.groupBy(key).agg(longest.alias("tokens"))), "key")
         .groupBy("batch_id")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", row.alias("row"))))["row"].alias("rows"))
+        .agg(F.sort_array(F.collect_list(slot)).alias("slots"))
+        .selectExpr("batch_id", "slots.row AS rows", "slots.origin AS sequences")
     )
 
 
@@ -103,7 +107,8 @@ def optimal_bucket_lengths(histogram: Mapping[int, int], n_buckets: int) -> list
 
     ``cost[j]`` is the fewest padded tokens that hold the ``j`` shortest lengths. Each pass allows
     one more bucket. The best start of the last bucket never moves left as its end moves right, so
-    the search resumes where the previous one ended.
+    the search resumes where the previous one ended. Of equally good choices, the one with the
+    widest last bucket wins. An empty histogram needs no buckets.
     """
     lengths = sorted(histogram)
     below = np.cumsum([0, *(histogram[length] for length in lengths)])

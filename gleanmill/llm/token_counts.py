@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gleanmill.filesystem import Location
 from gleanmill.functions.columns import quoted
 from gleanmill.llm.salting import HotKeys
-from gleanmill.llm.tasks import Batches, map_batches
+from gleanmill.llm.tasks import Batches, map_batches, text_chunks
 from gleanmill.llm.words import whole_text
 from gleanmill.scratch import materialize, release, scratch_folder
 
@@ -35,15 +35,14 @@ class TokenizerFile(NamedTuple):
         release_name = f"{self.library} {metadata.version(self.library)}\n"
         return hashlib.sha256(release_name.encode() + self.content).hexdigest()
 
-    def counter(self) -> Callable[[str], int]:
-        """Counts a whole text's tokens, without added special tokens, truncation or padding."""
+    def encoder(self) -> Callable[[str], list[int]]:
+        """Gives a whole text's token ids, without added special tokens, truncation or padding."""
         if self.library == "sentencepiece":
-            processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-            return lambda text: len(processor.encode(text))
+            return sentencepiece.SentencePieceProcessor(model_proto=self.content).encode
         tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
+        return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> TokenizerFile:
@@ -96,6 +95,23 @@ def count_tokens(
     )
 
 
+def encode_texts(
+    docs: DataFrame, tokenizer: TokenizerFile, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Each row's integer id, with the ids of the ``tokens`` that ``count_tokens`` counts.
+
+    A null text is empty. Rows with repeated and null ids are all kept. No rows give no rows.
+    """
+
+    def encode_chunks(batches: Batches) -> Iterator[list]:
+        encode = tokenizer.encoder()
+        for chunk in text_chunks(batches):
+            yield [chunk["id"], list(map(encode, chunk["text"].to_pylist()))]
+
+    texts = docs.select(quoted(id_col).cast("long").alias("id"), whole_text(text_col).alias("text"))
+    return map_batches(texts, encode_chunks, "id long, tokens array<int>").toDF(id_col, "tokens")
+
+
 def _read_cache(spark: SparkSession, folder: str) -> DataFrame:
     """One count per digest, even where concurrent runs both added it."""
     if not Location(spark, folder).exists():
@@ -108,9 +124,9 @@ def _encode(texts: DataFrame, misses: DataFrame, tokenizer: TokenizerFile, path:
     """Write the count of each missing digest, taken from the one row that ``misses`` names."""
 
     def count(batches: Batches) -> Iterator[list]:
-        counter = tokenizer.counter()
+        encode = tokenizer.encoder()
         for batch in batches:
-            yield [batch["digest"], [counter(text.as_py()) for text in batch["text"]]]
+            yield [batch["digest"], [len(encode(text.as_py())) for text in batch["text"]]]
 
     # With the id in the key, the copies of one text do not meet in one task. The misses are stored
     # so that Spark knows when they are few enough to leave the texts unshuffled.

@@ -101,7 +101,8 @@ def read_warc(spark: SparkSession, folder: str, with_payloads: bool = True) -> D
     Each archive is read by one task from start to end. Lengths and digests are verified, and
     ``fault`` says what is wrong with a record or a damaged stretch. ``payload_bytes`` and
     ``payload_digest`` describe the full payload, also for a revisit, whose own ``payload`` is
-    null. ``page_id`` and ``refers_to`` are the ids that ``write_warc`` was given.
+    null. ``page_id`` and ``refers_to`` are the ids that ``write_warc`` was given. A folder
+    without archives gives no rows.
     """
     if Location(spark, f"{folder}/{_ARCHIVES}").exists():
         prefix = Location(spark, f"{folder}/{_ARCHIVES}").uri() + "/"

@@ -1,8 +1,15 @@
 """The corpus jobs and the pipeline on the sample tables."""
 
-from collections import Counter
-
+import os
+import subprocess
+import sys
+import zlib
+from collections import Counter, defaultdict
+from pathlib import Path
+
+import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -10,7 +17,8 @@ from gleanmill.llm import jobs
 from gleanmill.llm.tables import read_corpus_table
 from gleanmill.plans import sql_statement
 from gleanmill.scratch import materialize
-from tests.llm.corpus import documents_of, prose, words_of
+from tests.llm import test_language_model
+from tests.llm.corpus import all_cosines, documents_of, prose, words_of
 from tests.plans.test_recovery import lose_executor_storage
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sample_tables
 
@@ -39,16 +47,110 @@ def test_a_result_survives_the_loss_of_executors(spark, job):
     assert_same_rows(result, before)
 
 
+def test_executors_do_not_need_the_package(tmp_path):
+    script = f"""if True:
+        import sys
+        sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+        import corpus_pipeline
+        from gleanmill.llm.jobs import CORPUS_JOBS
+        from gleanmill.session import build_session
+        spark = build_session("elsewhere", "local[4]", {{"spark.sql.shuffle.partitions": "4"}})
+        for job in (*CORPUS_JOBS, corpus_pipeline.run):
+            assert job(spark, {sample_tables("sf0.001")!r}).collect()"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True)
+
+
+def sample_rows(spark, table, *columns):
+    return rows_of(read_corpus_table(spark, sample_tables("sf0.01"), table), *columns)
+
+
+def fold_of(doc_id, n_folds):
+    return zlib.crc32(b"%d" % doc_id) % n_folds
+
+
+@pytest.fixture(scope="module")
+def tokens_by_id(spark):
+    model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    encode = sentencepiece.SentencePieceProcessor(model).encode
+    return {key: encode(text) for key, text in sample_rows(spark, "documents", "doc_id", "text")}
+
+
+def test_token_counts_are_those_of_the_tokenizer(spark, tokens_by_id):
+    counts = jobs.count_document_tokens(spark, sample_tables("sf0.01"))
+    assert [kind for _, kind in counts.dtypes] == ["bigint"] * 3 + ["boolean"]
+    expected = [
+        (key, len(text.encode()), len(tokens_by_id[key]), len(tokens_by_id[key]) > 4096)
+        for key, text in sample_rows(spark, "documents", "doc_id", "text")
+    ]
+    assert_same_rows(counts, expected)
+
+
+def test_every_document_can_be_rebuilt_from_the_token_batches(spark, tokens_by_id):
+    pieces = defaultdict(list)
+    for batch in jobs.pack_token_batches(spark, sample_tables("sf0.01")).collect():
+        (width,) = set(map(len, batch.rows))
+        assert width <= 2048 and width * len(batch.rows) <= 32_768
+        for row, (doc_id, start, n_tokens) in zip(batch.rows, batch.sequences, strict=True):
+            assert set(row[n_tokens:]) <= {-1}
+            pieces[doc_id].append((start, row[:n_tokens]))
+    rebuilt = {key: sum((piece for _, piece in sorted(pieces[key])), []) for key in tokens_by_id}
+    assert rebuilt == tokens_by_id
+
+
+def test_likelihoods_are_those_of_a_plain_model_of_four_fifths(spark):
+    rows = sample_rows(spark, "documents", "doc_id", "text")
+    plain = test_language_model.brute_force(rows, 3, 3.0, lambda key: fold_of(key, 5) != 1)
+    scores = jobs.score_document_likelihood(spark, sample_tables("sf0.01"))
+    assert [kind for _, kind in scores.dtypes[1:]] == ["boolean"] + ["bigint"] * 3 + ["double"] * 2
+    assert_same_rows(scores, [(key, not trains, *rest) for key, trains, *rest in plain])
+
+
+def test_the_mix_meets_the_plainly_shared_targets(spark):
+    rows, sizes = sample_rows(spark, "documents", "doc_id", "text", "source"), Counter()
+    for _, text, source in rows:
+        sizes[source] += len(words_of(text))
+    weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(sorted(sizes))}
+    targets, left = {}, sizes.total()
+    for source in sorted(sizes, key=lambda source: sizes[source] / weights[source]):
+        targets[source] = min(left * weights[source] / sum(weights.values()), 3.0 * sizes[source])
+        left -= targets[source]
+        del weights[source]
+    plan = jobs.plan_source_mixture(spark, sample_tables("sf0.01"))
+    assert_same_rows(
+        plan.select("doc_id", "size", "source_size", "target", F.col("taken") <= 3 * F.col("size")),
+        [(key, len(words_of(text)), sizes[each], targets[each], True) for key, text, each in rows],
+    )
+    assert dict(rows_of(plan.groupBy("source").sum("taken"))) == pytest.approx(targets, abs=0.5)
+
+
+def test_every_fiftieth_embedding_finds_most_of_its_nearest(spark):
+    table = read_corpus_table(spark, sample_tables("sf0.1"), "embeddings")
+    ids, vectors = map(np.array, zip(*rows_of(table.sort("vec_id"), "vec_id", "embedding")))
+    cosines = all_cosines(vectors) - 3 * np.eye(len(ids))
+    truth = {
+        (query, found)
+        for query, row in zip(ids, cosines)
+        for found in (ids[np.argsort(-row, kind="stable")[:5]] if query % 50 == 0 else ())
+    }
+    nearest = jobs.find_nearest_embeddings(spark, sample_tables("sf0.1"))
+    found = rows_of(nearest, "query_id", "vec_id")
+    assert len(found) == len(truth) and len(truth & set(found)) >= 0.93 * len(truth)
+
+
 def test_the_model_predicts_held_out_texts_better_than_unigrams(spark):
     scores = jobs.score_document_likelihood(spark, sample_tables("sf0.01")).where("held_out")
     score, base, n_tokens = scores.agg(*map(F.sum, ["score", "base_score", "n_tokens"])).first()
-    assert (score - base) / n_tokens > 0.1
+    assert base / n_tokens < -4 and score / n_tokens > -3.35
 
 
 def test_toxicity_is_accurate_on_held_out_labels(spark):
     data_dir = sample_tables("sf0.1")
-    scores = jobs.score_document_toxicity(spark, data_dir).where("held_out")
-    labelled = scores.join(read_corpus_table(spark, data_dir, "labels"), "doc_id")
+    scores = materialize(jobs.score_document_toxicity(spark, data_dir))
+    assert [kind for _, kind in scores.dtypes[:4]] == ["bigint", "boolean", "double", "int"]
+    for doc_id, held_out, score, predicted, _ in scores.collect():
+        assert (held_out, predicted) == (fold_of(doc_id, 4) == 2, score >= 0.3)
+    labelled = scores.where("held_out").join(read_corpus_table(spark, data_dir, "labels"), "doc_id")
     outcomes = Counter(rows_of(labelled, "toxic", "predicted"))
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) >= 0.85
     assert outcomes[0, 1] / (outcomes[0, 1] + outcomes[0, 0]) <= 0.01
@@ -96,3 +198,22 @@ def test_the_pipeline_accepts_odd_tables(spark, tmp_path, rows, words_per_id):
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     batches = corpus_pipeline.run(spark, str(tmp_path))
     assert dict(rows_of(batches.groupBy("doc_id").sum("n_tokens"))) == words_per_id
+
+
+@pytest.mark.parametrize(
+    "name, ids",
+    [
+        ("toxicity", [1, 2, 3, 3, 4, None, 5]),
+        ("near_duplicates", [1, 2, 3, None, 5]),
+        ("mixing", [3, 3, 4, None, 5]),
+        ("packing", [1, 2, 3, 3, 4, None, *[5] * 25]),
+    ],
+)
+def test_each_stage_accepts_odd_rows_directly(spark, tmp_path, name, ids):
+    rows = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (4, "A b"), (None, "c")]
+    docs = documents_of(spark, [*rows, (5, prose(50_000, 1))])
+    labels = spark.createDataFrame([(1, None), (None, 1), (3, 0)], "doc_id long, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert name == "packing" or result.dtypes == docs.dtypes
+    assert_same_rows(result.select("doc_id"), [(each,) for each in ids])
