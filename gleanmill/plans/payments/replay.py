@@ -24,7 +24,7 @@ def _publish(ledger: TableSet, payments: DataFrame, quarantine: DataFrame) -> No
 
 def open_ledger(spark: SparkSession, data_dir: str, output_dir: str) -> TableSet:
     """The stored ``payments`` and ``quarantine``, which the first call loads from raw records."""
-    ledger = TableSet(spark, output_dir)
+    ledger = TableSet(spark, output_dir, n_versions=2)
     if "payments" not in ledger:
         payments, quarantine = sort_records(spark, data_dir)
         _publish(ledger, payments.withColumn("correction_id", F.lit(None).cast("long")), quarantine)
@@ -36,6 +36,7 @@ def replay_corrections(ledger: TableSet, corrections: DataFrame) -> None:
 
     The record competes with the stored version of its payment by its original time of arrival. It
     enters the payments and leaves the quarantine in one step, so no replay can count it twice.
+    A replay that releases nothing writes nothing.
     """
     payments, quarantine = ledger.read("payments"), ledger.read("quarantine")
     good = parse_payments(corrections).where(F.col("route") == ACCEPTED)
@@ -61,7 +62,8 @@ def replay_corrections(ledger: TableSet, corrections: DataFrame) -> None:
         .select("payment_id", "latest.*", "n_versions")
     )
     untouched = payments.join(released, "payment_id", "anti")
-    _publish(ledger, stack([untouched, merged]), quarantine.join(released, "record_id", "anti"))
+    if not released.isEmpty():
+        _publish(ledger, stack([untouched, merged]), quarantine.join(released, "record_id", "anti"))
     release(released)
 
 

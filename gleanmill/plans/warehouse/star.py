@@ -8,7 +8,7 @@ from gleanmill.operators.dimensions import update_dimension
 from gleanmill.operators.joins import join_groups
 from gleanmill.operators.union import union_sources
 from gleanmill.operators.validation import ForeignKey, Unique, enforce, not_null, validate
-from gleanmill.scratch import materialize, release, scratch_folder
+from gleanmill.scratch import materialize, scratch_folder, temporary_steps
 from gleanmill.sources import TableSet, read_table
 
 # Each dimension and its natural key. Facts refer to it by a column such as ``account_key``.
@@ -16,6 +16,7 @@ DIMENSIONS = {"account": "account_id", "product": "sku"}
 FACTS = "order_lines"
 
 
+@temporary_steps()
 def load_star(
     output_dir: str, run: int, orders: DataFrame, accounts: DataFrame, products: DataFrame
 ) -> None:
@@ -23,7 +24,8 @@ def load_star(
 
     Facts never wait for master data: an id that nothing describes yet gets a placeholder, which a
     later run fills in under the same key. Earlier facts are not rewritten, and orders that are
-    already stored are skipped. All three tables are checked and then published at once.
+    already stored are skipped. The dimensions and the new facts are checked, and then published at
+    once. Members are never removed, so the earlier facts still find theirs.
     """
     star = TableSet(orders.sparkSession, output_dir)
     if FACTS in star:
@@ -48,7 +50,6 @@ def load_star(
 
     enforce(*reports, validate(star.append(FACTS, facts), references))
     star.publish()
-    release(lines)
 
 
 def summarize_members(spark: SparkSession, output_dir: str) -> DataFrame:

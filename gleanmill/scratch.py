@@ -4,6 +4,9 @@ import re
 import tempfile
 import uuid
 import weakref
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _stored_steps: weakref.WeakKeyDictionary[DataFrame, OwnFolder] = weakref.WeakKeyDictionary()
+_temporary: ContextVar[list[OwnFolder] | None] = ContextVar("temporary steps", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,8 +49,14 @@ def materialize(df: DataFrame) -> DataFrame:
     The copy is a Parquet table rather than a checkpoint, so later steps read only the columns
     they need and Spark plans their joins from its true size.
     """
+    return _store(df, _temporary.get())
+
+
+def _store(df: DataFrame, to_remove: list[OwnFolder] | None) -> DataFrame:
     spark = df.sparkSession
     folder = _new_folder(spark, "step")
+    if to_remove is not None:
+        to_remove.append(folder)
     with temporary_settings(spark, _FREE_SHUFFLE_FILES):
         df.write.parquet(f"{folder.path}/rows")
     stored = spark.read.schema(df.schema).parquet(f"{folder.path}/rows")
@@ -58,3 +68,19 @@ def release(*steps: DataFrame) -> None:
     """Free the storage of results of ``materialize`` that nothing will read any more."""
     for step in steps:
         _stored_steps.pop(step).remove()
+
+
+@contextmanager
+def temporary_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release all that ``materialize`` stores inside a ``with`` block, however the block ends.
+
+    Gives a function to use instead of ``materialize`` for the results that outlast the block.
+    """
+    outer, folders = _temporary.get(), []
+    token = _temporary.set(folders)
+    try:
+        yield lambda df: _store(df, outer)
+    finally:
+        _temporary.reset(token)
+        for folder in folders:
+            folder.remove()

@@ -8,6 +8,7 @@ leaves the previous tables in force, and no run removes what another one wrote.
 import json
 import logging
 import re
+from collections import deque
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,11 +117,16 @@ class TableSet:
     """Tables under one path that change together or not at all.
 
     An instance starts from what was last published. It reads its own writes at once, so they can
-    be checked, but others see none of them before ``publish``.
+    be checked, but others see none of them before ``publish``. Given ``n_versions``, it removes
+    what it wrote itself as soon as none of its last that many publications needs it.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, n_versions: int | None = None):
+        if n_versions is not None and n_versions < 1:
+            raise ValueError("keep at least the current version")
         self._spark, self._path, self._draft = spark, path, None
+        self._written: list[OwnFolder] = []
+        self._publications: deque[set[str]] = deque(maxlen=n_versions)
         current = _current_folder(spark, path)
         self._tables = _description(spark, current) if current else {}
 
@@ -133,31 +139,44 @@ class TableSet:
             return self._spark.createDataFrame([], schema).limit(0)
         if name not in self:
             raise FileNotFoundError(f"no table {name} is published at {self._path}")
-        table = self._tables[name]
-        folders = [f"{self._path}/{version}/{name}" for version in table["versions"]]
-        declared = T.StructType.fromJson(table["schema"])
-        return read_files(self._spark, folders, table["format"], declared)
+        return self._read(name, self._folders(name))
 
     def replace(self, name: str, df: DataFrame, fmt: str = "parquet", **options: str) -> DataFrame:
         """Write a table anew, and return it as read back."""
         return self._write(name, df, [], fmt, options)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows to a table without rewriting its earlier ones, and return all of them."""
+        """Add rows to a table without rewriting its earlier ones, and return them as read back."""
         earlier = self._tables.get(name, {"versions": [], "format": "parquet"})
         return self._write(name, df, earlier["versions"], earlier["format"], {})
 
     def publish(self) -> None:
         """Make all writes since the last call visible at once."""
-        if self._draft:
-            _mark(self._spark, self._draft, self._tables)
-            self._draft = None
+        if not self._draft:
+            return
+        _mark(self._spark, self._draft, self._tables)
+        self._draft = None
+        self._publications.append({each for name in self._tables for each in self._folders(name)})
+        needed = set().union(*self._publications)
+        for superseded in [each for each in self._written if each.path not in needed]:
+            superseded.remove()
+            self._written.remove(superseded)
+
+    def _folders(self, name: str) -> list[str]:
+        return [f"{self._path}/{version}/{name}" for version in self._tables[name]["versions"]]
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        table = self._tables[name]
+        declared = T.StructType.fromJson(table["schema"])
+        return read_files(self._spark, folders, table["format"], declared)
 
     def _write(
         self, name: str, df: DataFrame, versions: list[str], fmt: str, options: dict[str, str]
     ) -> DataFrame:
         self._draft = self._draft or _new_folder(self._spark, self._path).path
-        write_table(df, f"{self._draft}/{name}", fmt, **options)
+        folder = OwnFolder(self._spark, f"{self._draft}/{name}")
+        self._written.append(folder)
+        write_table(df, folder.path, fmt, mode="append", **options)
         versions = [*versions, self._draft.rpartition("/")[2]]
         self._tables[name] = {"versions": versions, "format": fmt, "schema": df.schema.jsonValue()}
-        return self.read(name)
+        return self._read(name, [folder.path])

@@ -65,3 +65,17 @@ def test_tables_of_a_set_appear_together_or_not_at_all(spark, tmp_path):
     assert_same_rows(tables.read("latest"), [(3,)])
     assert_same_rows(tables.read("log"), [(1,), (3,)])
     assert "other" not in tables and tables.read("other", "id long").isEmpty()
+
+
+def test_a_set_retires_only_what_it_wrote_itself_and_no_longer_needs(spark, tmp_path):
+    earlier = TableSet(spark, str(tmp_path))
+    earlier.replace("latest", spark.range(1))
+    earlier.publish()
+    tables = TableSet(spark, str(tmp_path), n_versions=2)
+    for first in range(3):
+        tables.replace("latest", spark.range(first))
+        assert_same_rows(tables.append("log", spark.range(first, first + 1)), [(first,)])
+        tables.publish()
+    kept = sorted(path.parent.name for path in tmp_path.glob("*/latest"))
+    assert kept == ["v000001", "v000003", "v000004"]
+    assert TableSet(spark, str(tmp_path)).read("log").count() == 3

@@ -6,7 +6,13 @@ import pytest
 
 from gleanmill import cli
 from gleanmill.filesystem import Location
-from gleanmill.scratch import SHARED_FOLDER_SETTING, materialize, release, shared_folder
+from gleanmill.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    release,
+    shared_folder,
+    temporary_steps,
+)
 from gleanmill.session import temporary_settings
 from gleanmill.sources import read_published
 from tests.support import sample_tables
@@ -28,6 +34,19 @@ def test_a_released_table_frees_its_files_and_nothing_else_can_be_released(spark
         release(spark.read.parquet(f"{tmp_path}/own"))
 
 
+def test_temporary_steps_go_with_their_block_unless_they_are_kept(spark):
+    def exist(*files):
+        return [Location(spark, each).exists() for each in files]
+
+    with pytest.raises(InterruptedError), temporary_steps() as keep:
+        with temporary_steps() as pass_on:
+            stores = (materialize, pass_on, keep)
+            files = [store(spark.range(1)).inputFiles()[0] for store in stores]
+        assert exist(*files) == [False, True, True]
+        raise InterruptedError
+    assert exist(*files) == [False, False, True]
+
+
 def test_the_shared_folder_is_the_one_that_the_cluster_names():
     cluster = SimpleNamespace(conf={SHARED_FOLDER_SETTING: "hdfs:///shared/"})
     assert shared_folder(cluster) == "hdfs:///shared"
