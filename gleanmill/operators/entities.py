@@ -1,4 +1,4 @@
-"""Entity resolution in increments, with ids that change only when entities merge."""
+"""Entity resolution in increments, with ids that change only when entities merge or split."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanmill.operators.components import connected_components
+from gleanmill.operators.components import connected_components, link_records
 from gleanmill.operators.joins import join_groups
 from gleanmill.operators.union import stack
 from gleanmill.scratch import materialize, release
@@ -42,15 +42,16 @@ def resolve_new_records(
     """
     held = records.select(id_col, F.posexplode(F.array(*keys))).toDF("node", "kind", "key")
     # Each key is represented by one node, its anchor, so that a very common key adds no pairs.
+    named = materialize(held.dropna().groupBy("kind", "key").agg(F.min("node").alias("anchor")))
+    # While the new keys are few, this only scans the known ones instead of shuffling them all.
+    recurring = known_keys.select("kind", "key", "entity_id").join(named, ["kind", "key"], "semi")
     anchors = materialize(
-        held.dropna()
-        .groupBy("kind", "key")
-        .agg(F.min("node").alias("anchor"))
-        .join(known_keys.select("kind", "key", "entity_id"), ["kind", "key"], "left")
-        .withColumn("anchor", F.coalesce("entity_id", "anchor"))
+        named.join(recurring, ["kind", "key"], "left").withColumn(
+            "anchor", F.coalesce("entity_id", "anchor")
+        )
     )
     anchored = materialize(
-        held.join(anchors, ["kind", "key"], "left")
+        stack([held.dropna().join(anchors, ["kind", "key"]), held.where(F.isnull("key"))])
         .groupBy("node")
         .agg(F.collect_set("anchor").alias("anchors"))
         .withColumn("a", F.coalesce(F.array_min("anchors"), "node"))
@@ -74,6 +75,92 @@ def resolve_new_records(
             "node", "is_new", "size", "oldest.entity_id", "oldest.issued_run"
         )
     )
-    release(anchored, grouped)
+    release(named, anchored, grouped)
     unseen = anchors.where(F.col("entity_id").isNull()).selectExpr("kind", "key", "anchor AS node")
     return Resolution(resolved, unseen.join(resolved, "node").select("kind", "key", "entity_id"))
+
+
+class Revision(NamedTuple):
+    """What erasing or correcting some records did to the entities that they touch.
+
+    ``members`` has each remaining record of those entities, with its ``former_id``, its present
+    ``entity_id`` and that one's ``entity_size``. ``touched`` has their former ids as ``entity_id``.
+
+    ``events`` has a ``kind``, an ``id_before``, an ``id_after`` and the ``n_records`` that went
+    from the one to the other: a row for each part of a ``split``, for each party to a ``merge``,
+    and for each id that has ``ended``. The last names the entity that its heir is in, if any.
+    """
+
+    members: DataFrame
+    touched: DataFrame
+    events: DataFrame
+
+
+def revise_entities(records: DataFrame, revised: DataFrame, id_col: str, n_keys: int) -> Revision:
+    """Regroup only those entities that lose a record or a key, or whose keys another one gains.
+
+    ``records`` has each id with its ``entity_id`` and an array of ``n_keys`` ``keys``. ``revised``
+    has some of those ids with their new ``keys``, which are null for an erased record.
+
+    An entity's id follows its heir: the record with that id, or else the entity's lowest remaining
+    one. A group keeps the lowest id that it inherits, or else takes its lowest record's. So an
+    entity with the same members keeps its id, and no two entities ever share one.
+    """
+
+    def each_key(df: DataFrame, *columns: str) -> DataFrame:
+        return df.select(*columns, F.posexplode("keys").alias("kind", "key")).dropna()
+
+    revised = revised.select(id_col, "keys")
+    gained = materialize(each_key(revised).distinct())
+    losing = records.join(revised, id_col, "semi")
+    gaining = each_key(records, "entity_id").join(gained, ["kind", "key"], "semi")
+    touched = materialize(stack([losing, gaining]).select("entity_id").distinct())
+
+    is_revised = F.col("revision").isNotNull()
+    remaining = materialize(
+        records.join(touched, "entity_id", "semi")
+        .join(revised.select(id_col, F.struct("keys").alias("revision")), id_col, "left")
+        .withColumn("keys", F.when(is_revised, F.col("revision.keys")).otherwise(F.col("keys")))
+        .where(F.col("keys").isNotNull())
+        .select(id_col, "keys", F.col("entity_id").alias("former_id"))
+    )
+    groups = link_records(remaining, id_col, [F.col("keys")[kind] for kind in range(n_keys)])
+    regrouped = materialize(
+        groups.withColumnRenamed("entity_id", "group").join(remaining.drop("keys"), id_col)
+    )
+
+    succession = F.struct(F.col(id_col) != F.col("former_id"), id_col)
+    heirs = regrouped.groupBy("former_id").agg(F.min_by("group", succession).alias("group"))
+    inherited = heirs.groupBy("group").agg(F.min("former_id").alias("entity_id"))
+    members = materialize(
+        regrouped.join(inherited, "group", "left")
+        .withColumn("entity_id", F.coalesce("entity_id", "group"))
+        .select(id_col, "former_id", "entity_id", "entity_size")
+    )
+    return Revision(members, touched, _events(members, touched, succession))
+
+
+def _events(members: DataFrame, touched: DataFrame, succession: Column) -> DataFrame:
+    before, after = F.col("id_before"), F.col("id_after")
+    moves = materialize(
+        members.groupBy("former_id", "entity_id")
+        .agg(F.count("*"), F.min(succession))
+        .toDF("id_before", "id_after", "n_records", "succession")
+    )
+
+    def with_several(name: str) -> DataFrame:
+        return moves.join(moves.groupBy(name).count().where("count > 1"), name, "semi")
+
+    to_heir = F.min_by(F.struct(after, "n_records"), "succession").alias("move")
+    ended = (
+        touched.toDF("id_before")
+        .join(moves.groupBy(before).agg(to_heir), "id_before", "left")
+        .select(before, "move.*")
+        .where(~before.eqNullSafe(after))
+    )
+    kinds = {"split": with_several("id_before"), "merge": with_several("id_after"), "ended": ended}
+    n_records = F.zeroifnull("n_records").alias("n_records")
+    return stack(
+        rows.select(F.lit(kind).alias("kind"), before, after, n_records)
+        for kind, rows in kinds.items()
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gleanmill.operators.entities import resolve_new_records
 from gleanmill.operators.union import stack
 from gleanmill.plans.contacts.linking import contact_keys
-from gleanmill.scratch import materialize, release, scratch_folder
+from gleanmill.scratch import materialize, scratch_folder, temporary_steps
 from gleanmill.sources import TableSet, read_table
 
 _SCHEMAS = {
@@ -40,13 +40,13 @@ def _with_entity_id(store: TableSet, name: str) -> DataFrame:
 
 def load_cards(store: TableSet, cards: DataFrame, run: int) -> None:
     """Add the cards that are not stored yet, resolving only the entities that they touch."""
-    new_cards = materialize(
-        cards.select("record_id", "email", "phone").join(_read(store, "cards"), "record_id", "anti")
-    )
-    if not new_cards.isEmpty():
-        _add_cards(store, new_cards, run)
-        store.publish()
-    release(new_cards)
+    with temporary_steps():
+        delivered = materialize(cards.select("record_id", "email", "phone"))
+        stored = _read(store, "cards").join(delivered, "record_id", "semi")
+        new_cards = materialize(delivered.join(stored, "record_id", "anti"))
+        if not new_cards.isEmpty():
+            _add_cards(store, new_cards, run)
+            store.publish()
 
 
 def _add_cards(store: TableSet, cards: DataFrame, run: int) -> None:
@@ -98,7 +98,7 @@ def refresh_contact_entities(
     The first run takes undated cards and those before ``first_day``. Then ``days`` days have a run
     each, and a last one takes all later cards.
     """
-    store = TableSet(spark, output_dir or scratch_folder(spark, "entities"))
+    store = TableSet(spark, output_dir or scratch_folder(spark, "entities"), n_versions=2)
     cards, day = read_table(spark, data_dir, "contact_cards"), F.col("captured_on")
     start = date.fromisoformat(first_day)
     deliveries = [

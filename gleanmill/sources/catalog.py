@@ -19,6 +19,9 @@ SCHEMAS = {
     "activity_log": """
         event_id bigint, ts timestamp_ntz, received_at timestamp_ntz, account_id bigint,
         event_type string, value decimal(12,2), props string""",
+    "card_changes": """
+        change_id bigint, record_id bigint, changed_at timestamp_ntz, op string,
+        name string, postcode string, email string, phone string""",
     "contact_cards": """
         record_id bigint, name string, postcode string, email string, phone string,
         captured_on date""",

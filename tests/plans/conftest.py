@@ -1,7 +1,8 @@
 import pytest
 
+from gleanmill.sources import TableSet
 from tests.rough_tables import write_empty_tables, write_rough_tables
-from tests.support import sample_tables
+from tests.support import assert_same_rows, sample_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,3 +18,31 @@ def rough_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_empty_tables(sample_tables("sf0.001"), tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def run_with_a_stop(spark, tmp_path, output, monkeypatch):
+    """Run a job that stops just before one of its publications, then run it to the end."""
+
+    def run(job, stop_before, **tables):
+        data_dir, publish, calls = write_tables(spark, tmp_path, **tables), TableSet.publish, []
+
+        def stopping(self):
+            calls.append(self)
+            if len(calls) == stop_before:
+                raise InterruptedError
+            publish(self)
+
+        monkeypatch.setattr(TableSet, "publish", stopping)
+        with pytest.raises(InterruptedError):
+            job(spark, data_dir, output)
+        result = job(spark, data_dir, output)
+        assert_same_rows(job(spark, data_dir, output), result)
+        return result
+
+    return run

@@ -4,11 +4,13 @@ import json
 from datetime import date
 from decimal import Decimal
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gleanmill import scratch
 from gleanmill.errors import DataQualityError
 from gleanmill.operators import find_inclusions
 from gleanmill.plans import sql_statement
@@ -23,34 +25,6 @@ from tests.plans.rows import numbered, order, payment
 from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, write_tables
 
 
-@pytest.fixture
-def output(tmp_path):
-    return str(tmp_path / "output")
-
-
-@pytest.fixture
-def run_with_a_stop(spark, tmp_path, output, monkeypatch):
-    """Run a job that stops just before one of its publications, then run it to the end."""
-
-    def run(job, stop_before, **tables):
-        data_dir, publish, calls = write_tables(spark, tmp_path, **tables), TableSet.publish, []
-
-        def stopping(self):
-            calls.append(self)
-            if len(calls) == stop_before:
-                raise InterruptedError
-            publish(self)
-
-        monkeypatch.setattr(TableSet, "publish", stopping)
-        with pytest.raises(InterruptedError):
-            job(spark, data_dir, output)
-        result = job(spark, data_dir, output)
-        assert_same_rows(job(spark, data_dir, output), result)
-        return result
-
-    return run
-
-
 def test_the_earliest_good_correction_releases_a_record_once(spark, output, run_with_a_stop):
     def correction(record_id, day, **fields):
         return payment(record_id, **fields) | {"submitted_at": at(f"2024-{day}")}
@@ -79,6 +53,7 @@ def test_the_earliest_good_correction_releases_a_record_once(spark, output, run_
     )
     quarantine = TableSet(spark, output).read("quarantine")
     assert rows_of(quarantine, "raw", "reason") == [(records[3]["raw"], "missing amount")]
+    assert len(list(Path(output).glob("*/_PUBLISHED"))) == 3
 
 
 def test_entities_keep_their_oldest_id(spark, output, run_with_a_stop):
@@ -96,6 +71,13 @@ def test_entities_keep_their_oldest_id(spark, output, run_with_a_stop):
     assert_same_rows(TableSet(spark, output).read("retired"), [(20, 3, 70, 50), (70, 4, 50, 50)])
 
 
+def test_loading_cards_leaves_no_step_behind(spark, tmp_path, output, monkeypatch):
+    data_dir = write_tables(spark, tmp_path, contact_cards=[{"record_id": 1, "email": "a@x"}])
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{tmp_path}/shared")
+    assert refresh_contact_entities(spark, data_dir, output, days=0).count() == 1
+    assert list((tmp_path / "shared").iterdir()) == []
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_refreshed_entities_are_those_of_resolving_all_cards_at_once(spark, rough_dir):
     def groups(job):

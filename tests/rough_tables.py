@@ -17,6 +17,7 @@ from gleanmill.sources import SCHEMAS
 ALWAYS_FILLED = {
     "account_changes": ["account_id", "op", "changed_at"],
     "activity_log": ["received_at"],
+    "card_changes": ["record_id", "changed_at", "op"],
     "fx_rates": ["currency", "rate_date"],
     "match_reviews": ["record_id", "account_id", "queued_at"],
     "page_fetches": ["url"],
@@ -29,6 +30,7 @@ HOT_COLUMNS = {
     "account_extracts": ["id"],
     "accounts": ["postcode", "parent_id"],
     "activity_log": ["account_id"],
+    "card_changes": ["record_id"],
     "contact_cards": ["postcode", "email"],
     "lineitem": ["l_orderkey", "l_partkey"],
     "order_docs": ["account_id"],
@@ -37,7 +39,7 @@ HOT_COLUMNS = {
     "readings": ["series"],
     "record_corrections": ["record_id"],
 }
-WITH_COPIES = ("account_changes", "activity_log", "events", "lineitem", "order_docs")
+WITH_COPIES = "account_changes activity_log card_changes events lineitem order_docs".split()
 
 
 def _rough_column(table: str, id_column: str, column: str, data_type: str) -> str:
