@@ -60,6 +60,32 @@ def match_records(
     return join_groups(records, matches, names).select(left_id, right_id, "distance")
 
 
+def near_names(
+    sought: DataFrame,
+    known: DataFrame,
+    block_on: Sequence[str],
+    name: str,
+    max_distance: int,
+    bucket_size: int = BUCKET_SIZE,
+) -> DataFrame:
+    """Per block, each distinct ``name`` that is sought with every ``known_name`` near or equal.
+
+    Names are compared as they are. Null blocks and null or empty names have no rows.
+    """
+
+    def distinct(df: DataFrame, alias: str) -> DataFrame:
+        usable = df.where(present(*block_on) & (F.col(name) != ""))
+        return materialize(usable.select(*block_on, F.col(name).alias(alias)).distinct())
+
+    sides = distinct(sought, "_name"), distinct(known, "_known")
+    return (
+        stack(_candidates(*sides, block_on, max_distance, bucket_size))
+        .where(F.levenshtein("_name", "_known", max_distance) >= 0)
+        .select(*block_on, F.col("_name").alias(name), F.col("_known").alias("known_name"))
+        .distinct()
+    )
+
+
 def _candidates(
     sought: DataFrame, known: DataFrame, block_on: Sequence[str], edits: int, bucket_size: int
 ) -> Iterator[DataFrame]:
