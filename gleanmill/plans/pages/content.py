@@ -7,11 +7,12 @@ from gleanmill.functions.columns import present
 from gleanmill.functions.numbers import ratio
 from gleanmill.functions.times import seconds_between
 from gleanmill.functions.urls import host
+from gleanmill.operators.cycles import strong_components
 from gleanmill.operators.dedup import deduplicate
 from gleanmill.operators.ordered import OrderedGroups, previous
 from gleanmill.operators.pagerank import page_rank
 from gleanmill.operators.pages import extract_pages, link_targets, resolved_links
-from gleanmill.scratch import materialize
+from gleanmill.scratch import materialize, temporary_steps
 from gleanmill.sources import read_table, spread
 
 HTTP_OK = 200
@@ -94,11 +95,8 @@ def page_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rank_pages_by_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the current version of every page by PageRank, to show which sources matter most.
-
-    Only links to other collected pages count, and each of them once.
-    """
+def _link_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Each current page as a ``node``, and the distinct links from a ``source`` to a ``target``."""
     targets = F.array_remove(F.array_distinct(resolved_links("html", "url")), F.col("url"))
     current = spread(latest_fetches(successful_fetches(spark, data_dir)))
     pages = materialize(current.select(F.col("fetch_id").alias("node"), "url", targets.alias("to")))
@@ -107,6 +105,15 @@ def rank_pages_by_links(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(pages.select(F.col("node").alias("target"), "url"), "url")
         .drop("url")
     )
+    return pages.drop("to"), edges
+
+
+def rank_pages_by_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the current version of every page by PageRank, to show which sources matter most.
+
+    Only links to other collected pages count, and each of them once.
+    """
+    pages, edges = _link_graph(spark, data_dir)
     degrees = (
         edges.unpivot([], ["source", "target"], "end", "node")
         .groupBy("node")
@@ -121,3 +128,31 @@ def rank_pages_by_links(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("url", "n_in", "n_out", "score")
         .fillna(0)
     )
+
+
+def find_link_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the current pages into rings, within which links lead from every page to every other.
+
+    A ring is named by its lowest url, and a page on no cycle is a ring of its own. ``n_exits``
+    counts the ring's links to other collected pages; one without any traps a crawler.
+    """
+    with temporary_steps() as keep:
+        pages, edges = _link_graph(spark, data_dir)
+        placed = keep(
+            pages.join(strong_components(edges), "node", "left").select(
+                "node", "url", F.coalesce("component", "node").alias("ring")
+            )
+        )
+        exits = (
+            edges.join(placed.selectExpr("node AS source", "ring"), "source")
+            .join(placed.selectExpr("node AS target", "ring AS entered"), "target")
+            .where("ring != entered")
+            .groupBy("ring")
+            .agg(F.count("*").alias("n_exits"))
+        )
+        rings = keep(
+            placed.groupBy("ring")
+            .agg(F.min("url").alias("ring_id"), F.count("*").alias("ring_size"))
+            .join(exits, "ring", "left")
+        )
+    return placed.join(rings, "ring").select("url", "ring_id", "ring_size", "n_exits").fillna(0)

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from gleanmill.functions.columns import present
 from gleanmill.functions.forms import price_label
 from gleanmill.functions.numbers import ratio
+from gleanmill.functions.urls import host
 from gleanmill.operators.changes import build_history
 from gleanmill.operators.dedup import deduplicate
 from gleanmill.operators.distributions import exact_quantiles
+from gleanmill.operators.fusion import fuse_claims
 from gleanmill.operators.joins import Lookup, enrich
 from gleanmill.operators.pages import extract_table_rows
 from gleanmill.operators.union import union_sources
@@ -87,6 +89,22 @@ def compare_offers_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def fuse_conflicting_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fuse the shops' current prices into one per product, trusting those that agree with others.
+
+    A shop is a host, and its claim is its lowest positive price for a product. Each claim is listed
+    with the product's ``fused_price`` and the ``host_weight`` that its shop has earned.
+    """
+    claims = (
+        offers_in(latest_fetches(_dated_fetches(spark, data_dir)))
+        .where(present("sku") & (F.col("price") > 0) & (host("url") != ""))
+        .groupBy("sku", host("url").alias("host"))
+        .agg(F.min("price").alias("price"))
+    )
+    fused = fuse_claims(claims, "sku", "host", "price")
+    return fused.toDF("sku", "host", "price", "n_hosts", "fused_price", "host_weight")
+
+
 def consolidate_price_sources(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
