@@ -1,6 +1,7 @@
 """What accounts do, in which order, and whether they come back."""
 
 from datetime import timedelta
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from gleanmill.functions.columns import once, present
 from gleanmill.functions.json_values import string_member
 from gleanmill.operators.engagement import funnel, rolling_distinct, transitions, weekly_retention
 from gleanmill.operators.joins import asof_join
+from gleanmill.operators.sequences import frequent_paths, place_in_sessions
 from gleanmill.operators.timeseries import sessionize
 from gleanmill.plans.activity.events import distinct_events
-from gleanmill.scratch import materialize
+from gleanmill.scratch import materialize, temporary_steps
 from gleanmill.sources import read_table
 
 SESSION_GAP = timedelta(minutes=30)
@@ -33,6 +35,23 @@ def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.withColumnsRenamed({"next_kind": "next_type", "n": "n_events"})
 
 
+def mine_event_paths(
+    spark: SparkSession, data_dir: str, min_sessions: int = 10, min_percent: int = 2
+) -> DataFrame:
+    """List every sequence of event types that many sessions go through, with any events between.
+
+    ``support`` is a path's share of all sessions, and ``confidence`` its share of those that hold
+    it up to its last step. Events without a type keep a session going, but are on no path.
+    """
+    with temporary_steps() as keep:
+        events = distinct_events(spark, data_dir, "account_id", "ts", "event_type")
+        events = materialize(events.where(present("account_id", "ts")))
+        placed = place_in_sessions(events, ["account_id"], "ts", "event_id", SESSION_GAP)
+        session, min_share = ["account_id", "session"], Fraction(min_percent, 100)
+        paths = frequent_paths(placed, session, "place", "event_type", min_sessions, min_share)
+        return keep(paths.withColumnRenamed("n_sequences", "n_sessions"))
+
+
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day the accounts that view, then click, then purchase within that day."""
     events = read_table(spark, data_dir, "activity_log").withColumn("event_date", F.to_date("ts"))
