@@ -9,6 +9,7 @@ from gleanmill.functions.columns import present
 from gleanmill.functions.numbers import finite
 from gleanmill.models.regression import estimate_by_group
 from gleanmill.operators.distributions import find_outliers
+from gleanmill.operators.segments import steady_segments
 from gleanmill.operators.summaries import correlate
 from gleanmill.operators.timeseries import resample, window_metrics
 from gleanmill.sources import read_table
@@ -52,6 +53,16 @@ def resample_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample(readings, ["series"], "ts", "y", timedelta(hours=1), tie_break="reading_id")
 
 
+def find_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut each meter's history into periods of steady power, to show when its level changed.
+
+    A cut must explain more than its ``penalty``, which grows with the meter's noise. The cuts cost
+    at most 1% more than the best possible ones.
+    """
+    readings = read_table(spark, data_dir, "readings").where(present("series"))
+    return steady_segments(readings, ["series"], "ts", "y", tie_break="reading_id")
+
+
 def impute_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing power readings from the temperature, with a line learned for each meter.
 
