@@ -1,5 +1,6 @@
 """Cleaning of hand-typed text, and the keys by which contacts are compared."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -9,6 +10,10 @@ from gleanmill.functions.columns import ColumnOrName, as_column
 
 MIN_PHONE_DIGITS = 7
 
+# The block size of SHA-256, and HMAC's inner and outer padding (RFC 2104).
+_BLOCK_BYTES = 64
+_PADS = (0x36, 0x5C)
+
 
 def filled(text: ColumnOrName, placeholders: Sequence[str] = ()) -> Column:
     """The text without outer spaces; null if nothing, or a placeholder in any case, is left."""
@@ -45,3 +50,17 @@ def name_words(name: ColumnOrName) -> Column:
     """The words of a name in lower case, without punctuation, symbols or combining accents."""
     letters = F.regexp_replace(F.lower(name), r"\p{M}+", "")
     return F.regexp_extract_all(letters, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def pseudonym(value: ColumnOrName, secret: str) -> Column:
+    """The HMAC-SHA-256 of a value's text, in hex. Nobody can tell whose it is without the secret.
+
+    Spark's plans and event logs show the padded secret, so guard them like the secret itself.
+    """
+    key = secret.encode()
+    if len(key) > _BLOCK_BYTES:
+        key = hashlib.sha256(key).digest()
+    key = key.ljust(_BLOCK_BYTES, b"\0")
+    inner, outer = (F.lit(bytes(byte ^ pad for byte in key)) for pad in _PADS)
+    message = as_column(value).cast("string").cast("binary")
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message), 256))), 256)

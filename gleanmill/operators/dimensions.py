@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanmill.operators.ordered import OrderedGroups, running_sum
+from gleanmill.operators.ordered import OrderedGroups, following, running_sum
 from gleanmill.operators.union import stack
+from gleanmill.operators.validation import Predicate, Unique, validate
 from gleanmill.scratch import materialize
 
 UNKNOWN_MEMBER = 0
@@ -42,12 +43,48 @@ def update_dimension(
         )
         .select(key, "member_key", "_described.*", "first_run")
     )
+    return _issue_keys(merged, [key])
 
+
+def update_versions(members: DataFrame | None, versions: DataFrame, key: str) -> DataFrame:
+    """A dimension of type 2, with a member for each of the ``versions`` and one for the unknown.
+
+    ``versions`` is the whole history of each ``key``, from ``valid_from`` to the exclusive
+    ``valid_to``. A version keeps the ``member_key`` that its key and start have in ``members``,
+    which is None at first. One that a backdated change has done away with stays as an empty
+    period, so that its key is never issued again.
+    """
+    natural = [key, "valid_from"]
+    if members is None:
+        unknown = versions.sparkSession.range(UNKNOWN_MEMBER, UNKNOWN_MEMBER + 1)
+        members = stack([versions.limit(0), unknown.toDF("member_key")])
+    withdrawn = members.join(versions, natural, "anti").withColumn("valid_to", F.col("valid_from"))
+    current = versions.join(members.select(*natural, "member_key"), natural, "left")
+    return _issue_keys(materialize(stack([current, withdrawn])), natural)
+
+
+def validate_versions(members: DataFrame, key: str) -> DataFrame:
+    """A report of ``validate`` on whether member keys are unique and no versions overlap."""
+    start, end, next_start = F.col("valid_from"), F.col("valid_to"), F.col("_next_start")
+    periods = members.where(~start.eqNullSafe(end)).select(key, start, end)
+    timelines = OrderedGroups(periods, [key], ["valid_from"])
+    in_order = timelines.scan(periods, _next_start=following(start))
+    is_apart = next_start.isNull() | (end <= next_start)
+    return stack(
+        [
+            validate(members, {"member_key_unique": Unique(["member_key"])}),
+            validate(in_order, {"versions_do_not_overlap": Predicate(is_apart)}),
+        ]
+    )
+
+
+def _issue_keys(merged: DataFrame, order: list[str]) -> DataFrame:
+    """Number the members that have no key yet, on from the highest one."""
     is_new = F.col("member_key").isNull()
     last_key, n_new = merged.agg(F.max("member_key"), F.count_if(is_new)).first()
     if not n_new:
         return merged
     new = merged.where(is_new)
-    numbered = OrderedGroups(new, [], [key]).scan(new, _number=running_sum(F.lit(1)))
+    numbered = OrderedGroups(new, [], order).scan(new, _number=running_sum(F.lit(1)))
     keyed = numbered.withColumn("member_key", F.col("_number") + last_key).drop("_number")
     return stack([merged.where(~is_new), keyed])
