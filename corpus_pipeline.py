@@ -1,7 +1,8 @@
 """From raw documents to training batches: detoxify, deduplicate, mix and pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-corpus tables. All but the last return the columns that they were given.
+corpus tables. All but the last return the columns that they were given, whatever their names.
+Every stage takes whole texts of any length, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,10 @@ from gleanmill.scratch import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents and drop all toxic ones. Null and empty texts stay."""
+    """Learn from the labelled documents and drop all toxic ones.
+
+    Null and empty texts stay, and so does every repeat of a clean row.
+    """
     model = train_toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, model, TOXICITY_THRESHOLD)
 
@@ -35,14 +39,20 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out or repeat each source until it has exactly its weighted share of the words.
 
     A repeated document keeps its id. Each source's last copy may be shortened, and ``n_chars``
-    follows that. Documents without words are left out, and null is a source like any other.
+    follows that. Documents without words are left out, and null is a source like any other. A row
+    that comes twice counts twice.
     """
     mixed = apply_mixture(docs, plan_mixture(docs, SOURCE_WEIGHTS))
-    return mixed.withColumn("n_chars", F.length("text").cast("long"))
+    if "n_chars" not in docs.columns:
+        return mixed
+    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assign the words of every row to padded batches; a row without words gets no batch."""
+    """Assign the words of every row, and of each repeat of a row, to padded batches.
+
+    A row whose text is null or has no words is listed without a batch.
+    """
     return pack_batches(docs, word_count(F.col("text")))
 
 

@@ -1,15 +1,15 @@
 """All jobs that can be run by name."""
 
-from gleanmill.plans.accounts import changes, database, exports, groups, inspection, master
+from gleanmill.plans.accounts import changes, database, exports, groups, inspection, masking, master
 from gleanmill.plans.activity import compaction, daily, estimates, events, journeys, trends
-from gleanmill.plans.contacts import entities, learning, linking
+from gleanmill.plans.contacts import corrections, entities, evidence, learning, linking
 from gleanmill.plans.orders import demand, documents, outlook, point_in_time
-from gleanmill.plans.pages import content, offers
+from gleanmill.plans.pages import content, offers, search
 from gleanmill.plans.payments import loading, monitoring, replay, settlement
 from gleanmill.plans.readings import meters
 from gleanmill.plans.sales import archive, quality, rankings, reports
-from gleanmill.plans.warehouse import erasure, join_keys, star
-from gleanmill.streaming import accounts, activity, payments
+from gleanmill.plans.warehouse import dependencies, erasure, history, join_keys, star
+from gleanmill.streaming import accounts, activity, alerts, payments
 
 # These read the source tables in a data folder.
 BATCH_JOBS = (
@@ -34,10 +34,14 @@ BATCH_JOBS = (
     groups.roll_up_account_balances,
     groups.cluster_accounts,
     exports.export_account_documents,
+    masking.publish_masked_accounts,
     linking.match_contacts_to_accounts,
     linking.merge_contact_fields,
     linking.resolve_contact_entities,
     entities.refresh_contact_entities,
+    corrections.split_contact_entities,
+    evidence.assign_contacts_one_to_one,
+    evidence.estimate_match_weights,
     learning.learn_record_matcher,
     loading.parse_raw_records,
     loading.load_payment_feeds,
@@ -66,6 +70,7 @@ BATCH_JOBS = (
     trends.monthly_value_drift,
     journeys.sessionize_activity,
     journeys.event_transitions,
+    journeys.mine_event_paths,
     journeys.conversion_funnel,
     journeys.cohort_retention,
     journeys.rolling_active_accounts,
@@ -79,17 +84,23 @@ BATCH_JOBS = (
     content.deduplicate_fetched_pages,
     content.page_change_rates,
     content.rank_pages_by_links,
+    content.find_link_rings,
+    search.search_collected_pages,
     offers.collect_page_offers,
     offers.offer_price_history,
     offers.compare_offers_with_catalog,
+    offers.fuse_conflicting_prices,
     offers.consolidate_price_sources,
     meters.correlate_readings,
     meters.sliding_reading_metrics,
     meters.reading_outliers,
     meters.resample_readings,
+    meters.find_level_shifts,
     meters.impute_missing_readings,
     join_keys.discover_join_keys,
+    dependencies.discover_dependencies,
     star.build_star_schema,
+    history.revenue_by_segment_at_the_time,
     erasure.erase_deleted_accounts,
 )
 
@@ -112,4 +123,5 @@ STREAMING_JOBS = (
     activity.pair_clicks_with_purchases,
     payments.route_payments,
     accounts.follow_account_changes,
+    alerts.watch_meters,
 )
