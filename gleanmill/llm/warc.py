@@ -28,6 +28,8 @@ from gleanmill.llm.warc_records import (
     labelled_digest,
     read_records,
 )
+from gleanmill.operators.joins import join_groups
+from gleanmill.operators.union import stack
 from gleanmill.scratch import materialize, release
 
 _MANIFEST = "manifest"
@@ -58,7 +60,7 @@ def write_warc(
     Of rows with equal payloads of at least ``min_revisit_bytes``, that with the smallest integer
     id is a response and the others are revisits of it. A null page is an empty payload, and a null
     url is replaced by the record's id. A row without an id is always a response, and a repeated
-    row is written again. No rows give no archives.
+    row is written again under a record id of its own. No rows give no archives.
 
     Every attempt of a task writes archives with names of its own, and the manifest lists those of
     the attempts that Spark committed. Lost or repeated tasks therefore lose or repeat no record.
@@ -69,6 +71,7 @@ def write_warc(
         F.make_valid_utf8(quoted(url_col)).alias("url"),
         F.coalesce(quoted(html_col).cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    rows = _number_repeats(rows)
 
     eligible = materialize(rows.where(F.length("payload") >= min_revisit_bytes)["id", "digest"])
     originals = materialize(
@@ -79,14 +82,14 @@ def write_warc(
     revisits = HotKeys(eligible, "digest").join(eligible, originals).where("id > original")
     # With the id in the key, the copies of one payload do not meet in one task.
     key = F.struct("id", "digest").alias("key")
-    records = rows.select(key, "url", "payload").join(
+    records = rows.select(key, "copy", "url", "payload").join(
         revisits.select(key, "original").dropDuplicates(["key"]), "key", "left"
     )
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     target = OwnFolder(spark, f"{folder}/{_ARCHIVES}").uri()
     manifest = map_batches(
-        records.select("key.id", "url", "payload", "original"),
+        records.select("key.id", "copy", "url", "payload", "original"),
         partial(_write_archives, target, archive_bytes, date),
         "name string, n_records long, n_bytes long",
     )
@@ -117,6 +120,19 @@ def read_warc(spark: SparkSession, folder: str, with_payloads: bool = True) -> D
     return records if with_payloads else records.drop("payload")
 
 
+def _number_repeats(rows: DataFrame) -> DataFrame:
+    """Add a ``copy`` number to all but one of the rows with the same id and payload."""
+    repeated = rows.groupBy("id").count().where("count > 1").drop("count")
+    if repeated.isEmpty():
+        return rows.withColumn("copy", F.lit(None).cast("long"))
+    involved = join_groups(rows, repeated, ["id"], "semi")
+    numbered = materialize(involved.withColumn("copy", F.monotonically_increasing_id()))
+    firsts = numbered.groupBy("id", "digest").agg(F.min("copy").alias("first")).select("first")
+    marked = numbered.join(firsts, F.col("copy") == F.col("first"), "left")
+    copies = marked.withColumn("copy", F.nullif("copy", "first")).drop("first")
+    return stack([join_groups(rows, repeated, ["id"], "anti"), copies])
+
+
 def _id(record_id: str) -> Column:
     return F.regexp_extract(record_id, f"^<{_ID_PREFIX}(-?[0-9]+):", 1).try_cast("long")
 
@@ -128,6 +144,8 @@ def _open_store(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
 def _page_record(date: str, page: dict) -> bytes:
     payload, digest = page["payload"], labelled_digest(page["payload"])
     name = f"{_ID_PREFIX}{'' if page['id'] is None else page['id']}:{digest}"
+    if page["copy"] is not None:
+        name += f":{page['copy']}"
     url = name if page["url"] is None else page["url"]
     headers = {
         "WARC-Type": "response",

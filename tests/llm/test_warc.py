@@ -57,6 +57,14 @@ def test_pages_come_back_whole_and_copies_as_revisits(spark, tmp_path):
     assert records[9].refers_to_id == records[3].record_id
 
 
+def test_repeated_rows_get_record_ids_of_their_own(spark, tmp_path):
+    write_warc(pages_of(spark, [(1, "u", "a"), (2, "u", "a"), (None, "u", "a")] * 3), str(tmp_path))
+    records = read_warc(spark, str(tmp_path)).collect()
+    page_of = {row.record_id: row.page_id for row in records}
+    assert len(page_of) == 9
+    assert [page_of[row.refers_to_id] for row in records if row.refers_to_id] == [1] * 3
+
+
 def test_odd_rows_and_small_payloads(spark, tmp_path):
     rows = [(1, "a\r\nWARC-Type: x", "ab"), (2, None, "ab"), (None, "u", "abc")]
     rows += [(3, "u", "abc"), (4, "u", "abc"), (4, "u", "abc")]
