@@ -114,7 +114,7 @@ class _Stretch:
     def pass_time(self, rule: DriftRule, micros: int) -> Iterator[tuple]:
         """End the stretch if nothing before ``micros`` has continued it in time."""
         if self.deadline(rule) < micros:
-            yield self.last_id, "silent", self.deadline(rule), None
+            yield self.last_id, "silent", self.deadline(rule), np.nan
             self.__init__()
 
     def judge(self, rule: DriftRule, micros: int, row_id: int, value: float) -> Iterator[tuple]:
