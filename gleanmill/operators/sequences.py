@@ -2,8 +2,8 @@
 
 A path's projection is, for each sequence that holds it, the earliest place at which it ends. Paths
 grow by one item per level, and only frequent ones grow further. No sequence is ever gathered in one
-row: it is stored in chunks, each of which knows where every item comes next, also beyond its own
-end. Extending a path is thus a single lookup, however long the sequence is.
+row: it is stored in chunks, each with a bitmap of every item's places and the next place beyond its
+own end. Extending a path is thus a single lookup, however long the sequence is.
 """
 
 import logging
@@ -14,15 +14,19 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gleanmill.functions.columns import present
 from gleanmill.operators.ordered import OrderedGroups, following, latest, previous, running_sum
 from gleanmill.operators.timeseries import explode_range
 from gleanmill.operators.union import stack
 from gleanmill.scratch import materialize, release, temporary_steps
+from gleanmill.session import shuffle_partitions
 
 logger = logging.getLogger(__name__)
 
+_BITMAP_PLACES = 63
+
 
 def place_in_sessions(
     df: DataFrame, keys: Sequence[str], time: str, tie_break: str, gap: timedelta
@@ -50,35 +54,38 @@ def frequent_paths(
     item: str,
     min_count: int = 1,
     min_share: Fraction = Fraction(0),
-    chunk_size: int = 1024,
+    chunk_size: int = _BITMAP_PLACES,
 ) -> DataFrame:
     """Every ``path`` of items that ``min_count`` and ``min_share`` of the sequences hold in order.
 
     The columns ``sequence`` name a row's sequence, within which ``place`` counts from 0. Other
-    items may lie between those of a path, and null items are on none. A path has ``path_length``,
-    ``n_sequences``, their share of all as ``support``, and as ``confidence`` their share of those
-    that hold the path without its last item.
+    items may lie between those of a path, and null items are on none. Rows without a sequence are
+    left out. A path has ``path_length``, ``n_sequences``, their share of all as ``support``, and as
+    ``confidence`` their share of those that hold the path without its last item.
     """
+    if not 1 <= chunk_size <= _BITMAP_PLACES:
+        raise ValueError(f"a chunk holds between 1 and {_BITMAP_PLACES} places")
+    names = [f"sequence_{number}" for number in range(len(sequence))]
     with temporary_steps() as keep:
-        columns = F.struct(*sequence), F.col(place).cast("long"), item
-        rows = materialize(df.select(*columns).toDF("sequence", "place", "item"))
+        columns = df.select(*sequence, F.col(place).cast("long"), item)
+        rows = materialize(columns.toDF(*names, "place", "item").where(present(*names)))
         n_all = rows.where("place = 0").count()
         least = max(min_count, math.ceil(min_share * n_all))
-        chunks = _index_chunks(rows, least, chunk_size)
-
-        first_steps = chunks.where("chunk = 0").selectExpr("array(item)", "sequence", "places[0]")
-        projected, found = materialize(first_steps.toDF("path", "sequence", "place")), []
-        while True:
-            counts = projected.groupBy("path").agg(F.count("*").alias("n_sequences"))
-            found.append(materialize(counts.where(F.col("n_sequences") >= least)))
-            if found[-1].isEmpty():
-                break
+        chunks = _index_chunks(rows, names, least, chunk_size)
+
+        # A projection names its path by the number of its prefix and by its last item.
+        no_items = F.array().cast(T.ArrayType(rows.schema["item"].dataType))
+        found = [df.sparkSession.range(1).select("id", no_items).toDF("number", "path")]
+        firsts = chunks.where("chunk = 0").repartition(shuffle_partitions(df.sparkSession), *names)
+        projected = materialize(firsts.selectExpr("0L AS prefix", "item", *names, "first AS place"))
+        while not (frequent := _count_paths(projected, found[-1], least)).isEmpty():
             logger.info("extending the paths of length %d", len(found))
-            frequent = projected.join(found[-1], "path", "semi")
             in_reach = chunks.where(F.col("last") >= len(found))
-            shorter, projected = projected, materialize(_extend(frequent, in_reach, chunk_size))
-            release(shorter)
-        paths = keep(stack(found))
+            longer = materialize(_extend(projected, frequent, in_reach, names, chunk_size))
+            release(projected)
+            projected = longer
+            found.append(frequent)
+        paths = keep(stack([*found[1:], frequent]).select("path", "n_sequences"))
 
     length, count = F.size("path"), F.col("n_sequences")
     prefixes = paths.toDF("prefix", "n_with_prefix")
@@ -95,35 +102,61 @@ def _chunk(chunk_size: int) -> Column:
     return F.call_function("div", F.col("place"), F.lit(chunk_size)).alias("chunk")
 
 
-def _index_chunks(rows: DataFrame, least: int, chunk_size: int) -> DataFrame:
-    """Per sequence, chunk and frequent item: its ``places`` in the chunk, and the next after."""
+def _index_chunks(rows: DataFrame, names: list[str], least: int, chunk_size: int) -> DataFrame:
+    """Per sequence, chunk and frequent item: a ``bitmap`` of its places, and the place ``after``.
+
+    ``first`` and ``last`` are the least and the greatest of all these places.
+    """
     own = materialize(
         rows.where(present("item"))
-        .groupBy("sequence", "item", _chunk(chunk_size))
-        .agg(F.sort_array(F.collect_list("place")).alias("places"))
+        .groupBy(*names, "item", _chunk(chunk_size))
+        .agg(
+            F.bit_or(F.expr(f"shiftleft(1L, int(place % {chunk_size}))")).alias("bitmap"),
+            F.min("place").alias("first"),
+            F.max("place").alias("last"),
+        )
     )
-    holders = own.select("sequence", "item").distinct().groupBy("item").count()
-    chunk, first = F.col("chunk"), F.get("places", 0)
-    linked = OrderedGroups(own, ["sequence", "item"], ["chunk"]).scan(
+    holders = own.select(*names, "item").distinct().groupBy("item").count()
+    linked = OrderedGroups(own, [*names, "item"], ["chunk"]).scan(
         own.join(materialize(holders.where(F.col("count") >= least)), "item", "semi"),
-        _earlier=previous(chunk),
-        _next=following(first),
+        earlier=previous("chunk"),
+        after=following("first"),
     )
     # The chunks that lack the item only point ahead to it.
-    covered = explode_range(linked, "_served", F.zeroifnull(F.col("_earlier") + 1), chunk)
-    continued = F.array_compact(F.array_append("places", F.col("_next")))
-    places = F.when(F.col("_served") == chunk, continued).otherwise(F.array(first))
-    described = covered.select("sequence", "_served", "item", places, F.array_max(places))
-    return materialize(described.toDF("sequence", "chunk", "item", "places", "last"))
+    served = explode_range(linked, "served", F.zeroifnull(F.col("earlier") + 1), F.col("chunk"))
+    has_item = F.col("served") == F.col("chunk")
+    after = F.when(has_item, F.col("after")).otherwise(F.col("first"))
+    described = {
+        "chunk": F.col("served"),
+        "bitmap": F.when(has_item, F.col("bitmap")).otherwise(0),
+        "after": after,
+        "last": F.coalesce(after, "last"),
+    }
+    return materialize(served.withColumns(described).drop("served", "earlier"))
+
+
+def _count_paths(projected: DataFrame, prefixes: DataFrame, least: int) -> DataFrame:
+    """A stored table of the frequent paths, each spelled out and with a ``number`` of its own."""
+    return materialize(
+        projected.groupBy("prefix", "item")
+        .agg(F.count("*").alias("n_sequences"))
+        .where(F.col("n_sequences") >= least)
+        .join(prefixes.selectExpr("number AS prefix", "path"), "prefix")
+        .withColumn("path", F.array_append("path", F.col("item")))
+        .withColumn("number", F.monotonically_increasing_id())
+    )
 
 
-def _extend(projected: DataFrame, chunks: DataFrame, chunk_size: int) -> DataFrame:
-    place = F.col("place")
-    next_place = F.get(F.filter("places", lambda each: each > place), 0)
+def _extend(
+    projected: DataFrame, frequent: DataFrame, chunks: DataFrame, names: list[str], chunk_size: int
+) -> DataFrame:
+    place, ahead = F.col("place"), F.expr(f"shiftright(bitmap, int(place % {chunk_size}) + 1)")
+    distance = F.bit_count(ahead.bitwiseXOR(ahead - 1))
+    next_place = F.when(ahead > 0, place + distance).otherwise(F.col("after"))
     return (
-        projected.select("*", _chunk(chunk_size))
-        .join(chunks, ["sequence", "chunk"])
+        projected.join(frequent.select("prefix", "item", "number"), ["prefix", "item"])
+        .select(F.col("number").alias("prefix"), *names, place, _chunk(chunk_size))
+        .join(chunks, [*names, "chunk"])
         .where(F.col("last") > place)
-        .select(F.array_append("path", F.col("item")), "sequence", next_place)
-        .toDF("path", "sequence", "place")
+        .select("prefix", "item", *names, next_place.alias("place"))
     )

@@ -31,7 +31,7 @@ def table_of(spark, sequences):
     return spark.createDataFrame(rows, "key int, step int, kind string")
 
 
-@pytest.mark.parametrize("chunk_size", [2, 1024])
+@pytest.mark.parametrize("chunk_size", [2, 63])
 def test_supports_are_those_of_searching_every_sequence(spark, chunk_size):
     chance = random.Random(0)
     kinds, weights = ["a", "A", "", None, "rare"], [9, 6, 4, 3, 0.1]
@@ -44,7 +44,7 @@ def test_supports_are_those_of_searching_every_sequence(spark, chunk_size):
 @pytest.mark.usefixtures("as_if_large")
 def test_a_very_long_sequence_counts_whole(spark):
     sequences = [["a", *["filler"] * 30_000, "b", *[None] * 9000, "a"], list("aba"), list("bb")]
-    found = frequent_paths(table_of(spark, sequences), ["key"], "step", "kind", 2, chunk_size=100)
+    found = frequent_paths(table_of(spark, sequences), ["key"], "step", "kind", 2)
     assert_same_rows(found, list(brute_force(sequences, 2)))
 
 
