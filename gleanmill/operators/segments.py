@@ -1,8 +1,9 @@
 """Cutting series into segments of steady level, at the least squared error plus a penalty per cut.
 
 A series that fits a block is solved exactly, by pruned dynamic programming (Killick, Fearnhead and
-Eckley, "PELT", 2012). A longer one is solved block by block in parallel. The same programme then
-merges the blocks' pieces, of which it needs only the size, the mean and the error.
+Eckley, "PELT", 2012). A longer one is cut into pieces block by block, in parallel. The programme
+needs only a piece's size, mean and error, so it then merges blocks of pieces in the same way, until
+they fit one block or most of them stay apart.
 
 Such a result is accepted only with a proof that it is near the best, from either of two bounds:
 
@@ -10,17 +11,17 @@ Such a result is accepted only with a proof that it is near the best, from eithe
 - If the blocks were cut at ``fineness ** 2`` times the penalty, moving the best cuts to the borders
   of pieces adds at most that fineness to the part of the cost that lies between pieces.
 
-Noisy series meet the first at once. The others are cut finer until the second must hold.
+Noisy series meet the first at once. The others are cut finer, and as a last resort so finely that
+the second must hold once their pieces are merged all together.
 """
 
 import sys
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanmill.functions.columns import present
@@ -56,60 +57,93 @@ def steady_segments(
     A segment has ``segment_no`` from 1, ``start_ts``, ``end_ts``, ``n_readings``, its mean as
     ``level``, and the ``shift`` from the level before. Rows with a null time are left out.
     """
-    if tolerance <= 0 or block_rows < 1:
-        raise ValueError("tolerance and block_rows must be positive")
+    if tolerance <= 0 or block_rows < 2:
+        raise ValueError("need a positive tolerance and at least two rows per block")
     with temporary_steps() as keep:
         usable = df.where(present(time, finite(value)))
         columns = F.struct(*keys), time, tie_break, F.col(value).cast("double")
         rows = usable.select(*columns).toDF("series", "start_ts", "tie_break", "level")
-        pending, segments = _single_values(rows, strictness, min_noise, block_rows), []
-        surely_fine = tolerance / (2 + tolerance)
-        for fineness in (1, surely_fine**0.5, surely_fine):
-            pieces = _per_group(pending, ["series", "block"], partial(_cut_block, fineness))
-            long = pieces.where("NOT is_final")
-            merged = _per_group(long, ["series"], partial(_merge, fineness, tolerance))
-            segments += [pieces.where("is_final"), merged.where("is_final")]
-            if merged.where("NOT is_final").isEmpty():
+        values, sure = _as_pieces(rows, strictness, min_noise), tolerance / (2 + tolerance)
+        is_long = F.col("n_pieces") > block_rows
+        short, pending = values.where(~is_long), values.where(is_long)
+        segments = [_merge_blocks(short, block_rows)]
+        for fineness, merged_at_once in [(1, block_rows), (sure**0.5, block_rows), (sure, None)]:
+            if pending.isEmpty():
                 break
-            pending = pending.join(merged.where("NOT is_final"), "series", "semi")
+            pieces = _merge_blocks(pending, block_rows, fineness**2)
+            merged = _merge_blocks(_number(pieces), merged_at_once)
+            final = _merge_further(merged, merged_at_once)
+            in_doubt = materialize(_unproven(pieces, merged, final, fineness, tolerance))
+            segments.append(final.join(in_doubt, "series", "anti") if merged_at_once else final)
+            pending = pending.join(in_doubt, "series", "semi")
         described = stack(segments).withColumn("segment_no", F.col("place").cast("int"))
         measures = ["start_ts", "end_ts", "n_readings", "level", "shift", "penalty"]
         return keep(described.select("series.*", "segment_no", *measures))
 
 
-def _per_group(pieces: DataFrame, keys: list[str], work: Callable) -> DataFrame:
-    def apply(group: pa.Table) -> pa.Table:
-        return work(group)
+def _number(pieces: DataFrame) -> DataFrame:
+    """Store the pieces with their ``place`` among a series' ``n_pieces``, and their ``shift``."""
+    in_order = OrderedGroups(pieces, ["series"], ["start_ts", "tie_break"]).scan(
+        pieces, place=running_sum(F.lit(1)), n_pieces=group_sum(F.lit(1)), shift=previous("level")
+    )
+    return materialize(in_order.withColumn("shift", F.col("level") - F.col("shift")))
+
+
+def _as_pieces(rows: DataFrame, strictness: float, min_noise: float) -> DataFrame:
+    """Each value as a numbered piece of its own, with its series' penalty."""
+    values = _number(rows)
+    steps = values.select("series", F.abs("shift").alias("step"))
+    medians = materialize(exact_quantiles(steps, ["series"], "step", {"median": 0.5}))
+    noise = F.greatest("median", F.lit(min_noise))
+    described = {
+        "end_ts": F.col("start_ts"),
+        "n_readings": F.lit(1).cast("long"),
+        "error": F.lit(0.0),
+        "penalty": strictness * noise * noise * F.log("n_pieces"),
+    }
+    return values.join(medians, "series", "left").withColumns(described).drop("median")
+
+
+def _merge_blocks(numbered: DataFrame, block_rows: int | None, discount: float = 1) -> DataFrame:
+    """Store the best segments of each block of pieces, numbered anew within their block."""
 
-    return materialize(pieces.groupBy(*keys).applyInArrow(apply, pieces.schema.toNullable()))
+    def merge(block: pa.Table) -> pa.Table:
+        return _join_pieces(block, discount * block["penalty"][0].as_py())
 
+    block = F.call_function("div", F.col("place") - 1, F.lit(block_rows or sys.maxsize))
+    blocks = numbered.withColumn("block", block)
+    schema = blocks.schema.toNullable()
+    return materialize(blocks.groupBy("series", "block").applyInArrow(merge, schema))
 
-def _single_values(
-    rows: DataFrame, strictness: float, min_noise: float, block_rows: int
+
+def _merge_further(merged: DataFrame, block_rows: int | None) -> DataFrame:
+    """Merge each series again, until it was one block or no longer shrinks by half."""
+    settled, before = [], F.col("n_before")
+    shrinks = (before > (block_rows or sys.maxsize)) & (2 * F.col("n_pieces") <= before + 1)
+    while True:
+        numbered = _number(merged.withColumnRenamed("n_pieces", "n_before"))
+        settled.append(numbered.where(~shrinks))
+        if numbered.where(shrinks).isEmpty():
+            return stack(settled)
+        merged = _merge_blocks(numbered.where(shrinks).drop("n_before"), block_rows)
+
+
+def _unproven(
+    pieces: DataFrame, merged: DataFrame, final: DataFrame, fineness: float, tolerance: float
 ) -> DataFrame:
-    """Each value as a piece of its own. It ``is_final`` if its block holds its whole series."""
-    level, one = F.col("level"), F.lit(1)
-    ordered = materialize(
-        OrderedGroups(rows, ["series"], ["start_ts", "tie_break"])
-        .scan(rows, place=running_sum(one), n_all=group_sum(one), before=previous(level))
-        .withColumn("step", F.abs(level - F.col("before")))
-        .drop("tie_break", "before")
-    )
-    medians = materialize(exact_quantiles(ordered, ["series"], "step", {"median": 0.5}))
-    noise = F.greatest("median", F.lit(min_noise))
-    return ordered.join(medians, "series", "left").select(
-        "series",
-        F.call_function("div", F.col("place") - 1, F.lit(block_rows)).alias("block"),
-        "place",
-        "start_ts",
-        F.col("start_ts").alias("end_ts"),
-        one.cast("long").alias("n_readings"),
-        level,
-        F.lit(0.0).alias("error"),
-        F.lit(None).cast("double").alias("shift"),
-        (strictness * noise * noise * F.log("n_all")).alias("penalty"),
-        (F.col("n_all") <= block_rows).alias("is_final"),
-    )
+    """The series whose ``final`` cost is too far above both bounds from the first two steps."""
+
+    def cost(discount: float = 1) -> Column:
+        return F.col("error") + F.when(F.col("place") > 1, discount * F.col("penalty")).otherwise(0)
+
+    parts = [
+        pieces.select("series", "error", cost(fineness**2).alias("in_blocks")),
+        merged.select("series", cost().alias("at_borders")),
+        final.select("series", cost().alias("cost")),
+    ]
+    off_borders = fineness * F.sum("error") + (1 - fineness) * F.sum("at_borders")
+    excess = F.sum("cost") - (1 + tolerance) * F.greatest(F.sum("in_blocks"), off_borders)
+    return stack(parts).groupBy("series").agg(excess.alias("excess")).where("excess > 0")
 
 
 def best_starts(sizes: np.ndarray, levels: np.ndarray, penalty: float) -> np.ndarray:
@@ -140,38 +174,19 @@ def best_starts(sizes: np.ndarray, levels: np.ndarray, penalty: float) -> np.nda
 
 def _join_pieces(pieces: pa.Table, penalty: float) -> pa.Table:
     """The cheapest segments of consecutive pieces, which are again pieces."""
-    pieces = pieces.sort_by([("block", "ascending"), ("place", "ascending")])
+    pieces = pieces.sort_by("place")
     sizes, levels, errors = (pieces[name].to_numpy() for name in ("n_readings", "level", "error"))
     starts = best_starts(sizes, levels, penalty)
     lengths, counts = np.diff(starts, append=len(sizes)), np.add.reduceat(sizes, starts)
     offsets = levels - np.repeat(levels[starts], lengths)
     means = levels[starts] + np.add.reduceat(sizes * offsets, starts) / counts
     between = sizes * (levels - np.repeat(means, lengths)) ** 2
-    return _with_columns(
-        pieces.take(starts),
-        place=np.arange(len(starts)) + 1,
-        end_ts=pieces["end_ts"].take(starts + lengths - 1),
-        n_readings=counts,
-        level=means,
-        error=np.add.reduceat(errors + between, starts),
-        shift=pa.array(np.diff(means, prepend=0), mask=starts == 0),
-    )
-
-
-def _with_columns(table: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
-    return pa.table(dict(zip(table.column_names, table.columns)) | columns)
-
-
-def _cut_block(fineness: float, values: pa.Table) -> pa.Table:
-    return _join_pieces(values, fineness**2 * values["penalty"][0].as_py())
-
-
-def _merge(fineness: float, tolerance: float, pieces: pa.Table) -> pa.Table:
-    """The segments of a long series, which are final if they are proven near enough to the best."""
-    penalty, within = pieces["penalty"][0].as_py(), pieces["error"].to_numpy().sum()
-    segments = _join_pieces(pieces, penalty)
-    cost = segments["error"].to_numpy().sum() + penalty * (len(segments) - 1)
-    n_cuts_in_blocks = len(pieces) - len(pieces["block"].unique())
-    bounds = within + fineness**2 * penalty * n_cuts_in_blocks, cost - fineness * (cost - within)
-    is_in_doubt = cost > (1 + tolerance) * max(bounds)
-    return _with_columns(segments, is_final=np.full(len(segments), not is_in_doubt))
+    joined = {
+        "place": np.arange(len(starts)) + 1,
+        "end_ts": pieces["end_ts"].take(starts + lengths - 1),
+        "n_readings": counts,
+        "level": means,
+        "error": np.add.reduceat(errors + between, starts),
+        "shift": pa.array(np.diff(means, prepend=0), mask=starts == 0),
+    }
+    return pa.table(dict(zip(pieces.column_names, pieces.take(starts).columns)) | joined)

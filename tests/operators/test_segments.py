@@ -5,7 +5,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from gleanmill.operators import steady_segments
+from gleanmill.operators import segments, steady_segments
 from tests.support import at
 
 
@@ -19,10 +19,10 @@ def least_cost(values, penalty):
     return best[-1]
 
 
-def assert_near_best(segments, series, tolerance):
+def assert_near_best(result, series, tolerance):
     """``series`` has the times and values of each key in order. Returns the segments per key."""
     found = defaultdict(list)
-    for row in segments.sort("segment_no").collect():
+    for row in result.sort("segment_no").collect():
         found[row[0]].append(row)
     assert found.keys() == series.keys()
     for key, (times, values) in series.items():
@@ -53,8 +53,8 @@ def cut(spark, values_by_key, tolerance, **options):
     rows += [("unusable", at("01:00"), odd, 0) for odd in (None, math.nan, -math.inf)]
     rows.append(("unusable", None, 1.0, 0))
     table = spark.createDataFrame(rows[::-1], "key string, ts timestamp_ntz, y double, id int")
-    segments = steady_segments(table, ["key"], "ts", "y", "id", **options)
-    return assert_near_best(segments, series, tolerance)
+    result = steady_segments(table, ["key"], "ts", "y", "id", **options)
+    return assert_near_best(result, series, tolerance)
 
 
 def awkward_series():
@@ -80,3 +80,17 @@ def test_a_series_over_many_tasks_stays_within_the_tolerance(spark):
     found = cut(spark, awkward_series(), tolerance=0.01, block_rows=100)
     assert [(row.n_readings, row.level) for row in found["constant"]] == [(1000, 0.1)]
     assert [row.n_readings for row in found["too faint for any one block"]] == [1530, 1470]
+
+
+def test_no_task_gets_more_than_a_block_of_a_noisy_series(spark, monkeypatch):
+    n_oversized, join_pieces = spark.sparkContext.accumulator(0), segments._join_pieces
+
+    def watch_size(pieces, penalty):
+        n_oversized.add(len(pieces) > 2048)
+        return join_pieces(pieces, penalty)
+
+    monkeypatch.setattr(segments, "_join_pieces", watch_size)
+    chance = np.random.default_rng(0)
+    restless = np.repeat(chance.normal(0, 100, 3000), 10) + chance.normal(0, 2, 30_000)
+    assert len(cut(spark, {"restless": restless}, tolerance=0.01)["restless"]) > 2048
+    assert n_oversized.value == 0
