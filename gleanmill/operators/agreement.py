@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanmill.functions.columns import named, present, sum_of
+from gleanmill.operators.joins import join_groups
 from gleanmill.operators.matching import near_names
 from gleanmill.operators.union import stack
 from gleanmill.scratch import materialize, temporary_steps
@@ -82,7 +83,7 @@ def agreement_buckets(
         members = materialize(stack(parts))
         has_both_sides = (F.min("is_left") != F.max("is_left")).alias("has_both_sides")
         shared = members.groupBy("bucket").agg(has_both_sides).where("has_both_sides")
-        return keep(members.join(shared, "bucket", "semi"))
+        return keep(join_groups(members, shared, ["bucket"], "semi"))
 
 
 def _describe(df: DataFrame, id_col: str, comparison: Comparison, is_left: bool) -> DataFrame:
@@ -123,7 +124,7 @@ def _enter_under_near_names(
 def count_partners(members: DataFrame) -> DataFrame:
     """For each left ``id`` and set of ``agreeing`` fields, the right records that agree on them."""
     sizes = members.where(~F.col("is_left")).groupBy("bucket").count()
-    found = members.where("is_left").join(sizes, "bucket")
+    found = join_groups(members.where("is_left"), sizes, ["bucket"], "inner")
     return found.groupBy("id", "agreeing").agg(F.sum("count").alias("n_partners"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanmill.operators.components import connected_components
+from gleanmill.operators.joins import join_groups
 from gleanmill.operators.ordered import OrderedGroups, running_sum
 from gleanmill.operators.union import stack
 from gleanmill.scratch import materialize, release, temporary_steps
@@ -62,7 +63,7 @@ def _open_buckets(members: DataFrame) -> DataFrame:
         F.min(F.when(is_left, member)).alias("left"), F.min(F.when(~is_left, member)).alias("right")
     )
     head = F.when(is_left, F.col("right")).otherwise(F.col("left")).alias("head")
-    facing = members.join(heads.dropna(), "bucket")
+    facing = join_groups(members, heads.dropna(), ["bucket"], "inner")
     return materialize(facing.select("bucket", "weight", "is_left", "id", head))
 
 
@@ -99,7 +100,7 @@ def _dominant_pairs(free: DataFrame) -> DataFrame:
     )
     stops = facing.where("NOT is_safe").groupBy("bucket").agg(F.min("rank").alias("stop"))
     return (
-        facing.join(stops, "bucket", "left")
+        join_groups(facing, stops, ["bucket"])
         .where("stop IS NULL OR rank < stop")
         .select(left["id"].alias("left_id"), right["id"].alias("right_id"), "weight")
     )
@@ -119,7 +120,7 @@ def _finish_tangles(free: DataFrame, task_rows: int) -> DataFrame:
     small = tangled.groupBy("component").count().where(F.col("count") <= task_rows)
     n_loads = max(math.ceil(free.count() / task_rows), shuffle_partitions(free.sparkSession))
     return (
-        tangled.join(small, "component", "semi")
+        join_groups(tangled, small, ["component"], "semi")
         .withColumn("load", F.pmod("component", F.lit(n_loads)))
         .select("bucket", "weight", "is_left", "id", "load")
         .groupBy("load")

@@ -19,6 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanmill.operators.joins import join_groups
 from gleanmill.operators.union import stack
 from gleanmill.scratch import materialize, release, temporary_steps
 from gleanmill.session import shuffle_partitions
@@ -61,17 +62,15 @@ def strong_components(edges: DataFrame, task_edges: int = 500_000) -> DataFrame:
             .select("id", F.coalesce("component", "node").alias("label"))
         )
         lowest = labelled.groupBy("label").agg(F.min("id").alias("component"))
-        return keep(labelled.join(lowest, "label").selectExpr("id AS node", "component"))
+        return keep(join_groups(labelled, lowest, ["label"]).selectExpr("id AS node", "component"))
 
 
 def _trim(edges: DataFrame) -> DataFrame:
     """A stored table of the edges that another leads to and another continues."""
-    entered, left = edges.selectExpr("target AS source"), edges.selectExpr("source AS target")
-    return materialize(
-        edges.join(entered.distinct(), "source", "semi")
-        .join(left.distinct(), "target", "semi")
-        .select("source", "target")
-    )
+    trimmed = edges
+    for end, other_end in [("source", "target"), ("target", "source")]:
+        trimmed = join_groups(trimmed, edges.select(other_end).toDF(end).distinct(), [end], "semi")
+    return materialize(trimmed)
 
 
 def _colour(edges: DataFrame) -> DataFrame:

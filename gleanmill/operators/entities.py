@@ -133,7 +133,7 @@ def revise_entities(records: DataFrame, revised: DataFrame, id_col: str, n_keys:
     heirs = regrouped.groupBy("former_id").agg(F.min_by("group", succession).alias("group"))
     inherited = heirs.groupBy("group").agg(F.min("former_id").alias("entity_id"))
     members = materialize(
-        regrouped.join(inherited, "group", "left")
+        join_groups(regrouped, inherited, ["group"])
         .withColumn("entity_id", F.coalesce("entity_id", "group"))
         .select(id_col, "former_id", "entity_id", "entity_size")
     )
@@ -149,7 +149,7 @@ def _events(members: DataFrame, touched: DataFrame, succession: Column) -> DataF
     )
 
     def with_several(name: str) -> DataFrame:
-        return moves.join(moves.groupBy(name).count().where("count > 1"), name, "semi")
+        return join_groups(moves, moves.groupBy(name).count().where("count > 1"), [name], "semi")
 
     to_heir = F.min_by(F.struct(after, "n_records"), "succession").alias("move")
     ended = (

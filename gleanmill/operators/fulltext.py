@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanmill.operators.joins import join_groups
 from gleanmill.operators.sketches import merge_group
 from gleanmill.operators.summaries import top_n
 from gleanmill.scratch import materialize, release
@@ -59,7 +60,7 @@ def rank_matches(
     n_texts, mean_length = index.texts.agg(F.count("*"), F.avg("length")).first()
     each_term = F.explode(F.array_distinct(terms(text))).alias("term")
     asked = materialize(queries.select(query_id, each_term))
-    wanted = index.postings.join(asked.select("term").distinct(), "term", "semi")
+    wanted = join_groups(index.postings, asked.select("term").distinct(), ["term"], "semi")
     n_holders, n_uses = F.count("*"), F.col("n_uses")
     rarity = F.log(1 + (n_texts - n_holders + 0.5) / (n_holders + 0.5)).alias("rarity")
     weighted = materialize(asked.join(wanted.groupBy("term").agg(rarity), "term"))
@@ -67,7 +68,7 @@ def rank_matches(
 
     damping = k1 * (1 - b + b * F.col("length") / (mean_length or 1))
     scores = (
-        index.postings.join(weighted.select("term").distinct(), "term", "semi")
+        join_groups(index.postings, weighted.select("term").distinct(), ["term"], "semi")
         .repartition(shuffle_partitions(queries.sparkSession), text_id)
         .join(weighted, "term")
         .groupBy(text_id, query_id)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanmill.functions.numbers import clamp
+from gleanmill.operators.joins import join_groups
 from gleanmill.scratch import materialize, release, temporary_steps
 
 
@@ -42,20 +43,17 @@ def fuse_claims(
                 subject, source, F.log(number / F.col("_low")).alias("_offset")
             )
         )
-        weighted, superseded = contested.withColumn("source_weight", F.lit(1.0)), []
+        weighted, steps = contested.withColumn("source_weight", F.lit(1.0)), []
         for _ in range(n_iterations):
-            sums = materialize(
-                weighted.groupBy(subject).agg(
-                    F.sum(weight * offset).alias("_total"), F.sum(weight).alias("_mass")
-                )
+            sums = weighted.groupBy(subject).agg(
+                F.sum(weight * offset).alias("_total"), F.sum(weight).alias("_mass")
             )
             error = offset - (total - weight * offset) / (mass - weight)
             earned = (F.count("*") + 1) / (F.sum(error * error) + prior_error)
-            weights = materialize(
-                weighted.join(sums, subject).groupBy(source).agg(earned.alias("source_weight"))
-            )
-            release(*superseded)
-            weighted, superseded = contested.join(weights, source), [sums, weights]
+            compared = join_groups(weighted, sums, [subject], "inner")
+            weights = materialize(compared.groupBy(source).agg(earned.alias("source_weight")))
+            release(*steps[:-1])
+            weighted, steps = contested.join(weights, source), [*steps[-1:], weights]
 
         low, high = F.col("_low"), F.col("_high")
         fused = clamp(low * F.exp(F.zeroifnull(total / mass)), low, high).alias("fused")

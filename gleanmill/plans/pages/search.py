@@ -13,7 +13,7 @@ from gleanmill.sources import TableSet, read_table, spread
 def index_pages(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     """Publish the ``texts`` and ``postings`` of every page's latest good fetch as a new index.
 
-    The postings are clustered and sorted by term, so a search for a few terms skips most of them.
+    The postings are clustered and sorted by term, so a filter on a few terms skips most of them.
     """
     current = spread(latest_fetches(successful_fetches(spark, data_dir)))
     pages = extract_pages(current, "html", "url")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanmill.operators import apply_changes, build_history, funnel, item_pairs, sum_subtrees
+from gleanmill.operators.agreement import count_partners
 from gleanmill.plans.accounts.changes import SNAPSHOT_COLUMNS, current_accounts
 from gleanmill.plans.activity import events, journeys, trends
 from gleanmill.plans.orders.demand import pivot_units_by_month
@@ -113,16 +114,27 @@ def test_a_sliced_history_reads_its_rows_only_to_count_sample_and_scan_them(hot_
     assert n_reads() == 3
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_a_hot_item_is_split_among_tasks(spark):
+@pytest.fixture
+def easily_skewed(spark, as_if_large):
     settings = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     }
-    baskets = spark.range(1, 20_000).withColumn("items", F.array(F.lit(0), "id"))
     with temporary_settings(spark, settings):
-        assert "skew=true" in executed_plan(item_pairs(baskets, "id", "items", min_baskets=1))
+        yield
+
+
+@pytest.mark.usefixtures("easily_skewed")
+def test_a_hot_item_is_split_among_tasks(spark):
+    baskets = spark.range(1, 20_000).withColumn("items", F.array(F.lit(0), "id"))
+    assert "skew=true" in executed_plan(item_pairs(baskets, "id", "items", min_baskets=1))
+
+
+@pytest.mark.usefixtures("easily_skewed")
+def test_a_crowded_bucket_is_split_among_tasks(spark):
+    columns = ["if(id % 10 > 0, 0, id) AS bucket", "3 AS agreeing", "id % 3 > 0 AS is_left", "id"]
+    assert "skew=true" in executed_plan(count_partners(spark.range(20_000).selectExpr(*columns)))
 
 
 def test_roll_ups_pass_on_only_rows_that_still_have_an_ancestor(spark, monkeypatch):

@@ -1,11 +1,17 @@
-"""Results can be computed again after everything held by the executors is lost."""
+"""Executors need nothing installed, and results survive the loss of all that they hold."""
+
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
+import gleanmill
 from gleanmill.plans.accounts.changes import build_account_history
 from gleanmill.plans.accounts.groups import account_group_roots
 from gleanmill.plans.contacts.linking import resolve_contact_entities
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, sample_tables
 
 
 def lose_executor_storage(spark):
@@ -25,3 +31,25 @@ def test_a_result_survives_the_loss_of_executors(spark, rough_dir, job):
     before = result.collect()
     lose_executor_storage(spark)
     assert_same_rows(result, before)
+
+
+def test_executors_do_not_need_the_package(tmp_path):
+    script = f"""if True:
+        import shutil, sys
+        sys.path.insert(0, {str(Path(gleanmill.__file__).parents[1])!r})
+        from gleanmill.operators import assign_greedily, strong_components
+        from gleanmill.plans.readings.meters import find_level_shifts
+        from gleanmill.session import build_session
+        from gleanmill.streaming.alerts import watch_meters
+
+        spark = build_session("elsewhere", "local[4]", {{"spark.sql.shuffle.partitions": "2"}})
+        data_dir, links = {sample_tables("sf0.001")!r}, spark.range(60)
+        assert find_level_shifts(spark, data_dir).collect()
+        shutil.copy(data_dir + "/readings.parquet", "landing")
+        assert watch_meters(spark, "landing", "alerts").collect()
+        assert strong_components(links.selectExpr("id AS source", "id + 1 AS target")).collect()
+        chain = ["id div 3 AS bucket", "id % 3 > 0 AS is_left", "(id + 1) div 3 AS id"]
+        assert assign_greedily(links.selectExpr(*chain, "2 AS weight")).count() == 20"""
+    (tmp_path / "landing").mkdir()
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True)
