@@ -48,6 +48,7 @@ BATCH_JOBS = (
     replay.replay_quarantine,
     settlement.reconcile_payments_with_orders,
     settlement.age_receivables,
+    settlement.settle_oldest_orders_first,
     settlement.find_double_payments,
     monitoring.feed_quality_by_day,
     monitoring.feed_outages,
@@ -69,6 +70,7 @@ BATCH_JOBS = (
     trends.hourly_event_trend,
     trends.monthly_value_drift,
     journeys.sessionize_activity,
+    journeys.peak_concurrent_sessions,
     journeys.event_transitions,
     journeys.mine_event_paths,
     journeys.conversion_funnel,

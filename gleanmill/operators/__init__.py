@@ -45,6 +45,7 @@ from gleanmill.operators.sequences import frequent_paths, place_in_sessions
 from gleanmill.operators.sketches import frequent_values
 from gleanmill.operators.summaries import correlate, pivot_table, summarize, top_n
 from gleanmill.operators.survival import survival_curve
+from gleanmill.operators.sweeps import allocate_in_order, concurrency
 from gleanmill.operators.timeseries import find_gaps, resample, sessionize, trend, window_metrics
 from gleanmill.operators.union import union_sources
 from gleanmill.operators.validation import (
@@ -68,12 +69,14 @@ __all__ = [
     "Predicate",
     "Unique",
     "agreement_buckets",
+    "allocate_in_order",
     "apply_changes",
     "asof_join",
     "assign_greedily",
     "build_history",
     "classify_by_share",
     "coarsen",
+    "concurrency",
     "conform",
     "connected_components",
     "correlate",

@@ -11,6 +11,7 @@ from gleanmill.functions.json_values import string_member
 from gleanmill.operators.engagement import funnel, rolling_distinct, transitions, weekly_retention
 from gleanmill.operators.joins import asof_join
 from gleanmill.operators.sequences import frequent_paths, place_in_sessions
+from gleanmill.operators.sweeps import concurrency
 from gleanmill.operators.timeseries import sessionize
 from gleanmill.plans.activity.events import distinct_events
 from gleanmill.scratch import materialize, temporary_steps
@@ -28,6 +29,19 @@ def sessionize_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessionize(events, ["account_id"], "ts", SESSION_GAP)
 
 
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day how many sessions were open at once, at the peak and on average.
+
+    That is the load to plan the shop for. A session stays open until it times out, 30 minutes
+    after its last event. Days without any open session are not listed.
+    """
+    sessions = sessionize_activity(spark, data_dir)
+    timed = sessions.withColumn("timeout", F.col("session_end") + SESSION_GAP)
+    daily = concurrency(timed, "session_start", "timeout", timedelta(days=1))
+    dated = daily.withColumn("period_start", F.to_date("period_start"))
+    return dated.toDF("event_date", "peak_sessions", "peak_at", "mean_sessions")
+
+
 def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what accounts do next after each type of event, how soon, and where sessions end."""
     events = materialize(distinct_events(spark, data_dir, "account_id", "ts", "event_type"))

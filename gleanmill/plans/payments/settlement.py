@@ -9,6 +9,7 @@ from gleanmill.functions.columns import ColumnOrName, present
 from gleanmill.operators.joins import join_groups
 from gleanmill.operators.ordered import OrderedGroups, previous
 from gleanmill.operators.summaries import summarize
+from gleanmill.operators.sweeps import allocate_in_order
 from gleanmill.plans.orders.documents import distinct_orders, order_total
 from gleanmill.plans.payments.loading import read_payment_records
 from gleanmill.plans.payments.records import latest_payments
@@ -95,6 +96,27 @@ def age_receivables(spark: SparkSession, data_dir: str, as_of: str = "2024-06-30
     return summarize(open_orders, ["account_id", "currency"], measures)
 
 
+def settle_oldest_orders_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply each account's receipts to its oldest open orders, as on a running statement.
+
+    The order that a payment names only tells whose it is. Each row is a part of a payment that goes
+    to an order in its currency. What is still owed has no payment, and a credit has no order. Those
+    without a time count as oldest. Guests' orders and refunds are left out.
+    """
+    orders = _amounts_due(spark, data_dir, "account_id", "placed_at").where(present("account_id"))
+    orders, statement = materialize(orders), ["account_id", "currency"]
+    payments = _order_payments(spark, data_dir).join(orders["order_id", "account_id"], "order_id")
+    shares = allocate_in_order(
+        orders.select(*statement, "order_id", "placed_at", F.col("due").alias("amount")),
+        payments.select(*statement, "payment_id", "paid_at", "amount"),
+        statement,
+        (["placed_at", "order_id"], ["paid_at", "payment_id"]),
+        "amount",
+    )
+    days = F.datediff("paid_at", "placed_at")
+    return shares.withColumns({"amount": F.col("amount").cast("double"), "days_to_pay": days})
+
+
 def find_double_payments(spark: SparkSession, data_dir: str, within_days: int = 7) -> DataFrame:
     """List payments that repeat an order's earlier one, in amount and currency, within a few days.
 
