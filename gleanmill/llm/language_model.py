@@ -71,7 +71,8 @@ def score_texts(
 
     A null or empty text is its end token alone, and a null ``is_training`` is false. Every row is
     counted and scored, also one with a repeated or null id. Without training rows all tokens are
-    the unknown token, and all scores 0. No rows give no rows.
+    the unknown token, and all scores 0. No rows give no rows. Other columns are ignored, whatever
+    their names.
     """
     blocks = _store_blocks(docs, quoted(id_col), is_training, text_col, block_bytes)
     return _score_blocks(blocks, _lay_out(blocks, order), prior_weight, id_col)
@@ -83,7 +84,8 @@ def count_ngrams(
     """The counts of all n-grams up to ``order``, as a table to keep for ``score_with_counts``.
 
     It has one row per n-gram ``length`` and shard, with their packed keys and counts. A null or
-    empty text is its end token alone, and a repeated row counts again. No rows give no rows.
+    empty text is its end token alone, and a repeated row counts again. No rows give no rows. Other
+    columns are ignored, whatever their names.
     """
     blocks = _store_blocks(docs, F.lit(None), F.lit(True), text_col, block_bytes)
     layout, sums = _lay_out(blocks, order), []

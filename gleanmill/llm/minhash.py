@@ -51,10 +51,11 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Group texts through chains of links, each a Jaccard similarity of at least ``threshold``.
 
-    Returns one row per input row: its integer id, ``n_shingles``, ``component_id`` (the smallest
-    id in its group) and ``kept`` (whether that is its own). A null text or one without words links
+    Returns one row per input row: its integer id, ``n_shingles``, ``component_id`` (the smallest id
+    in its group) and ``kept`` (whether that is its own). A null text or one without words links
     with nothing. So does a row without an id, which is kept. Rows that repeat an id are each
     returned; if their texts differ, the greatest one decides the id's links. No rows give no rows.
+    Other columns are ignored, whatever their names.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("need 0 < threshold <= 1, and at least one word per shingle")

@@ -37,7 +37,8 @@ def plan_mixture(
 
     Returns the id, ``size``, ``source_size``, ``target``, ``taken``, ``source`` and a
     ``fingerprint`` of the row. Null is a source like any other and a null text has no words. Every
-    row counts, also one with a repeated or null id. No rows give no rows.
+    row counts, also one with a repeated or null id. No rows give no rows. Other columns are
+    ignored, whatever their names.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or share < 0 or max_epochs < 1:

@@ -74,7 +74,7 @@ def nearest_neighbours(
     ``score``, and ``probe_recall``, the recall measured against brute force. Rows and queries take
     no part if they lack an id, or their vector is null, zero or has a null or non-finite component.
     A short vector continues with zeros. A repeated id counts once, with its greatest vector. No
-    rows or no queries give no rows.
+    rows or no queries give no rows. Other columns are ignored, whatever their names.
     """
     if k < 1 or not 0 < target_recall <= 1:
         raise ValueError("need k >= 1 and 0 < target_recall <= 1")

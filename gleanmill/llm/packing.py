@@ -31,7 +31,8 @@ def pack_batches(
     Returns one row per sequence: the id, ``start`` (of its tokens in the document, from 0),
     ``n_tokens``, ``bucket_length``, ``padding``, ``batch_id`` and ``slot`` in the batch. A row
     whose length is null or not positive gives one empty sequence with no batch. Rows with repeated
-    or null ids are all packed. No rows give no rows.
+    or null ids are all packed. No rows give no rows. Other columns are ignored, whatever their
+    names.
     """
     if not 1 <= max_length <= token_budget or n_buckets < 1:
         raise ValueError("need 1 <= max_length <= token_budget, and at least one bucket")
@@ -82,7 +83,8 @@ def fill_batches(
 
     In the same order, ``sequences`` has the id, ``start`` and ``n_tokens`` behind each row.
     ``tokens`` is a document's array of tokens. Of rows that share an id, null included, the longest
-    supplies them all, which is right for repeated and shortened copies. No rows give no rows.
+    supplies them all, which is right for repeated and shortened copies. No rows give no rows. Other
+    columns are ignored, whatever their names.
     """
     key = F.struct(quoted(id_col).alias("id")).alias("key")
     longest = F.max(F.struct(F.size(tokens), tokens.alias("tokens")))["tokens"]

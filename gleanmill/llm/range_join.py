@@ -76,7 +76,7 @@ def near_duplicate_vectors(
     A vector that is null, zero or has a null or non-finite component links with nothing. So does a
     row without an id, which is kept. A short vector continues with zeros. Rows that repeat an id
     each count, and different vectors whose smallest id is the same share a group. No rows give no
-    rows.
+    rows. Other columns are ignored, whatever their names.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine threshold lies between -1 and 1")

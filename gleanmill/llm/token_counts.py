@@ -68,7 +68,8 @@ def count_tokens(
     appended to ``cache_dir``; without one, the cache lasts only for this call.
 
     Returns one row per input row, also for repeated and null ids: the id, ``n_bytes`` and
-    ``n_tokens`` of the normalised text, and ``was_cached``. No rows give no rows.
+    ``n_tokens`` of the normalised text, and ``was_cached``. No rows give no rows. Other columns are
+    ignored, whatever their names.
     """
     spark = docs.sparkSession
     folder = f"{cache_dir or scratch_folder(spark, 'token-counts')}/{tokenizer.version()}"
@@ -100,7 +101,8 @@ def encode_texts(
 ) -> DataFrame:
     """Each row's integer id, with the ids of the ``tokens`` that ``count_tokens`` counts.
 
-    A null text is empty. Rows with repeated and null ids are all kept. No rows give no rows.
+    A null text is empty. Rows with repeated and null ids are all kept. No rows give no rows. Other
+    columns are ignored, whatever their names.
     """
 
     def encode_chunks(batches: Batches) -> Iterator[list]:

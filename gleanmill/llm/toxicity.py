@@ -33,7 +33,7 @@ def train_toxicity_model(
     The fit sees a bounded, repeatable sample of distinct whole texts: per class at most
     ``max_texts`` and ``max_bytes``, weighted back to the true shares of the classes. Null labels
     and ids are ignored, and a text with conflicting labels is toxic. Without examples of both
-    classes, the model finds nothing toxic.
+    classes, the model finds nothing toxic. Other columns are ignored, whatever their names.
     """
     texts = docs.select(quoted(id_col).alias("id"), whole_text(text_col).alias("text"))
     texts = texts.withColumn("draw", F.xxhash64("text"))
@@ -74,7 +74,8 @@ def score_toxicity(
     Returns one row per input row, also for repeated and null ids: the id, the noisy-or ``score``
     and the offending ``sentences``, each with its ``start`` (in characters from 0), ``length`` and
     own ``score``. A text that reaches ``threshold`` lists the sentences that reach it too, or else
-    its worst. A null or empty text scores next to 0. No rows give no rows.
+    its worst. A null or empty text scores next to 0. No rows give no rows. Other columns are
+    ignored, whatever their names.
     """
     assessment = _assessment(whole_text(text_col), model, threshold)
     assessed = docs.select(quoted(id_col).alias("id"), assessment.alias("assessment"))

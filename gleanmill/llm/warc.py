@@ -64,6 +64,7 @@ def write_warc(
 
     Every attempt of a task writes archives with names of its own, and the manifest lists those of
     the attempts that Spark committed. Lost or repeated tasks therefore lose or repeat no record.
+    Other columns are ignored, whatever their names.
     """
     spark = pages.sparkSession
     rows = pages.select(
