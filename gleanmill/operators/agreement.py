@@ -130,7 +130,7 @@ def count_partners(members: DataFrame) -> DataFrame:
 
 @temporary_steps()
 def count_patterns(
-    left: DataFrame, right: DataFrame, ids: tuple[str, str], comparison: Comparison, block: str
+    left: DataFrame, right: DataFrame, comparison: Comparison, block: str
 ) -> Counter[Pattern]:
     """Among all pairs that agree on the field ``block``, how many have each pattern of the others.
 
@@ -138,8 +138,13 @@ def count_patterns(
     those that agree on exactly these.
     """
     field_sets = [each for each in comparison.subsets(1) if block in each]
-    members = agreement_buckets(left, right, ids, comparison, field_sets)
-    sizes = materialize(members.groupBy("bucket", "agreeing", "is_left", "filled").count())
+    # Equal records enter as one, with their number in the place of an id.
+    fields, number = named(comparison.fields), F.count("*").alias("_n")
+    merged = [side.groupBy(*fields).agg(number) for side in (left, right)]
+    as_they_are = comparison._replace(fields={name: F.col(name) for name in comparison.fields})
+    members = agreement_buckets(*merged, ("_n", "_n"), as_they_are, field_sets)
+    kinds = members.groupBy("bucket", "agreeing", "is_left", "filled")
+    sizes = materialize(kinds.agg(F.sum("id").alias("count")))
     lefts, rights = sizes.where("is_left").alias("left"), sizes.where("NOT is_left").alias("right")
     at_least = (
         lefts.join(rights, ["bucket", "agreeing"])

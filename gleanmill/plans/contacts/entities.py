@@ -2,7 +2,7 @@
 
 Four tables are published together. ``cards`` and ``keys`` only grow, and note the entity id at the
 time of loading. ``retired`` has each id that a merge gave up, the id it was ``replaced_by`` and the
-one that stands for it now. ``entities`` has the ids in use.
+one that stands for it now. ``sizes`` only grows too, by what each run adds to or takes from an id.
 """
 
 from datetime import date, timedelta
@@ -19,7 +19,7 @@ from gleanmill.sources import TableSet, read_table
 _SCHEMAS = {
     "cards": "record_id bigint, load_run int, first_entity_id bigint",
     "keys": "kind int, key string, first_entity_id bigint",
-    "entities": "entity_id bigint, issued_run int, entity_size bigint",
+    "sizes": "entity_id bigint, issued_run int, growth bigint",
     "retired": "retired_id bigint, retired_run int, replaced_by bigint, current_id bigint",
 }
 
@@ -38,6 +38,12 @@ def _with_entity_id(store: TableSet, name: str) -> DataFrame:
     )
 
 
+def _entities(store: TableSet) -> DataFrame:
+    """The ids in use, with the run that issued them and their number of cards."""
+    described = F.min("issued_run").alias("issued_run"), F.sum("growth").alias("entity_size")
+    return _read(store, "sizes").groupBy("entity_id").agg(*described).where("entity_size > 0")
+
+
 def load_cards(store: TableSet, cards: DataFrame, run: int) -> None:
     """Add the cards that are not stored yet, resolving only the entities that they touch."""
     with temporary_steps():
@@ -50,11 +56,11 @@ def load_cards(store: TableSet, cards: DataFrame, run: int) -> None:
 
 
 def _add_cards(store: TableSet, cards: DataFrame, run: int) -> None:
-    entities, known_keys = _read(store, "entities"), _with_entity_id(store, "keys")
+    entities, known_keys = _entities(store), _with_entity_id(store, "keys")
     nodes, keys = resolve_new_records(cards, "record_id", contact_keys(), known_keys, entities, run)
     node, entity_id = F.col("node"), F.col("entity_id")
-    touched = nodes.where(~F.col("is_new")).select(node, entity_id)
-    merged_away = touched.where(node != entity_id)
+    moved = nodes.where(F.col("is_new") | (node != entity_id))
+    merged_away = moved.where(~F.col("is_new")).select(node, entity_id, "size")
 
     def laid_out(name: str, rows: DataFrame) -> DataFrame:
         return rows.toDF(*_read(store, name).columns)
@@ -64,24 +70,24 @@ def _add_cards(store: TableSet, cards: DataFrame, run: int) -> None:
         _read(store, "retired")
         .join(merged_away, F.col("current_id") == node, "left")
         .withColumn("current_id", F.coalesce(entity_id, "current_id"))
-        .drop("node", "entity_id")
+        .drop(*merged_away.columns)
     )
-    untouched = entities.join(touched.select(node.alias("entity_id")), "entity_id", "anti")
-    resolved = nodes.groupBy(entity_id, "issued_run").agg(F.sum("size").alias("entity_size"))
+    gains = moved.groupBy(entity_id, "issued_run").agg(F.sum("size").alias("growth"))
+    losses = merged_away.selectExpr("node AS entity_id", "-size AS growth")
 
     store.append(
         "cards", laid_out("cards", nodes.where("is_new").select(node, F.lit(run), entity_id))
     )
     store.append("keys", laid_out("keys", keys))
     store.replace("retired", stack([redirected, newly_retired]))
-    store.replace("entities", stack([untouched, resolved]))
+    store.append("sizes", stack([gains, losses]))
 
 
 def read_entities(store: TableSet) -> DataFrame:
     """Each stored card with its ``load_run``, its first and present entity, and that one's size."""
     return (
         _with_entity_id(store, "cards")
-        .join(_read(store, "entities"), "entity_id")
+        .join(_entities(store), "entity_id")
         .select("record_id", "load_run", "first_entity_id", "entity_id", "entity_size")
     )
 

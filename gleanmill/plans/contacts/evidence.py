@@ -75,7 +75,7 @@ def estimate_match_weights(
     verdicts read, to count how many of them side with the likelier outcome.
     """
     (cards, accounts), comparison = _cards_and_accounts(spark, data_dir), contact_comparison()
-    counts = count_patterns(cards, accounts, IDS, comparison, block="postcode")
+    counts = count_patterns(cards, accounts, comparison, block="postcode")
     fit = fit_match_weights(counts, FIRST_GUESS, iterations)
     parameters = [(name, m, u, fit.p) for name, m, u in zip(WEIGHED_FIELDS, fit.m, fit.u)]
     publish(
