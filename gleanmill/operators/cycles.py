@@ -5,8 +5,9 @@ colours are the same form the component of that colour. Any other component lies
 nodes that agree on both, so the edges between classes go. A class that fits a task is finished
 there, and larger ones are trimmed and coloured again.
 
-Colours are hashes, and a node also adopts the colour of its colour. Even a very long cycle or chain
-therefore needs only a logarithmic number of steps, and breaks into classes of random sizes.
+Colours are hashes of nodes, and a node goes on listening to those whose colour it once had. These
+lie at growing distances, as in a skip list, so a colour runs along a plain chain or cycle in a
+logarithmic number of steps. No graph needs more steps than its longest shortest path has edges.
 """
 
 import logging
@@ -83,22 +84,21 @@ def _colour(edges: DataFrame) -> DataFrame:
     colours = materialize(
         arcs.select("is_forward", F.explode(F.array("sender", "node")).alias("node"))
         .distinct()
-        .withColumns({"colour": F.col("node"), "is_new": F.lit(True)})
+        .selectExpr("*", "node AS colour", "true AS is_new", "CAST(array() AS array<long>) AS past")
     )
     while not colours.where("is_new").isEmpty():
-        senders = colours.withColumnRenamed("node", "sender")
-        shortcuts = colours.where("colour != node").selectExpr(*place, "colour AS sender")
+        senders = colours.selectExpr("is_forward", "node AS sender", "colour", "is_new")
+        shortcuts = colours.select(*place, F.explode("past").alias("sender"))
         offers = [
             colours.withColumn("before", F.col("colour")),
             arcs.join(senders.where("is_new"), ["is_forward", "sender"]),
             shortcuts.join(senders.where("colour != sender"), ["is_forward", "sender"]),
         ]
-        least = F.min("colour")
-        superseded, colours = colours, materialize(
-            stack(offers)
-            .groupBy(*place)
-            .agg(least.alias("colour"), (least < F.min("before")).alias("is_new"))
-        )
+        least, past = F.min("colour"), F.flatten(F.collect_list("past"))
+        is_new = least < F.min("before")
+        past = F.when(is_new, F.array_append(past, least)).otherwise(past)
+        updated = stack(offers).groupBy(*place).agg(least, is_new, past)
+        superseded, colours = colours, materialize(updated.toDF(*colours.columns))
         release(superseded)
     return colours.groupBy("node").agg(
         F.max_by("colour", "is_forward").alias("upstream"),

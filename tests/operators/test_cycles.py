@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from gleanmill.operators import strong_components
+from gleanmill.scratch import materialize
 from tests.support import assert_same_rows
 
 
@@ -49,7 +50,14 @@ def test_components_are_those_of_a_sequential_search(spark, caplog, task_edges):
     assert (len(caplog.records) > 1) == (task_edges == 4)
 
 
-def test_long_cycles_and_chains_need_few_steps(spark):
+def test_long_cycles_and_chains_need_few_steps(spark, monkeypatch):
+    steps = itertools.count()
+
+    def store_within_budget(df):
+        assert next(steps) < 60
+        return materialize(df)
+
+    monkeypatch.setattr("gleanmill.operators.cycles.materialize", store_within_budget)
     first, chain, second = range(2000), range(2000, 5000), range(5000, 6000)
     edges = [*itertools.pairwise(range(6000)), (first[-1], first[0]), (second[-1], second[0])]
     expected = [(node, cycle[0]) for cycle in (first, second) for node in cycle]
