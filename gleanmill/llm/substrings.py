@@ -44,8 +44,9 @@ def find_repeats(
     ancestors = materialize(tree.earlier_ancestors())
     tree.release()
 
-    # A suffix that an earlier text has too is itself the deepest such node.
-    is_copy = F.col("least_id") < F.col("id")
+    # A suffix that an earlier text has too is itself the deepest such node, unless it ends in one.
+    ends_in_node = F.col("shared_words").eqNullSafe(F.col("n_words"))
+    is_copy = (F.col("least_id") < F.col("id")) & ~ends_in_node
     passages = materialize(
         HotKeys(suffixes, "digest")
         .join(suffixes.drop("words"), ancestors)

@@ -94,7 +94,7 @@ def test_deep_nodes_are_the_maximal_repeats(spark, group_bytes):
 
 def test_prefixes_grow_until_every_group_fits_and_sources_are_the_first_holders(spark):
     story, chance = prose(150, 1).split(), random.Random(0)
-    endings = [f"{' '.join(story[:n])} {prose(3, n)}" for n in range(5, 150)]
+    endings = [f"{' '.join(story[:n])} {prose(n % 3, n)}" for n in range(5, 150)]
     rows = list(zip(chance.sample(range(1000), 290), endings * 2))
     docs = documents_of(spark, rows)
 
