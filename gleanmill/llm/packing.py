@@ -87,19 +87,26 @@ def fill_batches(
     columns are ignored, whatever their names.
     """
     key = F.struct(quoted(id_col).alias("id")).alias("key")
-    longest = F.max(F.struct(F.size(tokens), tokens.alias("tokens")))["tokens"]
+    supplies = docs.select(key, tokens.alias("tokens"))
+    if not docs.groupBy(key).count().where("count > 1").isEmpty():
+        longest = F.max(F.struct(F.size("tokens"), "tokens"))["tokens"]
+        supplies = materialize(supplies.groupBy("key").agg(longest.alias("tokens")))
     start, n_tokens, padding = (
         F.col(name).cast("int") for name in ("start", "n_tokens", "padding")
     )
-    row = F.concat(F.slice("tokens", start + 1, n_tokens), F.array_repeat(F.lit(pad), padding))
-    origin = F.struct(quoted(id_col), "start", "n_tokens")
-    slot = F.struct("slot", row.alias("row"), origin.alias("origin"))
-    return (
+    origin = F.struct(quoted(id_col), "start", "n_tokens").alias("origin")
+    # Stored, so that the tokens' two shuffles are not on disk at the same time.
+    pieces = materialize(
         sequences.where("batch_id IS NOT NULL")
         .withColumn("key", key)
-        .join(materialize(docs.groupBy(key).agg(longest.alias("tokens"))), "key")
-        .groupBy("batch_id")
-        .agg(F.sort_array(F.collect_list(slot)).alias("slots"))
+        .join(supplies, "key")
+        .withColumn("tokens", F.slice("tokens", start + 1, n_tokens))
+        .select("batch_id", "slot", "padding", origin, "tokens")
+    )
+    row = F.concat("tokens", F.array_repeat(F.lit(pad), padding)).alias("row")
+    return (
+        pieces.groupBy("batch_id")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", row, "origin"))).alias("slots"))
         .selectExpr("batch_id", "slots.row AS rows", "slots.origin AS sequences")
     )
 
