@@ -7,6 +7,7 @@ from gleanmill.operators.baskets import item_pairs
 from gleanmill.operators.changes import apply_changes, build_history, merge_changes, reconcile
 from gleanmill.operators.components import connected_components, link_records
 from gleanmill.operators.conforming import Field, conform
+from gleanmill.operators.contrasts import explain_changes
 from gleanmill.operators.cycles import strong_components
 from gleanmill.operators.dedup import deduplicate, merge_fields
 from gleanmill.operators.dependencies import find_dependencies
@@ -38,6 +39,7 @@ from gleanmill.operators.ordered import OrderedGroups
 from gleanmill.operators.pagerank import page_rank
 from gleanmill.operators.pages import extract_pages, extract_table_rows
 from gleanmill.operators.parsing import parse_records
+from gleanmill.operators.polling import share_polls
 from gleanmill.operators.profiling import key_overlap, profile, text_patterns
 from gleanmill.operators.sampling import sample_per_group
 from gleanmill.operators.segments import steady_segments
@@ -87,6 +89,7 @@ __all__ = [
     "enforce",
     "enrich",
     "exact_quantiles",
+    "explain_changes",
     "extract_pages",
     "extract_table_rows",
     "find_dependencies",
@@ -124,6 +127,7 @@ __all__ = [
     "score_by_rank",
     "sessionize",
     "set_aside",
+    "share_polls",
     "steady_segments",
     "strong_components",
     "sum_subtrees",
