@@ -3,8 +3,8 @@
 from gleanmill.plans.accounts import changes, database, exports, groups, inspection, masking, master
 from gleanmill.plans.activity import compaction, daily, estimates, events, journeys, trends
 from gleanmill.plans.contacts import corrections, entities, evidence, learning, linking
-from gleanmill.plans.orders import demand, documents, outlook, point_in_time
-from gleanmill.plans.pages import content, offers, search
+from gleanmill.plans.orders import demand, documents, outlook, point_in_time, revenue
+from gleanmill.plans.pages import content, crawl, offers, refresh, search
 from gleanmill.plans.payments import loading, monitoring, replay, settlement
 from gleanmill.plans.readings import meters
 from gleanmill.plans.sales import archive, quality, rankings, reports
@@ -57,6 +57,7 @@ BATCH_JOBS = (
     documents.load_order_lines,
     point_in_time.convert_order_currency,
     point_in_time.segment_at_order_time,
+    revenue.explain_revenue_change,
     demand.pivot_units_by_month,
     demand.top_products_with_ties,
     demand.basket_pairs,
@@ -88,6 +89,8 @@ BATCH_JOBS = (
     content.rank_pages_by_links,
     content.find_link_rings,
     search.search_collected_pages,
+    refresh.refresh_page_index,
+    crawl.plan_next_crawl,
     offers.collect_page_offers,
     offers.offer_price_history,
     offers.compare_offers_with_catalog,

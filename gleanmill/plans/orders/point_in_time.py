@@ -13,17 +13,21 @@ from gleanmill.scratch import materialize
 from gleanmill.sources import read_table
 
 
+def daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ``currency`` and ``day`` with an order, the last ``rate`` quoted up to then."""
+    day = F.to_date("placed_at").alias("day")
+    days = read_table(spark, data_dir, "order_docs").select("currency", day).distinct()
+    quotes = read_table(spark, data_dir, "fx_rates").where(present("rate"))
+    return asof_join(materialize(days), quotes, ["currency"], ("day", "rate_date"), "rate_id")
+
+
 def convert_order_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert each order to the home currency at the last rate quoted up to its date.
 
     A later quote for the same date corrects an earlier one. Rates are looked up once per currency
     and day, so the orders themselves are never grouped by their few currencies.
     """
-    day = F.to_date("placed_at").alias("day")
-    days = read_table(spark, data_dir, "order_docs").select("currency", day).distinct()
-    quotes = read_table(spark, data_dir, "fx_rates").where(present("rate"))
-    rates = asof_join(materialize(days), quotes, ["currency"], ("day", "rate_date"), "rate_id")
-
+    day, rates = F.to_date("placed_at").alias("day"), daily_rates(spark, data_dir)
     orders = distinct_orders(spark, data_dir, "currency", day, order_total().alias("amount"))
     return join_groups(orders, rates, ["currency", "day"]).select(
         "order_id",

@@ -22,7 +22,8 @@ def _is_successful() -> Column:
     return (F.col("status") == HTTP_OK) & F.col("html").isNotNull()
 
 
-def _content_digest() -> Column:
+def content_digest() -> Column:
+    """The SHA-256 digest of a fetch's whole ``html``."""
     return F.unhex(F.sha2("html", 256))
 
 
@@ -62,21 +63,18 @@ def deduplicate_fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     Pages are grouped by the SHA-256 digest of their whole text, so the text is never shuffled.
     """
     fetches = read_table(spark, data_dir, "page_fetches")
-    digests = fetches.withColumn("digest", _content_digest()).drop("html")
+    digests = fetches.withColumn("digest", content_digest()).drop("html")
     firsts = deduplicate(digests, ["digest"], ["fetched_at", "fetch_id"], count_col="n_copies")
     return firsts.drop("digest")
 
 
-def page_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often each page fails and changes, to decide how often it is worth fetching.
-
-    A change is a successful fetch whose content differs from the successful fetch before it.
-    """
+def fetch_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per url, its dated fetches, failures and changes, and the days between its good fetches."""
     digest, is_good = F.col("digest"), F.col("is_good")
     fetches = materialize(
         read_table(spark, data_dir, "page_fetches")
         .where(present("fetched_at"))
-        .withColumn("digest", F.when(_is_successful(), _content_digest()))
+        .withColumn("digest", F.when(_is_successful(), content_digest()))
         .select("url", "fetched_at", "fetch_id", digest, digest.isNotNull().alias("is_good"))
     )
     series = OrderedGroups(fetches, ["url", "is_good"], ["fetched_at", "fetch_id"])
@@ -90,11 +88,22 @@ def page_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("n_fetches"),
             F.count_if(~is_good).alias("n_failed"),
             n_changes.alias("n_changes"),
-            ratio(days_watched, n_changes).alias("days_per_change"),
+            days_watched.alias("days_watched"),
+            F.max("fetched_at").alias("last_fetched_at"),
         )
     )
 
 
+def page_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often each page fails and changes, to decide how often it is worth fetching.
+
+    A change is a successful fetch whose content differs from the successful fetch before it.
+    """
+    pace = ratio("days_watched", "n_changes").alias("days_per_change")
+    histories = fetch_histories(spark, data_dir)
+    return histories.select("url", "n_fetches", "n_failed", "n_changes", pace)
+
+
 def _link_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Each current page as a ``node``, and the distinct links from a ``source`` to a ``target``."""
     targets = F.array_remove(F.array_distinct(resolved_links("html", "url")), F.col("url"))
