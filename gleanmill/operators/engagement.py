@@ -13,7 +13,7 @@ from gleanmill.operators.joins import join_groups
 from gleanmill.operators.ordered import OrderedGroups, following
 from gleanmill.operators.timeseries import explode_range
 from gleanmill.operators.union import stack
-from gleanmill.scratch import materialize, release
+from gleanmill.scratch import materialize
 
 
 def funnel(
@@ -32,10 +32,10 @@ def funnel(
     for value in steps.values():
         chances = events.where(F.col(kind) == value)
         if reached:
+            reached[-1] = materialize(reached[-1])
             chances = join_groups(chances, reached[-1], journey, "inner")
             chances = chances.where(F.col(time) > F.col("_reached"))
-        reached.append(materialize(chances.groupBy(*journey).agg(F.min(time).alias("_reached"))))
-    release(events)
+        reached.append(chances.groupBy(*journey).agg(F.min(time).alias("_reached")))
     return (
         stack(each.withColumnRenamed("_reached", name) for name, each in zip(steps, reached))
         .groupBy(*by)
