@@ -7,6 +7,7 @@ from gleanmill.session import build_session, temporary_settings
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.ui.explainMode": "simple",
