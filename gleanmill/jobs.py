@@ -93,6 +93,7 @@ BATCH_JOBS = (
     crawl.plan_next_crawl,
     offers.collect_page_offers,
     offers.offer_price_history,
+    offers.index_offer_prices,
     offers.compare_offers_with_catalog,
     offers.fuse_conflicting_prices,
     offers.consolidate_price_sources,

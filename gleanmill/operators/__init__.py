@@ -40,6 +40,7 @@ from gleanmill.operators.pagerank import page_rank
 from gleanmill.operators.pages import extract_pages, extract_table_rows
 from gleanmill.operators.parsing import parse_records
 from gleanmill.operators.polling import share_polls
+from gleanmill.operators.price_indexes import price_index
 from gleanmill.operators.profiling import key_overlap, profile, text_patterns
 from gleanmill.operators.sampling import sample_per_group
 from gleanmill.operators.segments import steady_segments
@@ -116,6 +117,7 @@ __all__ = [
     "parse_records",
     "pivot_table",
     "place_in_sessions",
+    "price_index",
     "profile",
     "rank_matches",
     "reconcile",

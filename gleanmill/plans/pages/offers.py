@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gleanmill.functions.columns import present
 from gleanmill.functions.forms import price_label
 from gleanmill.functions.numbers import ratio
+from gleanmill.functions.times import period_number, period_start
 from gleanmill.functions.urls import host
 from gleanmill.operators.changes import build_history
 from gleanmill.operators.dedup import deduplicate
@@ -13,6 +14,7 @@ from gleanmill.operators.distributions import exact_quantiles
 from gleanmill.operators.fusion import fuse_claims
 from gleanmill.operators.joins import Lookup, enrich
 from gleanmill.operators.pages import extract_table_rows
+from gleanmill.operators.price_indexes import price_index
 from gleanmill.operators.union import union_sources
 from gleanmill.operators.validation import missing, set_aside
 from gleanmill.plans.orders.documents import distinct_lines
@@ -67,6 +69,27 @@ def offer_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def index_offer_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track the level of other shops' prices per category and month, whatever was fetched when.
+
+    A product on a page is compared only with itself, so a changing mix of pages and products does
+    not move the index. It is 100 in ``base_month``, and ``log_error`` is about its relative
+    standard error. Products outside the catalog count for the null category.
+    """
+    offers = offers_in(_dated_fetches(spark, data_dir))
+    month = period_number("fetched_at", "month").alias("month")
+    prices = materialize(offers.select("url", "sku", month, "price").dropna())
+    placed = enrich(prices, [Lookup(read_table(spark, data_dir, "products"), "sku", ["category"])])
+    return price_index(placed, ["category"], ["url", "sku"], "month", "price").select(
+        "category",
+        F.to_date(period_start("month", "month")).alias("offer_month"),
+        F.to_date(period_start("base_period", "month")).alias("base_month"),
+        "n_items",
+        "price_index",
+        "log_error",
+    )
+
+
 def compare_offers_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each list price against the lowest and the median price now offered elsewhere."""
     current = offers_in(latest_fetches(_dated_fetches(spark, data_dir)))

@@ -7,6 +7,7 @@ import re
 import unicodedata
 from collections import Counter, defaultdict
 from fractions import Fraction
+from importlib import resources
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ import pytest
 from gleanmill.plans.accounts.masking import publish_masked_accounts
 from gleanmill.plans.contacts.evidence import assign_contacts_one_to_one
 from gleanmill.plans.pages.content import find_link_rings
+from gleanmill.plans.pages.offers import index_offer_prices
 from gleanmill.plans.pages.search import search_collected_pages
 from gleanmill.plans.readings.meters import find_level_shifts
 from gleanmill.plans.warehouse.dependencies import EXAMINED_TABLES, discover_dependencies
@@ -21,6 +23,7 @@ from tests.markup_model import Page
 from tests.operators.test_assignment import sequential_greedy
 from tests.operators.test_cycles import tarjan
 from tests.operators.test_dependencies import try_all_subsets
+from tests.operators.test_price_indexes import dense_regression
 from tests.operators.test_segments import assert_near_best
 from tests.support import assert_same_rows, sql_rows
 
@@ -102,6 +105,15 @@ def test_level_shifts(spark, data_dir):
     assert_near_best(find_level_shifts(spark, data_dir), series, tolerance=0.01)
 
 
+def test_price_index(spark, data_dir):
+    offers = resources.files("gleanmill.plans.pages").joinpath("page_offers.sql").read_text()
+    prices = f"""
+        SELECT category, url || ' ' || sku, date_trunc('month', fetched_at)::DATE, price::DOUBLE
+        FROM ({offers}) LEFT JOIN products USING (sku) WHERE sku IS NOT NULL"""
+    expected = dense_regression(sql_rows(prices, data_dir)[1])
+    assert_same_rows(index_offer_prices(spark, data_dir), list(expected))
+
+
 def test_page_search(spark, data_dir):
     def terms(text):
         def is_in_term(character):

@@ -37,7 +37,7 @@ def test_executors_do_not_need_the_package(tmp_path):
     script = f"""if True:
         import shutil, sys
         sys.path.insert(0, {str(Path(gleanmill.__file__).parents[1])!r})
-        from gleanmill.operators import assign_greedily, strong_components
+        from gleanmill.operators import assign_greedily, price_index, strong_components
         from gleanmill.plans.readings.meters import find_level_shifts
         from gleanmill.session import build_session
         from gleanmill.streaming.alerts import watch_meters
@@ -48,6 +48,8 @@ def test_executors_do_not_need_the_package(tmp_path):
         shutil.copy(data_dir + "/readings.parquet", "landing")
         assert watch_meters(spark, "landing", "alerts").collect()
         assert strong_components(links.selectExpr("id AS source", "id + 1 AS target")).collect()
+        prices = links.selectExpr("id div 3 AS item", "id % 3 AS week", "id + 1 AS price")
+        assert len(price_index(prices, [], ["item"], "week", "price").collect()) == 3
         chain = ["id div 3 AS bucket", "id % 3 > 0 AS is_left", "(id + 1) div 3 AS id"]
         assert assign_greedily(links.selectExpr(*chain, "2 AS weight")).count() == 20"""
     (tmp_path / "landing").mkdir()
