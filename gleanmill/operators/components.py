@@ -19,16 +19,23 @@ def _rename(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node picks itself or a neighbour by the least hash, then follows that one's pick."""
-    a, b = F.col("a"), F.col("b")
-    hash_a, hash_b = F.xxhash64(F.lit(seed), a), F.xxhash64(F.lit(seed), b)
+    """Each node picks its neighbour with the least hash, or that one's pick if its hash is less.
+
+    A node does not compete with its neighbours at first, so all around a hub get the same leader.
+    """
+
+    def lot(node: Column) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    a, b, pick, onward = map(F.col, ("a", "b", "pick", "onward"))
+    neighbour = F.when(F.col("node") == a, b).otherwise(a)
     picks = (
         edges.withColumn("node", F.explode(F.array(a, b)))
         .groupBy("node")
-        .agg(F.min_by(F.when(hash_a < hash_b, a).otherwise(b), F.least(hash_a, hash_b)))
-        .toDF("node", "leader")
+        .agg(F.min_by(neighbour, lot(neighbour)).alias("pick"))
     )
-    return _rename(picks, "leader", picks)
+    leader = F.when(lot(pick) < lot(onward), pick).otherwise(onward).alias("leader")
+    return _rename(picks.withColumn("onward", pick), "onward", picks).select("node", leader)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

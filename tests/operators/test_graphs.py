@@ -31,6 +31,14 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     )
 
 
+def test_stars_of_any_size_take_a_single_pass(spark, caplog):
+    edges = spark.range(1, 20_000).selectExpr("id AS a", "-floor(log2(id)) AS b")
+    with caplog.at_level("INFO", "gleanmill.operators.components"):
+        sizes = connected_components(edges).groupBy("component").count()
+    assert caplog.messages == ["contraction pass 1"]
+    assert_same_rows(sizes.select(F.col("count") - 1), edges.groupBy("b").count().drop("b"))
+
+
 def test_records_link_only_through_keys_of_one_kind(spark):
     rows = [
         (5, "a", "1"),
