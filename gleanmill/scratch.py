@@ -17,6 +17,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Once a step is stored, nothing reads its shuffle files again.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A task holds a whole row group several times over. Left alone, Parquet first looks at the size of
+# a page or group after 100 rows, which is far too late where a row is a block of some megabytes.
+SMALL_ROW_GROUPS = {
+    "parquet.block.size": str(8 * 1024 * 1024),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "8",
+}
+# So it does with a batch on its way to Python, and those copies lie outside the heap.
+_ARROW_BATCH_SETTING, _ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "15m"
 
 _stored_steps: weakref.WeakKeyDictionary[DataFrame, OwnFolder] = weakref.WeakKeyDictionary()
 _temporary: ContextVar[list[OwnFolder] | None] = ContextVar("temporary steps", default=None)
@@ -47,7 +56,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and continue from a stored copy, which lasts until it is released.
 
     The copy is a Parquet table rather than a checkpoint, so later steps read only the columns
-    they need and Spark plans their joins from its true size.
+    they need and Spark plans their joins from its true size. It is computed, written and read in
+    pieces of some megabytes, however wide its rows are.
     """
     return _store(df, _temporary.get())
 
@@ -57,8 +67,9 @@ def _store(df: DataFrame, to_remove: list[OwnFolder] | None) -> DataFrame:
     folder = _new_folder(spark, "step")
     if to_remove is not None:
         to_remove.append(folder)
-    with temporary_settings(spark, _FREE_SHUFFLE_FILES):
-        df.write.parquet(f"{folder.path}/rows")
+    batch_size = spark.conf.get(_ARROW_BATCH_SETTING, _ARROW_BATCH_SIZE)
+    with temporary_settings(spark, _FREE_SHUFFLE_FILES | {_ARROW_BATCH_SETTING: batch_size}):
+        df.write.options(**SMALL_ROW_GROUPS).parquet(f"{folder.path}/rows")
     stored = spark.read.schema(df.schema).parquet(f"{folder.path}/rows")
     _stored_steps[stored] = folder
     return stored

@@ -63,3 +63,10 @@ def smallest_connected(ids: Iterable[int], links: Iterable[tuple[int, int]]) ->
             merged = groups[a] | groups[b]
             groups.update(dict.fromkeys(merged, merged))
     return {each: min(group) for each, group in groups.items()}
+
+
+def bulky_documents(spark, n_docs):
+    """One partition of texts of 65 kB that do not compress, and in which no word comes twice."""
+    words = "transform(sequence(1, 1000), n -> sha2(concat(id, '-', n), 256))"
+    numbers = spark.range(n_docs, numPartitions=1)
+    return numbers.selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")

@@ -10,8 +10,9 @@ from gleanmill.llm.substrings import find_repeats, maximal_repeats, remove_repea
 from gleanmill.llm.suffix_tree import SuffixTree
 from gleanmill.llm.suffixes import sift_suffixes
 from gleanmill.llm.words import single_spaced
-from tests.llm.corpus import documents_of, exact_words_of, prose
-from tests.support import assert_same_rows, rows_of
+from gleanmill.scratch import materialize
+from tests.llm.corpus import bulky_documents, documents_of, exact_words_of, prose
+from tests.support import assert_same_rows, row_group_sizes, rows_of
 
 
 def deduplicated(spark, rows, min_words=50, **options):
@@ -124,6 +125,28 @@ def test_very_long_texts_and_loops_are_compared_whole(spark):
     )
 
 
+def test_a_task_holds_a_few_blocks_at_a_time_however_large_its_partition(spark, monkeypatch):
+    sizes, ask = [], suffixes._ask
+
+    def store_and_measure(df):
+        stored = materialize(df)
+        sizes.extend(row_group_sizes(stored))
+        return stored
+
+    def ask_within_budget(min_words, n_shards, turn, batches):
+        for batch in batches:
+            assert batch.nbytes < 24_000_000
+            yield from ask(min_words, n_shards, turn, [batch])
+
+    monkeypatch.setattr(suffixes, "materialize", store_and_measure)
+    monkeypatch.setattr(suffixes, "_ask", ask_within_budget)
+    docs = bulky_documents(spark, 700)
+    copy = bulky_documents(spark, 1).withColumn("doc_id", F.lit(700))
+    repeats = find_repeats(docs.union(copy))
+    assert rows_of(repeats, "doc_id", "start", "n_words", "source_id") == [(700, 0, 1000, 0)]
+    assert sum(sizes) > 45_000_000 and max(sizes) < 16_000_000
+
+
 def test_odd_rows_keep_their_columns_and_spacing(spark):
     rows = [(1, "a b c x a b c"), (1, "a b c"), (None, "a b c"), (2, None), (3, ""), (4, " \n")]
     rows += [(5, " Ä\n a\tb\n\nc  d e ")] * 2 + [(5, "A b c"), (6, "a b c")]

@@ -7,6 +7,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanmill.sources import SCHEMAS
@@ -95,6 +96,12 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def row_group_sizes(stored: DataFrame) -> list[int]:
+    """The uncompressed bytes of each row group in the local files that a table is read from."""
+    files = [pq.read_metadata(path.removeprefix("file://")) for path in stored.inputFiles()]
+    return [each.row_group(n).total_byte_size for each in files for n in range(each.num_row_groups)]
+
+
 def count_reads(df: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
     """The same rows, and a function that tells how many times over they have been read since."""
     n_rows, n_read = df.count(), df.sparkSession.sparkContext.accumulator(0)
