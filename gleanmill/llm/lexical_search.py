@@ -43,10 +43,13 @@ from gleanmill.operators.sketches import merge_group
 from gleanmill.operators.summaries import top_n
 from gleanmill.operators.union import stack
 from gleanmill.scratch import materialize, release
+from gleanmill.session import temporary_settings
 
 # Bounds the length of an accumulator, and lets two bytes name a text within its block.
 _BLOCK_TEXTS = 2048
 _GRAPHS_PER_PASS = 64
+# Spark decodes up to 4096 rows at once, but a row of the index has some megabytes.
+_FEW_BLOCKS_AT_ONCE = {"spark.sql.parquet.columnarReaderBatchSize": "4"}
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _SEPARATORS_TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 
@@ -67,7 +70,8 @@ def index_texts(
     A term is a run of ASCII letters and digits and of any characters beyond ASCII, with A-Z in
     lower case. Every row with a term is a document, also one with a repeated or null id. Null and
     empty texts are left out, other columns are ignored, and no rows give no rows. Indexes of
-    different texts can be stacked into one.
+    different texts can be stacked into one. A row has some megabytes, so store the table with
+    ``materialize``, or with the writer options ``scratch.SMALL_ROW_GROUPS``.
     """
 
     def index_blocks(batches: Batches) -> Iterator[list]:
@@ -112,7 +116,7 @@ def search_index(
         search = partial(_search_blocks, ranking, in_pass.toArrow())
         matches = map_batches(index, search, _MATCHES).withColumn("merger", merge_group())
         merged = top_n(matches, ["query_id", "merger"], best_first, k)
-        found.append(materialize(top_n(merged, ["query_id"], best_first, k)))
+        found.append(_store_from_index(top_n(merged, ["query_id"], best_first, k)))
     release(asked, graphs)
     ranked = stack(found).select("query_id", "place", "id", "score")
     return ranked.toDF(id_col, "rank", "doc_id", "score")
@@ -141,6 +145,11 @@ class _Ranking(NamedTuple):
         return rows[best], columns[best]
 
 
+def _store_from_index(df: DataFrame) -> DataFrame:
+    with temporary_settings(df.sparkSession, _FEW_BLOCKS_AT_ONCE):
+        return materialize(df)
+
+
 def _ids_and_texts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return df.select(quoted(id_col).cast("long").alias("id"), whole_text(text_col).alias("text"))
 
@@ -178,7 +187,7 @@ def _weigh_terms(index: DataFrame, queries: DataFrame, n_docs: int) -> DataFrame
     asked = materialize(map_texts(queries, terms_of, "query_id long, term string").distinct())
     n_holders = F.sum("n_holders")
     rarity = F.log((2 * n_docs + 2) / (2 * n_holders + 1))
-    weights = materialize(
+    weights = _store_from_index(
         index.select(F.inline(F.arrays_zip("terms", "n_holders")).alias("term", "n_holders"))
         .join(asked.select("term").distinct(), "term", "semi")
         .groupBy("term")

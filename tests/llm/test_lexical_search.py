@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from gleanmill.llm import lexical_search
 from gleanmill.llm.lexical_search import index_texts, search_index
 from gleanmill.llm.shared_terms import ACCUMULATOR_COST, mine_shared_sets
-from tests.llm.corpus import documents_of, prose, terms_of
-from tests.support import assert_same_rows, executed_plan, rows_of
+from gleanmill.scratch import materialize
+from tests.llm.corpus import bulky_documents, documents_of, prose, terms_of
+from tests.support import assert_same_rows, executed_plan, row_group_sizes, rows_of
 
 
 def search(spark, docs, queries, block_bytes=2000, **options):
@@ -99,6 +101,23 @@ def test_stacked_indexes_answer_as_one(spark, tmp_path):
     assert_same_rows(found, list(brute_force(docs, [(1, "w1 w2 w3")])))
 
 
+def test_a_task_holds_a_few_blocks_at_a_time_however_large_the_index(spark, monkeypatch):
+    search_blocks = lexical_search._search_blocks
+
+    def search_within_budget(ranking, graphs, batches):
+        n_decoded = TaskContext.get().getLocalProperty("spark.sql.parquet.columnarReaderBatchSize")
+        for batch in batches:
+            assert batch.nbytes < 24_000_000 and int(n_decoded or 4096) <= 4
+            yield from search_blocks(ranking, graphs, [batch])
+
+    monkeypatch.setattr(lexical_search, "_search_blocks", search_within_budget)
+    index = materialize(index_texts(bulky_documents(spark, 700)))
+    sizes = row_group_sizes(index)
+    assert sum(sizes) > 45_000_000 and max(sizes) < 16_000_000
+    found = search_index(index.coalesce(1), bulky_documents(spark, 2), id_col="doc_id")
+    assert_same_rows([row[:3] for row in rows_of(found)], [(0, 1, 0), (1, 1, 1)])
+
+
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(
     st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=15),
