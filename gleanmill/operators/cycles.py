@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanmill.operators.joins import join_groups
+from gleanmill.operators.joins import join_groups, kept_distributed
 from gleanmill.operators.union import stack
 from gleanmill.scratch import materialize, release, temporary_steps
 from gleanmill.session import shuffle_partitions
@@ -59,10 +59,10 @@ def strong_components(edges: DataFrame, task_edges: int = 500_000) -> DataFrame:
         labels = stack(found or [edges.limit(0).toDF("node", "component")])
         labelled = materialize(
             nodes.withColumn("node", F.xxhash64("id"))
-            .join(labels, "node", "left")
+            .join(kept_distributed(labels), "node", "left")
             .select("id", F.coalesce("component", "node").alias("label"))
         )
-        lowest = labelled.groupBy("label").agg(F.min("id").alias("component"))
+        lowest = kept_distributed(labelled.groupBy("label").agg(F.min("id").alias("component")))
         return keep(join_groups(labelled, lowest, ["label"]).selectExpr("id AS node", "component"))
 
 
@@ -70,7 +70,8 @@ def _trim(edges: DataFrame) -> DataFrame:
     """A stored table of the edges that another leads to and another continues."""
     trimmed = edges
     for end, other_end in [("source", "target"), ("target", "source")]:
-        trimmed = join_groups(trimmed, edges.select(other_end).toDF(end).distinct(), [end], "semi")
+        continued = kept_distributed(edges.select(other_end).toDF(end).distinct())
+        trimmed = join_groups(trimmed, continued, [end], "semi")
     return materialize(trimmed)
 
 
@@ -87,7 +88,9 @@ def _colour(edges: DataFrame) -> DataFrame:
         .selectExpr("*", "node AS colour", "true AS is_new", "CAST(array() AS array<long>) AS past")
     )
     while not colours.where("is_new").isEmpty():
-        senders = colours.selectExpr("is_forward", "node AS sender", "colour", "is_new")
+        senders = kept_distributed(
+            colours.selectExpr("is_forward", "node AS sender", "colour", "is_new")
+        )
         shortcuts = colours.select(*place, F.explode("past").alias("sender"))
         offers = [
             colours.withColumn("before", F.col("colour")),
@@ -110,7 +113,7 @@ def _split_by_colour(edges: DataFrame, task_edges: int) -> tuple[DataFrame, Data
     """The nodes whose component is now known, and the edges of the classes that are too large."""
     colours = materialize(_colour(edges))
     complete = colours.where("upstream = downstream").selectExpr("node", "upstream AS component")
-    classes = colours.where("upstream != downstream")
+    classes = kept_distributed(colours.where("upstream != downstream"))
     both = ["upstream", "downstream"]
     inner = materialize(
         edges.join(classes.withColumnRenamed("node", "source"), "source").join(

@@ -62,6 +62,15 @@ def join_groups(
     return df.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def kept_distributed(table: DataFrame) -> DataFrame:
+    """Mark a table with one row per key to be joined on the executors, whatever its stored size.
+
+    A broadcast passes through the driver. Packed keys look small long after they have ceased to
+    be, and a loop would send them that way again at every step.
+    """
+    return table.hint("shuffle_hash")
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,

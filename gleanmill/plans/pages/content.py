@@ -9,6 +9,7 @@ from gleanmill.functions.times import seconds_between
 from gleanmill.functions.urls import host
 from gleanmill.operators.cycles import strong_components
 from gleanmill.operators.dedup import deduplicate
+from gleanmill.operators.joins import kept_distributed
 from gleanmill.operators.ordered import OrderedGroups, previous
 from gleanmill.operators.pagerank import page_rank
 from gleanmill.operators.pages import extract_pages, link_targets, resolved_links
@@ -111,7 +112,7 @@ def _link_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     pages = materialize(current.select(F.col("fetch_id").alias("node"), "url", targets.alias("to")))
     edges = materialize(
         pages.select(F.col("node").alias("source"), F.explode("to").alias("url"))
-        .join(pages.select(F.col("node").alias("target"), "url"), "url")
+        .join(kept_distributed(pages.select(F.col("node").alias("target"), "url")), "url")
         .drop("url")
     )
     return pages.drop("to"), edges
@@ -148,13 +149,14 @@ def find_link_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     with temporary_steps() as keep:
         pages, edges = _link_graph(spark, data_dir)
         placed = keep(
-            pages.join(strong_components(edges), "node", "left").select(
+            pages.join(kept_distributed(strong_components(edges)), "node", "left").select(
                 "node", "url", F.coalesce("component", "node").alias("ring")
             )
         )
+        entered = placed.selectExpr("node AS target", "ring AS entered")
         exits = (
-            edges.join(placed.selectExpr("node AS source", "ring"), "source")
-            .join(placed.selectExpr("node AS target", "ring AS entered"), "target")
+            edges.join(kept_distributed(placed.selectExpr("node AS source", "ring")), "source")
+            .join(kept_distributed(entered), "target")
             .where("ring != entered")
             .groupBy("ring")
             .agg(F.count("*").alias("n_exits"))
@@ -162,6 +164,7 @@ def find_link_rings(spark: SparkSession, data_dir: str) -> DataFrame:
         rings = keep(
             placed.groupBy("ring")
             .agg(F.min("url").alias("ring_id"), F.count("*").alias("ring_size"))
-            .join(exits, "ring", "left")
+            .join(kept_distributed(exits), "ring", "left")
         )
-    return placed.join(rings, "ring").select("url", "ring_id", "ring_size", "n_exits").fillna(0)
+    described = placed.join(kept_distributed(rings), "ring")
+    return described.select("url", "ring_id", "ring_size", "n_exits").fillna(0)
