@@ -1,3 +1,4 @@
+import hashlib
 import itertools
 import random
 from collections import Counter, defaultdict
@@ -63,3 +64,45 @@ def test_findings_are_those_of_trying_all_subsets(spark, monkeypatch, tolerance)
 )
 def test_the_smallest_tables(spark, rows, findings):
     assert_same_rows(find_dependencies(spark.createDataFrame(rows, "a int, b int")), findings)
+
+
+def test_a_large_table_is_counted_in_turns_that_each_shuffle_a_share_of_it(spark, monkeypatch):
+    chance, names, rows = random.Random(2), ["a", "b", "nearly", "mostly"], []
+    for number in range(200):
+        a, b = chance.randrange(5), chance.randrange(6)
+        nearly = 9 if number % 40 == 0 else (a + b) % 3
+        rows.append((a or None, str(b), nearly, number if number % 25 == 0 else -1))
+    loads, count_groups = [], dependencies._count_groups
+
+    def count_and_measure(table, questions, number, n_slices):
+        sets = itertools.chain(questions, *questions.values())
+        loads.append((sum(each.bit_count() for each in sets) / n_slices, n_slices))
+        return count_groups(table, questions, number, n_slices)
+
+    monkeypatch.setattr(dependencies, "_LEAST_VALUES_PER_TURN", 1)
+    monkeypatch.setattr(dependencies, "_SHARE_PER_TURN", 0.45)
+    monkeypatch.setattr(dependencies, "_count_groups", count_and_measure)
+    found = find_dependencies(spark.createDataFrame(rows, names).coalesce(2), Fraction(1, 20))
+    assert_same_rows(found, list(try_all_subsets(names, rows, Fraction(1, 20))))
+    assert loads and all(load <= 0.45 * len(names) and n_slices > 1 for load, n_slices in loads)
+
+
+def test_a_column_with_far_more_values_than_a_set_is_not_counted_with_it(spark, monkeypatch):
+    names, rows = ["id", "a", "b"], [(number, number % 3, number % 5) for number in range(60)]
+    asked, tally = [], dependencies._tally
+
+    def note_questions(table, questions):
+        asked.extend(questions)
+        return tally(table, questions)
+
+    monkeypatch.setattr(dependencies, "_tally", note_questions)
+    found = find_dependencies(spark.createDataFrame(rows, names))
+    assert_same_rows(found, list(try_all_subsets(names, rows, 0)))
+    assert sorted(asked) == [0b001, 0b010, 0b100, 0b110]
+
+
+def test_long_values_differ_from_each_other_and_from_their_digests(spark):
+    long = b"x" * 500
+    values = [long, long + b" ", hashlib.sha256(long).digest(), long[:127], long[:128], None]
+    found = find_dependencies(spark.createDataFrame(zip(values), "a binary"))
+    assert_same_rows(found, [(["a"], None, "key", 6, 0)])
